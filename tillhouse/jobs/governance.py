@@ -1,0 +1,64 @@
+"""Duties towards personal data and the audit trail: masking, erasure and retention."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import instant
+from tillhouse.jobs.run import Run
+from tillhouse.operators.masking import mask_columns
+from tillhouse.operators.scd2 import CURRENT, END, START, VERSION
+from tillhouse.plans.history import PERSONAL_COLUMNS, customer_history, erase, erasure_requests
+from tillhouse.session import run_concurrently
+from tillhouse.settings import AUDIT_RETENTION_DAYS
+from tillhouse.sources.tables import CUSTOMERS
+from tillhouse.storage.lake import CONTROL, SILVER
+from tillhouse.storage.merge import rewrite_keys
+
+MASKED_HISTORY = "masked_customer_history"
+
+# Each log of the audit trail with the column that dates its rows.
+LOG_TIMES = {
+    "execution_log": "started_at",
+    "error_log": "occurred_at",
+    "data_quality_log": "run_at",
+    "job_metrics": "recorded_at",
+}
+
+
+def store_masked_history(run: Run, raw_customers: DataFrame) -> None:
+    """Store the customer history with contacts hashed, and without names and addresses."""
+    history = customer_history(raw_customers).select(
+        CUSTOMERS.key, VERSION, *PERSONAL_COLUMNS, "country", "loyalty_tier", START, END, CURRENT
+    )
+    masked = mask_columns(history, PERSONAL_COLUMNS)
+    run.publish(SILVER, MASKED_HISTORY, masked.withColumn("is_erased", F.lit(False)))
+
+
+def erase_customers(run: Run, raw_customers: DataFrame) -> DataFrame:
+    """Expire deactivated customers in the masked history, keeping every row; return the table."""
+    table = run.lake.table(SILVER, MASKED_HISTORY)
+    with run.job("customer_erasure", SILVER, target=f"silver/{MASKED_HISTORY}") as job:
+        requests = erasure_requests(raw_customers)
+        job.rows_written = rewrite_keys(
+            table, requests, lambda rows: erase(rows, requests, run.at), [CUSTOMERS.key, VERSION]
+        )
+    return table.read()
+
+
+def retain_logs(
+    run: Run, logs: Mapping[str, DataFrame], days: int = AUDIT_RETENTION_DAYS
+) -> dict[str, DataFrame]:
+    """Store and return copies of the logs without rows over ``days`` old. Undated rows stay."""
+    limit = instant(run.at - timedelta(days=days))
+
+    def retain(name: str) -> DataFrame:
+        logged_at = F.col(LOG_TIMES[name])
+        kept = logs[name].where(logged_at.isNull() | (logged_at >= limit))
+        return run.publish(CONTROL, f"retained_{name}", kept)
+
+    return dict(zip(logs, run_concurrently(run.spark, retain, logs), strict=True))
