@@ -82,7 +82,7 @@ class Catalog(ABC):
         return {table: self.raw(table) for table in SOURCES.values()}
 
     def rule_targets(self, layer: str, wanted: Collection[str]) -> dict[str, DataFrame]:
-        """The current rows of the layer's ``wanted`` tables that exist, named as rules name them."""
+        """The current rows of the layer's ``wanted`` tables, under the names that rules use."""
         names, read = {
             BRONZE: (SOURCES, lambda name: self.raw(SOURCES[name])),
             SILVER: (SILVER_TABLES, lambda name: current_versions(self.silver(name))),
@@ -144,7 +144,7 @@ class ExtractCatalog(Catalog):
         self.folder = folder
 
     def raw(self, table: SourceTable) -> DataFrame:
-        return self.folder.extract(table)
+        return self.folder.declared(table)
 
     def silver(self, name: str) -> DataFrame:
         table = SILVER_TABLES[name]

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import instant
 from tillhouse.jobs.run import Job, Run, logger
 from tillhouse.jobs.watermarks import Watermarks
-from tillhouse.plans.watermarks import is_pending
+from tillhouse.plans.watermarks import NEVER_LOADED, is_pending
 from tillhouse.quality.schema import SchemaError, Verdict, compare_columns
+from tillhouse.session import run_concurrently
 from tillhouse.sources.extracts import Source
 from tillhouse.sources.tables import LANDED_AT, SOURCES, SourceTable
 from tillhouse.statuses import FAIL
@@ -24,29 +26,22 @@ from tillhouse.storage.table import Step
 
 VALIDATION_LOG = "schema_validation_log"
 EXTRACTION_MONTH = ("_year", "_month")
+# The day of a row's change time. Spark skips files by a date, but not by a zoneless timestamp.
+CHANGED_ON = "_changed_on"
 
 
 def run_bronze(run: Run, source: Source, tables: Iterable[str] | None = None) -> None:
-    """Append each source's changes since its watermark. The first failing table ends the job.
+    """Append each source's changes since its watermark; by default for all five sources.
 
     A watermark moves only after its rows are stored. A crash between the two steps makes the
     next run append those rows again, which silver absorbs, but never loses one.
     """
-    watermarks = Watermarks(run)
-    for name in tables or SOURCES:
-        if name not in SOURCES:
-            logger.warning("skipping %s, which is not a source table", name)
-            continue
-        table = SOURCES[name]
-        with _bronze_job(run, table) as job:
-            _require_columns(run, job, table, source.schema(table))
-            pending = is_pending(table, watermarks.of(table), run.settings.watermark_follows_data)
-            seen = Observation()
-            rows = source.extract(table, pending)
-            rows = rows.observe(seen, F.max(table.changed_at).cast("string").alias("newest"))
-            append_rows(run, job, table, rows, source.system, run.at)
-            newest = datetime.fromisoformat(seen.get["newest"]) if job.rows_written else None
-            watermarks.advance(table, job.rows_written, newest)
+    names = set(tables or SOURCES)
+    for name in sorted(names - set(SOURCES)):
+        logger.warning("skipping %s, which is not a source table", name)
+    chosen = [table for name, table in SOURCES.items() if name in names]
+    load = partial(_load_changes, run, source, Watermarks(run))
+    run_concurrently(run.spark, load, chosen, run.settings.parallel_tables)
 
 
 def append_extract(run: Run, table: SourceTable, rows: DataFrame, system: str) -> None:
@@ -81,6 +76,7 @@ def append_rows(
         "_source_table": F.lit(table.qualified_name),
         "_source_system": F.lit(system),
         "_run_id": F.lit(job.run_id),
+        CHANGED_ON: F.to_date(table.changed_at),
         "_year": F.lit(at.year),
         "_month": F.lit(at.month),
     }
@@ -90,6 +86,22 @@ def append_rows(
     run.log_metric(job, "rows_written", written, "rows")
 
 
+def _load_changes(run: Run, source: Source, watermarks: Watermarks, table: SourceTable) -> None:
+    with _bronze_job(run, table) as job:
+        _require_columns(run, job, table, source.schema(table))
+        mark = watermarks.of(table)
+        pending = is_pending(table, mark, inclusive=run.settings.watermark_follows_data)
+        if mark == NEVER_LOADED:
+            rows = source.extract(table).where(pending)
+        else:
+            rows = source.extract(table, pending)
+        seen = Observation()
+        rows = rows.observe(seen, F.max(table.changed_at).cast("string").alias("newest"))
+        append_rows(run, job, table, rows, source.system, run.at)
+        newest = datetime.fromisoformat(seen.get["newest"]) if job.rows_written else None
+        watermarks.advance(table, job.rows_written, newest)
+
+
 def _bronze_job(run: Run, table: SourceTable) -> AbstractContextManager[Job]:
     return run.job(f"bronze_{table.name}", BRONZE, table.qualified_name, f"bronze/{table.name}")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillhouse.session import run_concurrently
 from tillhouse.settings import AUDIT_RETENTION_DAYS
 from tillhouse.sources.tables import CUSTOMERS
 from tillhouse.storage.lake import CONTROL, SILVER
-from tillhouse.storage.merge import rewrite_keys
+from tillhouse.storage.merge import merge_into
 
 MASKED_HISTORY = "masked_customer_history"
 
@@ -44,8 +45,8 @@ def erase_customers(run: Run, raw_customers: DataFrame) -> DataFrame:
     table = run.lake.table(SILVER, MASKED_HISTORY)
     with run.job("customer_erasure", SILVER, target=f"silver/{MASKED_HISTORY}") as job:
         requests = erasure_requests(raw_customers)
-        job.rows_written = rewrite_keys(
-            table, requests, lambda rows: erase(rows, requests, run.at), [CUSTOMERS.key, VERSION]
+        job.rows_written = merge_into(
+            table, requests, CUSTOMERS.key, partial(erase, at=run.at), [CUSTOMERS.key, VERSION]
         )
     return table.read()
 

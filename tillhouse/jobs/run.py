@@ -8,7 +8,7 @@ import traceback
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +80,7 @@ class Run:
         self, name: str, layer: str, source: str | None = None, target: str | None = None
     ) -> Iterator[Job]:
         """Log a job as running, then close the entry with its outcome. Errors pass through."""
-        job = self._new_job(name, layer, self.attempt, source, target)
+        job = self._new_job(name, layer, source, target)
         self._record("execution_log", {**asdict(job), "status": RUNNING, REVISION: 0})
         try:
             yield job
@@ -102,7 +102,7 @@ class Run:
 
     def skip(self, stage: str) -> None:
         """Log that a stage was never attempted."""
-        self._close(self._new_job(stage, stage, attempt=0), SKIPPED)
+        self._close(replace(self._new_job(stage, stage), attempt=0), SKIPPED)
 
     def log_error(self, job: Job, error: BaseException, severity: str = CRITICAL) -> None:
         self._record(
@@ -141,7 +141,7 @@ class Run:
 
     def log_duration(self, name: str) -> None:
         """Record how long the whole run has taken."""
-        whole = self._new_job(name, "all", self.attempt)
+        whole = self._new_job(name, "all")
         self.log_metric(whole, "total_duration_seconds", self.elapsed().total_seconds(), "seconds")
 
     def alert(self, subject: str, message: str, severity: str = CRITICAL) -> None:
@@ -153,11 +153,11 @@ class Run:
         )
 
     def _new_job(
-        self, name: str, layer: str, attempt: int, source: str | None = None, target: str | None = None
+        self, name: str, layer: str, source: str | None = None, target: str | None = None
     ) -> Job:
         run_id = f"{name}-{self.at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         job_type = "ingestion" if layer == BRONZE else "transformation"
-        return Job(name, run_id, job_type, layer, attempt, self.now(), source, target)
+        return Job(name, run_id, job_type, layer, self.attempt, self.now(), source, target)
 
     def _close(self, job: Job, status: str, error_message: str | None = None) -> None:
         now = self.now()

@@ -5,27 +5,35 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import Catalog, without_bookkeeping
 from tillhouse.functions.dates import instant
+from tillhouse.jobs.bronze import CHANGED_ON
 from tillhouse.jobs.run import Job, Run
 from tillhouse.operators.dedup import latest_at_cutoffs
-from tillhouse.operators.joins import having_keys
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS, having_keys
 from tillhouse.operators.masking import mask_columns
 from tillhouse.operators.scd2 import VERSION, first_versions, merge_versions
+from tillhouse.operators.upsert import upsert
 from tillhouse.plans.history import CUSTOMER_TRACKING
 from tillhouse.plans.silver import SILVER_TABLES, SilverTable
 from tillhouse.session import materialize, run_concurrently
 from tillhouse.sources.tables import CUSTOMERS, LANDED_AT
 from tillhouse.storage.lake import BRONZE, SILVER
-from tillhouse.storage.merge import rewrite_keys, upsert_into
-from tillhouse.storage.table import Step, Table
+from tillhouse.storage.merge import merge_into
+from tillhouse.storage.table import Step
 
-CREATED_AT, UPDATED_AT = "_silver_created_at", "_silver_updated_at"
+CREATED_AT, UPDATED_AT, RUN_ID = "_silver_created_at", "_silver_updated_at", "_run_id"
+
+# A refreshed customer also shows which load refreshed it.
+_STAMPED_TRACKING = replace(
+    CUSTOMER_TRACKING, refreshed=(*CUSTOMER_TRACKING.refreshed, UPDATED_AT, RUN_ID)
+)
 
 
 def run_silver(run: Run, inputs: Catalog | None = None) -> None:
@@ -54,32 +62,53 @@ def load_from_bronze(run: Run, table: SilverTable) -> None:
         bronze = run.lake.table(BRONZE, table.source.name)
         newest = bronze.version()
         merged = bronze.version(run.lake.table(SILVER, table.name).version().steps.get(BRONZE, 0))
-        added = sorted(set(newest.paths) - set(merged.paths))
-        if merged.number and not added:
-            return
-        raw = without_bookkeeping(bronze.read(newest))
-        arrivals = bronze.read(newest, added) if merged.number else None
-        _clean_and_merge(run, job, table, raw, arrivals, Step(BRONZE, newest.number))
+        raw, arrivals = bronze.read(newest), None
+        if merged.number:
+            added = sorted(set(newest.paths) - set(merged.paths))
+            if not added:
+                return
+            arrivals = bronze.read(newest, added)
+            # Rows older than every arrival outrank none of them, so their files are not read.
+            raw = raw.where(F.col(CHANGED_ON) >= arrivals.agg(F.min(CHANGED_ON)).scalar())
+        step = Step(BRONZE, newest.number)
+        _clean_and_merge(run, job, table, without_bookkeeping(raw), arrivals, step)
 
 
 def merge_rows(
-    run: Run, job: Job, table: SilverTable, rows: DataFrame, at: datetime, step: Step | None = None
+    run: Run,
+    job: Job,
+    table: SilverTable,
+    rows: DataFrame,
+    at: datetime,
+    step: Step | None = None,
+    full_load: bool = False,
 ) -> None:
-    """Stamp cleaned rows, one per id, with their lineage and merge them in all or nothing."""
+    """Stamp cleaned rows, one per id, with their lineage and merge them in all or nothing.
+
+    A ``full_load`` brings nearly every id, so there is no point in looking for files to spare.
+    """
     source, target = table.source, run.lake.table(SILVER, table.name)
-    rows = rows.withColumns(
-        {
-            CREATED_AT: instant(at),
-            UPDATED_AT: instant(at),
-            "_run_id": F.lit(job.run_id),
-            "_source": F.lit(source.qualified_name),
-        }
-    )
+    lineage = {
+        CREATED_AT: instant(at),
+        UPDATED_AT: instant(at),
+        RUN_ID: F.lit(job.run_id),
+        "_source": F.lit(source.qualified_name),
+    }
+    rows = rows.withColumns(lineage)
     if source is CUSTOMERS:
-        rows = mask_columns(rows, run.settings.masked_columns)
-        job.rows_written = _merge_customers(target, rows, at, step)
+        rows = first_versions(mask_columns(rows, run.settings.masked_columns), at)
+        combine = partial(merge_versions, tracking=_STAMPED_TRACKING, at=at)
+        row_key = [source.key, VERSION]
     else:
-        job.rows_written = upsert_into(target, rows, source.key, source.recency, [CREATED_AT], step)
+        combine = partial(upsert, key=source.key, recency=source.recency, preserve=[CREATED_AT])
+        row_key = [source.key]
+
+    if not target.exists():
+        job.rows_written = target.replace(rows, step=step)
+    elif full_load:
+        job.rows_written = target.replace(combine(target.read(), rows), step=step)
+    else:
+        job.rows_written = merge_into(target, rows, source.key, combine, row_key, step)
     run.log_metric(job, "rows_written", job.rows_written, "rows")
 
 
@@ -95,7 +124,7 @@ def replay_customer_loads(run: Run, raw: DataFrame, load_times: Sequence[datetim
     news = materialize(news.drop("last_cutoff"), partition_by="first_cutoff")
     finished = run.lake.table(SILVER, table.name).version()
     for index, at in enumerate(load_times):
-        step = Step("customer_loads", int(at.replace(tzinfo=timezone.utc).timestamp()))
+        step = Step("customer_loads", int(at.replace(tzinfo=UTC).timestamp()))
         if not finished.includes(step):
             with _silver_job(run, table) as job:
                 rows = news.where(F.col("first_cutoff") == index).drop("first_cutoff")
@@ -118,19 +147,6 @@ def _clean_and_merge(
     job.rows_read = (raw if arrivals is None else arrivals).count()
     if arrivals is not None:
         # The ids' earlier rows are needed too, since a row that arrives late may be an old one.
-        raw = having_keys(raw, arrivals.select(table.source.key))
-    merge_rows(run, job, table, table.build(raw, run.at), run.at, step)
-
-
-def _merge_customers(target: Table, rows: DataFrame, at: datetime, step: Step | None) -> int:
-    if not target.exists():
-        return target.replace(first_versions(rows, at), step=step)
-    refreshed = (*CUSTOMER_TRACKING.refreshed, UPDATED_AT, "_run_id")
-    tracking = replace(CUSTOMER_TRACKING, refreshed=refreshed)
-    return rewrite_keys(
-        target,
-        rows.select(tracking.key),
-        lambda history: merge_versions(history, rows, tracking, at),
-        [tracking.key, VERSION],
-        step,
-    )
+        ids = arrivals.select(table.source.key)
+        raw = having_keys(raw, F.broadcast(ids) if job.rows_read <= MAX_BROADCAST_KEYS else ids)
+    merge_rows(run, job, table, table.build(raw, run.at), run.at, step, full_load=arrivals is None)

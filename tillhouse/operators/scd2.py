@@ -97,7 +97,8 @@ def pending_changes(history: DataFrame, incoming: DataFrame, tracking: Tracking)
     """The versions that ``merge_versions`` would add, with what changes in each."""
     key = tracking.key
     pairs = pair_by_key(current_versions(history), incoming, key)
-    return pairs.where(new(key).isNotNull() & (old(key).isNull() | tracking.differs(old, new))).select(
+    adds_version = new(key).isNotNull() & (old(key).isNull() | tracking.differs(old, new))
+    return pairs.where(adds_version).select(
         new(key), _change_type(old(key).isNull()), *tracking.describe_change(old, new)
     )
 

@@ -22,10 +22,9 @@ def row_accounting(raw: DataFrame, table: SilverTable) -> DataFrame:
     """
     source = table.source
     versions = raw.groupBy(source.key, *source.recency, table.is_valid().alias("valid")).count()
+    latest_valid = F.max_by("valid", F.struct(*source.recency)) if table.positive else F.lit(True)
     ids = versions.groupBy(source.key).agg(
-        F.sum("count").alias("rows"),
-        F.count("*").alias("versions"),
-        F.max_by("valid", F.struct(*source.recency)).alias("valid"),
+        F.sum("count").alias("rows"), F.count("*").alias("versions"), latest_valid.alias("valid")
     )
     return ids.agg(
         F.zeroifnull(F.sum("rows")).alias("bronze_rows"),
@@ -67,7 +66,13 @@ def orphans(children: DataFrame, child_key: str, parents: Mapping[str, DataFrame
 
 def suspicious_orders(orders: DataFrame) -> DataFrame:
     return orders.where("is_suspicious").select(
-        "order_id", "order_number", "customer_id", "store_id", "order_date", "status", "total_amount"
+        "order_id",
+        "order_number",
+        "customer_id",
+        "store_id",
+        "order_date",
+        "status",
+        "total_amount",
     )
 
 

@@ -40,7 +40,7 @@ def sales_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Silver lines with the columns of their silver order. Of a shared name, the line's stays."""
     shared = set(lines.columns) & set(orders.columns) - {"order_id"}
     orders = orders.drop(*shared).withColumn("order_date_key", date_key("order_date"))
-    lines = lines.withColumnRenamed("line_total_calc", "line_amount")
+    lines = lines.withColumn("line_amount", F.col("line_total_calc"))
     return lookup(lines, orders, "order_id", "inner")
 
 

@@ -78,8 +78,9 @@ def by_customer_profile(sales: DataFrame) -> DataFrame:
 def by_segment_category(sales: DataFrame, segments: DataFrame) -> DataFrame:
     """Fulfilled sales per customer segment and ``category``, and their share of the segment."""
     segment_revenue = F.sum("revenue").over(Window.partitionBy("segment"))
+    members = segments.select("customer_id", "segment")
     return (
-        lookup(sales.where(is_fulfilled()), segments.select("customer_id", "segment"), "customer_id")
+        lookup(sales.where(is_fulfilled()), members, "customer_id")
         .groupBy("segment", _or_unknown("category"))
         .agg(F.count_distinct("customer_id").alias("customer_count"), *_measures())
         .withColumn("revenue_share", float_ratio(F.col("revenue"), segment_revenue))

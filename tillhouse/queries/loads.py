@@ -48,8 +48,12 @@ def lake_full_run(
     checks = (
         run.lake.control(QUALITY_LOG)
         .where(F.col("run_at") == instant(as_of))
-        .groupBy("layer", F.regexp_replace("target_table", "^(silver|gold)_", "").alias("table_name"))
-        .agg(F.count("*").alias("rules_checked"), F.count_if(F.col("status") == FAIL).alias("rules_failed"))
+        .withColumn("table_name", F.regexp_replace("target_table", "^(silver|gold)_", ""))
+        .groupBy("layer", "table_name")
+        .agg(
+            F.count("*").alias("rules_checked"),
+            F.count_if(F.col("status") == FAIL).alias("rules_failed"),
+        )
     )
     counts = _row_counts(run.lake, "row_count")
     return counts.join(checks, ["layer", "table_name"], "left").fillna(0)

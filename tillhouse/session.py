@@ -20,6 +20,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load has some hundred stages, and a stream repeats its own with every batch. These let
+    # their generated code be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -68,8 +73,11 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit the Spark jobs of independent items together, so small ones fill idle cores.
 
-    Every item runs to its end before the first error, if any, is raised.
+    Every item runs to its end before the first error, if any, is raised. With a single worker
+    the items run in order instead, and the first error keeps the later ones from starting.
     """
+    if workers == 1:
+        return [work(item) for item in items]
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

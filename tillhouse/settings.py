@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 # What the ready-made queries take as "now" unless told otherwise. No plan reads the clock, so
 # every result can be reproduced from its inputs and this one value.
@@ -20,7 +20,7 @@ AUDIT_RETENTION_DAYS = 90
 
 def utc_now() -> datetime:
     """The current time in the lake's convention: UTC, without a zone."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,8 @@ class Settings:
         retries: Further attempts that a failed stage gets.
         retry_delay: Wait before the first retry. It doubles with each further one.
         service_limit: A load that takes longer raises an alert.
-        parallel_tables: Independent tables of one layer that are built at the same time.
+        parallel_tables: Independent tables of one layer that are built at the same time. With
+            1 they are built in order, and the first that fails ends the attempt.
         strict_quality: Whether a failed critical rule halts the load rather than only alerting.
         watermark_follows_data: Move a watermark to the newest extracted change, not to the run
             time, and extract that instant again on the next run. This is safer where the

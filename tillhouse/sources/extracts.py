@@ -7,6 +7,7 @@ from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.tables import SourceTable, landed_by
@@ -23,7 +24,7 @@ class Source(Protocol):
         """The columns that the table really has, found without reading its rows."""
 
     def extract(self, table: SourceTable, wanted: Column | None = None) -> DataFrame:
-        """The table's rows, or only those that are ``wanted``."""
+        """The table's rows, or only the few that are ``wanted``, without reading the others."""
 
 
 @dataclass(frozen=True)
@@ -39,17 +40,35 @@ class ExtractFolder:
         """The folder as it stood at an earlier ``moment``, for running a load as of then."""
         return replace(self, visible_until=moment)
 
-    def read(self, name: str) -> DataFrame:
-        location = f"{self.path}/{name}.parquet"
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """A table with the columns of the DDL ``schema``, or with those that its files have."""
+        location = self._location(name)
         if not files.exists(self.spark, location):
             raise MissingTableError(f"no table at {location}")
-        return self.spark.read.parquet(location)
+        return self.spark.read.load(location, "parquet", schema)
+
+    def declared(self, table: SourceTable) -> DataFrame:
+        """A source's rows with exactly its declared columns."""
+        return self._visible(self.read(table.name, table.schema))
 
     def schema(self, table: SourceTable) -> StructType:
         return self.extract(table).schema
 
     def extract(self, table: SourceTable, wanted: Column | None = None) -> DataFrame:
-        rows = self.read(table.name)
-        if self.visible_until is not None:
-            rows = rows.where(landed_by(self.visible_until))
-        return rows if wanted is None else rows.where(wanted)
+        rows = self._visible(self.read(table.name))
+        if wanted is None:
+            return rows
+        rows = rows.where(wanted)
+        if not files.is_folder(self.spark, self._location(table.name)):
+            return rows
+        # Spark cannot skip Parquet data by a timestamp without a zone. So a scan of the filter's
+        # columns alone finds the files that are worth reading in full.
+        file = F.col("_metadata.file_path")
+        holders = [row.file_path for row in rows.select(file).distinct().collect()]
+        return rows.where(file.isin(holders))
+
+    def _location(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(landed_by(self.visible_until)) if self.visible_until else rows

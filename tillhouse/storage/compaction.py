@@ -1,4 +1,4 @@
-"""Turning the many small files that appends and merges leave into few sorted ones."""
+"""Upkeep of a table's files: merging small ones, and finding those that are no longer used."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import union_all, with_columns_of
-from tillhouse.storage.merge import TARGET_FILE_BYTES, paths_without, relative_path
-from tillhouse.storage.table import Table, Version
+from tillhouse.storage.table import WRITE_FOLDER, Table, Version, relative_path
 
 
 def data_files(table: Table, version: Version) -> DataFrame:
@@ -21,23 +20,35 @@ def data_files(table: Table, version: Version) -> DataFrame:
     return found.select(*version.partition_by, "path", "length")
 
 
-def compact(table: Table, cluster_by: Sequence[str], target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge each partition's small files into ones of about ``target_bytes``; change no row.
+def unused_files(table: Table) -> DataFrame:
+    """The ``path`` and ``length`` of each file that the newest version does not read.
+
+    They belong to earlier versions or to failed writes. Nothing here removes them, since only
+    the lake's owner knows when no reader or writer needs them any more.
+    """
+    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    written = listing.load(f"{table.path}/{WRITE_FOLDER}=*").select("path", "length")
+    return written.join(data_files(table, table.version()), "path", "left_anti")
+
+
+def compact(table: Table, cluster_by: Sequence[str]) -> int:
+    """Merge each partition's small files into ones of the table's file size; change no row.
 
     The new files are sorted by ``cluster_by``, so Parquet's statistics let filters on those
-    columns skip most of the data. Files of at least half the target are left alone, which makes
+    columns skip most of the data. Files of at least half the size are left alone, which makes
     a repeated run cheap. Readers see the old files until all new ones are complete.
     """
     base = table.version()
     small_files: dict[tuple, dict[str, int]] = defaultdict(dict)
     for *partition, url, size in data_files(table, base).collect():
-        if size < target_bytes / 2:
+        if size < table.file_bytes / 2:
             small_files[tuple(partition)][relative_path(url)] = size
 
     for_one_file, for_many_files = {}, {}
     for sizes in small_files.values():
         if len(sizes) > 1:
-            (for_many_files if sum(sizes.values()) > target_bytes else for_one_file).update(sizes)
+            fits = sum(sizes.values()) <= table.file_bytes
+            (for_one_file if fits else for_many_files).update(sizes)
 
     layout = [*base.partition_by, *cluster_by]
     parts = []
@@ -45,9 +56,9 @@ def compact(table: Table, cluster_by: Sequence[str], target_bytes: int = TARGET_
         rows = table.read(base, list(for_one_file))
         parts.append(rows.repartition(len(small_files), *base.partition_by))
     if for_many_files:
-        count = math.ceil(sum(for_many_files.values()) / target_bytes)
+        count = math.ceil(sum(for_many_files.values()) / table.file_bytes)
         parts.append(table.read(base, list(for_many_files)).repartitionByRange(count, *layout))
     if not parts:
         return 0
-    keep = paths_without(table, base, [*for_one_file, *for_many_files])
+    keep = table.paths_without(base, [*for_one_file, *for_many_files])
     return table.commit(base, union_all(parts).sortWithinPartitions(*layout), keep)

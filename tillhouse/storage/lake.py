@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import scratch_folder
 from tillhouse.storage import files
 from tillhouse.storage.journal import Journal
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import FILE_BYTES, Table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 CONTROL, MODELS, STREAMS = "control", "models", "streams"
@@ -47,6 +47,7 @@ class Lake:
 
     spark: SparkSession
     root: str
+    file_bytes: int = FILE_BYTES
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -61,7 +62,7 @@ class Lake:
         return f"{self.root}/{area}/{name}"
 
     def table(self, area: str, name: str) -> Table:
-        return Table(self.spark, self.path(area, name))
+        return Table(self.spark, self.path(area, name), self.file_bytes)
 
     def journal(self, name: str) -> Journal:
         path = self.path(CONTROL, name)

@@ -1,49 +1,46 @@
-"""Changing some keys of a stored table while leaving its other files alone."""
+"""Changing some keys of a stored table while leaving its other files alone.
+
+A search that reads only the key columns finds the files to write anew. A table of less than one
+full file is simply rewritten, which is cheaper than the search and keeps it from fragmenting.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_keys, lacking_keys
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS, having_keys, lacking_keys
 from tillhouse.operators.upsert import upsert
+from tillhouse.session import materialize
 from tillhouse.storage import files
-from tillhouse.storage.table import WRITE_FOLDER, Step, Table, Version
-
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+from tillhouse.storage.table import Step, Table, Version, relative_path
 
 
-def rewrite_keys(
+def merge_into(
     table: Table,
-    keys: DataFrame,
-    change: Callable[[DataFrame], DataFrame],
+    incoming: DataFrame,
+    key: str,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
     cluster_by: Sequence[str] = (),
     step: Step | None = None,
 ) -> int:
-    """Replace the files that hold any of ``keys`` by ``change`` applied to their rows.
+    """Store ``combine(stored, incoming)``, which must pass the rows of other keys unchanged.
 
-    Finding the files reads only the key columns. The new files are sorted into ranges of
-    ``cluster_by`` (by default the keys), which must identify a row. Changes gather on recent
-    ids, so later merges then touch few files. A table of less than one full file is simply
-    rewritten, which is cheaper than the search and keeps it from fragmenting.
+    ``cluster_by`` names the columns that identify a row, where the key alone does not.
     """
     base = table.version()
     if base.includes(step):
         return 0
-    if not base.partition_by and _fits_one_file(table, base):
-        return table.commit(base, change(table.read(base)), keep=(), step=step)
-
-    located = table.read(base).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-    holders = having_keys(located, keys).select("_file").distinct().collect()
-    touched = [relative_path(row["_file"]) for row in holders]
-    layout = [*base.partition_by, *(cluster_by or keys.columns)]
-    rows = change(table.read(base, touched)).repartitionByRange(*layout)
-    keep = paths_without(table, base, touched)
-    return table.commit(base, rows.sortWithinPartitions(*layout), keep, step)
+    if _fits_one_file(table, base):
+        return table.commit(base, combine(table.read(base), incoming), keep=(), step=step)
+    incoming = materialize(incoming)
+    return _rewrite_files(
+        table, base, incoming.select(key), lambda rows: combine(rows, incoming), cluster_by, step
+    )
 
 
 def upsert_into(
@@ -51,18 +48,12 @@ def upsert_into(
     incoming: DataFrame,
     key: str,
     recency: Sequence[str] = (),
-    preserve: Sequence[str] = (),
     step: Step | None = None,
 ) -> int:
     """Apply ``upsert`` to a stored table, or create the table from its first load."""
     if not table.exists():
         return table.replace(incoming, step=step)
-    return rewrite_keys(
-        table,
-        incoming.select(key),
-        lambda stored: upsert(stored, incoming, key, recency, preserve),
-        step=step,
-    )
+    return merge_into(table, incoming, key, partial(upsert, key=key, recency=recency), step=step)
 
 
 def replace_keys(
@@ -73,27 +64,51 @@ def replace_keys(
     step: Step | None = None,
 ) -> int:
     """Remove all stored rows of ``keys`` and add ``rows`` in their place."""
-    if not table.exists():
+    base = table.version()
+    if base.includes(step):
+        return 0
+    if not base.number:
         return table.replace(rows, step=step)
-    return rewrite_keys(
-        table, keys, lambda stored: lacking_keys(stored, keys).unionByName(rows), cluster_by, step
-    )
-
+    if _fits_one_file(table, base):
+        others = lacking_keys(table.read(base), keys)
+        return table.commit(base, others.unionByName(rows), keep=(), step=step)
+    keys = materialize(keys.distinct())
+    return _rewrite_files(table, base, keys, lambda _: rows, cluster_by, step)
 
-def relative_path(url: str) -> str:
-    """A data file's path within its table, from the URL that Spark reports for it."""
-    path = unquote(url)
-    return path[path.rindex(f"/{WRITE_FOLDER}=") + 1 :]
 
+def _rewrite_files(
+    table: Table,
+    base: Version,
+    keys: DataFrame,
+    renew: Callable[[DataFrame], DataFrame],
+    cluster_by: Sequence[str],
+    step: Step | None,
+) -> int:
+    """Write the files that hold any of ``keys`` anew, with ``renew`` applied to those keys' rows.
 
-def paths_without(table: Table, version: Version, retired: Sequence[str]) -> list[str]:
-    """The version's paths less some files. A folder that loses one is listed file by file."""
-    folders = {path.partition("/")[0] for path in retired}
-    opened = [path for path in version.paths if path.partition("/")[0] in folders]
-    contents = map(relative_path, table.read(version, opened).inputFiles())
-    return sorted((set(version.paths) - set(opened)) | (set(contents) - set(retired)))
+    Few keys are broadcast, so the files' other rows are copied without a shuffle. Many keys
+    need a shuffled join, after which the rows are sorted back into key ranges. Either way, old
+    rows that no longer change stay apart from recent ones, and later merges pass them by.
+    """
+    few = keys.count() <= MAX_BROADCAST_KEYS
+    keys = F.broadcast(keys) if few else keys
+    located = table.read(base).select(*keys.columns, "_metadata.file_path")
+    holders = having_keys(located, keys).select("file_path").distinct().collect()
+    touched = [relative_path(row.file_path) for row in holders]
+
+    stored = table.read(base, touched)
+    others, renewed = lacking_keys(stored, keys), renew(having_keys(stored, keys))
+    if few:
+        renewed = renewed.hint("rebalance", *base.partition_by)
+    rows = others.unionByName(renewed, allowMissingColumns=True)
+    if not few:
+        layout = [*base.partition_by, *(cluster_by or keys.columns)]
+        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    return table.commit(base, rows, table.paths_without(base, touched), step)
 
 
 def _fits_one_file(table: Table, version: Version) -> bool:
+    if version.partition_by:
+        return False
     sizes = (files.size_in_bytes(table.spark, path) for path in table.locate(version.paths))
-    return all(total <= TARGET_FILE_BYTES for total in accumulate(sizes))
+    return all(total <= table.file_bytes for total in accumulate(sizes))

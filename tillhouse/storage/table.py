@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql.types import StringType, StructType
 from tillhouse.storage import files
 
 WRITE_FOLDER = "_write"
+FILE_BYTES = 128 * 1024 * 1024
 
 
 class MissingTableError(LookupError):
@@ -63,10 +65,14 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. Its writing methods return the number of rows written."""
+    """A table at ``path``, best kept in files of about ``file_bytes``.
+
+    Its writing methods return the number of rows written.
+    """
 
     spark: SparkSession
     path: str
+    file_bytes: int = FILE_BYTES
 
     def version(self, number: int | None = None) -> Version:
         """The numbered version, or the newest. Version 0 is the table before its first write."""
@@ -77,6 +83,13 @@ class Table:
             return Version()
         return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
+    def version_before(self, step: Step) -> Version:
+        """The table as ``step`` found it, whether or not the step has been applied since."""
+        version = self.version()
+        while version.includes(step):
+            version = self.version(version.number - 1)
+        return version
+
     def exists(self) -> bool:
         return self.version().number > 0
 
@@ -93,6 +106,13 @@ class Table:
     def locate(self, paths: Sequence[str]) -> list[str]:
         return [f"{self.path}/{path}" for path in paths]
 
+    def paths_without(self, version: Version, retired: Sequence[str]) -> list[str]:
+        """The version's paths less some files. A folder that loses one is listed file by file."""
+        folders = {path.partition("/")[0] for path in retired}
+        opened = [path for path in version.paths if path in folders]
+        contents = map(relative_path, self.read(version, opened).inputFiles())
+        return sorted({*version.paths, *contents} - {*opened, *retired})
+
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), step: Step | None = None
     ) -> int:
@@ -144,6 +164,12 @@ class Table:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
+def relative_path(url: str) -> str:
+    """A data file's path within its table, from the URL that Spark reports for it."""
+    path = unquote(url)
+    return path[path.rindex(f"/{WRITE_FOLDER}=") + 1 :]
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column may not change its type."""
     types = {column.name: column.dataType.simpleString() for column in stored}

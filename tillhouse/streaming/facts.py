@@ -58,7 +58,7 @@ def maintain_fact(
         affected = materialize(having_keys(lines, order_ids).unionByName(only_line_changed))
 
         valid = clean_order_lines(affected.where(SILVER_TABLES["order_lines"].is_valid()))
-        rows = sales_lines(with_gross_profit(valid, products), clean_orders(orders))
+        rows = with_gross_profit(sales_lines(valid, clean_orders(orders)), products)
         batch.job.rows_written = replace_keys(
             fact, affected.select(ORDER_LINES.key), rows.select(*LIVE_FACT_COLUMNS), step=batch.step
         )

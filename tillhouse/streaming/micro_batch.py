@@ -32,8 +32,8 @@ def file_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``. A backlog comes in portions."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schema).parquet(folder)
 
 
 def start(

@@ -14,6 +14,7 @@ from tillhouse.operators.frames import with_columns_of
 from tillhouse.operators.joins import having_keys
 from tillhouse.plans.orders import is_booked
 from tillhouse.plans.silver import SILVER_TABLES, clean_orders
+from tillhouse.session import materialize
 from tillhouse.sources.change_feed import DELETE_OP, OK, parse_messages
 from tillhouse.sources.tables import ORDERS
 from tillhouse.storage.lake import GOLD, SILVER, STREAMS, Lake
@@ -23,6 +24,7 @@ from tillhouse.streaming.micro_batch import Batch, start
 LIVE_ORDERS, DAILY_KPIS = "live_sales_orders", "daily_store_kpis"
 LOG_ORDER = ("lsn", "message_id")
 STORE_DAY = ("order_day", "store_id")
+COUNTED = ("customer_id", "status", "total_amount")
 
 
 def upsert_orders(run: Run, raw_orders: DataFrame) -> StreamingQuery:
@@ -57,7 +59,7 @@ def merge_change_feed(run: Run, messages: DataFrame) -> StreamingQuery:
         changes = with_columns_of(deciding.withColumn("_deleted", F.col("op") == DELETE_OP), stored)
         rows = clean_orders(changes).select(*stored.columns)
         try:
-            batch.job.rows_written = upsert_into(table, rows, ORDERS.key, LOG_ORDER, step=batch.step)
+            batch.job.rows_written = upsert_into(table, rows, ORDERS.key, LOG_ORDER, batch.step)
         finally:
             parsed.unpersist()
 
@@ -79,14 +81,14 @@ def maintain_daily_kpis(run: Run, raw_orders: DataFrame) -> StreamingQuery:
     kpis = run.lake.table(GOLD, DAILY_KPIS)
 
     def apply(batch: Batch) -> None:
-        arrivals = clean_orders(batch.rows).withColumn("order_day", F.to_date("order_date"))
-        arrivals = arrivals.select(
-            ORDERS.key, *ORDERS.recency, *STORE_DAY, "customer_id", "status", "total_amount"
+        arrivals = materialize(
+            clean_orders(ORDERS.latest(batch.rows))
+            .withColumn("order_day", F.to_date("order_date"))
+            .select(ORDERS.key, *ORDERS.recency, *STORE_DAY, *COUNTED)
         )
-        upsert_into(state, ORDERS.latest(arrivals), ORDERS.key, ORDERS.recency, step=batch.step)
+        upsert_into(state, arrivals, ORDERS.key, ORDERS.recency, batch.step)
 
-        # Each batch makes exactly one version, so this also holds when a batch comes again.
-        before = state.version(state.version().number - 1)
+        before = state.version_before(batch.step)
         groups = arrivals.select(*STORE_DAY)
         if before.number:
             left = having_keys(state.read(before), arrivals.select(ORDERS.key))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import instant
 from tillhouse.jobs.quality import bind_rules
 from tillhouse.jobs.run import Run
 from tillhouse.operators.joins import having_keys
 from tillhouse.quality.evaluation import OUTCOME_COLUMNS, evaluate
 from tillhouse.quality.rules import Rule
+from tillhouse.session import materialize
 from tillhouse.sources.tables import LANDED_AT, SourceTable
 from tillhouse.storage.lake import BRONZE, CONTROL, STREAMS, Lake
 from tillhouse.storage.merge import replace_keys
@@ -36,14 +36,16 @@ def monitor_extracts(
     """
     name = f"{table.name}_quality"
     seen = run.lake.table(STREAMS, f"{name}/rows")
+    landed_on = F.to_date(LANDED_AT)
     with run.job(f"stream_{name}_rules", BRONZE) as job:
-        checks = bind_rules(run, job, {table.name: stream}, rules, F.to_date(LANDED_AT))
+        checks = bind_rules(run, job, {table.name: stream}, rules, landed_on)
 
     def apply(batch: Batch) -> None:
-        batch.job.rows_read = seen.append(batch.rows, step=batch.step)
-        extracts = batch.rows.select(LANDED_AT)
-        # As a plain filter, this lets Parquet's statistics skip the files of earlier nights.
-        recent = F.col(LANDED_AT) >= instant(extracts.agg(F.min(LANDED_AT)).first()[0])
+        dated = batch.rows.withColumn("_landed_on", landed_on)
+        batch.job.rows_read = seen.append(dated, step=batch.step)
+        extracts = materialize(batch.rows.select(LANDED_AT).distinct())
+        # A filter on a date lets Parquet's statistics skip the files of earlier nights.
+        recent = F.col("_landed_on") >= extracts.agg(F.min(landed_on)).scalar()
         rows = having_keys(seen.read().where(recent), extracts)
         results = evaluate(rows, checks.get(table.name, []), by=[LANDED_AT])
         batch.job.rows_written = replace_keys(
