@@ -52,19 +52,25 @@ def _scaled(mean: Sequence[float], factor: Sequence[float]) -> list[Column]:
 
 
 def _fit(points: DataFrame, clusters: int) -> list[Record]:
-    """The best of a few k-means fits.
+    """The model's rows. Customers who are all alike, or none at all, form a single cluster."""
+    means = (F.zeroifnull(F.avg(name)) for name in FEATURES)
+    factors = (F.when(F.min(n) < F.max(n), 1 / F.stddev_pop(n)).otherwise(0.0) for n in FEATURES)
+    mean, factor = points.agg(F.array(*means), F.array(*factors)).first()
+    centres = [[0.0] * len(FEATURES)]
+    if any(factor):
+        centres = _best_centres(points, _scaled(mean, factor), clusters)
+    return [
+        {"cluster": number, "centre": centre, "mean": mean, "factor": factor}
+        for number, centre in enumerate(centres)
+    ]
+
+
+def _best_centres(points: DataFrame, scaled: Sequence[Column], clusters: int) -> list[list[float]]:
+    """The centres of the best of a few k-means fits.
 
     Customers are first summed into a fine grid of weighted cells. The grid's size depends on
     the spread of the features and not on the number of customers, so iterating is cheap.
     """
-    factors = (F.when(F.min(n) < F.max(n), 1 / F.stddev_pop(n)).otherwise(0.0) for n in FEATURES)
-    count, mean, factor = points.agg(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*factors)
-    ).first()
-    if not count:
-        return []
-
-    scaled = _scaled(mean, factor)
     cell = F.struct(*(F.floor(value * CELLS_PER_DEVIATION) for value in scaled)).alias("cell")
     cells = materialize(
         points.groupBy(cell)
@@ -77,8 +83,4 @@ def _fit(points: DataFrame, clusters: int) -> list[Record]:
 
     fits = run_concurrently(points.sparkSession, fit, SEEDS)
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    return [
-        {"cluster": number, "centre": centre, "mean": mean, "factor": factor}
-        for number, centre in enumerate(centres)
-    ]
+    return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -88,11 +88,11 @@ class Timeline:
     def fill_forward(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace each null in the column by the key's last value before it."""
         so_far = self._within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        known = rows.where(F.col(name).isNotNull())
+        known_at = F.when(F.col(name).isNotNull(), F.struct(*self.order))
         return self._stitch(
             rows.withColumn(name, F.last(name, ignorenulls=True).over(so_far)),
             name,
-            summary=self._per_slice(known, F.max_by(name, F.struct(*self.order))),
+            summary=self._per_slice(rows, F.max_by(name, known_at)),
             seam=lambda last: F.last(last, ignorenulls=True).over(self._earlier_slices()),
         )
 

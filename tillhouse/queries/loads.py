@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, open_catalog
 from tillhouse.functions.dates import instant
 from tillhouse.functions.numeric import MONEY, money_sum
-from tillhouse.jobs.bronze import run_bronze
+from tillhouse.jobs.bronze import CHANGED_ON, run_bronze
 from tillhouse.jobs.gold import run_gold
 from tillhouse.jobs.load import run_load
 from tillhouse.jobs.quality import QUALITY_LOG, rules_of
@@ -118,7 +118,7 @@ def bronze_orders_append(
     first, source = Run.into(spark, output, previous), ExtractFolder(spark, path)
     run_bronze(first, source.as_it_was(previous), [ORDERS.name])
     run_bronze(Run(first.lake, as_of), source, [ORDERS.name])
-    return first.lake.table(BRONZE, ORDERS.name).read()
+    return first.lake.table(BRONZE, ORDERS.name).read().drop(CHANGED_ON)
 
 
 def silver_layer_run(
