@@ -16,7 +16,13 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality import evaluation
 from tillhouse.quality.checks import UNIQUE, Check, bind
-from tillhouse.quality.rules import RULES_TABLE, Rule, UnusableRuleError, active_rules
+from tillhouse.quality.rules import (
+    RULES_TABLE,
+    Rule,
+    UnusableRuleError,
+    active_rules,
+    as_rule_table,
+)
 from tillhouse.quality.standard_rules import standard_rules
 from tillhouse.statuses import ERROR, FAIL, PASS, WARNING
 from tillhouse.storage.lake import BRONZE, CONTROL, SILVER
@@ -29,12 +35,16 @@ class QualityGateError(RuntimeError):
     """A critical rule failed in a run with strict quality."""
 
 
-def rules_of(catalog: Catalog) -> list[Rule]:
-    """The active rules of the catalog's rule table, or the standard rules if it has none."""
+def rule_table(catalog: Catalog) -> DataFrame:
+    """The catalog's own rule table, or the standard rules if it has none."""
     try:
-        return active_rules(catalog.control(RULES_TABLE))
+        return catalog.control(RULES_TABLE)
     except MissingTableError:
-        return standard_rules()
+        return as_rule_table(catalog.spark, standard_rules())
+
+
+def rules_of(catalog: Catalog) -> list[Rule]:
+    return active_rules(rule_table(catalog))
 
 
 def check_layer(run: Run, catalog: Catalog, layer: str, rules: Sequence[Rule]) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, fields
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, fields
 from decimal import Decimal
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.records import record_frame
+
 RULES_TABLE = "data_quality_rules"
 RULE_SCHEMA = """
     rule_id bigint, rule_name string, target_table string, target_column string,
@@ -52,6 +55,16 @@ class Rule:
         return {name: value for name, value in (params or {}).items() if value is not None}
 
 
+def as_rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
+    return record_frame(spark, map(asdict, rules), RULE_SCHEMA).withColumn("is_active", F.lit(True))
+
+
+def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
+    """A rule table from JSON lines with the fields of ``Rule``. ``is_active`` defaults to true."""
+    rules = spark.read.json(path, f"{RULE_SCHEMA}, is_active boolean", mode="FAILFAST")
+    return rules.fillna({"is_active": True})
+
+
 def run_order() -> list[Column]:
     """Rules are listed and run by the text of their severity, descending, and then by id."""
     return [F.desc_nulls_first("severity"), F.asc("rule_id")]

@@ -6,3 +6,38 @@ tables; from extracts it derives what it needs. ``as_of`` is the moment taken as
 A query that stores tables writes them to the lake at ``output``, by default a new one in the
 session's shared folder, and returns what it reads back from there.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillhouse.queries import (
+    audits,
+    customers,
+    gold,
+    history,
+    loads,
+    models,
+    monitoring,
+    quality,
+    sales,
+    silver,
+    streams,
+)
+
+Query = Callable[..., DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every public function of this package's modules, by name."""
+    building = (loads, silver, history, gold, streams, quality)
+    reporting = (audits, sales, customers, models, monitoring)
+    return {
+        name: member
+        for module in (*building, *reporting)
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -12,7 +12,7 @@ from tillhouse.jobs.quality import QUALITY_LOG, rules_of
 from tillhouse.jobs.run import Run
 from tillhouse.plans import quality_log
 from tillhouse.quality.evaluation import OUTCOME_COLUMNS
-from tillhouse.quality.rules import RULES_TABLE
+from tillhouse.quality.standard_rules import standard_rules
 from tillhouse.settings import DEFAULT_AS_OF
 from tillhouse.storage.lake import BRONZE, GOLD, SILVER
 
@@ -39,6 +39,15 @@ def dq_gold_run(
     return results.select("rule_id", *OUTCOME_COLUMNS, "target_table")
 
 
+def dq_standard_rules_run(
+    spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Check the silver tables against the built-in rules, whatever rules are stored."""
+    run, catalog = Run.into(spark, output, as_of), open_catalog(spark, path, as_of)
+    results = quality.check_layer(run, catalog, SILVER, standard_rules())
+    return results.select("rule_id", "rule_name", "severity", *OUTCOME_COLUMNS)
+
+
 def dq_critical_gate(
     spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
@@ -66,7 +75,7 @@ def approx_dq_uniqueness(spark: SparkSession, path: str) -> DataFrame:
 def dq_rule_catalog(spark: SparkSession, path: str) -> DataFrame:
     """The quality rules in the order they run, each with its latest logged result."""
     catalog = open_catalog(spark, path)
-    return quality_log.rule_catalog(catalog.control(RULES_TABLE), catalog.control(QUALITY_LOG))
+    return quality_log.rule_catalog(quality.rule_table(catalog), catalog.control(QUALITY_LOG))
 
 
 def dq_latest_batch(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,8 @@ SELECT *, total_records - passed_records AS failed_records,
     CASE WHEN pass_rate_pct >= coalesce(threshold_pct, 100) THEN 'PASS'
         WHEN severity = 'CRITICAL' THEN 'FAIL' ELSE 'WARNING' END AS status
 FROM (
-    SELECT rule_id, rule_name, target_table, threshold_pct, severity, layer, table_name, extract_at,
+    SELECT rule_id, rule_name, target_table, target_column, rule_type, threshold_pct, severity,
+        layer, table_name, extract_at,
         if(rule_type IN ('range', 'regex'), count(value), count(*)) AS total_records,
         CASE rule_type
             WHEN 'unique' THEN count(DISTINCT [value])
@@ -16,6 +17,6 @@ FROM (
             ELSE total_records - count(*) FILTER (breaks)
         END AS passed_records
     FROM rule_findings
-    GROUP BY rule_id, rule_name, target_table, rule_type, rule_params, threshold_pct, severity,
-        layer, table_name, extract_at
+    GROUP BY rule_id, rule_name, target_table, target_column, rule_type, rule_params, threshold_pct,
+        severity, layer, table_name, extract_at
 )

@@ -83,8 +83,8 @@ def stream_change_feed_merge(
 ) -> DataFrame:
     """The silver orders after a stream of inserts, updates and deletes, applied in log order."""
     run, catalog = Run.into(spark, output, as_of), open_catalog(spark, path, as_of)
-    orders.seed_live_orders(run, catalog.silver("sales_orders"))
-    replay(partial(orders.merge_change_feed, run), _messages(catalog))
+    job = partial(orders.merge_change_feed, run, orders=catalog.silver("sales_orders"))
+    replay(job, _messages(catalog))
     return orders.live_orders(run.lake).select("order_id", *CHANGED_ORDER_COLUMNS, "lsn")
 
 

@@ -38,19 +38,17 @@ def upsert_orders(run: Run, raw_orders: DataFrame) -> StreamingQuery:
     return start(run, "silver_sales_orders", SILVER, raw_orders, apply)
 
 
-def seed_live_orders(run: Run, orders: DataFrame) -> None:
-    """Store the silver ``orders`` on which the change feed builds."""
-    unpositioned = {name: F.lit(None).cast("bigint") for name in LOG_ORDER}
-    run.publish(SILVER, LIVE_ORDERS, orders.withColumns({**unpositioned, "_deleted": F.lit(False)}))
-
-
-def merge_change_feed(run: Run, messages: DataFrame) -> StreamingQuery:
+def merge_change_feed(run: Run, messages: DataFrame, orders: DataFrame) -> StreamingQuery:
     """Apply inserts, updates and deletes to the live orders, in the order of the source's log.
 
-    A deleted order stays as a marker with its log position, so that an older message that comes
-    late cannot bring it back. Columns that messages do not carry become null.
+    The first start stores the silver ``orders`` to build on. A deleted order stays as a marker
+    with its log position, so that an older message that comes late cannot bring it back. Columns
+    that messages do not carry become null.
     """
     table = run.lake.table(SILVER, LIVE_ORDERS)
+    if not table.exists():
+        unplaced = orders.withColumns({name: F.lit(None).cast("bigint") for name in LOG_ORDER})
+        run.publish(SILVER, LIVE_ORDERS, unplaced.withColumn("_deleted", F.lit(False)))
 
     def apply(batch: Batch) -> None:
         stored = table.read()
