@@ -78,11 +78,12 @@ class TestJoins:
         joined = lookup(rows, table, "id")
         assert values(joined) == [(None, None), (1, "one"), (1, "one"), (2, None)]
 
-    def test_having_and_lacking_split_the_rows_without_multiplying_them(self):
+    @pytest.mark.parametrize("count", [None, 3])
+    def test_having_and_lacking_split_the_rows_without_multiplying_them(self, count):
         rows = frame("note string, id int", [("a", 1), ("a", 1), ("b", 2), ("c", None)])
         keys = frame("id int", [(1,), (1,), (None,)])
-        assert values(having_keys(rows, keys)) == [("a", 1), ("a", 1)]
-        assert values(lacking_keys(rows, keys)) == [("b", 2), ("c", None)]
+        assert values(having_keys(rows, keys, count)) == [("a", 1), ("a", 1)]
+        assert values(lacking_keys(rows, keys, count)) == [("b", 2), ("c", None)]
 
 
 class TestTimeline:

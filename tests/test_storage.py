@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.frames import frame, values
+from tillhouse.operators import joins
 from tillhouse.storage import merge
 from tillhouse.storage.compaction import compact, data_files, unused_files
 from tillhouse.storage.journal import Journal
@@ -81,7 +82,7 @@ class TestMerge:
         """Ids 0 to 39 in four files, set up for each of the ways in which a merge can go."""
         table.replace(numbered(0, 40, files=4))
         if request.param == "many keys":
-            monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+            monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         return table if request.param == "small table" else replace(table, file_bytes=1)
 
     def test_upserts_rewrite_only_the_files_that_hold_their_keys(self, stored):

@@ -1,4 +1,4 @@
-"""The many-to-one join used wherever a foreign key may be hot."""
+"""The joins used wherever a foreign key may be hot."""
 
 from __future__ import annotations
 
@@ -30,11 +30,25 @@ def lookup(
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of that frame's columns."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+def having_keys(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
+    """The rows that match a row of ``keys`` in all of that frame's columns.
+
+    Where the rows of ``keys`` have been counted, pass ``key_count``. Few enough are broadcast,
+    so that ``rows`` is not shuffled at all.
+    """
+    return _filter_by_keys(rows, keys, key_count, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> DataFrame:
+    """The rows that ``having_keys`` leaves out."""
+    return _filter_by_keys(rows, keys, key_count, "left_anti")
+
+
+def can_broadcast(key_count: int | None) -> bool:
+    return key_count is not None and key_count <= MAX_BROADCAST_KEYS
 
 
-def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of ``keys``."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, key_count: int | None, how: str) -> DataFrame:
+    if can_broadcast(key_count):
+        return rows.join(F.broadcast(keys), keys.columns, how).select(*rows.columns)
+    return lookup(rows, keys.distinct(), keys.columns, how).select(*rows.columns)

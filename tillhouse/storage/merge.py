@@ -11,9 +11,9 @@ from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import MAX_BROADCAST_KEYS, having_keys, lacking_keys
+from tillhouse.operators.frames import with_columns_of
+from tillhouse.operators.joins import can_broadcast, having_keys, lacking_keys
 from tillhouse.operators.upsert import upsert
 from tillhouse.session import materialize
 from tillhouse.storage import files
@@ -90,20 +90,19 @@ def _rewrite_files(
     need a shuffled join, after which the rows are sorted back into key ranges. Either way, old
     rows that no longer change stay apart from recent ones, and later merges pass them by.
     """
-    few = keys.count() <= MAX_BROADCAST_KEYS
-    keys = F.broadcast(keys) if few else keys
+    count = keys.count()
     located = table.read(base).select(*keys.columns, "_metadata.file_path")
-    holders = having_keys(located, keys).select("file_path").distinct().collect()
+    holders = having_keys(located, keys, count).select("file_path").distinct().collect()
     touched = [relative_path(row.file_path) for row in holders]
 
     stored = table.read(base, touched)
-    others, renewed = lacking_keys(stored, keys), renew(having_keys(stored, keys))
-    if few:
-        renewed = renewed.hint("rebalance", *base.partition_by)
-    rows = others.unionByName(renewed, allowMissingColumns=True)
-    if not few:
+    renewed = renew(having_keys(stored, keys, count))
+    others = with_columns_of(lacking_keys(stored, keys, count), renewed)
+    if can_broadcast(count):
+        rows = others.unionByName(renewed.hint("rebalance", *base.partition_by))
+    else:
         layout = [*base.partition_by, *(cluster_by or keys.columns)]
-        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        rows = others.unionByName(renewed).repartitionByRange(*layout).sortWithinPartitions(*layout)
     return table.commit(base, rows, table.paths_without(base, touched), step)
 
 
