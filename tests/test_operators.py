@@ -13,7 +13,8 @@ from tests.support.frames import configured, frame, in_order, values
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedup import latest_at_cutoffs, latest_per_key
 from tillhouse.operators.frames import add_after, top_rows
-from tillhouse.operators.joins import having_keys, lacking_keys, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.masking import mask_columns
 from tillhouse.operators.median import exact_median
 from tillhouse.operators.timeline import SLICE, Timeline, hot_keys
@@ -78,12 +79,22 @@ class TestJoins:
         joined = lookup(rows, table, "id")
         assert values(joined) == [(None, None), (1, "one"), (1, "one"), (2, None)]
 
-    @pytest.mark.parametrize("count", [None, 3])
-    def test_having_and_lacking_split_the_rows_without_multiplying_them(self, count):
+    @pytest.mark.parametrize("limit", [0, 3])
+    def test_keys_split_the_rows_without_multiplying_them(self, limit, monkeypatch):
+        monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", limit)
         rows = frame("note string, id int", [("a", 1), ("a", 1), ("b", 2), ("c", None)])
-        keys = frame("id int", [(1,), (1,), (None,)])
-        assert values(having_keys(rows, keys, count)) == [("a", 1), ("a", 1)]
-        assert values(lacking_keys(rows, keys, count)) == [("b", 2), ("c", None)]
+        keys = KeySet(frame("id int", [(1,), (1,), (None,)]))
+        assert values(keys.rows_in(rows)) == [("a", 1), ("a", 1)]
+        assert values(keys.other_rows_in(rows)) == [("b", 2), ("c", None)]
+
+    def test_no_keys_match_no_row(self):
+        rows = frame("day date", [("0001-01-01",), ("2025-01-01",)])
+        assert values(KeySet(rows.limit(0)).other_rows_in(rows)) == values(rows)
+        assert KeySet(rows.limit(0)).rows_in(rows).isEmpty()
+
+    def test_the_range_of_the_keys_includes_its_ends(self):
+        rows = frame("day date", [("1582-10-10",), ("2025-01-01",)])
+        assert values(KeySet(rows).rows_in(rows)) == values(rows)
 
 
 class TestTimeline:

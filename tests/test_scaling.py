@@ -15,9 +15,9 @@ from tillhouse.functions.dates import day_of
 from tillhouse.jobs.bronze import append_extract
 from tillhouse.jobs.silver import load_from_bronze
 from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.joins import having_keys, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import KeySet
 from tillhouse.plans.silver import SILVER_TABLES
-from tillhouse.plans.watermarks import is_pending
 from tillhouse.quality.checks import bind
 from tillhouse.quality.evaluation import evaluate
 from tillhouse.quality.standard_rules import standard_rules
@@ -42,7 +42,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def rows_scanned(rows: DataFrame) -> int:
-    """How many rows leave the files when a plan with a single scan is run."""
+    """Run a plan, and tell how many rows its first scan took from the files."""
     with configured({"spark.sql.adaptive.enabled": "false"}):
         rows.collect()
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
@@ -107,8 +107,7 @@ def test_an_extract_reads_in_full_only_the_files_with_changes(spark, tmp_path, m
     for key in (1, 2, 3):
         file = tmp_path / "sales_orders.parquet" / f"night {key}.parquet"
         write_file(file, ORDERS.schema, [order(key, f"2025-0{key}-01")])
-    pending = is_pending(ORDERS, datetime(2025, month, 1))
-    rows = ExtractFolder(spark, str(tmp_path)).extract(ORDERS, pending)
+    rows = ExtractFolder(spark, str(tmp_path)).extract(ORDERS, since=datetime(2025, month, 2))
     assert values(rows, "order_id") == expected
     assert not expected or rows_scanned(rows) == 1
 
@@ -116,9 +115,16 @@ def test_an_extract_reads_in_full_only_the_files_with_changes(spark, tmp_path, m
 def test_an_incremental_silver_load_skips_older_bronze_files(run):
     for day in ("2025-01-01", "2025-02-01"):
         append_extract(run, ORDER_LINES, raw("sales_order_lines", [line(1, day)]), "shop")
-        with patch("tillhouse.jobs.silver.having_keys", wraps=having_keys) as search:
+        with patch.object(KeySet, "rows_in", autospec=True, side_effect=KeySet.rows_in) as search:
             load_from_bronze(run, SILVER_TABLES["order_lines"])
-    assert rows_scanned(search.call_args.args[0]) == 1
+    assert rows_scanned(search.call_args.args[1]) == 1
+
+
+def test_a_search_for_few_recent_keys_neither_shuffles_nor_reads_old_files(spark):
+    table = materialize(spark.range(1000, numPartitions=10))
+    found = KeySet(spark.range(950, 960)).rows_in(table)
+    assert rows_scanned(found) == 100
+    assert "Exchange hashpartitioning" not in plan_of(found)
 
 
 def test_interim_results_go_to_the_shared_folder(spark):

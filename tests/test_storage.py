@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.frames import frame, values
-from tillhouse.operators import joins
+from tillhouse.operators.keys import KeySet
 from tillhouse.storage import merge
 from tillhouse.storage.compaction import compact, data_files, unused_files
 from tillhouse.storage.journal import Journal
@@ -82,7 +82,7 @@ class TestMerge:
         """Ids 0 to 39 in four files, set up for each of the ways in which a merge can go."""
         table.replace(numbered(0, 40, files=4))
         if request.param == "many keys":
-            monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+            monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 0)
         return table if request.param == "small table" else replace(table, file_bytes=1)
 
     def test_upserts_rewrite_only_the_files_that_hold_their_keys(self, stored):
@@ -96,7 +96,7 @@ class TestMerge:
         assert len(before & files_of(stored)) == (3 if stored.file_bytes == 1 else 0)
 
     def test_replacing_keys_can_remove_and_multiply_rows(self, stored):
-        keys = frame("id bigint", [(key,) for key in (*range(11), 10)])
+        keys = KeySet(frame("id bigint", [(key,) for key in (*range(11), 10)]))
         for _ in range(2):
             rows = frame(SCHEMA, [(10, "a"), (10, "b"), (99, "c")])
             merge.replace_keys(stored, keys, rows, step=Step("stream", 0))
@@ -129,7 +129,7 @@ class TestCompaction:
         table.append(numbered(0, 40, files=4))
         fragments = files_of(table)
         assert [compact(table, ["id"]) for _ in range(2)] == [40, 0]
-        assert set(map(relative_path, values(unused_files(table), "path"))) == fragments
+        assert set(map(relative_path, values(unused_files(table), "file_path"))) == fragments
 
 
 def test_a_journal_shows_the_last_revision_of_each_key(spark, tmp_path):

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.dates import instant
 from tillhouse.jobs.run import Job, Run, logger
 from tillhouse.jobs.watermarks import Watermarks
-from tillhouse.plans.watermarks import NEVER_LOADED, is_pending
+from tillhouse.plans.watermarks import NEVER_LOADED, is_pending, whole_seconds
 from tillhouse.quality.schema import SchemaError, Verdict, compare_columns
 from tillhouse.session import run_concurrently
 from tillhouse.sources.extracts import Source
@@ -91,10 +91,8 @@ def _load_changes(run: Run, source: Source, watermarks: Watermarks, table: Sourc
         _require_columns(run, job, table, source.schema(table))
         mark = watermarks.of(table)
         pending = is_pending(table, mark, inclusive=run.settings.watermark_follows_data)
-        if mark == NEVER_LOADED:
-            rows = source.extract(table).where(pending)
-        else:
-            rows = source.extract(table, pending)
+        since = None if mark == NEVER_LOADED else whole_seconds(mark)
+        rows = source.extract(table, since).where(pending)
         seen = Observation()
         rows = rows.observe(seen, F.max(table.changed_at).cast("string").alias("newest"))
         append_rows(run, job, table, rows, source.system, run.at)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import GOLD_TABLES, Catalog, LakeCatalog
 from tillhouse.jobs.run import Run
 from tillhouse.operators.frames import union_labelled
-from tillhouse.operators.joins import having_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.plans.facts import MONTH, fact_sales
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.session import materialize, run_concurrently
@@ -51,13 +51,12 @@ def refresh_fact(run: Run, inputs: Catalog, since: datetime) -> None:
     with run.job("gold_fact_sales_refresh", GOLD, target=f"gold/{FACT}") as job:
         raw_lines, raw_orders = inputs.raw(ORDER_LINES), inputs.raw(ORDERS)
         is_new = ~landed_by(since)
-        of_changed_orders = having_keys(raw_lines, raw_orders.where(is_new).select("order_id"))
-        affected = raw_lines.where(is_new).unionByName(of_changed_orders)
-        line_ids = materialize(affected.select("line_id").distinct())
+        changed_orders = KeySet(raw_orders.where(is_new).select("order_id"))
+        affected = raw_lines.where(is_new).unionByName(changed_orders.rows_in(raw_lines))
+        line_ids = KeySet(materialize(affected.select("line_id")))
 
-        lines = SILVER_TABLES["order_lines"].build(having_keys(raw_lines, line_ids), run.at)
-        lines = materialize(lines)
-        their_orders = having_keys(raw_orders, lines.select("order_id"))
+        lines = materialize(SILVER_TABLES["order_lines"].build(line_ids.rows_in(raw_lines), run.at))
+        their_orders = KeySet(lines.select("order_id")).rows_in(raw_orders)
         orders = SILVER_TABLES["sales_orders"].build(their_orders, run.at)
         rows = fact_sales(lines, orders, inputs.silver("customers"), inputs.silver("products"))
         job.rows_written = replace_keys(run.lake.table(GOLD, FACT), line_ids, rows)

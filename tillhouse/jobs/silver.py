@@ -16,7 +16,7 @@ from tillhouse.functions.dates import instant
 from tillhouse.jobs.bronze import CHANGED_ON
 from tillhouse.jobs.run import Job, Run
 from tillhouse.operators.dedup import latest_at_cutoffs
-from tillhouse.operators.joins import having_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.masking import mask_columns
 from tillhouse.operators.scd2 import VERSION, first_versions, merge_versions
 from tillhouse.operators.upsert import upsert
@@ -144,8 +144,10 @@ def _clean_and_merge(
     arrivals: DataFrame | None,
     step: Step | None = None,
 ) -> None:
-    job.rows_read = (raw if arrivals is None else arrivals).count()
-    if arrivals is not None:
+    if arrivals is None:
+        job.rows_read = raw.count()
+    else:
         # The ids' earlier rows are needed too, since a row that arrives late may be an old one.
-        raw = having_keys(raw, arrivals.select(table.source.key), job.rows_read)
+        ids = KeySet(arrivals.select(table.source.key))
+        job.rows_read, raw = ids.size, ids.rows_in(raw)
     merge_rows(run, job, table, table.build(raw, run.at), run.at, step, full_load=arrivals is None)

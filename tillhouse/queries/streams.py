@@ -115,7 +115,7 @@ def stream_dq_monitor(
     run, catalog = Run.into(spark, output, as_of), open_catalog(spark, path, as_of)
     job = partial(quality.monitor_extracts, run, ORDERS, rules=rules_of(catalog))
     replay(job, _archive(catalog, ORDERS))
-    return quality.extract_results(run.lake, ORDERS).read()
+    return quality.extract_results(run.lake, ORDERS).read().drop(quality.LANDED_ON)
 
 
 def _archive(catalog: Catalog, table: SourceTable) -> Archive:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +23,8 @@ class Source(Protocol):
     def schema(self, table: SourceTable) -> StructType:
         """The columns that the table really has, found without reading its rows."""
 
-    def extract(self, table: SourceTable, wanted: Column | None = None) -> DataFrame:
-        """The table's rows, or only the few that are ``wanted``, without reading the others."""
+    def extract(self, table: SourceTable, since: datetime | None = None) -> DataFrame:
+        """The table's rows, or only those that changed at or after ``since``."""
 
 
 @dataclass(frozen=True)
@@ -54,15 +54,15 @@ class ExtractFolder:
     def schema(self, table: SourceTable) -> StructType:
         return self.extract(table).schema
 
-    def extract(self, table: SourceTable, wanted: Column | None = None) -> DataFrame:
+    def extract(self, table: SourceTable, since: datetime | None = None) -> DataFrame:
         rows = self._visible(self.read(table.name))
-        if wanted is None:
+        if since is None:
             return rows
-        rows = rows.where(wanted)
+        rows = rows.where(table.changed_from(since))
         if not files.is_folder(self.spark, self._location(table.name)):
             return rows
-        # Spark cannot skip Parquet data by a timestamp without a zone. So a scan of the filter's
-        # columns alone finds the files that are worth reading in full.
+        # Spark cannot skip Parquet data by a timestamp without a zone. So a scan of that column
+        # alone finds the files that are worth reading in full.
         file = F.col("_metadata.file_path")
         holders = [row.file_path for row in rows.select(file).distinct().collect()]
         return rows.where(file.isin(holders))

@@ -56,6 +56,10 @@ class SourceTable:
         """What orders an id's versions. Some edits keep the change time, hence the second."""
         return self.changed_at, LANDED_AT
 
+    def changed_from(self, moment: datetime) -> Column:
+        """Whether a row changed at or after ``moment``."""
+        return F.col(self.changed_at) >= instant(moment)
+
     def latest(self, rows: DataFrame) -> DataFrame:
         """Each id's latest row."""
         return latest_per_key(rows, [self.key], self.recency)

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import with_columns_of
-from tillhouse.operators.joins import can_broadcast, having_keys, lacking_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import upsert
 from tillhouse.session import materialize
 from tillhouse.storage import files
@@ -38,9 +38,8 @@ def merge_into(
     if _fits_one_file(table, base):
         return table.commit(base, combine(table.read(base), incoming), keep=(), step=step)
     incoming = materialize(incoming)
-    return _rewrite_files(
-        table, base, incoming.select(key), lambda rows: combine(rows, incoming), cluster_by, step
-    )
+    keys = KeySet(incoming.select(key))
+    return _rewrite_files(table, base, keys, lambda rows: combine(rows, incoming), cluster_by, step)
 
 
 def upsert_into(
@@ -58,7 +57,7 @@ def upsert_into(
 
 def replace_keys(
     table: Table,
-    keys: DataFrame,
+    keys: KeySet,
     rows: DataFrame,
     cluster_by: Sequence[str] = (),
     step: Step | None = None,
@@ -70,16 +69,15 @@ def replace_keys(
     if not base.number:
         return table.replace(rows, step=step)
     if _fits_one_file(table, base):
-        others = lacking_keys(table.read(base), keys)
+        others = keys.other_rows_in(table.read(base))
         return table.commit(base, others.unionByName(rows), keep=(), step=step)
-    keys = materialize(keys.distinct())
     return _rewrite_files(table, base, keys, lambda _: rows, cluster_by, step)
 
 
 def _rewrite_files(
     table: Table,
     base: Version,
-    keys: DataFrame,
+    keys: KeySet,
     renew: Callable[[DataFrame], DataFrame],
     cluster_by: Sequence[str],
     step: Step | None,
@@ -90,15 +88,14 @@ def _rewrite_files(
     need a shuffled join, after which the rows are sorted back into key ranges. Either way, old
     rows that no longer change stay apart from recent ones, and later merges pass them by.
     """
-    count = keys.count()
     located = table.read(base).select(*keys.columns, "_metadata.file_path")
-    holders = having_keys(located, keys, count).select("file_path").distinct().collect()
+    holders = keys.rows_in(located).select("file_path").distinct().collect()
     touched = [relative_path(row.file_path) for row in holders]
 
     stored = table.read(base, touched)
-    renewed = renew(having_keys(stored, keys, count))
-    others = with_columns_of(lacking_keys(stored, keys, count), renewed)
-    if can_broadcast(count):
+    renewed = renew(keys.rows_in(stored))
+    others = with_columns_of(keys.other_rows_in(stored), renewed)
+    if keys.is_small:
         rows = others.unionByName(renewed.hint("rebalance", *base.partition_by))
     else:
         layout = [*base.partition_by, *(cluster_by or keys.columns)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.run import Run
-from tillhouse.operators.joins import having_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.scd2 import VERSION
 from tillhouse.plans.history import customer_history
 from tillhouse.sources.tables import CUSTOMERS
@@ -28,8 +28,8 @@ def maintain_history(run: Run, raw_customers: DataFrame) -> StreamingQuery:
 
     def apply(batch: Batch) -> None:
         batch.job.rows_read = seen.append(batch.rows, step=batch.step)
-        customers = batch.rows.select(CUSTOMERS.key)
-        versions = customer_history(having_keys(seen.read(), customers))
+        customers = KeySet(batch.rows.select(CUSTOMERS.key))
+        versions = customer_history(customers.rows_in(seen.read()))
         batch.job.rows_written = replace_keys(
             history, customers, versions, [CUSTOMERS.key, VERSION], batch.step
         )

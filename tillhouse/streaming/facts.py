@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.run import Run
-from tillhouse.operators.joins import having_keys, lacking_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.plans.facts import sales_lines, with_gross_profit
 from tillhouse.plans.silver import SILVER_TABLES, clean_order_lines, clean_orders
 from tillhouse.session import materialize, run_concurrently
@@ -38,29 +38,26 @@ def maintain_fact(
 
     Both streams feed one query, so the fact table has a single writer. The latest row of every
     line and order is kept, valid or not and matched or not, and each batch builds anew the
-    facts of the lines that it brought or whose order it brought.
+    facts of the orders that it touches.
     """
     fact = run.lake.table(GOLD, LIVE_FACT)
 
     def apply(batch: Batch) -> None:
-        def arrivals(table: SourceTable) -> DataFrame:
-            return batch.rows.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+        order_id = F.coalesce(*(F.col(table.name)[ORDERS.key] for table in (ORDER_LINES, ORDERS)))
+        touched = KeySet(materialize(batch.rows.select(order_id.alias(ORDERS.key)).distinct()))
 
         def remember(table: SourceTable) -> DataFrame:
+            """Merge the table's arrivals into its state; return the state of the touched orders."""
+            arrivals = batch.rows.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
             state = run.lake.table(STREAMS, f"{LIVE_FACT}/{table.name}")
-            latest = table.latest(arrivals(table))
-            upsert_into(state, latest, table.key, table.recency, step=batch.step)
-            return state.read()
+            upsert_into(state, table.latest(arrivals), table.key, table.recency, batch.step)
+            return touched.rows_in(state.read())
 
         lines, orders = run_concurrently(run.spark, remember, (ORDER_LINES, ORDERS))
-        line_ids, order_ids = (arrivals(table).select(table.key) for table in (ORDER_LINES, ORDERS))
-        only_line_changed = lacking_keys(having_keys(lines, line_ids), order_ids)
-        affected = materialize(having_keys(lines, order_ids).unionByName(only_line_changed))
-
-        valid = clean_order_lines(affected.where(SILVER_TABLES["order_lines"].is_valid()))
+        valid = clean_order_lines(lines.where(SILVER_TABLES["order_lines"].is_valid()))
         rows = with_gross_profit(sales_lines(valid, clean_orders(orders)), products)
         batch.job.rows_written = replace_keys(
-            fact, affected.select(ORDER_LINES.key), rows.select(*LIVE_FACT_COLUMNS), step=batch.step
+            fact, KeySet(lines.select("line_id")), rows.select(*LIVE_FACT_COLUMNS), step=batch.step
         )
 
     lines = raw_lines.select(F.struct("*").alias(ORDER_LINES.name))

@@ -11,7 +11,7 @@ from tillhouse.jobs.run import Run
 from tillhouse.jobs.silver import merge_rows
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.frames import with_columns_of
-from tillhouse.operators.joins import having_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.plans.orders import is_booked
 from tillhouse.plans.silver import SILVER_TABLES, clean_orders
 from tillhouse.session import materialize
@@ -87,12 +87,13 @@ def maintain_daily_kpis(run: Run, raw_orders: DataFrame) -> StreamingQuery:
         upsert_into(state, arrivals, ORDERS.key, ORDERS.recency, batch.step)
 
         before = state.version_before(batch.step)
-        groups = arrivals.select(*STORE_DAY)
+        versions = arrivals
         if before.number:
-            left = having_keys(state.read(before), arrivals.select(ORDERS.key))
-            groups = groups.unionByName(left.select(*STORE_DAY))
+            earlier = KeySet(arrivals.select(ORDERS.key)).rows_in(state.read(before))
+            versions = arrivals.unionByName(earlier)
+        groups = KeySet(materialize(versions.select(*STORE_DAY).distinct()))
         counts = (
-            having_keys(state.read().where(is_booked()), groups)
+            groups.rows_in(state.read().where(is_booked()))
             .groupBy(*STORE_DAY)
             .agg(
                 F.count("*").alias("total_orders"),

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.quality import bind_rules
 from tillhouse.jobs.run import Run
-from tillhouse.operators.joins import having_keys
+from tillhouse.operators.keys import KeySet
 from tillhouse.quality.evaluation import OUTCOME_COLUMNS, evaluate
 from tillhouse.quality.rules import Rule
 from tillhouse.session import materialize
@@ -20,6 +20,10 @@ from tillhouse.storage.merge import replace_keys
 from tillhouse.storage.table import Table
 from tillhouse.streaming.micro_batch import Batch, start
 
+# The arrival time identifies an extract. Its day comes first, as files can be skipped by a date.
+LANDED_ON = "landed_on"
+EXTRACT = (LANDED_ON, LANDED_AT)
+
 
 def extract_results(lake: Lake, table: SourceTable) -> Table:
     """Where the results per extract and rule are kept."""
@@ -41,17 +45,14 @@ def monitor_extracts(
         checks = bind_rules(run, job, {table.name: stream}, rules, landed_on)
 
     def apply(batch: Batch) -> None:
-        dated = batch.rows.withColumn("_landed_on", landed_on)
+        dated = batch.rows.withColumn(LANDED_ON, landed_on)
         batch.job.rows_read = seen.append(dated, step=batch.step)
-        extracts = materialize(batch.rows.select(LANDED_AT).distinct())
-        # A filter on a date lets Parquet's statistics skip the files of earlier nights.
-        recent = F.col("_landed_on") >= extracts.agg(F.min(landed_on)).scalar()
-        rows = having_keys(seen.read().where(recent), extracts)
-        results = evaluate(rows, checks.get(table.name, []), by=[LANDED_AT])
+        extracts = KeySet(materialize(dated.select(*EXTRACT).distinct()))
+        results = evaluate(extracts.rows_in(seen.read()), checks.get(table.name, []), by=EXTRACT)
         batch.job.rows_written = replace_keys(
             extract_results(run.lake, table),
             extracts,
-            results.select(LANDED_AT, "rule_id", *OUTCOME_COLUMNS),
+            results.select(*EXTRACT, "rule_id", *OUTCOME_COLUMNS),
             step=batch.step,
         )
 
