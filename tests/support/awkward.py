@@ -12,7 +12,7 @@ from random import Random
 from typing import Any
 
 from tests.support.shop import Row, change, write_file
-from tillhouse.quality.evaluation import RESULT_SCHEMA
+from tillhouse.quality.evaluation import COUNT_SCHEMA
 from tillhouse.quality.rules import RULE_SCHEMA
 from tillhouse.sources.change_feed import MESSAGE_SCHEMA
 from tillhouse.sources.tables import SOURCES
@@ -142,7 +142,9 @@ LOG_VALUES: dict[str, Choices] = {
     },
 }
 LOG_SCHEMAS = JOURNAL_SCHEMAS | {
-    "data_quality_log": f"log_id bigint, run_id string, run_at timestamp_ntz, {RESULT_SCHEMA}"
+    "data_quality_log": f"""
+        log_id bigint, run_id string, run_at timestamp_ntz, {COUNT_SCHEMA},
+        failed_records bigint, pass_rate_pct decimal(7,4), status string"""
 }
 RULES = (
     ("silver_customers", "email", "unique", None),

@@ -16,7 +16,7 @@ from tillhouse.jobs.run import Run
 from tillhouse.plans.dimensions import dim_date
 from tillhouse.quality.rules import as_rule_table
 from tillhouse.quality.standard_rules import standard_rules
-from tillhouse.queries import all_queries, gold, loads, quality, streams
+from tillhouse.queries import all_queries, customers, gold, loads, quality, streams
 from tillhouse.settings import DEFAULT_AS_OF
 from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import SOURCES
@@ -126,6 +126,15 @@ def test_standard_rules_give_the_results_they_would_give_as_a_stored_table(spark
     assert_same_rows(results.drop("rule_name", "severity").toArrow(), expected)
 
 
+def test_the_retention_pivot_holds_the_rates_of_the_cohort_table(spark, folders):
+    pivot = customers.cohort_retention_pivot(spark, str(folders["sample"]))
+    cells = pivot.unpivot(["cohort_label", "cohort_size"], None, "month", "retention_rate").dropna()
+    expected = f"""
+        SELECT cohort_label, cohort_size, 'month_' || order_period_months AS month, retention_rate
+        FROM ({DEFINITIONS["gold_cohort_analysis"]})"""
+    assert_same_rows(cells.toArrow(), run_sql(expected, folders["sample"]))
+
+
 def test_date_dimension(spark, folders):
     expected = run_sql(DEFINITIONS["gold_dim_date"], folders["sample"])
     assert expected.num_rows == 4018

@@ -19,7 +19,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import KeySet
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.checks import bind
-from tillhouse.quality.evaluation import evaluate
+from tillhouse.quality.evaluation import count_checks
 from tillhouse.quality.standard_rules import standard_rules
 from tillhouse.queries import all_queries
 from tillhouse.session import materialize, shared_folder
@@ -98,7 +98,7 @@ def test_a_report_reads_only_the_columns_it_needs(spark, samples, capsys):
 def test_all_rules_of_a_table_share_one_scan(spark, samples):
     rows = ExtractFolder(spark, str(samples / "sf0.001")).declared(ORDERS)
     rules = [rule for rule in standard_rules() if rule.target_table == "silver_sales_orders"]
-    results = evaluate(rows, [bind(rule, rows, day_of(DEFAULT_AS_OF)) for rule in rules])
+    results = count_checks(rows, [bind(rule, rows, day_of(DEFAULT_AS_OF)) for rule in rules])
     assert plan_of(results).count("FileScan") == 1
 
 

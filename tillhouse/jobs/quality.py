@@ -59,8 +59,8 @@ def check_tables(
     log = run.lake.table(CONTROL, QUALITY_LOG)
     with run.job(f"quality_{layer}", layer, target=f"control/{QUALITY_LOG}") as job:
         bound = bind_rules(run, job, tables, rules, day_of(run.at))
-        parts = [evaluation.evaluate(tables[name], checks) for name, checks in bound.items()]
-        results = _combined(run.spark, parts, evaluation.RESULT_SCHEMA)
+        parts = [evaluation.count_checks(tables[name], checks) for name, checks in bound.items()]
+        results = evaluation.grade(_combined(run.spark, parts, evaluation.COUNT_SCHEMA))
         stamps = {
             "log_id": F.xxhash64(F.lit(job.run_id), "rule_id"),
             "run_id": F.lit(job.run_id),

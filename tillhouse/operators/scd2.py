@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import instant
 from tillhouse.operators.frames import with_columns_of
 from tillhouse.operators.timeline import Timeline
-from tillhouse.operators.upsert import new, old, pair_by_key
+from tillhouse.operators.upsert import new, new_row, old, old_row, pair_by_key
 
 START = "effective_start_date"
 END = "effective_end_date"
@@ -71,19 +71,16 @@ def merge_versions(
     bypass the join, so it is one-to-one however long a key's history is.
     """
     incoming = first_versions(incoming, at)
-    history, incoming = with_columns_of(history, incoming), with_columns_of(incoming, history)
+    history = with_columns_of(history, incoming)
+    incoming = with_columns_of(incoming, history).select(*history.columns)
     known, offered = old(tracking.key).isNotNull(), new(tracking.key).isNotNull()
     changed = F.col("_changed")
+    refreshes = offered & ~changed
 
-    def version(side: Side, overrides: dict[str, Column]) -> Column:
-        return F.struct(*(overrides.get(name, side(name)).alias(name) for name in history.columns))
-
-    refreshed = {
-        name: F.when(offered & ~changed, new(name)).otherwise(old(name))
-        for name in tracking.refreshed
-    }
-    stored = version(old, {**refreshed, END: F.when(changed, instant(at)), CURRENT: ~changed})
-    added = version(new, {VERSION: F.coalesce(old(VERSION), F.lit(0)) + 1})
+    stored = old_row().withField(END, F.when(changed, instant(at))).withField(CURRENT, ~changed)
+    for name in tracking.refreshed:
+        stored = stored.withField(name, F.when(refreshes, new(name)).otherwise(old(name)))
+    added = new_row().withField(VERSION, F.zeroifnull(old(VERSION)) + 1)
     merged = (
         pair_by_key(history.where(CURRENT), incoming, tracking.key)
         .withColumn("_changed", known & offered & tracking.differs(old, new))

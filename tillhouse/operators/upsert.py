@@ -20,6 +20,14 @@ def new(name: str) -> Column:
     return F.col(f"incoming.`{name}`")
 
 
+def old_row() -> Column:
+    return F.struct("stored.*")
+
+
+def new_row() -> Column:
+    return F.struct("incoming.*")
+
+
 def pair_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Each key's stored and incoming row side by side. Keys must be unique and not null."""
     return stored.alias("stored").join(incoming.alias("incoming"), old(key) == new(key), "full")
@@ -47,9 +55,10 @@ def upsert(
     if recency:
         replaced &= F.struct(*map(new, recency)) > F.struct(*map(old, recency))
 
-    def merged(name: str) -> Column:
-        takes_new = inserted if name in preserve else F.col("_takes_new")
-        return F.when(takes_new, new(name)).otherwise(old(name)).alias(name)
+    def merged(name: str) -> str:
+        takes_new = "_inserted" if name in preserve else "_written"
+        return f"if({takes_new}, incoming.`{name}`, stored.`{name}`) AS `{name}`"
 
-    pairs = pair_by_key(stored, incoming, key).withColumn("_takes_new", inserted | replaced)
-    return pairs.select(*map(merged, stored.columns))
+    outcome = {"_inserted": inserted, "_written": inserted | replaced}
+    pairs = pair_by_key(stored, incoming, key).withColumns(outcome)
+    return pairs.selectExpr(*map(merged, stored.columns))

@@ -18,9 +18,7 @@ from tillhouse.statuses import CRITICAL, FAIL, PASS, WARNING
 
 OUTCOME_COLUMNS = ("total_records", "passed_records", "failed_records", "pass_rate_pct", "status")
 
-RESULT_SCHEMA = f"""{RULE_SCHEMA},
-    total_records bigint, passed_records bigint, failed_records bigint,
-    pass_rate_pct decimal(7,4), status string"""
+COUNT_SCHEMA = f"{RULE_SCHEMA}, total_records bigint, passed_records bigint"
 FAILURE_SCHEMA = """
     rule_id bigint, record_id bigint, target_table string, target_column string,
     severity string"""
@@ -32,32 +30,36 @@ SCREEN_SCHEMA = """
 SKETCH_BITS = 16
 
 
-def evaluate(table: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
-    """One row per check, and per group of ``by``: the rule's columns and its outcome.
+def count_checks(table: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """One row per check, and per group of ``by``: the rule's columns and its two counts.
 
     All checks are one aggregate, so the table is read once however many rules it has, and only
     the values under uniqueness rules are shuffled.
     """
     counts = (F.struct(check.total, check.passed) for check in checks)
     typed = F.array(*counts).cast("array<struct<total_records: bigint, passed_records: bigint>>")
-    total, passed = F.col("total_records"), F.col("passed_records")
-    rate = F.coalesce(percentage(passed, total, 4), F.lit(0)).cast("decimal(7,4)")
-    status = (
-        F.when(F.col("pass_rate_pct") >= F.coalesce("threshold_pct", F.lit(100)), PASS)
-        .when(F.col("severity") == CRITICAL, FAIL)
-        .otherwise(WARNING)
-    )
     return (
         table.groupBy(*by)
         .agg(typed.alias("counts"))
         .select(*by, F.posexplode("counts").alias("index", "counts"))
         .withColumn("rule", _rule_at_index(check.rule for check in checks))
         .select(*by, "rule.*", "counts.*")
-        .withColumns({"failed_records": total - passed, "pass_rate_pct": rate})
-        .withColumn("status", status)
     )
 
 
+def grade(counts: DataFrame) -> DataFrame:
+    """Complete rows of ``count_checks`` with their failed records, pass rate and status."""
+    total, passed = F.col("total_records"), F.col("passed_records")
+    rate = F.zeroifnull(percentage(passed, total, 4)).cast("decimal(7,4)")
+    status = (
+        F.when(F.col("pass_rate_pct") >= F.coalesce("threshold_pct", F.lit(100)), PASS)
+        .when(F.col("severity") == CRITICAL, FAIL)
+        .otherwise(WARNING)
+    )
+    rated = counts.withColumns({"failed_records": total - passed, "pass_rate_pct": rate})
+    return rated.withColumn("status", status)
+
+
 def failing_rows(table: DataFrame, checks: Sequence[Check], key: str) -> DataFrame:
     """One row per check and row that fails it, identified by the table's unique ``key``.
 

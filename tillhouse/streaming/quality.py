@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.jobs.quality import bind_rules
 from tillhouse.jobs.run import Run
 from tillhouse.operators.keys import KeySet
-from tillhouse.quality.evaluation import OUTCOME_COLUMNS, evaluate
+from tillhouse.quality.evaluation import OUTCOME_COLUMNS, count_checks, grade
 from tillhouse.quality.rules import Rule
 from tillhouse.session import materialize
 from tillhouse.sources.tables import LANDED_AT, SourceTable
@@ -48,7 +48,8 @@ def monitor_extracts(
         dated = batch.rows.withColumn(LANDED_ON, landed_on)
         batch.job.rows_read = seen.append(dated, step=batch.step)
         extracts = KeySet(materialize(dated.select(*EXTRACT).distinct()))
-        results = evaluate(extracts.rows_in(seen.read()), checks.get(table.name, []), by=EXTRACT)
+        rows = extracts.rows_in(seen.read())
+        results = grade(count_checks(rows, checks.get(table.name, []), by=EXTRACT))
         batch.job.rows_written = replace_keys(
             extract_results(run.lake, table),
             extracts,
