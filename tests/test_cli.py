@@ -8,6 +8,7 @@ import pytest
 from tests.support.frames import values
 from tests.support.shop import customer, extracts, line, order, write_file
 from tillhouse.cli import main
+from tillhouse.quality.standard_rules import standard_rules
 from tillhouse.queries import all_queries
 from tillhouse.sources.tables import ORDERS
 
@@ -61,7 +62,8 @@ def test_the_operations_reports_read_the_lakes_own_logs(loaded, rows_of):
 
 def test_the_fact_is_refreshed_and_compacted_and_keeps_its_past(loaded, rows_of):
     assert main(["refresh", loaded, "--since", "2025-01-01"]) == 0
-    assert [month["files_after"] for month in rows_of("compact", loaded)] == [1]
+    (month,) = rows_of("compact", loaded, "gold", "fact_sales")
+    assert month["files_after"] == 1
     fact = ("show", loaded, "gold", "fact_sales")
     assert len(rows_of(*fact)) == len(rows_of(*fact, "--version", 1)) == 2
     assert rows_of(*fact, "--unused-files")
@@ -71,7 +73,8 @@ def test_a_drill_shows_which_rules_notice_a_bad_row(loaded, rows_of, tmp_path):
     # A corrupt customer, made up for the test.
     (tmp_path / "bad.json").write_text('{"customer_id": -1, "email": "nowhere", "country": "GR"}')
     results = rows_of("drill", loaded, "customers", tmp_path / "bad.json")
-    assert [row["rule_id"] for row in results if row["status_before"] != row["status_after"]] == [4]
+    (noticed,) = [row["rule_id"] for row in results if row["status_before"] != row["status_after"]]
+    assert standard_rules()[noticed - 1].rule_name == "customers_email_format"
 
 
 def test_own_rules_can_halt_a_strict_load(lake, tmp_path, caplog):
@@ -98,6 +101,16 @@ def test_a_stream_catches_up_and_stops(lake, rows_of, tmp_path):
     assert day["total_orders"] == 2
 
 
+def test_streamed_bronze_can_be_compacted_between_batches(lake, rows_of, tmp_path):
+    for night in (1, 2, 3):
+        write_file(tmp_path / f"new/sales_orders/{night}.parquet", ORDERS.schema, [order(night)])
+        assert main(["stream", lake.root, "bronze_sales_orders", str(tmp_path / "new")]) == 0
+        if night == 2:
+            (month,) = rows_of("compact", lake.root, "bronze", "sales_orders")
+            assert (month["files_before"], month["files_after"]) == (2, 1)
+    assert values(lake.table("bronze", "sales_orders").read(), "order_id") == [1, 2, 3]
+
+
 def test_loading_bronze_needs_a_source(lake):
     with pytest.raises(SystemExit, match="--extracts"):
         main(["load", lake.root])

@@ -10,20 +10,20 @@ from pyspark.sql import SparkSession
 
 from tillhouse.catalog import LakeCatalog
 from tillhouse.cli.common import Command, NewParser, add_result_options, declare, present
+from tillhouse.jobs.compaction import compact_table
 from tillhouse.jobs.drill import run_drill
-from tillhouse.jobs.gold import compact_fact, refresh_fact
+from tillhouse.jobs.gold import refresh_fact
 from tillhouse.jobs.load import ALL, LAYERS, run_load
 from tillhouse.jobs.quality import rules_of
 from tillhouse.jobs.run import Run
 from tillhouse.operators.scd2 import current_versions
-from tillhouse.plans.facts import MONTH
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.rules import RULES_TABLE, read_rule_file
 from tillhouse.settings import Settings, utc_now
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import ExtractFolder, Source
 from tillhouse.statuses import FAILED
-from tillhouse.storage.lake import BRONZE, CONTROL, Lake
+from tillhouse.storage.lake import BRONZE, CONTROL, TABLE_AREAS, Lake
 from tillhouse.streaming.landing import STREAM_JOBS, Landing
 
 # Credentials come from the environment, so that they show in no process list or shell history.
@@ -80,8 +80,9 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the fact table's small files, arranged for reads by day and by customer."""
-    present(compact_fact(_run(spark, options)).orderBy(*MONTH), options)
+    """Merge a table's small files into few sorted ones, and count the files."""
+    counts = compact_table(_run(spark, options), options.area, options.table, options.cluster_by)
+    present(counts.orderBy(*counts.columns), options)
 
 
 def add_commands(new_parser: NewParser) -> None:
@@ -108,7 +109,12 @@ def add_commands(new_parser: NewParser) -> None:
     on_lake("refresh", refresh).add_argument(
         "--since", type=datetime.fromisoformat, required=True, help="take rows landed after this"
     )
-    add_result_options(on_lake("compact", compact))
+
+    parser = on_lake("compact", compact)
+    parser.add_argument("area", choices=TABLE_AREAS)
+    parser.add_argument("table")
+    parser.add_argument("--cluster-by", nargs="+", default=(), metavar="COLUMN")
+    add_result_options(parser)
 
 
 def _add_load_options(parser: ArgumentParser) -> None:

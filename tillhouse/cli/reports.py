@@ -14,7 +14,7 @@ from tillhouse.cli.common import NewParser, add_result_options, declare, present
 from tillhouse.queries import Query, all_queries
 from tillhouse.settings import utc_now
 from tillhouse.storage.compaction import unused_files
-from tillhouse.storage.lake import BRONZE, CONTROL, GOLD, JOURNAL_SCHEMAS, SILVER, Lake
+from tillhouse.storage.lake import CONTROL, JOURNAL_SCHEMAS, TABLE_AREAS, Lake
 
 # What the queries' parameters mean, by name.
 PARAMETER_HELP = {
@@ -50,7 +50,7 @@ def run_query(query: Query, spark: SparkSession, options: Namespace) -> None:
 def add_commands(new_parser: NewParser) -> None:
     parser = declare(new_parser, "show", show)
     parser.add_argument("lake", help="the lake's root folder")
-    parser.add_argument("area", choices=(BRONZE, SILVER, GOLD, CONTROL))
+    parser.add_argument("area", choices=TABLE_AREAS)
     parser.add_argument("table")
     what = parser.add_mutually_exclusive_group()
     what.add_argument("--version", type=int, help="the table after this many changes")

@@ -6,17 +6,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.catalog import GOLD_TABLES, Catalog, LakeCatalog
 from tillhouse.jobs.run import Run
-from tillhouse.operators.frames import union_labelled
 from tillhouse.operators.keys import KeySet
 from tillhouse.plans.facts import MONTH, fact_sales
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.session import materialize, run_concurrently
 from tillhouse.sources.tables import ORDER_LINES, ORDERS, landed_by
-from tillhouse.storage.compaction import compact, data_files
 from tillhouse.storage.lake import GOLD
 from tillhouse.storage.merge import replace_keys
 
@@ -60,19 +57,3 @@ def refresh_fact(run: Run, inputs: Catalog, since: datetime) -> None:
         orders = SILVER_TABLES["sales_orders"].build(their_orders, run.at)
         rows = fact_sales(lines, orders, inputs.silver("customers"), inputs.silver("products"))
         job.rows_written = replace_keys(run.lake.table(GOLD, FACT), line_ids, rows)
-
-
-def compact_fact(run: Run) -> DataFrame:
-    """Merge the fact table's small files, arranged for reads by day and by customer.
-
-    Returns each month's ``files_before`` and ``files_after``.
-    """
-    table = run.lake.table(GOLD, FACT)
-    with run.job("gold_fact_sales_compaction", GOLD, target=f"gold/{FACT}") as job:
-        before = data_files(table, table.version())
-        job.rows_written = compact(table, ["order_date_key", "customer_id", "line_id"])
-    listing = union_labelled({"before": before, "after": data_files(table, table.version())}, "at")
-    return listing.groupBy(*MONTH).agg(
-        F.count_if(F.col("at") == "before").alias("files_before"),
-        F.count_if(F.col("at") == "after").alias("files_after"),
-    )

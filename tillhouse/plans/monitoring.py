@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.functions.numeric import percentage
+from tillhouse.functions.numeric import percentage, rounded_mean
 from tillhouse.operators.frames import top_rows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.timeline import Timeline, hot_keys
 from tillhouse.plans.quality_log import pass_rate
-from tillhouse.statuses import SUCCESS
+from tillhouse.statuses import FAILED, RUNNING, SUCCESS
 
 MAX_LISTED = 200
 MESSAGE_PREVIEW_LENGTH = 100
@@ -60,6 +60,25 @@ def window_stats(runs: DataFrame, quality_log: DataFrame, since: datetime) -> Da
     return totals.withColumn("checks", checks.scalar()).select(*totals.columns, "checks.*")
 
 
+def reliability(runs: DataFrame, since: datetime) -> DataFrame:
+    """Per job, how its runs after ``since`` ended and how long the successful ones took."""
+    status = F.col("status")
+    succeeded = status == SUCCESS
+    seconds = F.when(succeeded, F.col("duration_seconds"))
+    return (
+        runs.where(F.col("started_at") > instant(since))
+        .groupBy("job_name")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(status == FAILED).alias("failed_count"),
+            F.count_if(status == RUNNING).alias("open_count"),
+            percentage(F.count_if(succeeded), F.count("*"), 1).alias("success_rate"),
+            rounded_mean(seconds, 10, 1).alias("avg_duration_secs"),
+            F.max(F.when(succeeded, F.col("started_at"))).alias("last_success_at"),
+        )
+    )
+
+
 def duration_series(runs: DataFrame, since: datetime) -> DataFrame:
     """The durations of successful runs started after ``since``, numbered per job."""
     points = runs.where((F.col("status") == SUCCESS) & (F.col("started_at") > instant(since)))
@@ -107,6 +126,24 @@ def recent_errors(errors: DataFrame, since: datetime, limit: int) -> DataFrame:
     return top_rows(listed, [F.desc("occurred_at"), F.desc("error_id")], _checked(limit))
 
 
+def latest_errors(errors: DataFrame, limit: int) -> DataFrame:
+    """The newest errors of any age, with their whole messages; those without a time come last."""
+    listed = errors.select(
+        "error_id",
+        "run_id",
+        "job_name",
+        "error_type",
+        "severity",
+        "error_message",
+        "source_table",
+        "target_table",
+        "record_count",
+        "is_resolved",
+        "occurred_at",
+    )
+    return top_rows(listed, [F.desc_nulls_last("occurred_at"), F.desc("error_id")], _checked(limit))
+
+
 def _checked(limit: int) -> int:
     if not 1 <= limit <= MAX_LISTED:
         raise ValueError(f"limit must be from 1 to {MAX_LISTED}, not {limit}")

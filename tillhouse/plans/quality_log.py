@@ -46,6 +46,19 @@ def latest_status_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def daily_pass_rates(log: DataFrame) -> DataFrame:
+    """Per day and checked table, the results logged, those that failed, and the share passed."""
+    return (
+        log.where(F.col("run_at").isNotNull())
+        .groupBy(F.to_date("run_at").alias("check_day"), "target_table")
+        .agg(
+            F.count("*").alias("check_count"),
+            F.count_if(F.col("status") == FAIL).alias("fail_count"),
+            pass_rate().alias("pass_rate"),
+        )
+    )
+
+
 def recent_results(log: DataFrame, limit: int) -> DataFrame:
     """The newest logged results; those without a time come last."""
     listed = log.select(

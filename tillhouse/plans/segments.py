@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ SEGMENTS = (
     ("At Risk", 2, 2, 1),
 )
 LAST_SEGMENT = "Need Attention"
+NO_PURCHASES = "No purchases"
 
 
 @dataclass(frozen=True)
@@ -35,29 +37,53 @@ class Thresholds:
 def customer_segments(
     orders: DataFrame, as_of: datetime, thresholds: Thresholds | None = None
 ) -> DataFrame:
-    """Score every buyer as of a day, and name the first segment whose scores they reach."""
+    """Every buyer of the silver ``orders``, scored as of a day."""
+    recency = F.datediff(day_of(as_of), "last_order_date").alias("recency_days")
+    measures = buyers(orders).select("customer_id", recency, "frequency", "monetary")
+    return with_segment(measures, thresholds)
+
+
+def with_segment(measures: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
+    """Score each row's three measures, and name the first segment whose scores it reaches."""
     limits = thresholds or Thresholds()
-    recency, frequency, monetary = F.col("recency_days"), F.col("frequency"), F.col("monetary")
-    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    scores = {
+        "r_score": _score(F.col("recency_days") <= limit for limit in limits.recency_days),
+        "f_score": _score(F.col("frequency") >= limit for limit in limits.frequency),
+        "m_score": _score(F.col("monetary") >= limit for limit in limits.monetary),
+    }
+    r, f, m = map(F.col, scores)
     segments = (
         ((r >= least_r) & (f >= least_f) & (m >= least_m), name)
         for name, least_r, least_f, least_m in SEGMENTS
     )
+    return measures.withColumns(scores).withColumns(
+        {"rfm_score": 100 * r + 10 * f + m, "segment": first_match(segments, LAST_SEGMENT)}
+    )
+
+
+def segment_transitions(features: DataFrame, snapshots: Sequence[datetime]) -> DataFrame:
+    """How many buyers moved from each segment to each other since the snapshot before.
+
+    ``features`` are the ``feature_snapshots`` taken at the ascending ``snapshots``. Each buyer's
+    few rows become one, which then yields a move for every two neighbouring snapshots.
+    """
+
+    def segment_at(moment: datetime) -> Column:
+        return F.max(F.when(F.col("snapshot_date") == day_of(moment), F.col("segment")))
+
+    moves = (F.struct(day_of(b), segment_at(a), segment_at(b)) for a, b in pairwise(snapshots))
+    typed = F.array(*moves).cast(
+        "array<struct<snapshot_date: date, from_segment: string, to_segment: string>>"
+    )
     return (
-        buyers(orders)
-        .withColumn("recency_days", F.datediff(day_of(as_of), "last_order_date"))
-        .select(
-            "customer_id",
-            recency,
-            frequency,
-            monetary,
-            _score(recency <= limit for limit in limits.recency_days).alias("r_score"),
-            _score(frequency >= limit for limit in limits.frequency).alias("f_score"),
-            _score(monetary >= limit for limit in limits.monetary).alias("m_score"),
-        )
-        .withColumns(
-            {"rfm_score": 100 * r + 10 * f + m, "segment": first_match(segments, LAST_SEGMENT)}
-        )
+        with_segment(features)
+        .groupBy("customer_id")
+        .agg(typed.alias("moves"))
+        .select(F.inline("moves"))
+        .dropna("all", subset=["from_segment", "to_segment"])
+        .fillna(NO_PURCHASES)
+        .groupBy("snapshot_date", "from_segment", "to_segment")
+        .agg(F.count("*").alias("customer_count"))
     )
 
 

@@ -24,6 +24,15 @@ def segment_distribution(
     return segments.segment_distribution(open_catalog(spark, path, as_of).gold("customer_segments"))
 
 
+def segment_transitions(
+    spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, quarters: int = 7
+) -> DataFrame:
+    """How buyers moved between segments from quarter to quarter, by what was known each time."""
+    snapshots = recent_quarter_starts(as_of, quarters)
+    features = feature_snapshots(open_catalog(spark, path).raw(ORDERS), snapshots)
+    return segments.segment_transitions(features, snapshots)
+
+
 def cohort_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Retention as a full grid of cohorts by months since first purchase, with heat map bands."""
     return cohorts.cohort_matrix(open_catalog(spark, path).gold("cohort_analysis"))

@@ -38,6 +38,14 @@ def run_window_stats(
     return monitoring.window_stats(runs, checks, as_of - timedelta(days=days))
 
 
+def job_reliability(
+    spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    """Per job, its failures, open runs, success rate, usual duration and last success."""
+    runs = open_catalog(spark, path).control("execution_log")
+    return monitoring.reliability(runs, as_of - timedelta(days=days))
+
+
 def run_duration_series(
     spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, days: int = 7
 ) -> DataFrame:
@@ -61,6 +69,11 @@ def recent_errors(
     return monitoring.recent_errors(errors, as_of - timedelta(days=days), limit)
 
 
+def latest_errors(spark: SparkSession, path: str, limit: int = 50) -> DataFrame:
+    """The newest errors of any age in full, with their tables and whether they are resolved."""
+    return monitoring.latest_errors(open_catalog(spark, path).control("error_log"), limit)
+
+
 def row_metrics_series(
     spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, days: int = 7
 ) -> DataFrame:

@@ -83,6 +83,11 @@ def dq_latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return quality_log.latest_status_counts(open_catalog(spark, path).control(QUALITY_LOG))
 
 
+def dq_pass_rate_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Each table's logged pass rate day by day, which shows when its quality began to slip."""
+    return quality_log.daily_pass_rates(open_catalog(spark, path).control(QUALITY_LOG))
+
+
 def dq_log_recent(spark: SparkSession, path: str, limit: int = 100) -> DataFrame:
     """The newest logged quality results."""
     return quality_log.recent_results(open_catalog(spark, path).control(QUALITY_LOG), limit)

@@ -13,6 +13,7 @@ from tillhouse.storage.table import FILE_BYTES, Table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 CONTROL, MODELS, STREAMS = "control", "models", "streams"
+TABLE_AREAS = (BRONZE, SILVER, GOLD, CONTROL, STREAMS)
 
 JOURNAL_SCHEMAS = {
     "load_watermarks": """
@@ -55,8 +56,7 @@ class Lake:
         return cls(spark, scratch_folder(spark, "lake"))
 
     def exists(self) -> bool:
-        areas = (CONTROL, BRONZE, SILVER, GOLD)
-        return any(files.exists(self.spark, f"{self.root}/{area}") for area in areas)
+        return any(files.exists(self.spark, f"{self.root}/{area}") for area in TABLE_AREAS)
 
     def path(self, area: str, name: str) -> str:
         return f"{self.root}/{area}/{name}"
