@@ -98,9 +98,10 @@ class TestJoins:
 
 
 class TestTimeline:
-    def test_only_frequent_keys_are_hot(self):
+    def test_only_frequent_keys_are_hot(self, monkeypatch):
+        monkeypatch.setattr("tillhouse.operators.timeline.HOT_KEY_ROWS", 5)
         rows = frame("id string", [("a",)] * 5 + [("b",)] * 9 + [("c",)] + [(None,)] * 9)
-        assert hot_keys(rows, "id", min_rows=5) == ["b", "a"]
+        assert hot_keys(rows, "id") == ["b", "a"]
 
     @pytest.mark.parametrize("hot", [(), (1, 2)])
     def test_windows_are_those_of_an_ordered_walk(self, hot):

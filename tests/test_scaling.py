@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support.awkward import write_awkward_shop
 from tests.support.frames import configured, values
 from tests.support.shop import line, order, raw, write_file
+from tests.support.sql import DEFINITIONS, assert_same_rows, run_sql
 from tillhouse.functions.dates import day_of
 from tillhouse.jobs.bronze import append_extract
 from tillhouse.jobs.silver import load_from_bronze
@@ -22,7 +24,7 @@ from tillhouse.quality.checks import bind
 from tillhouse.quality.evaluation import count_checks
 from tillhouse.quality.standard_rules import standard_rules
 from tillhouse.queries import all_queries
-from tillhouse.session import materialize, shared_folder
+from tillhouse.session import materialize, run_concurrently, shared_folder
 from tillhouse.settings import DEFAULT_AS_OF
 from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import ORDER_LINES, ORDERS
@@ -35,6 +37,20 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
 }
+# Queries that take another way once keys are hot or many, or tables large.
+SIZE_DEPENDENT = (
+    "stream_customers_scd2",
+    "stream_fact_sales",
+    "stream_order_kpis",
+    "stream_change_feed_merge",
+    "fact_sales_month_refresh",
+    "customer_erasure",
+    "customers_scd2_merge",
+    "order_lines_upsert",
+    "scd2_change_log",
+    "sales_by_tier_at_order_time",
+    "row_metrics_series",
+)
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -65,6 +81,20 @@ def test_a_hot_key_is_spread_over_tasks_even_beside_a_deduplicated_table(skewed)
     assert max(sizes) < 30_000
 
 
+def test_the_ways_meant_for_large_data_give_the_same_results(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.timeline.HOT_KEY_ROWS", 8)
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 25)
+    monkeypatch.setattr("tillhouse.storage.merge._fits_one_file", lambda *_: False)
+    folder = write_awkward_shop(tmp_path, seed=2)
+
+    def compare(name: str) -> None:
+        result = all_queries()[name](spark, str(folder))
+        assert_same_rows(result.toArrow(), run_sql(DEFINITIONS[name], folder))
+
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run_concurrently(spark, compare, SIZE_DEPENDENT)
+
+
 def test_versions_are_thinned_before_they_are_shuffled(skewed):
     _, before_shuffle = plan_of(latest_per_key(skewed, ["key"], ["id"])).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle

@@ -22,14 +22,14 @@ HOTTEST_KEYS = 1_000
 SLICE = "_slice"
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
-    """The most frequent non-null keys that have at least ``min_rows`` rows.
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The most frequent non-null keys that have at least ``HOT_KEY_ROWS`` rows.
 
     The list decides only how work is spread, never a result: a key that is left out holds less
     than a thousandth of the rows and goes through the ordinary window.
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"))
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
     return [row[key] for row in hottest.take(HOTTEST_KEYS)]
 
 

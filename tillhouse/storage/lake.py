@@ -56,7 +56,8 @@ class Lake:
         return cls(spark, scratch_folder(spark, "lake"))
 
     def exists(self) -> bool:
-        return any(files.exists(self.spark, f"{self.root}/{area}") for area in TABLE_AREAS)
+        """Whether any job has run here, since each one leaves a log entry."""
+        return files.exists(self.spark, f"{self.root}/{CONTROL}")
 
     def path(self, area: str, name: str) -> str:
         return f"{self.root}/{area}/{name}"
