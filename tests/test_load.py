@@ -106,6 +106,17 @@ class TestSilver:
         assert stored(run, "silver/order_lines", "line_id", "quantity") == [(1, 1), (3, 5)]
         assert run.lake.table("silver", "order_lines").version().number == 2
 
+    def test_silver_follows_the_columns_that_bronze_lacks_or_gains(self, run):
+        narrow = raw("sales_orders", [order(1)]).drop("payment_method")
+        wide = raw("sales_orders", [order(2)]).selectExpr("*", "'web' AS channel")
+        for rows in (narrow, wide):
+            append_extract(run, ORDERS, rows, "shop")
+            load_from_bronze(run, SILVER_TABLES["sales_orders"])
+        assert stored(run, "silver/sales_orders", "order_id", "payment_method", "channel") == [
+            (1, None, None),
+            (2, "Cash", "web"),
+        ]
+
     def test_a_replay_goes_on_with_the_first_unfinished_load(self, run):
         moves = {"2025-01-01": "A", "2025-01-10": "Undone", "2025-01-20": "A", "2025-09-09": "B"}
         rows = raw("customers", [customer(1, day, city=city) for day, city in moves.items()])

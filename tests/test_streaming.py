@@ -156,6 +156,20 @@ def test_an_extract_that_is_spread_over_batches_is_judged_whole(run, lake, deliv
     ]
 
 
+def test_with_an_interval_a_job_keeps_running(run, lake, tmp_path):
+    run = replace(run, settings=replace(run.settings, stream_interval="100 milliseconds"))
+    (tmp_path / "sales_orders").mkdir()
+    query = STREAM_JOBS["bronze_sales_orders"](run, Landing(run.spark, str(tmp_path)))
+    try:
+        for key in (1, 2):
+            raw("sales_orders", [order(key)]).write.parquet(f"{tmp_path}/sales_orders/{key}")
+            query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert values(lake.table("bronze", "sales_orders").read(), "order_id") == [1, 2]
+
+
 def test_a_source_without_rules_gives_no_results(lake, deliver):
     deliver("quality_sales_orders", sales_orders=[order(1)])
     assert extract_results(lake, ORDERS).read().isEmpty()

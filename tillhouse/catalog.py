@@ -9,6 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import with_columns_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scd2 import current_versions, first_versions
 from tillhouse.plans import cohorts, dimensions, facts, kpis, segments
@@ -38,6 +39,11 @@ def without_bookkeeping(rows: DataFrame, *also: str) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name.startswith("_")), *also)
 
 
+def delivered_rows(table: SourceTable, bronze: DataFrame) -> DataFrame:
+    """Bronze rows without audit columns. An optional column that no extract had is null."""
+    return with_columns_of(without_bookkeeping(bronze), table.declared_types)
+
+
 class Catalog(ABC):
     """The tables of all layers as their readers see them, without bookkeeping columns."""
 
@@ -111,7 +117,7 @@ class LakeCatalog(Catalog):
         self.lake = lake
 
     def raw(self, table: SourceTable) -> DataFrame:
-        return without_bookkeeping(self.lake.table(BRONZE, table.name).read())
+        return delivered_rows(table, self.lake.table(BRONZE, table.name).read())
 
     def silver(self, name: str) -> DataFrame:
         return without_bookkeeping(self.lake.table(SILVER, name).read(), LANDED_AT)

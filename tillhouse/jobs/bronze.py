@@ -105,7 +105,7 @@ def _bronze_job(run: Run, table: SourceTable) -> AbstractContextManager[Job]:
 
 
 def _validate(run: Run, job: Job, name: str, table: SourceTable, schema: StructType) -> Verdict:
-    verdict = compare_columns(name, schema, table.required, StructType.fromDDL(table.schema))
+    verdict = compare_columns(name, schema, table.required, table.declared_types)
     entry = {**asdict(verdict), "run_id": job.run_id, "validated_at": run.now()}
     run.lake.journal(VALIDATION_LOG).add(entry)
     return verdict

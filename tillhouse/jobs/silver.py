@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import Catalog, without_bookkeeping
+from tillhouse.catalog import Catalog, delivered_rows
 from tillhouse.functions.dates import instant
 from tillhouse.jobs.bronze import CHANGED_ON
 from tillhouse.jobs.run import Job, Run
@@ -71,7 +71,7 @@ def load_from_bronze(run: Run, table: SilverTable) -> None:
             # Rows older than every arrival outrank none of them, so their files are not read.
             raw = raw.where(F.col(CHANGED_ON) >= arrivals.agg(F.min(CHANGED_ON)).scalar())
         step = Step(BRONZE, newest.number)
-        _clean_and_merge(run, job, table, without_bookkeeping(raw), arrivals, step)
+        _clean_and_merge(run, job, table, delivered_rows(table.source, raw), arrivals, step)
 
 
 def merge_rows(

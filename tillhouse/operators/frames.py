@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,10 +29,10 @@ def add_after(rows: DataFrame, **additions: Column) -> DataFrame:
     return rows.select(*columns, *additions.values())
 
 
-def with_columns_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """Add, as nulls, the columns that only ``other`` has."""
+def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Add, as nulls, the columns that only ``schema`` has."""
     present = set(rows.columns)
-    absent = [field for field in other.schema if field.name not in present]
+    absent = [field for field in schema if field.name not in present]
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 

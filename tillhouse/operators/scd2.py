@@ -71,8 +71,8 @@ def merge_versions(
     bypass the join, so it is one-to-one however long a key's history is.
     """
     incoming = first_versions(incoming, at)
-    history = with_columns_of(history, incoming)
-    incoming = with_columns_of(incoming, history).select(*history.columns)
+    history = with_columns_of(history, incoming.schema)
+    incoming = with_columns_of(incoming, history.schema).select(*history.columns)
     known, offered = old(tracking.key).isNotNull(), new(tracking.key).isNotNull()
     changed = F.col("_changed")
     refreshes = offered & ~changed

@@ -49,7 +49,8 @@ def upsert(
             Loads can then be merged in any order, and any number of times, to the same effect.
         preserve: Columns that keep their stored value when the row is replaced.
     """
-    stored, incoming = with_columns_of(stored, incoming), with_columns_of(incoming, stored)
+    stored = with_columns_of(stored, incoming.schema)
+    incoming = with_columns_of(incoming, stored.schema)
     inserted = old(key).isNull()
     replaced = new(key).isNotNull()
     if recency:

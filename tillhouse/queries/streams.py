@@ -15,7 +15,7 @@ from tillhouse.settings import DEFAULT_AS_OF
 from tillhouse.sources.change_feed import CHANGE_FEED, MESSAGE_SCHEMA
 from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, SourceTable
 from tillhouse.storage.lake import BRONZE, GOLD, SILVER
-from tillhouse.streaming import customers, facts, ingest, orders, quality
+from tillhouse.streaming import customers, facts, ingest, kpis, orders, quality
 from tillhouse.streaming.replay import Archive, replay
 
 CHANGED_ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "status", "total_amount")
@@ -104,8 +104,8 @@ def stream_order_kpis(
 ) -> DataFrame:
     """Daily orders, buyers and revenue per store, kept right while orders change or cancel."""
     run = Run.into(spark, output, as_of)
-    replay(partial(orders.maintain_daily_kpis, run), _archive(open_catalog(spark, path), ORDERS))
-    return run.lake.table(GOLD, orders.DAILY_KPIS).read()
+    replay(partial(kpis.maintain_daily_kpis, run), _archive(open_catalog(spark, path), ORDERS))
+    return run.lake.table(GOLD, kpis.DAILY_KPIS).read()
 
 
 def stream_dq_monitor(

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import instant
 from tillhouse.operators.dedup import latest_per_key
@@ -56,6 +57,10 @@ class SourceTable:
         """What orders an id's versions. Some edits keep the change time, hence the second."""
         return self.changed_at, LANDED_AT
 
+    @property
+    def declared_types(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     def changed_from(self, moment: datetime) -> Column:
         """Whether a row changed at or after ``moment``."""
         return F.col(self.changed_at) >= instant(moment)

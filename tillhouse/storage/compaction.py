@@ -18,8 +18,7 @@ FILE_FACTS = ("_metadata.file_path", "_metadata.file_size")
 def data_files(table: Table, version: Version) -> DataFrame:
     """One row per file, from the listing alone: its partition columns, path and size."""
     listing = table.spark.read.format("binaryFile").option("basePath", table.path)
-    partitions = table.read(version, paths=[]).select(*version.partition_by)
-    found = with_columns_of(listing.load(table.locate(version.paths)), partitions)
+    found = with_columns_of(listing.load(table.locate(version.paths)), version.schema)
     return found.select(*version.partition_by, *FILE_FACTS)
 
 

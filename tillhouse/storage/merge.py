@@ -94,7 +94,7 @@ def _rewrite_files(
 
     stored = table.read(base, touched)
     renewed = renew(keys.rows_in(stored))
-    others = with_columns_of(keys.other_rows_in(stored), renewed)
+    others = with_columns_of(keys.other_rows_in(stored), renewed.schema)
     if keys.is_small:
         rows = others.unionByName(renewed.hint("rebalance", *base.partition_by))
     else:

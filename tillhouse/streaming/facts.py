@@ -29,6 +29,11 @@ LIVE_FACT_COLUMNS = (
     "line_amount",
     "gross_profit",
 )
+# What the state keeps of each source, besides the id and the recency of its latest row.
+REMEMBERED = {
+    ORDER_LINES: ("order_id", "product_id", "quantity", "unit_price", "discount_amt"),
+    ORDERS: ("customer_id", "store_id", "order_date", "status"),
+}
 
 
 def maintain_fact(
@@ -43,23 +48,27 @@ def maintain_fact(
     fact = run.lake.table(GOLD, LIVE_FACT)
 
     def apply(batch: Batch) -> None:
-        order_id = F.coalesce(*(F.col(table.name)[ORDERS.key] for table in (ORDER_LINES, ORDERS)))
-        touched = KeySet(materialize(batch.rows.select(order_id.alias(ORDERS.key)).distinct()))
+        touched = KeySet(materialize(batch.rows.select("order_id").distinct()))
 
         def remember(table: SourceTable) -> DataFrame:
             """Merge the table's arrivals into its state; return the state of the touched orders."""
-            arrivals = batch.rows.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+            arrivals = _remembered(table, batch.rows.where(F.col("source") == table.name))
             state = run.lake.table(STREAMS, f"{LIVE_FACT}/{table.name}")
             upsert_into(state, table.latest(arrivals), table.key, table.recency, batch.step)
             return touched.rows_in(state.read())
 
         lines, orders = run_concurrently(run.spark, remember, (ORDER_LINES, ORDERS))
         valid = clean_order_lines(lines.where(SILVER_TABLES["order_lines"].is_valid()))
-        rows = with_gross_profit(sales_lines(valid, clean_orders(orders)), products)
-        batch.job.rows_written = replace_keys(
-            fact, KeySet(lines.select("line_id")), rows.select(*LIVE_FACT_COLUMNS), step=batch.step
-        )
+        rows = with_gross_profit(sales_lines(valid, orders), products).select(*LIVE_FACT_COLUMNS)
+        line_ids = KeySet(lines.select("line_id"))
+        batch.job.rows_written = replace_keys(fact, line_ids, rows, step=batch.step)
 
-    lines = raw_lines.select(F.struct("*").alias(ORDER_LINES.name))
-    orders = raw_orders.select(F.struct("*").alias(ORDERS.name))
+    lines, orders = (
+        _remembered(table, rows).withColumn("source", F.lit(table.name))
+        for table, rows in ((ORDER_LINES, raw_lines), (ORDERS, clean_orders(raw_orders)))
+    )
     return start(run, LIVE_FACT, GOLD, lines.unionByName(orders, allowMissingColumns=True), apply)
+
+
+def _remembered(table: SourceTable, rows: DataFrame) -> DataFrame:
+    return rows.select(table.key, *table.recency, *REMEMBERED[table])

@@ -14,7 +14,7 @@ from tillhouse.jobs.quality import rules_of
 from tillhouse.jobs.run import Run
 from tillhouse.sources.change_feed import CHANGE_FEED, MESSAGE_SCHEMA
 from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, SOURCES, SourceTable
-from tillhouse.streaming import customers, facts, ingest, orders, quality
+from tillhouse.streaming import customers, facts, ingest, kpis, orders, quality
 from tillhouse.streaming.micro_batch import file_stream
 
 
@@ -57,7 +57,7 @@ STREAM_JOBS: dict[str, Callable[[Run, Landing], StreamingQuery]] = {
     "order_changes": lambda run, new: ingest.ingest_change_feed(run, new.messages()),
     "silver_sales_orders": lambda run, new: orders.upsert_orders(run, new.rows(ORDERS)),
     "customer_history": lambda run, new: customers.maintain_history(run, new.rows(CUSTOMERS)),
-    "daily_store_kpis": lambda run, new: orders.maintain_daily_kpis(run, new.rows(ORDERS)),
+    "daily_store_kpis": lambda run, new: kpis.maintain_daily_kpis(run, new.rows(ORDERS)),
     "live_sales_orders": _live_orders,
     "live_fact_sales": _live_fact,
 }

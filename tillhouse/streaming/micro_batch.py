@@ -42,7 +42,8 @@ def start(
     """Start or resume the job ``name``, whose progress is saved in the lake.
 
     It runs every ``stream_interval`` of the run's settings. Without one it takes what has
-    arrived and stops, to be started again by a scheduler.
+    arrived and stops, to be started again by a scheduler. Every column of ``stream`` is read
+    whatever ``apply`` does with it, so select the needed ones first.
     """
 
     def process(rows: DataFrame, number: int) -> None:

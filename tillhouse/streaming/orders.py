@@ -1,4 +1,4 @@
-"""Streams that keep orders, and figures about them, current."""
+"""Streams that keep the silver orders current, from extracts or from change messages."""
 
 from __future__ import annotations
 
@@ -6,25 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.numeric import money_sum
 from tillhouse.jobs.run import Run
 from tillhouse.jobs.silver import merge_rows
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.frames import with_columns_of
-from tillhouse.operators.keys import KeySet
-from tillhouse.plans.orders import is_booked
 from tillhouse.plans.silver import SILVER_TABLES, clean_orders
-from tillhouse.session import materialize
 from tillhouse.sources.change_feed import DELETE_OP, OK, parse_messages
 from tillhouse.sources.tables import ORDERS
-from tillhouse.storage.lake import GOLD, SILVER, STREAMS, Lake
-from tillhouse.storage.merge import replace_keys, upsert_into
+from tillhouse.storage.lake import SILVER, Lake
+from tillhouse.storage.merge import upsert_into
 from tillhouse.streaming.micro_batch import Batch, start
 
-LIVE_ORDERS, DAILY_KPIS = "live_sales_orders", "daily_store_kpis"
+LIVE_ORDERS = "live_sales_orders"
 LOG_ORDER = ("lsn", "message_id")
-STORE_DAY = ("order_day", "store_id")
-COUNTED = ("customer_id", "status", "total_amount")
 
 
 def upsert_orders(run: Run, raw_orders: DataFrame) -> StreamingQuery:
@@ -51,11 +45,11 @@ def merge_change_feed(run: Run, messages: DataFrame, orders: DataFrame) -> Strea
         run.publish(SILVER, LIVE_ORDERS, unplaced.withColumn("_deleted", F.lit(False)))
 
     def apply(batch: Batch) -> None:
-        stored = table.read()
+        schema = table.version().schema
         parsed = parse_messages(batch.rows).persist()
         deciding = latest_per_key(parsed.where(F.col("verdict") == OK), [ORDERS.key], LOG_ORDER)
-        changes = with_columns_of(deciding.withColumn("_deleted", F.col("op") == DELETE_OP), stored)
-        rows = clean_orders(changes).select(*stored.columns)
+        changes = with_columns_of(deciding.withColumn("_deleted", F.col("op") == DELETE_OP), schema)
+        rows = clean_orders(changes).select(*schema.names)
         try:
             batch.job.rows_written = upsert_into(table, rows, ORDERS.key, LOG_ORDER, batch.step)
         finally:
@@ -67,40 +61,3 @@ def merge_change_feed(run: Run, messages: DataFrame, orders: DataFrame) -> Strea
 def live_orders(lake: Lake) -> DataFrame:
     """The orders that exist according to the change feed."""
     return lake.table(SILVER, LIVE_ORDERS).read().where(~F.col("_deleted")).drop("_deleted")
-
-
-def maintain_daily_kpis(run: Run, raw_orders: DataFrame) -> StreamingQuery:
-    """Keep booked orders, buyers and revenue per day and store current.
-
-    A correction can take an order out of one group and put it into another, and a distinct
-    count cannot be decremented. So each batch recounts the groups its orders were or are in.
-    """
-    state = run.lake.table(STREAMS, f"{DAILY_KPIS}/orders")
-    kpis = run.lake.table(GOLD, DAILY_KPIS)
-
-    def apply(batch: Batch) -> None:
-        arrivals = materialize(
-            clean_orders(ORDERS.latest(batch.rows))
-            .withColumn("order_day", F.to_date("order_date"))
-            .select(ORDERS.key, *ORDERS.recency, *STORE_DAY, *COUNTED)
-        )
-        upsert_into(state, arrivals, ORDERS.key, ORDERS.recency, batch.step)
-
-        before = state.version_before(batch.step)
-        versions = arrivals
-        if before.number:
-            earlier = KeySet(arrivals.select(ORDERS.key)).rows_in(state.read(before))
-            versions = arrivals.unionByName(earlier)
-        groups = KeySet(materialize(versions.select(*STORE_DAY).distinct()))
-        counts = (
-            groups.rows_in(state.read().where(is_booked()))
-            .groupBy(*STORE_DAY)
-            .agg(
-                F.count("*").alias("total_orders"),
-                F.count_distinct("customer_id").alias("unique_customers"),
-                money_sum("total_amount").alias("total_revenue"),
-            )
-        )
-        batch.job.rows_written = replace_keys(kpis, groups, counts, step=batch.step)
-
-    return start(run, DAILY_KPIS, GOLD, raw_orders, apply)
