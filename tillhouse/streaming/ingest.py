@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.bronze import append_rows
 from tillhouse.jobs.run import Run
+from tillhouse.session import materialize
 from tillhouse.sources.change_feed import OK, parse_messages
 from tillhouse.sources.tables import SourceTable
 from tillhouse.storage.lake import BRONZE
@@ -31,13 +32,19 @@ def ingest_change_feed(run: Run, messages: DataFrame) -> StreamingQuery:
     changes, quarantine = run.lake.table(BRONZE, ORDER_CHANGES), run.lake.table(BRONZE, QUARANTINE)
 
     def apply(batch: Batch) -> None:
-        parsed = parse_messages(batch.rows).persist()
+        parsed = parse_batch(batch)
         usable = parsed.where(F.col("verdict") == OK)
         unusable = parsed.where(F.col("verdict") != OK).select(*batch.rows.columns, "verdict")
-        try:
-            batch.job.rows_written = changes.append(usable, step=batch.step)
-            batch.job.rows_skipped = quarantine.append(unusable, step=batch.step)
-        finally:
-            parsed.unpersist()
+        batch.job.rows_written = changes.append(usable, step=batch.step)
+        batch.job.rows_skipped = quarantine.append(unusable, step=batch.step)
 
     return start(run, ORDER_CHANGES, BRONZE, messages, apply)
+
+
+def parse_batch(batch: Batch) -> DataFrame:
+    """A batch's messages, each parsed once however the result is used.
+
+    Parsing costs far more than reading, so the messages are first spread over more tasks than
+    their few compressed files would get.
+    """
+    return materialize(parse_messages(batch.rows.repartition("message_id")))

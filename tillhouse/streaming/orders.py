@@ -11,10 +11,11 @@ from tillhouse.jobs.silver import merge_rows
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.frames import with_columns_of
 from tillhouse.plans.silver import SILVER_TABLES, clean_orders
-from tillhouse.sources.change_feed import DELETE_OP, OK, parse_messages
+from tillhouse.sources.change_feed import DELETE_OP, OK
 from tillhouse.sources.tables import ORDERS
 from tillhouse.storage.lake import SILVER, Lake
 from tillhouse.storage.merge import upsert_into
+from tillhouse.streaming.ingest import parse_batch
 from tillhouse.streaming.micro_batch import Batch, start
 
 LIVE_ORDERS = "live_sales_orders"
@@ -46,14 +47,11 @@ def merge_change_feed(run: Run, messages: DataFrame, orders: DataFrame) -> Strea
 
     def apply(batch: Batch) -> None:
         schema = table.version().schema
-        parsed = parse_messages(batch.rows).persist()
-        deciding = latest_per_key(parsed.where(F.col("verdict") == OK), [ORDERS.key], LOG_ORDER)
-        changes = with_columns_of(deciding.withColumn("_deleted", F.col("op") == DELETE_OP), schema)
-        rows = clean_orders(changes).select(*schema.names)
-        try:
-            batch.job.rows_written = upsert_into(table, rows, ORDERS.key, LOG_ORDER, batch.step)
-        finally:
-            parsed.unpersist()
+        usable = parse_batch(batch).where(F.col("verdict") == OK)
+        deciding = latest_per_key(usable, [ORDERS.key], LOG_ORDER)
+        changes = deciding.withColumn("_deleted", F.col("op") == DELETE_OP)
+        rows = clean_orders(with_columns_of(changes, schema)).select(*schema.names)
+        batch.job.rows_written = upsert_into(table, rows, ORDERS.key, LOG_ORDER, batch.step)
 
     return start(run, LIVE_ORDERS, SILVER, messages, apply)
 
