@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support.frames import values
 from tests.support.outages import failing_once
@@ -24,6 +26,7 @@ from tillhouse.jobs.watermarks import Watermarks
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.rules import Rule
 from tillhouse.quality.schema import SchemaError
+from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import ORDER_LINES, ORDERS
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.table import Table
@@ -81,6 +84,21 @@ class TestBronze:
         assert stored(run, "bronze/sales_orders", "order_id", "notes") == [(1, None), (3, "gift")]
         assert logged(run, "schema_validation_log", "missing_columns") == ["", "", "order_date"]
 
+    @pytest.mark.parametrize("lost", ["email", "last_modified"])
+    def test_each_nights_files_are_judged_by_their_own_columns(self, run, tmp_path, lost):
+        def load_night(day: int, change: Callable[[DataFrame], DataFrame]) -> None:
+            rows = change(raw("customers", [customer(day, f"2025-01-0{day}")]))
+            rows.write.parquet(f"{tmp_path}/customers.parquet", mode="append")
+            source = ExtractFolder(run.spark, str(tmp_path))
+            run_bronze(replace(run, at=datetime(2025, 1, day, 12)), source, ["customers"])
+
+        load_night(1, lambda rows: rows)
+        load_night(2, lambda rows: rows.selectExpr("*", "'app' AS channel"))
+        load_night(3, lambda rows: rows.limit(0))
+        with pytest.raises(SchemaError, match=lost):
+            load_night(4, lambda rows: rows.drop(lost))
+        assert stored(run, "bronze/customers", "customer_id", "channel") == [(1, None), (2, "app")]
+
     def test_a_crash_before_the_watermark_repeats_rows_but_loses_none(self, run, tmp_path):
         source = extracts(tmp_path)
         with failing_once(Watermarks, "advance"), pytest.raises(OSError):

@@ -88,11 +88,10 @@ def append_rows(
 
 def _load_changes(run: Run, source: Source, watermarks: Watermarks, table: SourceTable) -> None:
     with _bronze_job(run, table) as job:
-        _require_columns(run, job, table, source.schema(table))
         mark = watermarks.of(table)
-        pending = is_pending(table, mark, inclusive=run.settings.watermark_follows_data)
-        since = None if mark == NEVER_LOADED else whole_seconds(mark)
-        rows = source.extract(table, since).where(pending)
+        rows = source.extract(table, None if mark == NEVER_LOADED else whole_seconds(mark))
+        _require_columns(run, job, table, rows.schema)
+        rows = rows.where(is_pending(table, mark, inclusive=run.settings.watermark_follows_data))
         seen = Observation()
         rows = rows.observe(seen, F.max(table.changed_at).cast("string").alias("newest"))
         append_rows(run, job, table, rows, source.system, run.at)

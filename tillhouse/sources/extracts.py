@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import instant
 from tillhouse.sources.tables import SourceTable, landed_by
 from tillhouse.storage import files
 from tillhouse.storage.table import MissingTableError
@@ -20,11 +21,11 @@ class Source(Protocol):
 
     system: str
 
-    def schema(self, table: SourceTable) -> StructType:
-        """The columns that the table really has, found without reading its rows."""
-
     def extract(self, table: SourceTable, since: datetime | None = None) -> DataFrame:
-        """The table's rows, or only those that changed at or after ``since``."""
+        """The table's rows, with the columns that they really have.
+
+        Rows that changed before ``since`` are left out where that saves work.
+        """
 
 
 @dataclass(frozen=True)
@@ -42,33 +43,34 @@ class ExtractFolder:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table with the columns of the DDL ``schema``, or with those that its files have."""
-        location = self._location(name)
-        if not files.exists(self.spark, location):
-            raise MissingTableError(f"no table at {location}")
-        return self.spark.read.load(location, "parquet", schema)
+        return self.spark.read.load(self._locate(name), "parquet", schema)
 
     def declared(self, table: SourceTable) -> DataFrame:
         """A source's rows with exactly its declared columns."""
         return self._visible(self.read(table.name, table.schema))
 
-    def schema(self, table: SourceTable) -> StructType:
-        return self.extract(table).schema
-
     def extract(self, table: SourceTable, since: datetime | None = None) -> DataFrame:
-        rows = self._visible(self.read(table.name))
-        if since is None:
-            return rows
-        rows = rows.where(table.changed_from(since))
-        if not files.is_folder(self.spark, self._location(table.name)):
-            return rows
-        # Spark cannot skip Parquet data by a timestamp without a zone. So a scan of that column
-        # alone finds the files that are worth reading in full.
-        file = F.col("_metadata.file_path")
-        holders = [row.file_path for row in rows.select(file).distinct().collect()]
-        return rows.where(file.isin(holders))
-
-    def _location(self, name: str) -> str:
-        return f"{self.path}/{name}.parquet"
+        """Read only the files with changes, with every column that any of them has."""
+        location = self._locate(table.name)
+        reader = self.spark.read.option("mergeSchema", True)
+        if since is None or not files.is_folder(self.spark, location):
+            return self._visible(reader.parquet(location))
+        changed = self._files_changed(table, since)
+        if not changed:
+            return self.declared(table).limit(0)
+        return self._visible(reader.option("basePath", location).parquet(*changed))
+
+    def _files_changed(self, table: SourceTable, since: datetime) -> list[str]:
+        """Found by a scan of one column, as Spark skips nothing by a timestamp without a zone."""
+        changed_at = F.col(table.changed_at)
+        rows = self.declared(table).where((changed_at >= instant(since)) | changed_at.isNull())
+        return [unquote(url) for (url,) in rows.select("_metadata.file_path").distinct().collect()]
+
+    def _locate(self, name: str) -> str:
+        location = f"{self.path}/{name}.parquet"
+        if not files.exists(self.spark, location):
+            raise MissingTableError(f"no table at {location}")
+        return location
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(landed_by(self.visible_until)) if self.visible_until else rows

@@ -61,10 +61,6 @@ class SourceTable:
     def declared_types(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def changed_from(self, moment: datetime) -> Column:
-        """Whether a row changed at or after ``moment``."""
-        return F.col(self.changed_at) >= instant(moment)
-
     def latest(self, rows: DataFrame) -> DataFrame:
         """Each id's latest row."""
         return latest_per_key(rows, [self.key], self.recency)
