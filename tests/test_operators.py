@@ -108,22 +108,26 @@ class TestTimeline:
         random = Random(3)
         rows, expected = [], []
         for key, length in ((1, 200), (2, 40), (3, 5), (4, 1)):
-            last = None
+            known = []
             for at in range(length):
-                value = at if random.random() < 0.03 else None
-                last = last if value is None else value
+                value = random.randrange(100) if random.random() < 0.03 else None
+                greatest = max(known, default=None)
+                known += [] if value is None else [value]
                 rows.append((key, at, value))
                 neighbours = (at - 1 if at else None, at + 1 if at + 1 < length else None)
-                expected.append((key, at, at + 1, *neighbours, last))
+                last = known[-1] if known else None
+                expected.append((key, at, at + 1, *neighbours, greatest, last))
 
         timeline = Timeline("id", ["at"], hot)
         with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             table = timeline.cut(frame("id int, at int, value int", random.sample(rows, len(rows))))
         if hot:
             assert max(values(table.groupBy(SLICE).count(), "count")) < 60
+        table = timeline.with_max_before(table, "greatest", "value")
         table = timeline.with_position(timeline.fill_forward(table, "value"), "position")
         table = timeline.with_next(timeline.with_previous(table, "before", ["at"]), "after", ["at"])
-        assert values(table, "id", "at", "position", "before.at", "after.at", "value") == expected
+        columns = ("id", "at", "position", "before.at", "after.at", "greatest", "value")
+        assert values(table, *columns) == expected
 
 
 def test_exact_median_is_the_lower_middle_value():

@@ -50,6 +50,7 @@ SIZE_DEPENDENT = (
     "scd2_change_log",
     "sales_by_tier_at_order_time",
     "row_metrics_series",
+    "late_rows_audit",
 )
 
 
@@ -162,9 +163,13 @@ def test_interim_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+def test_only_a_local_session_may_go_without_a_shared_folder():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+    session.sparkContext.master = "local[2]"
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()

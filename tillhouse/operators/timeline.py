@@ -85,6 +85,17 @@ class Timeline:
             seam=lambda first: F.lead(first).over(self._slices()),
         )
 
+    def with_max_before(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+        """Add the greatest value of ``column`` in the key's earlier rows; null on its first."""
+        earlier = self._within().rowsBetween(Window.unboundedPreceding, -1)
+        return self._stitch(
+            rows.withColumn(name, F.max(column).over(earlier)),
+            name,
+            summary=self._per_slice(rows, F.max(column)),
+            seam=lambda greatest: F.max(greatest).over(self._earlier_slices()),
+            repair=F.greatest,
+        )
+
     def fill_forward(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace each null in the column by the key's last value before it."""
         so_far = self._within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
