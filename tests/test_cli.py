@@ -111,6 +111,21 @@ def test_streamed_bronze_can_be_compacted_between_batches(lake, rows_of, tmp_pat
     assert values(lake.table("bronze", "sales_orders").read(), "order_id") == [1, 2, 3]
 
 
+def test_the_checks_can_run_alone_and_a_log_can_be_shown(lake, rows_of):
+    assert main(["load", lake.root, "--layer", "quality"]) == 0
+    jobs = {row["job_name"] for row in rows_of("show", lake.root, "control", "execution_log")}
+    assert jobs == {"quality_silver", "quality_gold"}
+
+
+def test_validation_fails_for_a_damaged_or_missing_extract(lake, tmp_path, capsys):
+    source = extracts(tmp_path / "extracts")
+    assert main(["validate", lake.root, source.path]) == 0
+    write_file(tmp_path / "extracts/stores.parquet", "store_id int", [(1,)])
+    assert main(["validate", lake.root, source.path]) == 1
+    assert "store_code" in capsys.readouterr().out
+    assert main(["validate", lake.root, str(tmp_path / "nowhere")]) == 1
+
+
 def test_loading_bronze_needs_a_source(lake):
     with pytest.raises(SystemExit, match="--extracts"):
         main(["load", lake.root])

@@ -13,10 +13,11 @@ from tests.support.shop import order, product, silver
 from tillhouse.catalog import open_catalog
 from tillhouse.functions.dates import instant
 from tillhouse.models import pricing
-from tillhouse.models.churn import predict_churn
+from tillhouse.models.churn import predict_churn, score_churn
 from tillhouse.models.clusters import FEATURES, assign_clusters, learn_clusters
 from tillhouse.models.value import forecast_value
 from tillhouse.plans.segments import customer_segments
+from tillhouse.queries import models
 from tillhouse.session import materialize
 from tillhouse.settings import DEFAULT_AS_OF, DEFAULT_MODEL_CUTOFF
 
@@ -29,27 +30,32 @@ YOUNG_SHOPS = {
 
 
 @pytest.fixture(scope="module")
-def orders(spark, samples) -> DataFrame:
-    return materialize(open_catalog(spark, str(samples / "sf0.01")).silver("sales_orders"))
+def path(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def orders(spark, path) -> DataFrame:
+    return materialize(open_catalog(spark, path).silver("sales_orders"))
 
 
 def by_customer(rows: DataFrame) -> pd.DataFrame:
     return rows.toArrow().to_pandas().set_index("customer_id").sort_index()
 
 
-def test_churn_scores_rank_and_are_calibrated(run, orders):
-    scores = by_customer(predict_churn(run, orders, CUTOFF))
+def test_churn_scores_rank_and_are_calibrated(spark, path, lake):
+    scores = by_customer(models.churn_prediction(spark, path, output=lake.root))
     risk, gone = scores["churn_probability"], scores["churned"]
     area = (risk.rank()[gone].mean() - (gone.sum() + 1) / 2) / (~gone).sum()
     assert risk.between(0, 1).all()
     assert area >= 0.78
     assert risk.mean() == pytest.approx(gone.mean(), abs=0.1)
-    recorded = dict(values(run.lake.control("job_metrics"), "metric_name", "metric_value"))
+    recorded = dict(values(lake.control("job_metrics"), "metric_name", "metric_value"))
     assert float(recorded["area_under_roc"]) == pytest.approx(area, abs=0.002)
 
 
-def test_value_forecasts_add_up_and_find_the_big_spenders(run, orders):
-    forecasts = by_customer(forecast_value(run, orders, CUTOFF)).astype(float)
+def test_value_forecasts_add_up_and_find_the_big_spenders(spark, path):
+    forecasts = by_customer(models.customer_value_forecast(spark, path)).astype(float)
     actual = forecasts["actual_spend"].sum()
     top_fifth = forecasts.nlargest(len(forecasts) // 5, "predicted_spend")
     assert forecasts["predicted_spend"].between(0, np.inf, inclusive="left").all()
@@ -84,8 +90,8 @@ def test_a_shop_with_hardly_any_history_still_gets_answers(run, shop):
     assert values(clusters, "cluster") == [0] * buyers
 
 
-def test_learned_clusters_are_tight_and_can_score_again(run, orders):
-    assignments = learn_clusters(run, customer_segments(orders, DEFAULT_AS_OF))
+def test_learned_clusters_are_tight_and_can_score_again(spark, path, lake):
+    assignments = models.rfm_learned_clusters(spark, path, output=lake.root)
     members = by_customer(assignments)
     points = members[list(FEATURES)]
     points = (points - points.mean()) / points.std(ddof=0)
@@ -95,7 +101,21 @@ def test_learned_clusters_are_tight_and_can_score_again(run, orders):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert distances[range(len(members)), members["cluster"]].mean() <= 1.1
     assert (distances.argmin(axis=1) == members["cluster"]).mean() >= 0.95
-    assert values(assign_clusters(run.lake, assignments.drop("cluster"))) == values(assignments)
+    assert values(assign_clusters(lake, assignments.drop("cluster"))) == values(assignments)
+
+
+def test_scoring_needs_a_trained_model(lake, orders):
+    with pytest.raises(LookupError, match="no model churn"):
+        score_churn(lake, orders)
+
+
+def test_every_product_gets_a_nearby_price_that_loses_no_profit(spark, path):
+    advice = models.price_optimisation(spark, path)
+    products = open_catalog(spark, path).silver("products")
+    assert values(advice, "product_id") == values(products, "product_id")
+    for row in advice.collect():
+        assert abs(row.recommended_price - row.list_price) <= float(row.list_price) * 0.2 + 0.005
+        assert row.profit_change_per_unit >= 0
 
 
 class TestPricing:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.catalog import LakeCatalog
 from tillhouse.cli.common import Command, NewParser, add_result_options, declare, present
+from tillhouse.jobs.bronze import validate_extracts
 from tillhouse.jobs.compaction import compact_table
 from tillhouse.jobs.drill import run_drill
 from tillhouse.jobs.gold import refresh_fact
@@ -22,7 +23,8 @@ from tillhouse.quality.rules import RULES_TABLE, read_rule_file
 from tillhouse.settings import Settings, utc_now
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import ExtractFolder, Source
-from tillhouse.statuses import FAILED
+from tillhouse.sources.tables import SOURCES
+from tillhouse.statuses import FAIL, FAILED
 from tillhouse.storage.lake import BRONZE, CONTROL, TABLE_AREAS, Lake
 from tillhouse.streaming.landing import STREAM_JOBS, Landing
 
@@ -52,6 +54,15 @@ def load(spark: SparkSession, options: Namespace) -> bool:
     return FAILED not in statuses.values()
 
 
+def validate(spark: SparkSession, options: Namespace) -> bool:
+    """Compare the columns of a folder's extracts with the required ones, and load nothing."""
+    folder = ExtractFolder(spark, options.extracts)
+    extracts = {name: (table, folder.extract(table)) for name, table in SOURCES.items()}
+    verdicts = validate_extracts(_run(spark, options), extracts)
+    present(verdicts.select("table_name", "missing_columns", "retyped_columns", "status"), options)
+    return verdicts.where(verdicts.status == FAIL).isEmpty()
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in a landing folder."""
     run = _run(spark, options, Settings(stream_interval=options.every))
@@ -94,6 +105,10 @@ def add_commands(new_parser: NewParser) -> None:
 
     _add_load_options(on_lake("load", load))
 
+    parser = on_lake("validate", validate)
+    parser.add_argument("extracts", help="a folder that holds <table>.parquet")
+    add_result_options(parser)
+
     parser = on_lake("stream", stream)
     parser.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help=", ".join(STREAM_JOBS))
     parser.add_argument("landing", help="a folder with a subfolder of Parquet files per source")
