@@ -1,4 +1,4 @@
-"""From raw rows to silver rows."""
+"""From raw rows to silver rows. The people and contacts are made up for the test."""
 
 from __future__ import annotations
 

@@ -35,6 +35,7 @@ def test_trimming_removes_only_plain_spaces():
 
 
 def test_email_check_judges_the_whole_text():
+    # The addresses are made up for the test.
     good = ("user@example.test", "first.last+tag@mail.example.test")
     bad = ("plain", "@example.test", "user@", "a@b", "a b@c.test", "a@b.test\t", "a@b.test\n", "")
     verdicts = applied(text.is_email("v"), "v string", *good, *bad, None)

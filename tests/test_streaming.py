@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
@@ -180,3 +181,13 @@ def test_a_backfill_delivers_every_archived_row_once(run, lake, days):
     rows = raw("sales_order_lines", [line(day, f"2025-01-{day:02d}") for day in days])
     replay(partial(ingest_files, run, ORDER_LINES), Archive(rows, ORDER_LINES.schema))
     assert values(lake.table("bronze", "sales_order_lines").read(), "line_id") == list(days)
+
+
+def test_a_live_job_takes_over_from_its_backfill_even_with_an_old_file(run, deliver, tmp_path):
+    archive = Archive(raw("sales_order_lines", [line(1)]), ORDER_LINES.schema)
+    replay(partial(ingest_files, run, ORDER_LINES), archive)
+    restored = tmp_path / "sales_order_lines/restored.parquet"
+    write_file(restored, ORDER_LINES.schema, [line(2)])
+    os.utime(restored, (1e9, 1e9))
+    deliver("bronze_sales_order_lines", sales_order_lines=[line(3)])
+    assert values(run.lake.table("bronze", "sales_order_lines").read(), "line_id") == [1, 2, 3]

@@ -19,7 +19,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Hot keys are the rule in retail, so their partitions are split sooner than Spark would.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A load has some hundred stages, and a stream repeats its own with every batch. These let
     # their generated code be compiled once.
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -18,6 +18,9 @@ from tillhouse.jobs.run import Job, Run
 from tillhouse.storage.lake import STREAMS
 from tillhouse.storage.table import Step
 
+# By default Spark passes over files a week older than the newest, such as restored ones.
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -32,7 +35,9 @@ def file_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The Parquet files that appear anywhere under ``folder``. A backlog comes in portions."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE
+    )
     return reader.schema(schema).parquet(folder)
 
 
