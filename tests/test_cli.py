@@ -129,3 +129,8 @@ def test_validation_fails_for_a_damaged_or_missing_extract(lake, tmp_path, capsy
 def test_loading_bronze_needs_a_source(lake):
     with pytest.raises(SystemExit, match="--extracts"):
         main(["load", lake.root])
+
+
+def test_a_database_cannot_be_loaded_by_arrival(lake):
+    with pytest.raises(SystemExit, match="--extracts"):
+        main(["load", lake.root, "--jdbc-url", "jdbc:shop", "--watermark", "arrival"])

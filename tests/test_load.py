@@ -26,6 +26,7 @@ from tillhouse.jobs.watermarks import Watermarks
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.rules import Rule
 from tillhouse.quality.schema import SchemaError
+from tillhouse.settings import WatermarkBasis
 from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import ORDER_LINES, ORDERS
 from tillhouse.storage.journal import Journal
@@ -69,13 +70,35 @@ class TestBronze:
         ]
 
     def test_a_watermark_that_follows_the_data_survives_a_slow_source_clock(self, run, tmp_path):
-        run, rows = with_settings(run, watermark_follows_data=True), [order(1, "2025-05-01")]
+        run, rows = with_settings(run, watermark=WatermarkBasis.CHANGE), [order(1, "2025-05-01")]
         run_bronze(run, extracts(tmp_path / "first", sales_orders=rows), ["sales_orders"])
         rows += [order(2, "2025-05-01"), order(3, "2025-05-02")]
         run_bronze(run, extracts(tmp_path / "second", sales_orders=rows), ["sales_orders"])
         assert stored(run, "bronze/sales_orders", "order_id") == [1, 1, 2, 3]
         assert logged(run, "load_watermarks", "last_watermark") == ["2025-05-02"]
 
+    def test_a_watermark_on_arrival_takes_every_row_once_however_late(self, run, tmp_path):
+        run = with_settings(run, watermark=WatermarkBasis.ARRIVAL)
+        nights = (
+            [order(1, "1899-12-31", landed_at="2025-05-01 02:00:00.5")],
+            [],
+            [order(2, "2024-01-01", landed_at="2025-05-01 02:00:00.6")] * 2,
+        )
+        for night, rows in enumerate(nights):
+            write_file(tmp_path / f"sales_orders.parquet/{night}.parquet", ORDERS.schema, rows)
+            run_bronze(run, ExtractFolder(run.spark, str(tmp_path)), ["sales_orders"])
+        assert stored(run, "bronze/sales_orders", "order_id") == [1, 2, 2]
+        assert logged(run, "load_watermarks", "last_watermark", "max_change_time") == [
+            ("2025-05-01 02:00:00.600000", "2024-01-01")
+        ]
+
+    def test_a_watermark_on_arrival_refuses_rows_without_one(self, run, tmp_path):
+        run = with_settings(run, watermark=WatermarkBasis.ARRIVAL)
+        rows = raw("sales_orders", [order(1)]).drop("landed_at")
+        rows.write.parquet(f"{tmp_path}/sales_orders.parquet")
+        with pytest.raises(SchemaError, match="landed_at"):
+            run_bronze(run, ExtractFolder(run.spark, str(tmp_path)), ["sales_orders"])
+
     def test_new_columns_are_accepted_and_a_lost_one_is_refused(self, run):
         append_extract(run, ORDERS, raw("sales_orders", [order(1)]).drop("notes"), "shop")
         with pytest.raises(SchemaError, match="order_date"):

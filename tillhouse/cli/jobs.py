@@ -20,7 +20,7 @@ from tillhouse.jobs.run import Run
 from tillhouse.operators.scd2 import current_versions
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.rules import RULES_TABLE, read_rule_file
-from tillhouse.settings import Settings, utc_now
+from tillhouse.settings import Settings, WatermarkBasis, utc_now
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import ExtractFolder, Source
 from tillhouse.sources.tables import SOURCES
@@ -38,7 +38,8 @@ def load(spark: SparkSession, options: Namespace) -> bool:
         retries=options.retries,
         parallel_tables=options.parallel_tables,
         strict_quality=options.strict_quality,
-        watermark_follows_data=options.watermark_follows_data,
+        watermark=WatermarkBasis(options.watermark),
+        incremental_facts=options.incremental_facts,
         masked_columns=tuple(options.mask),
     )
     statuses = run_load(
@@ -65,7 +66,8 @@ def validate(spark: SparkSession, options: Namespace) -> bool:
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in a landing folder."""
-    run = _run(spark, options, Settings(stream_interval=options.every))
+    settings = Settings(stream_interval=options.every, masked_columns=tuple(options.mask))
+    run = _run(spark, options, settings)
     STREAM_JOBS[options.job](run, Landing(spark, options.landing)).awaitTermination()
 
 
@@ -113,6 +115,7 @@ def add_commands(new_parser: NewParser) -> None:
     parser.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help=", ".join(STREAM_JOBS))
     parser.add_argument("landing", help="a folder with a subfolder of Parquet files per source")
     parser.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
+    _add_mask_option(parser)
 
     on_lake("set-rules", set_rules).add_argument("file")
 
@@ -141,15 +144,26 @@ def _add_load_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
     add("--layer", choices=LAYERS, default=ALL, help="run only this layer and its checks")
     add("--tables", nargs="+", metavar="TABLE", help="extract only these sources")
-    add("--mask", nargs="+", default=(), metavar="COLUMN", help="hash these customer columns")
+    _add_mask_option(parser)
     add("--fail-fast", action="store_true", help="skip every stage after one that fails")
     add("--skip-quality", action="store_true", help="run no quality checks")
     add("--strict-quality", action="store_true", help="halt if a critical rule fails")
-    add("--watermark-follows-data", action="store_true", help="mark the newest change, not now")
+    add(
+        "--watermark",
+        choices=[basis.value for basis in WatermarkBasis],
+        default=Settings.watermark,
+        help="mark the run time, the newest change, or the newest arrival, which misses no row",
+    )
+    add("--incremental-facts", action="store_true", help="rebuild only the facts that changed")
     add("--retries", type=int, default=Settings.retries, help="further attempts at a failed stage")
     add("--parallel-tables", type=int, default=Settings.parallel_tables, help="tables at a time")
 
 
+def _add_mask_option(parser: ArgumentParser) -> None:
+    text = "hash these customer columns, from now on"
+    parser.add_argument("--mask", nargs="+", default=(), metavar="COLUMN", help=text)
+
+
 def _run(spark: SparkSession, options: Namespace, settings: Settings | None = None) -> Run:
     return Run(Lake(spark, options.lake), options.at or utc_now(), settings or Settings())
 
@@ -158,6 +172,8 @@ def _source(spark: SparkSession, options: Namespace) -> Source | None:
     if options.extracts:
         return ExtractFolder(spark, options.extracts)
     if options.jdbc_url:
+        if options.watermark == WatermarkBasis.ARRIVAL:
+            raise SystemExit("--watermark arrival needs --extracts")
         variables = CREDENTIAL_VARIABLES.items()
         credentials = {key: os.environ[name] for key, name in variables if name in os.environ}
         return Database(spark, options.jdbc_url, credentials)

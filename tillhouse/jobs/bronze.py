@@ -18,6 +18,7 @@ from tillhouse.jobs.watermarks import Watermarks
 from tillhouse.plans.watermarks import NEVER_LOADED, is_pending, whole_seconds
 from tillhouse.quality.schema import SchemaError, Verdict, compare_columns
 from tillhouse.session import run_concurrently
+from tillhouse.settings import WatermarkBasis
 from tillhouse.sources.extracts import Source
 from tillhouse.sources.tables import LANDED_AT, SOURCES, SourceTable
 from tillhouse.statuses import FAIL
@@ -69,8 +70,7 @@ def append_rows(
     step: Step | None = None,
 ) -> None:
     """Stamp the rows with the audit columns and append them, counting them in the same pass."""
-    if LANDED_AT not in rows.columns:
-        rows = rows.withColumn(LANDED_AT, instant(at))
+    rows = _with_arrival(rows, at)
     audit = {
         "_extracted_at": instant(at),
         "_source_table": F.lit(table.qualified_name),
@@ -87,16 +87,25 @@ def append_rows(
 
 
 def _load_changes(run: Run, source: Source, watermarks: Watermarks, table: SourceTable) -> None:
+    basis = run.settings.watermark
+    dated = table.dated_by_arrival() if basis == WatermarkBasis.ARRIVAL else table
     with _bronze_job(run, table) as job:
         mark = watermarks.of(table)
-        rows = source.extract(table, None if mark == NEVER_LOADED else whole_seconds(mark))
-        _require_columns(run, job, table, rows.schema)
-        rows = rows.where(is_pending(table, mark, inclusive=run.settings.watermark_follows_data))
+        rows = source.extract(dated, None if mark == NEVER_LOADED else whole_seconds(mark))
+        _require_columns(run, job, dated, rows.schema)
+        rows = _with_arrival(rows.where(is_pending(table, mark, basis)), run.at)
         seen = Observation()
-        rows = rows.observe(seen, F.max(table.changed_at).cast("string").alias("newest"))
-        append_rows(run, job, table, rows, source.system, run.at)
-        newest = datetime.fromisoformat(seen.get["newest"]) if job.rows_written else None
-        watermarks.advance(table, job.rows_written, newest)
+        newest = (F.max(name).cast("string").alias(name) for name in table.recency)
+        append_rows(run, job, table, rows.observe(seen, *newest), source.system, run.at)
+        change, arrival = (
+            seen.get[name] and datetime.fromisoformat(seen.get[name]) for name in table.recency
+        )
+        watermarks.advance(table, job.rows_written, change, arrival)
+
+
+def _with_arrival(rows: DataFrame, at: datetime) -> DataFrame:
+    """Rows read straight from the database arrive as they are loaded."""
+    return rows if LANDED_AT in rows.columns else rows.withColumn(LANDED_AT, instant(at))
 
 
 def _bronze_job(run: Run, table: SourceTable) -> AbstractContextManager[Job]:

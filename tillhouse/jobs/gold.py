@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.catalog import GOLD_TABLES, Catalog, LakeCatalog
+from tillhouse.catalog import GOLD_TABLES, Catalog, LakeCatalog, without_bookkeeping
 from tillhouse.jobs.run import Run
 from tillhouse.operators.keys import KeySet
 from tillhouse.plans.facts import MONTH, fact_sales
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.session import materialize, run_concurrently
 from tillhouse.sources.tables import ORDER_LINES, ORDERS, landed_by
-from tillhouse.storage.lake import GOLD
+from tillhouse.storage.lake import GOLD, SILVER
 from tillhouse.storage.merge import replace_keys
 
 FACT, KPIS = "fact_sales", "agg_monthly_kpis"
+# The silver tables whose changes make a fact row change.
+FACT_INPUTS = ("order_lines", "sales_orders")
 
 
 def run_gold(run: Run) -> None:
-    """Replace all eight tables from the lake's silver."""
+    """Bring all eight tables up to date from the lake's silver."""
     catalog = LakeCatalog(run.lake, run.at)
 
     def build_in_order(names: Sequence[str]) -> None:
         for name in names:
-            build_table(run, catalog, name)
+            if name == FACT:
+                build_fact(run, catalog)
+            else:
+                build_table(run, catalog, name)
 
     # The KPIs read their baskets from the stored fact table. All others depend only on silver.
     chains = [[FACT, KPIS], *([name] for name in GOLD_TABLES if name not in (FACT, KPIS))]
@@ -38,6 +43,20 @@ def build_table(run: Run, inputs: Catalog, name: str) -> DataFrame:
     return run.publish(GOLD, name, GOLD_TABLES[name](inputs), MONTH if name == FACT else ())
 
 
+def build_fact(run: Run, catalog: LakeCatalog) -> None:
+    """Replace the fact table or, with ``incremental_facts``, apply what silver has changed.
+
+    The table records which silver versions it follows from, so an update also covers loads that
+    never reached gold. A table that does not tell, such as one after ``refresh_fact``, is replaced.
+    """
+    newest = {name: run.lake.table(SILVER, name).version().number for name in FACT_INPUTS}
+    applied = run.lake.table(GOLD, FACT).version().inputs
+    if run.settings.incremental_facts and applied:
+        _update_fact(run, catalog, applied, newest)
+    else:
+        run.publish(GOLD, FACT, GOLD_TABLES[FACT](catalog), MONTH, inputs=newest)
+
+
 def refresh_fact(run: Run, inputs: Catalog, since: datetime) -> None:
     """Apply the order and line rows that landed after ``since`` to the stored fact table.
 
@@ -57,3 +76,36 @@ def refresh_fact(run: Run, inputs: Catalog, since: datetime) -> None:
         orders = SILVER_TABLES["sales_orders"].build(their_orders, run.at)
         rows = fact_sales(lines, orders, inputs.silver("customers"), inputs.silver("products"))
         job.rows_written = replace_keys(run.lake.table(GOLD, FACT), line_ids, rows)
+
+
+def _update_fact(
+    run: Run, catalog: LakeCatalog, applied: Mapping[str, int], newest: Mapping[str, int]
+) -> None:
+    with run.job(f"{GOLD}_{FACT}", GOLD, target=f"{GOLD}/{FACT}") as job:
+        if applied == newest:
+            return
+        (lines, changed_lines), (orders, changed_orders) = (
+            _rows_and_changes(run, name, applied[name], newest[name]) for name in FACT_INPUTS
+        )
+        order_ids = KeySet(materialize(changed_orders.select("order_id")))
+        affected = materialize(
+            order_ids.rows_in(lines).unionByName(order_ids.other_rows_in(changed_lines))
+        )
+        their_orders = KeySet(affected.select("order_id")).rows_in(orders)
+        rows = fact_sales(affected, their_orders, *map(catalog.silver, ("customers", "products")))
+
+        fact = run.lake.table(GOLD, FACT).built_from(newest)
+        job.rows_written = replace_keys(fact, KeySet(affected.select("line_id")), rows)
+        run.log_metric(job, "rows_written", job.rows_written, "rows")
+
+
+def _rows_and_changes(run: Run, name: str, since: int, until: int) -> tuple[DataFrame, DataFrame]:
+    """A silver table at version ``until``, and those of its rows that version ``since`` lacks.
+
+    Only the files that merges have replaced in between are compared. Silver removes no id.
+    """
+    table, source = run.lake.table(SILVER, name), SILVER_TABLES[name].source
+    earlier, later = table.version(since), table.version(until)
+    added, retired = table.read_apart(later, earlier), table.read_apart(earlier, later)
+    changed = added.join(retired, [source.key, *source.recency], "left_anti")
+    return without_bookkeeping(table.read(later)), without_bookkeeping(changed)

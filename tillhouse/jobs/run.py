@@ -6,7 +6,7 @@ import logging
 import time
 import traceback
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
@@ -91,10 +91,15 @@ class Run:
         self._close(job, SUCCESS)
 
     def publish(
-        self, area: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        area: str,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        inputs: Mapping[str, int] | None = None,
     ) -> DataFrame:
         """Replace a table as a logged job, and return the rows as they were stored."""
-        table = self.lake.table(area, name)
+        table = self.lake.table(area, name).built_from(inputs or {})
         with self.job(f"{area}_{name}", area, target=f"{area}/{name}") as job:
             job.rows_written = table.replace(rows, partition_by)
             self.log_metric(job, "rows_written", job.rows_written, "rows")

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import Catalog, delivered_rows
 from tillhouse.functions.dates import instant
 from tillhouse.jobs.bronze import CHANGED_ON
+from tillhouse.jobs.masking import mask_for
 from tillhouse.jobs.run import Job, Run
 from tillhouse.operators.dedup import latest_at_cutoffs
 from tillhouse.operators.keys import KeySet
-from tillhouse.operators.masking import mask_columns
+from tillhouse.operators.masking import mark_masked, masked_in
 from tillhouse.operators.scd2 import VERSION, first_versions, merge_versions
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.history import CUSTOMER_TRACKING
@@ -96,7 +97,7 @@ def merge_rows(
     }
     rows = rows.withColumns(lineage)
     if source is CUSTOMERS:
-        rows = first_versions(mask_columns(rows, run.settings.masked_columns), at)
+        rows = first_versions(mask_for(run, target, rows), at)
         combine = partial(merge_versions, tracking=_STAMPED_TRACKING, at=at)
         row_key = [source.key, VERSION]
     else:
@@ -106,7 +107,8 @@ def merge_rows(
     if not target.exists():
         job.rows_written = target.replace(rows, step=step)
     elif full_load:
-        job.rows_written = target.replace(combine(target.read(), rows), step=step)
+        merged = mark_masked(combine(target.read(), rows), masked_in(rows.schema))
+        job.rows_written = target.replace(merged, step=step)
     else:
         job.rows_written = merge_into(target, rows, source.key, combine, row_key, step)
     run.log_metric(job, "rows_written", job.rows_written, "rows")

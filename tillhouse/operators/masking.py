@@ -6,9 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import sha256_hex
 
+MASKED = "masked"
+
 
 def mask_columns(rows: DataFrame, columns: Iterable[str], salt: str = "") -> DataFrame:
     """Replace each of ``columns`` that exists by its SHA-256; null stays null.
@@ -20,3 +23,15 @@ def mask_columns(rows: DataFrame, columns: Iterable[str], salt: str = "") -> Dat
     return rows.withColumns(
         {name: sha256_hex(F.col(name), salt) for name in columns if name in present}
     )
+
+
+def mark_masked(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Note in the schema, which is stored with a table, that ``columns`` hold hashes."""
+    for name in set(columns) & set(rows.columns):
+        rows = rows.withMetadata(name, {MASKED: True})
+    return rows
+
+
+def masked_in(schema: StructType) -> set[str]:
+    """The columns that ``mark_masked`` has noted."""
+    return {column.name for column in schema if column.metadata.get(MASKED)}

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalog import open_catalog
 from tillhouse.functions.dates import recent_quarter_starts
 from tillhouse.jobs.governance import erase_customers, store_masked_history
+from tillhouse.jobs.masking import columns_to_mask, mask_for
 from tillhouse.jobs.run import Run
 from tillhouse.jobs.silver import replay_customer_loads
+from tillhouse.operators.masking import mask_columns
 from tillhouse.operators.scd2 import CURRENT, END, START, VERSION, pending_changes
 from tillhouse.plans.history import CUSTOMER_TRACKING, customer_change_log, customer_history
 from tillhouse.plans.silver import SILVER_TABLES
@@ -23,16 +25,19 @@ def scd2_history_backfill(
     spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """The whole customer history from every raw version, dated by when each change happened."""
+    run, name = Run.into(spark, output, as_of), "customer_history"
     history = customer_history(open_catalog(spark, path).raw(CUSTOMERS))
-    return Run.into(spark, output, as_of).publish(SILVER, "customer_history", history)
+    return run.publish(SILVER, name, mask_for(run, run.lake.table(SILVER, name), history))
 
 
 def scd2_change_log(
     spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Every tracked customer change, with the changed columns and their old and new values."""
+    run = Run.into(spark, output, as_of)
     changes = customer_change_log(open_catalog(spark, path).raw(CUSTOMERS))
-    return Run.into(spark, output, as_of).publish(SILVER, "customer_change_log", changes)
+    personal = [f"{side}_{name}" for name in columns_to_mask(run) for side in ("old", "new")]
+    return run.publish(SILVER, "customer_change_log", mask_columns(changes, personal))
 
 
 def scd2_pending_changes(

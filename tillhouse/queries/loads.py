@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, open_catalog
 from tillhouse.functions.dates import instant
 from tillhouse.functions.numeric import MONEY, money_sum
 from tillhouse.jobs.bronze import CHANGED_ON, run_bronze
-from tillhouse.jobs.gold import run_gold
+from tillhouse.jobs.gold import FACT, run_gold
 from tillhouse.jobs.load import run_load
 from tillhouse.jobs.quality import QUALITY_LOG, rules_of
 from tillhouse.jobs.run import Run
 from tillhouse.jobs.silver import run_silver
 from tillhouse.jobs.watermarks import WATERMARKS, import_watermarks
 from tillhouse.operators.frames import union_labelled
+from tillhouse.plans.facts import MONTH
 from tillhouse.plans.silver import SILVER_TABLES
-from tillhouse.settings import DEFAULT_AS_OF, DEFAULT_PREVIOUS_LOAD
+from tillhouse.settings import DEFAULT_AS_OF, DEFAULT_PREVIOUS_LOAD, Settings, WatermarkBasis
 from tillhouse.sources.extracts import ExtractFolder
-from tillhouse.sources.tables import ORDERS, SOURCES
+from tillhouse.sources.tables import ORDERS, SOURCES, SourceTable
 from tillhouse.statuses import FAIL, FAILED
 from tillhouse.storage.lake import BRONZE, GOLD, SILVER, Lake
 
@@ -74,27 +77,67 @@ def lake_incremental_run(
     return before.join(_row_counts(first.lake, "rows_second"), ["layer", "table_name"])
 
 
+def lake_incremental_facts(
+    spark: SparkSession,
+    path: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    previous: datetime = DEFAULT_PREVIOUS_LOAD,
+    output: str | None = None,
+) -> DataFrame:
+    """Facts by month and status, after a load that updates only those changed since the last."""
+    settings = Settings(watermark=WatermarkBasis.ARRIVAL, incremental_facts=True)
+    first = replace(Run.into(spark, output, previous), settings=settings)
+    source = ExtractFolder(spark, path)
+    _require_data(run_load(first, source.as_it_was(previous), skip_quality=True))
+    _require_data(run_load(Run(first.lake, as_of, settings), source, skip_quality=True))
+    fact = first.lake.table(GOLD, FACT).read()
+    return fact.groupBy(*MONTH, "status").agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        money_sum("line_amount").alias("revenue"),
+    )
+
+
 def bronze_initial_load(
     spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Load all five sources into bronze, and sum up what was stored beside each watermark."""
     run = Run.into(spark, output, as_of)
     run_bronze(run, ExtractFolder(spark, path))
-    contents = {
-        name: run.lake.table(BRONZE, name)
-        .read()
-        .agg(
+
+    def figures(table: SourceTable) -> list[Column]:
+        return [
             F.count("*").alias("rows_written"),
             F.count_distinct(table.key).alias("key_count"),
             F.max(table.changed_at).alias("max_change_time"),
-            F.lit(table.watermark_name).alias("mark"),
-        )
-        for name, table in SOURCES.items()
-    }
-    marks = run.lake.control(WATERMARKS).select(
-        F.col("table_name").alias("mark"), "last_watermark", "status"
-    )
-    return union_labelled(contents, "table_name").join(marks, "mark").drop("mark")
+        ]
+
+    return _bronze_summary(run.lake, figures)
+
+
+def bronze_arrival_load(
+    spark: SparkSession,
+    path: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    previous: datetime = DEFAULT_PREVIOUS_LOAD,
+    output: str | None = None,
+) -> DataFrame:
+    """Load bronze twice by arrival time, and count the late rows that this alone catches."""
+    settings = Settings(watermark=WatermarkBasis.ARRIVAL)
+    first = replace(Run.into(spark, output, previous), settings=settings)
+    source = ExtractFolder(spark, path)
+    run_bronze(first, source.as_it_was(previous))
+    run_bronze(Run(first.lake, as_of, settings), source)
+
+    def figures(table: SourceTable) -> list[Column]:
+        second = F.col("_extracted_at") == instant(as_of)
+        return [
+            F.count_if(~second).alias("rows_first"),
+            F.count_if(second).alias("rows_second"),
+            F.count_if(second & (F.col(table.changed_at) <= instant(previous))).alias("late_rows"),
+        ]
+
+    return _bronze_summary(first.lake, figures)
 
 
 def bronze_incremental_load(
@@ -172,6 +215,20 @@ def _require_data(statuses: dict[str, str]) -> None:
             raise RuntimeError(f"the {stage} stage failed; the lake's error log tells why")
 
 
+def _bronze_summary(lake: Lake, figures: Callable[[SourceTable], list[Column]]) -> DataFrame:
+    """One row per source: some aggregates of its bronze table, and its watermark."""
+    contents = {
+        name: lake.table(BRONZE, name)
+        .read()
+        .agg(*figures(table), F.lit(table.watermark_name).alias("mark"))
+        for name, table in SOURCES.items()
+    }
+    marks = lake.control(WATERMARKS).select(
+        F.col("table_name").alias("mark"), "last_watermark", "status"
+    )
+    return union_labelled(contents, "table_name").join(marks, "mark").drop("mark")
+
+
 def _row_counts(lake: Lake, name: str) -> DataFrame:
     def of_layer(layer: str) -> DataFrame:
         tables = {table: lake.table(layer, table).read() for table in LAYER_TABLES[layer]}

@@ -12,7 +12,7 @@ from tillhouse.catalog import LakeCatalog, open_catalog
 from tillhouse.functions.dates import instant
 from tillhouse.jobs.run import Run
 from tillhouse.jobs.silver import CREATED_AT, UPDATED_AT, load_table
-from tillhouse.operators.masking import mask_columns
+from tillhouse.operators.masking import mask_columns, masked_in
 from tillhouse.operators.scd2 import CURRENT, END, START, VERSION, current_versions
 from tillhouse.plans.history import CUSTOMER_TRACKING, PERSONAL_COLUMNS
 from tillhouse.plans.silver import SILVER_TABLES
@@ -158,8 +158,8 @@ def customers_pii_masking(
     customers = current_versions(open_catalog(spark, path, as_of).silver("customers")).select(
         "customer_id", "email", "phone", "email_valid", "is_active", "last_modified"
     )
-    run = Run.into(spark, output, as_of)
-    return run.publish(SILVER, "masked_customers", mask_columns(customers, columns))
+    run, still_clear = Run.into(spark, output, as_of), set(columns) - masked_in(customers.schema)
+    return run.publish(SILVER, "masked_customers", mask_columns(customers, still_clear))
 
 
 def _load(

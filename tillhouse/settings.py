@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from enum import StrEnum
 
 # What the ready-made queries take as "now" unless told otherwise. No plan reads the clock, so
 # every result can be reproduced from its inputs and this one value.
@@ -23,6 +24,23 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+class WatermarkBasis(StrEnum):
+    """What a source's watermark moves to, and so which rows the next load takes.
+
+    Attributes:
+        RUN: The run time. The next load takes the rows that changed after it.
+        CHANGE: The newest extracted change, which the next load extracts again. This is safer
+            where the source's clock differs from the cluster's; silver absorbs the repeats.
+        ARRIVAL: The newest extract's arrival. The next load takes every later extract whole, so
+            it alone misses no row that lands late with an old change time. It needs extracts
+            that appear complete and in order, and does not apply to a database.
+    """
+
+    RUN = "run"
+    CHANGE = "change"
+    ARRIVAL = "arrival"
+
+
 @dataclass(frozen=True)
 class Settings:
     """How the jobs of a run behave.
@@ -35,10 +53,11 @@ class Settings:
         parallel_tables: Independent tables of one layer that are built at the same time. With
             1 they are built in order, and the first that fails ends the attempt.
         strict_quality: Whether a failed critical rule halts the load rather than only alerting.
-        watermark_follows_data: Move a watermark to the newest extracted change, not to the run
-            time, and extract that instant again on the next run. This is safer where the
-            source's clock differs from the cluster's; silver absorbs the repeated rows.
-        masked_columns: Customer columns that silver, and so gold, stores only as hashes.
+        watermark: How bronze tells new source rows from those it has.
+        incremental_facts: Build anew only the facts whose line or order changed. The others keep
+            the cost and customer key they were built with, until a load without this setting.
+        masked_columns: Customer columns that silver, and so gold, stores only as hashes. The
+            lake remembers them, so later runs need not name them again.
         stream_interval: How often streaming jobs take a batch, such as ``5 minutes``. Without
             it they work off what has arrived and stop.
     """
@@ -49,6 +68,7 @@ class Settings:
     service_limit: timedelta = SERVICE_LIMIT
     parallel_tables: int = 8
     strict_quality: bool = False
-    watermark_follows_data: bool = False
+    watermark: WatermarkBasis = WatermarkBasis.RUN
+    incremental_facts: bool = False
     masked_columns: tuple[str, ...] = ()
     stream_interval: str | None = None

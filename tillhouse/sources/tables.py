@@ -6,7 +6,7 @@ accumulated rows hold an id many times. Rows equal in id and arrival time are ex
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +61,10 @@ class SourceTable:
     def declared_types(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    def dated_by_arrival(self) -> SourceTable:
+        """The table for a load to which a row is new when it lands, whenever it changed."""
+        return replace(self, changed_at=LANDED_AT, required=(*self.required, *self.recency))
+
     def latest(self, rows: DataFrame) -> DataFrame:
         """Each id's latest row."""
         return latest_per_key(rows, [self.key], self.recency)

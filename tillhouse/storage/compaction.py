@@ -64,4 +64,5 @@ def compact(table: Table, cluster_by: Sequence[str]) -> int:
     if not parts:
         return 0
     keep = table.paths_without(base, [relative_path(url) for url in for_one_file | for_many_files])
-    return table.commit(base, union_all(parts).sortWithinPartitions(*layout), keep)
+    merged = union_all(parts).sortWithinPartitions(*layout)
+    return table.built_from(base.inputs).commit(base, merged, keep)

@@ -47,13 +47,20 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after ``number`` changes. ``paths`` are folders or files."""
+    """What a table consists of after ``number`` changes.
+
+    Attributes:
+        paths: Its folders or files.
+        steps: The last step that each writer has applied.
+        inputs: The versions of other tables that the rows follow from, if the writer told them.
+    """
 
     number: int = 0
     fields: Sequence[dict] = ()
     partition_by: Sequence[str] = ()
     paths: Sequence[str] = ()
     steps: Mapping[str, int] = field(default_factory=dict)
+    inputs: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -73,6 +80,11 @@ class Table:
     spark: SparkSession
     path: str
     file_bytes: int = FILE_BYTES
+    inputs: Mapping[str, int] = field(default_factory=dict, compare=False)
+
+    def built_from(self, inputs: Mapping[str, int]) -> Table:
+        """The same table, with every write recorded as following from these ``inputs``."""
+        return replace(self, inputs=inputs)
 
     def version(self, number: int | None = None) -> Version:
         """The numbered version, or the newest. Version 0 is the table before its first write."""
@@ -103,6 +115,15 @@ class Table:
         rows = reader.option("basePath", self.path).parquet(*self.locate(paths))
         return rows.select(*(f"`{name}`" for name in version.schema.names))
 
+    def read_apart(self, version: Version, other: Version) -> DataFrame:
+        """The rows of ``version`` in the files that it does not share with ``other``."""
+
+        def own_files(one: Version, another: Version) -> set[str]:
+            rows = self.read(one, sorted(set(one.paths) - set(another.paths)))
+            return set(map(relative_path, rows.inputFiles()))
+
+        return self.read(version, sorted(own_files(version, other) - own_files(other, version)))
+
     def locate(self, paths: Sequence[str]) -> list[str]:
         return [f"{self.path}/{path}" for path in paths]
 
@@ -154,6 +175,7 @@ class Table:
             partition_by=base.partition_by,
             paths=[*keep, folder] if written else keep,
             steps={**base.steps, step.writer: step.number} if step else base.steps,
+            inputs=self.inputs,
         )
         files.publish_text(
             self.spark, self._version_file(version.number), json.dumps(asdict(version))

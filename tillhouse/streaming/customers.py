@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.jobs.masking import mask_for
 from tillhouse.jobs.run import Run
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.scd2 import VERSION
@@ -29,7 +30,7 @@ def maintain_history(run: Run, raw_customers: DataFrame) -> StreamingQuery:
     def apply(batch: Batch) -> None:
         batch.job.rows_read = seen.append(batch.rows, step=batch.step)
         customers = KeySet(batch.rows.select(CUSTOMERS.key))
-        versions = customer_history(customers.rows_in(seen.read()))
+        versions = mask_for(run, history, customer_history(customers.rows_in(seen.read())))
         batch.job.rows_written = replace_keys(
             history, customers, versions, [CUSTOMERS.key, VERSION], batch.step
         )
