@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support.awkward import write_awkward_shop
-from tests.support.frames import configured, values
+from tests.support.frames import configured, frame, values
 from tests.support.shop import line, order, raw, write_file
 from tests.support.sql import DEFINITIONS, assert_same_rows, run_sql
 from tillhouse.functions.dates import day_of
@@ -44,6 +44,7 @@ SIZE_DEPENDENT = (
     "stream_order_kpis",
     "stream_change_feed_merge",
     "fact_sales_month_refresh",
+    "lake_incremental_facts",
     "customer_erasure",
     "customers_scd2_merge",
     "order_lines_upsert",
@@ -158,6 +159,23 @@ def test_a_search_for_few_recent_keys_neither_shuffles_nor_reads_old_files(spark
     assert "Exchange hashpartitioning" not in plan_of(found)
 
 
+def test_a_search_for_many_keys_shuffles_only_the_rows_near_them(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr("tillhouse.operators.keys.BLOCK_BITS", 8)
+    wanted = [-4_999, *range(4_900, 5_000, 2)]
+    keys = KeySet(frame("id bigint", [(key,) for key in (None, *wanted)]))
+    with patch("tillhouse.operators.keys.lookup", side_effect=lookup) as shuffled:
+        assert values(keys.rows_in(spark.range(-5_000, 5_000))) == wanted
+    assert shuffled.call_args.args[0].count() < 200
+
+
+@pytest.mark.parametrize("ids", [[-(2**63), -1, 0, 2**63 - 1], [None, None], [5, 5]])
+def test_blocks_lose_no_key_whatever_their_range(monkeypatch, ids):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 1)
+    keys, table = (frame("id bigint", [(key,) for key in some]) for some in (ids, [*ids, 1]))
+    assert values(KeySet(keys).rows_in(table)) == [key for key in ids if key is not None]
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

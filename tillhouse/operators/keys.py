@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.operators.joins import lookup
 
 # This many ids take about 100 MB as a hash table, which any executor can spare.
 MAX_BROADCAST_KEYS = 2_000_000
+# The range of a larger set of ids is cut into blocks, about a million at most.
+BLOCK_BITS = 20
 
 
 class KeySet:
@@ -16,7 +19,8 @@ class KeySet:
 
     Few keys are broadcast, and the searched table is not shuffled. More go through ``lookup``.
     The range of the first column also filters the scan: ids and days grow with time and changes
-    gather on recent ones, so most files are skipped by their statistics.
+    gather on recent ones, so most files are skipped by their statistics. As one old id stretches
+    that range over the whole table, only the blocks of it that hold an id are shuffled.
 
     The DataFrame is evaluated again at every use. Materialise one that is expensive.
 
@@ -31,6 +35,10 @@ class KeySet:
         ends = F.min(first).cast("string"), F.max(first).cast("string")
         self.size, *bounds = keys.agg(F.count("*"), *ends).first()
         self._in_range = first.between(*(F.lit(bound).cast(data_type) for bound in bounds))
+        self._block = None
+        if not self.is_small and isinstance(data_type, IntegralType) and None not in bounds:
+            lowest, highest = map(int, bounds)
+            self._block = F.shiftright(first, max((highest - lowest).bit_length() - BLOCK_BITS, 0))
 
     @property
     def is_small(self) -> bool:
@@ -38,7 +46,11 @@ class KeySet:
 
     def rows_in(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that equal a key in all of the keys' columns."""
-        return self._join(table.where(self._in_range), "left_semi")
+        nearby = table.where(self._in_range)
+        if self._block is not None:
+            blocks = F.broadcast(self._keys.select(self._block.alias("_block")).distinct())
+            nearby = nearby.join(blocks, self._block == F.col("_block"), "left_semi")
+        return self._join(nearby, "left_semi")
 
     def other_rows_in(self, table: DataFrame) -> DataFrame:
         return self._join(table, "left_anti")

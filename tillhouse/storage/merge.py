@@ -39,7 +39,14 @@ def merge_into(
         return table.commit(base, combine(table.read(base), incoming), keep=(), step=step)
     incoming = materialize(incoming)
     keys = KeySet(incoming.select(key))
-    return _rewrite_files(table, base, keys, lambda rows: combine(rows, incoming), cluster_by, step)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        # Setting the other keys' rows aside pays only if that takes no shuffle of its own.
+        if keys.is_small:
+            return _swap_rows(base, keys, combine(keys.rows_in(stored), incoming), stored)
+        return combine(stored, incoming)
+
+    return _rewrite_files(table, base, keys, merged, cluster_by, step)
 
 
 def upsert_into(
@@ -71,18 +78,25 @@ def replace_keys(
     if _fits_one_file(table, base):
         others = keys.other_rows_in(table.read(base))
         return table.commit(base, others.unionByName(rows), keep=(), step=step)
-    return _rewrite_files(table, base, keys, lambda _: rows, cluster_by, step)
+    swapped = partial(_swap_rows, base, keys, rows)
+    return _rewrite_files(table, base, keys, swapped, cluster_by, step)
+
+
+def _swap_rows(base: Version, keys: KeySet, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``stored`` with ``rows`` in place of those of ``keys``. Few rows go into few files."""
+    others = with_columns_of(keys.other_rows_in(stored), rows.schema)
+    return others.unionByName(rows.hint("rebalance", *base.partition_by) if keys.is_small else rows)
 
 
 def _rewrite_files(
     table: Table,
     base: Version,
     keys: KeySet,
-    renew: Callable[[DataFrame], DataFrame],
+    change: Callable[[DataFrame], DataFrame],
     cluster_by: Sequence[str],
     step: Step | None,
 ) -> int:
-    """Write the files that hold any of ``keys`` anew, with ``renew`` applied to those keys' rows.
+    """Write the files that hold any of ``keys`` anew, with ``change`` applied to their rows.
 
     Few keys are broadcast, so the files' other rows are copied without a shuffle. Many keys
     need a shuffled join, after which the rows are sorted back into key ranges. Either way, old
@@ -92,14 +106,10 @@ def _rewrite_files(
     holders = keys.rows_in(located).select("file_path").distinct().collect()
     touched = [relative_path(row.file_path) for row in holders]
 
-    stored = table.read(base, touched)
-    renewed = renew(keys.rows_in(stored))
-    others = with_columns_of(keys.other_rows_in(stored), renewed.schema)
-    if keys.is_small:
-        rows = others.unionByName(renewed.hint("rebalance", *base.partition_by))
-    else:
+    rows = change(table.read(base, touched))
+    if not keys.is_small:
         layout = [*base.partition_by, *(cluster_by or keys.columns)]
-        rows = others.unionByName(renewed).repartitionByRange(*layout).sortWithinPartitions(*layout)
+        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
     return table.commit(base, rows, table.paths_without(base, touched), step)
 
 
