@@ -99,6 +99,12 @@ class TestBronze:
         with pytest.raises(SchemaError, match="landed_at"):
             run_bronze(run, ExtractFolder(run.spark, str(tmp_path)), ["sales_orders"])
 
+    def test_rows_without_a_change_time_raise_an_alert(self, run, tmp_path):
+        source = extracts(tmp_path, sales_orders=[order(1), order(2, last_modified=None)])
+        run_bronze(run, source, ["sales_orders"])
+        assert logged(run, "execution_log", "rows_written", "rows_failed") == [(1, 1)]
+        assert logged(run, "alerts", "subject") == ["Undated rows in sales_orders"]
+
     def test_new_columns_are_accepted_and_a_lost_one_is_refused(self, run):
         append_extract(run, ORDERS, raw("sales_orders", [order(1)]).drop("notes"), "shop")
         with pytest.raises(SchemaError, match="order_date"):

@@ -8,7 +8,7 @@ from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ from tillhouse.session import run_concurrently
 from tillhouse.settings import WatermarkBasis
 from tillhouse.sources.extracts import Source
 from tillhouse.sources.tables import LANDED_AT, SOURCES, SourceTable
-from tillhouse.statuses import FAIL
+from tillhouse.statuses import FAIL, WARNING
 from tillhouse.storage.lake import BRONZE
 from tillhouse.storage.table import Step
 
@@ -93,14 +93,29 @@ def _load_changes(run: Run, source: Source, watermarks: Watermarks, table: Sourc
         mark = watermarks.of(table)
         rows = source.extract(dated, None if mark == NEVER_LOADED else whole_seconds(mark))
         _require_columns(run, job, dated, rows.schema)
-        rows = _with_arrival(rows.where(is_pending(table, mark, basis)), run.at)
-        seen = Observation()
-        newest = (F.max(name).cast("string").alias(name) for name in table.recency)
-        append_rows(run, job, table, rows.observe(seen, *newest), source.system, run.at)
-        change, arrival = (
-            seen.get[name] and datetime.fromisoformat(seen.get[name]) for name in table.recency
-        )
+        pending = is_pending(table, mark, basis)
+        change, arrival = _append_pending(run, job, table, rows, source.system, pending)
         watermarks.advance(table, job.rows_written, change, arrival)
+        if job.rows_failed:
+            message = f"{job.rows_failed} rows lack {dated.changed_at} and were not loaded"
+            run.alert(f"Undated rows in {table.name}", message, WARNING)
+
+
+def _append_pending(
+    run: Run, job: Job, table: SourceTable, rows: DataFrame, system: str, pending: Column
+) -> list[datetime | None]:
+    """Append the ``pending`` rows, and return their newest change and their newest arrival.
+
+    A row without the time that ``pending`` compares cannot be placed, and counts as failed.
+    """
+    seen = Observation()
+    newest = (F.max(F.when(pending, F.col(n))).cast("string").alias(n) for n in table.recency)
+    rows = _with_arrival(rows, run.at).where(pending | pending.isNull())
+    rows = rows.observe(seen, *newest, F.count_if(pending.isNull()).alias("undated"))
+    append_rows(run, job, table, rows.where(pending), system, run.at)
+    found = seen.get
+    job.rows_failed = found["undated"]
+    return [found[name] and datetime.fromisoformat(found[name]) for name in table.recency]
 
 
 def _with_arrival(rows: DataFrame, at: datetime) -> DataFrame:
