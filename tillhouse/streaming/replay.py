@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import instant
+from tillhouse.functions.numeric import first_match
 from tillhouse.session import run_concurrently, scratch_folder
 from tillhouse.sources.tables import LANDED_AT
 from tillhouse.storage import files
 from tillhouse.streaming.micro_batch import file_stream
 
 DELIVERIES = 3
+DELIVERY = "_delivery"
 
 
 @dataclass(frozen=True)
@@ -27,16 +28,23 @@ class Archive:
     schema: str
     arrived_at: str = LANDED_AT
 
-    def split(self, count: int) -> list[DataFrame]:
-        """All rows, divided among ``count`` consecutive and equally long periods of arrival."""
+    def write_portions(self, folder: str, count: int) -> None:
+        """Divide all rows, in one pass, among ``count`` equally long periods of arrival."""
         arrival = F.col(self.arrived_at)
         first, last = self.rows.agg(F.min(arrival), F.max(arrival)).first()
-        portions, rest = [], self.rows
-        for index in range(1, count):
-            end = instant(first and first + (last - first) * index / count)
-            portions.append(rest.where(arrival <= end))
-            rest = rest.where((arrival > end) | arrival.isNull())
-        return [*portions, rest]
+        ends = (first and first + (last - first) * (index + 1) / count for index in range(count))
+        periods = ((arrival <= instant(end), index) for index, end in enumerate(ends))
+        numbered = self.rows.withColumn(DELIVERY, first_match(periods, count - 1))
+        numbered.write.parquet(folder, partitionBy=DELIVERY)
+
+    def deliver(self, folder: str, number: int, landing: str) -> DataFrame:
+        """Let a portion written to ``folder`` arrive in ``landing``, and return the stream."""
+        spark, portion = self.rows.sparkSession, f"{folder}/{DELIVERY}={number}"
+        if not files.exists(spark, portion):
+            # An empty file still makes a batch, so the job's tables exist even without any row.
+            self.rows.limit(0).write.parquet(portion)
+        files.publish(spark, portion, f"{landing}/{number}")
+        return file_stream(spark, landing, self.schema)
 
 
 def replay(
@@ -49,17 +57,8 @@ def replay(
     """
     spark = archives[0].rows.sparkSession
     root = scratch_folder(spark, "replay")
-    portions = run_concurrently(spark, lambda archive: archive.split(deliveries), archives)
-
-    def stage(place: tuple[int, int]) -> None:
-        stream, delivery = place
-        portions[stream][delivery].write.parquet(f"{root}/staged/{stream}/{delivery}")
-
-    run_concurrently(spark, stage, product(range(len(archives)), range(deliveries)))
-    for delivery in range(deliveries):
-        streams = []
-        for stream, archive in enumerate(archives):
-            landing = f"{root}/landing/{stream}"
-            files.publish(spark, f"{root}/staged/{stream}/{delivery}", f"{landing}/{delivery}")
-            streams.append(file_stream(spark, landing, archive.schema))
+    staged = {f"{root}/staged-{index}": archive for index, archive in enumerate(archives)}
+    run_concurrently(spark, lambda path: staged[path].write_portions(path, deliveries), staged)
+    for number in range(deliveries):
+        streams = [staged[path].deliver(path, number, f"{path}-landing") for path in staged]
         start(*streams).awaitTermination()
