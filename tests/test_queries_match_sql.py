@@ -32,6 +32,7 @@ LAYER_REPORTS = (
     "fk_orphans",
     "kpi_series",
     "price_elasticity",
+    "profit_restatement",
     "revenue_reconciliation",
     "sales_by_category_month",
     "sales_by_customer_profile",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label
-from tillhouse.functions.numeric import MONEY, money_or_zero
+from tillhouse.functions.numeric import MONEY, money_or_zero, money_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.facts import MONTH
 from tillhouse.plans.orders import is_booked, is_fulfilled, line_totals
@@ -114,3 +114,36 @@ def revenue_bridge(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "*",
         (F.col("order_revenue") - explained).cast(MONEY).alias("unexplained"),
     ).drop(*MONTH)
+
+
+def profit_restatement(sales: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per month, booked gross profit under the costs of two states of the silver products.
+
+    A rebuild of the fact table prices all past sales at today's costs, and this shows what that
+    does to figures already reported. Lines without an amount have no profit and are left out.
+    The costs join one row per product and month, so a bestseller is no hot spot.
+    """
+    sold = (
+        sales.where(is_booked() & F.col("line_amount").isNotNull())
+        .groupBy(*MONTH, "product_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            money_sum("line_amount").alias("revenue"),
+        )
+    )
+    for name, products in (("cost_before", before), ("cost_after", after)):
+        costs = products.select("product_id", F.col("cost_price").alias(name))
+        sold = sold.join(costs, "product_id", "left").withColumn(name, F.zeroifnull(name))
+
+    def profit(cost: str) -> Column:
+        return money_sum(F.col("revenue") - F.col("units") * F.col(cost))
+
+    restated = F.col("cost_before") != F.col("cost_after")
+    return sold.groupBy(month_label(*MONTH).alias("year_month")).agg(
+        F.sum("lines").alias("line_count"),
+        F.sum(F.when(restated, F.col("lines")).otherwise(0)).alias("restated_lines"),
+        F.count_if(restated).alias("restated_products"),
+        profit("cost_before").alias("profit_before"),
+        profit("cost_after").alias("profit_after"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import open_catalog
@@ -9,6 +11,8 @@ from tillhouse.jobs.watermarks import WATERMARKS
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans import audits, watermarks
 from tillhouse.plans.silver import SILVER_TABLES
+from tillhouse.settings import DEFAULT_PREVIOUS_LOAD
+from tillhouse.sources.tables import landed_by
 
 
 def row_count_reconciliation(spark: SparkSession, path: str) -> DataFrame:
@@ -61,3 +65,13 @@ def revenue_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """Per month, why revenue from order totals differs from revenue from line amounts."""
     catalog = open_catalog(spark, path)
     return audits.revenue_bridge(catalog.silver("sales_orders"), catalog.silver("order_lines"))
+
+
+def profit_restatement(
+    spark: SparkSession, path: str, previous: datetime = DEFAULT_PREVIOUS_LOAD
+) -> DataFrame:
+    """Per month, how the product costs that arrived since ``previous`` change gross profit."""
+    catalog, products = open_catalog(spark, path), SILVER_TABLES["products"]
+    earlier = products.build(catalog.raw(products.source).where(landed_by(previous)), previous)
+    sales = catalog.sales(profit=False)
+    return audits.profit_restatement(sales, earlier, catalog.silver(products.name))
