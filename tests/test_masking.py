@@ -10,8 +10,9 @@ import pytest
 from tests.support.frames import values
 from tests.support.shop import Row, customer, extracts, raw, write_file
 from tillhouse.cli import main
+from tillhouse.jobs.bronze import append_extract
 from tillhouse.jobs.run import Run
-from tillhouse.jobs.silver import load_table
+from tillhouse.jobs.silver import load_from_bronze, load_table
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.queries.history import scd2_change_log, scd2_history_backfill
 from tillhouse.queries.silver import customers_pii_masking
@@ -22,9 +23,12 @@ def hashed_email(key: int) -> str:
     return hashlib.sha256(customer(key)["email"].encode()).hexdigest()
 
 
+def masking(run: Run, *columns: str) -> Run:
+    return replace(run, settings=replace(run.settings, masked_columns=columns))
+
+
 def load(run: Run, rows: list[Row], *masked: str, full: bool = False) -> None:
-    run = replace(run, settings=replace(run.settings, masked_columns=masked))
-    delivered = raw("customers", rows)
+    run, delivered = masking(run, *masked), raw("customers", rows)
     load_table(run, SILVER_TABLES["customers"], delivered, None if full else delivered)
 
 
@@ -41,8 +45,15 @@ def test_masking_asked_for_in_one_load_holds_for_all(run, asked_in, full, file_b
     ]
 
 
+def test_masking_begins_even_on_a_night_without_new_customers(run):
+    append_extract(run, CUSTOMERS, raw("customers", [customer(1)]), "shop")
+    for night in (run, masking(run, "email"), masking(run, "email")):
+        load_from_bronze(night, SILVER_TABLES["customers"])
+    assert values(run.lake.table("silver", "customers").read(), "email") == [hashed_email(1)]
+
+
 @pytest.mark.parametrize("asked_by", ["load", "stream"])
-def test_the_streamed_history_is_masked(run, tmp_path, asked_by):
+def test_loads_and_streams_follow_each_others_masking(run, tmp_path, asked_by):
     stream = ["stream", run.lake.root, "customer_history", str(tmp_path / "new")]
     if asked_by == "load":
         load(run, [customer(1)], "email")
@@ -51,6 +62,8 @@ def test_the_streamed_history_is_masked(run, tmp_path, asked_by):
         assert main([*stream, *options]) == 0
     history = run.lake.table("silver", "customer_history").read()
     assert values(history, "customer_id", "email") == [(key, hashed_email(key)) for key in (1, 2)]
+    load(run, [customer(1)])
+    assert values(run.lake.table("silver", "customers").read(), "email") == [hashed_email(1)]
 
 
 def test_queries_that_write_to_a_masked_lake_hash_exactly_once(spark, run, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
+from tillhouse.jobs.masking import columns_to_mask
 from tillhouse.jobs.run import Run
 from tillhouse.operators.masking import mask_columns
 from tillhouse.operators.scd2 import CURRENT, END, START, VERSION
@@ -36,7 +37,7 @@ def store_masked_history(run: Run, raw_customers: DataFrame) -> None:
     history = customer_history(raw_customers).select(
         CUSTOMERS.key, VERSION, *PERSONAL_COLUMNS, "country", "loyalty_tier", START, END, CURRENT
     )
-    masked = mask_columns(history, PERSONAL_COLUMNS)
+    masked = mask_columns(history, {*PERSONAL_COLUMNS, *columns_to_mask(run)})
     run.publish(SILVER, MASKED_HISTORY, masked.withColumn("is_erased", F.lit(False)))
 
 

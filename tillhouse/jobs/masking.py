@@ -13,23 +13,27 @@ from tillhouse.operators.masking import mark_masked, mask_columns, masked_in
 from tillhouse.storage.lake import SILVER
 from tillhouse.storage.table import Table
 
+# The silver tables that loads and streams merge customers into.
+CUSTOMER_TABLES = ("customers", "customer_history")
 
-def columns_to_mask(run: Run) -> set[str]:
-    """The columns that the run names, and those that the lake's customers have hashed."""
-    customers = run.lake.table(SILVER, "customers").version()
-    return {*run.settings.masked_columns, *masked_in(customers.schema)}
 
+def columns_to_mask(run: Run) -> set[str]:
+    """The columns that the run names, and those that the lake has hashed before."""
+    stored = (run.lake.table(SILVER, name).version().schema for name in CUSTOMER_TABLES)
+    return set(run.settings.masked_columns).union(*map(masked_in, stored))
 
-def mask_for(run: Run, table: Table, rows: DataFrame) -> DataFrame:
-    """Clear customer ``rows`` as ``table`` may store them.
 
-    If the table still holds clear values of a column to mask, it is first rewritten with hashes.
-    """
-    stored = table.version().schema
-    wanted = columns_to_mask(run) | masked_in(stored)
+def mask_stored(run: Run, table: Table) -> set[str]:
+    """Rewrite ``table`` if it holds any of ``columns_to_mask`` in the clear; return them all."""
+    stored, wanted = table.version().schema, columns_to_mask(run)
     if still_clear := (wanted & set(stored.names)) - masked_in(stored):
         table.replace(_hashed(table.read(), still_clear))
-    return _hashed(rows, wanted)
+    return wanted
+
+
+def mask_for(run: Run, table: Table, rows: DataFrame) -> DataFrame:
+    """Hash clear customer ``rows``, and what ``table`` holds, so that the two can be merged."""
+    return _hashed(rows, mask_stored(run, table))
 
 
 def _hashed(rows: DataFrame, columns: set[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import Catalog, delivered_rows
 from tillhouse.functions.dates import instant
 from tillhouse.jobs.bronze import CHANGED_ON
-from tillhouse.jobs.masking import mask_for
+from tillhouse.jobs.masking import mask_for, mask_stored
 from tillhouse.jobs.run import Job, Run
 from tillhouse.operators.dedup import latest_at_cutoffs
 from tillhouse.operators.keys import KeySet
@@ -62,11 +62,14 @@ def load_from_bronze(run: Run, table: SilverTable) -> None:
     with _silver_job(run, table) as job:
         bronze = run.lake.table(BRONZE, table.source.name)
         newest = bronze.version()
-        merged = bronze.version(run.lake.table(SILVER, table.name).version().steps.get(BRONZE, 0))
+        target = run.lake.table(SILVER, table.name)
+        merged = bronze.version(target.version().steps.get(BRONZE, 0))
         raw, arrivals = bronze.read(newest), None
         if merged.number:
             added = sorted(set(newest.paths) - set(merged.paths))
             if not added:
+                if table.source is CUSTOMERS:
+                    mask_stored(run, target)
                 return
             arrivals = bronze.read(newest, added)
             # Rows older than every arrival outrank none of them, so their files are not read.
