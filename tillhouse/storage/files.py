@@ -52,9 +52,13 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    publish_bytes(spark, path, text.encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     publish(spark, draft, path)
