@@ -21,7 +21,7 @@ def lookup(
     as well gives the join a partitioning that no neighbour shares, so both always hold.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    schema = rows.schema
+    schema = rows.schema.toNullable()
     route = F.hash(*(F.col(key).try_cast(schema[key].dataType) for key in keys))
     left, right = rows.withColumn("_route", route), table.withColumn("_route", route)
     return left.join(right, [*keys, "_route"], how).drop("_route")
