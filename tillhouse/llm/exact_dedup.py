@@ -155,12 +155,13 @@ class TextIndex:
 
         verdicts = self.spark.read.schema(ENTRY_TYPE).parquet(f"{self.folder}/{name}")
         verdicts = verdicts.select(F.explode("claims").alias("claim"), "first", "copies")
+        won = (F.col("first.generation") > generation) & (F.col("first.claim") == F.col("claim"))
         return lookup(rows.drop("first", "copies"), verdicts, "claim").select(
             "rank.doc_id",
             "rank",
             F.when(~F.col("first.unnamed"), F.col("first.doc_id")).alias("keep_id"),
             F.col("copies").alias("group_size"),
-            (F.col("leads") & (F.col("claim") == F.col("first.claim"))).alias("kept"),
+            (F.col("leads") & won).alias("kept"),
             "text_sha256",
         )
 
