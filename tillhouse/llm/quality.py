@@ -189,7 +189,7 @@ def _fit(examples: pa.Table, training: Training) -> QualityModel:
 
     labels = examples["label"].to_pylist()
     bags = [[part.to_numpy() for part in bag.values.flatten()] for bag in examples["bag"]]
-    by_id = pc.sort_indices(examples["doc_id"]).to_numpy()
+    by_id = pc.sort_indices(examples["doc_id"]).to_numpy().copy()
     epochs = max(training.epochs, -(-training.min_steps // max(len(by_id), 1)))
     order = np.concatenate([random.permutation(by_id) for _ in range(epochs)])
     rates = np.linspace(training.learning_rate, 0, len(order), endpoint=False)
