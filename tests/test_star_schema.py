@@ -106,7 +106,7 @@ def test_retention_as_a_list_a_grid_and_a_pivot(orders):
         ("2025-06", 0, "80+"),
         ("2025-06", 2, "none"),
     ]
-    assert values(cohorts.cohort_pivot(retention, months=2)) == [
+    assert values(cohorts.cohort_pivot(retention)) == [
         ("2025-04", 2, "100.00", None, "50.00"),
         ("2025-06", 1, "100.00", None, None),
     ]

@@ -43,6 +43,16 @@ def fiscal_label(year: Column | str, quarter: Column | str) -> Column:
 
 def recent_quarter_starts(as_of: datetime, count: int) -> list[datetime]:
     """When the last ``count`` quarters began, oldest first and ending with that of ``as_of``."""
-    current = as_of.year * 4 + (as_of.month - 1) // 3
+    current = _quarter_number(as_of)
     quarters = (divmod(number, 4) for number in range(current - count + 1, current + 1))
     return [datetime(year, quarter * 3 + 1, 1) for year, quarter in quarters]
+
+
+def quarter_starts_around(first: datetime, as_of: datetime) -> list[datetime]:
+    """Two or more starts of quarters, from the last one before ``first`` to that of ``as_of``."""
+    span = _quarter_number(as_of) - _quarter_number(first - datetime.resolution)
+    return recent_quarter_starts(as_of, max(span, 1) + 1)
+
+
+def _quarter_number(moment: datetime) -> int:
+    return moment.year * 4 + (moment.month - 1) // 3

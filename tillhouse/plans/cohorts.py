@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.numeric import first_match, percentage
 from tillhouse.plans.orders import is_booked
+from tillhouse.session import materialize
 
 PERIOD = "order_period_months"
 
@@ -65,8 +66,10 @@ def cohort_matrix(cohorts: DataFrame) -> DataFrame:
     )
 
 
-def cohort_pivot(cohorts: DataFrame, months: int) -> DataFrame:
-    """One row per cohort, with its retention in the columns ``month_0`` to ``month_<months>``."""
+def cohort_pivot(cohorts: DataFrame) -> DataFrame:
+    """One row per cohort, with its retention in ``month_0`` and so on to the last of any cohort."""
+    cohorts = materialize(cohorts)
+    (months,) = cohorts.agg(F.zeroifnull(F.max(PERIOD))).first()
     return (
         cohorts.withColumn("heading", F.format_string("month_%d", PERIOD))
         .groupBy("cohort_label", "cohort_size")

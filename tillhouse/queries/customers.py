@@ -5,15 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalog import open_catalog
-from tillhouse.functions.dates import recent_quarter_starts
+from tillhouse.functions.dates import quarter_starts_around, recent_quarter_starts
 from tillhouse.jobs.run import Run
 from tillhouse.plans import cohorts, lifetime, reach, segments
 from tillhouse.plans.duplicates import duplicate_clusters
 from tillhouse.plans.features import feature_snapshots
 from tillhouse.settings import DEFAULT_AS_OF
-from tillhouse.sources.tables import CUSTOMERS, ORDERS
+from tillhouse.sources.tables import CUSTOMERS, LANDED_AT, ORDERS
 from tillhouse.storage.lake import GOLD
 
 
@@ -25,12 +26,14 @@ def segment_distribution(
 
 
 def segment_transitions(
-    spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, quarters: int = 7
+    spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """How buyers moved between segments from quarter to quarter, by what was known each time."""
-    snapshots = recent_quarter_starts(as_of, quarters)
-    features = feature_snapshots(open_catalog(spark, path).raw(ORDERS), snapshots)
-    return segments.segment_transitions(features, snapshots)
+    raw_orders = open_catalog(spark, path).raw(ORDERS)
+    # The first snapshot is the last one at which no order had both been placed and landed.
+    (first,) = raw_orders.agg(F.min(F.greatest("order_date", LANDED_AT))).first()
+    snapshots = quarter_starts_around(min(first or as_of, as_of), as_of)
+    return segments.segment_transitions(feature_snapshots(raw_orders, snapshots), snapshots)
 
 
 def cohort_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -38,9 +41,9 @@ def cohort_matrix(spark: SparkSession, path: str) -> DataFrame:
     return cohorts.cohort_matrix(open_catalog(spark, path).gold("cohort_analysis"))
 
 
-def cohort_retention_pivot(spark: SparkSession, path: str, months: int = 24) -> DataFrame:
+def cohort_retention_pivot(spark: SparkSession, path: str) -> DataFrame:
     """Retention with one row per cohort and one column per month, ready for a spreadsheet."""
-    return cohorts.cohort_pivot(open_catalog(spark, path).gold("cohort_analysis"), months)
+    return cohorts.cohort_pivot(open_catalog(spark, path).gold("cohort_analysis"))
 
 
 def customer_lifetime_value(spark: SparkSession, path: str) -> DataFrame:
