@@ -16,8 +16,6 @@ from tillhouse.plans.orders import is_fulfilled
 from tillhouse.session import materialize
 
 HORIZON_DAYS = 90
-# Four horizons span a year, so that no single season sets the level of the forecasts.
-TRAINING_PERIODS = 4
 
 # Add-one smoothing: two notional one-time buyers, of whom one returned. They vanish among real
 # examples, and keep the fit defined while a shop has no history or only one kind of outcome.
@@ -38,9 +36,16 @@ class Examples:
     current: DataFrame
 
 
-def buyer_examples(orders: DataFrame, cutoff: datetime) -> Examples:
-    """Build all examples in one pass over silver orders. ``cutoff`` counts from its midnight."""
-    periods = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS)))
+def buyer_examples(orders: DataFrame, cutoff: datetime, max_periods: int | None = None) -> Examples:
+    """Build all examples in one pass over silver orders. ``cutoff`` counts from its midnight.
+
+    Training examples are taken every 90 days back from the cutoff, through all history or for
+    ``max_periods`` such steps. Their features always draw on all earlier orders.
+    """
+    # An order matters to each period back to the one in whose future it lies.
+    own_period = F.ceil(F.datediff(day_of(cutoff), "order_date") / HORIZON_DAYS).cast("int")
+    last_period = F.least(F.greatest(own_period, F.lit(0)), F.lit(max_periods))
+    periods = F.explode(F.sequence(F.lit(0), last_period))
     age = F.col("age")
     past, future = age > 0, age.between(1 - HORIZON_DAYS, 0)
     rows = materialize(

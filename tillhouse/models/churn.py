@@ -19,13 +19,16 @@ MODEL = "churn"
 SCORE_BINS = 10_000
 
 
-def predict_churn(run: Run, orders: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_churn(
+    run: Run, orders: DataFrame, cutoff: datetime, max_periods: int | None = None
+) -> DataFrame:
     """Train a logistic model on what happened before ``cutoff``, and store each buyer's score.
 
     Orders from the cutoff on feed only the column ``churned`` and the logged quality figures.
+    The model learns from all history, or from its last ``max_periods`` spans of 90 days.
     """
     with run.job("churn_model", MODELS, target=f"models/{MODEL}") as job:
-        examples = buyer_examples(orders, cutoff)
+        examples = buyer_examples(orders, cutoff, max_periods)
         model = fit_glm(examples.training, F.col("future_orders") == 0, "binomial")
         save_model(run, job, MODEL, model)
         scores = run.publish(GOLD, "churn_scores", score_churn(run.lake, examples.current))
