@@ -23,9 +23,9 @@ def declare(new_parser: NewParser, name: str, command: Command, text: str = "")
 
 def add_result_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("result")
-    group.add_argument("--rows", type=int, default=100, help="how many rows to print (100)")
     form = group.add_mutually_exclusive_group()
-    form.add_argument("--json", action="store_true", help="print one JSON object per row")
+    form.add_argument("--rows", type=int, default=100, help="how many rows to preview (100)")
+    form.add_argument("--json", action="store_true", help="print all rows, one JSON object each")
     form.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet to a new folder")
 
 
@@ -37,7 +37,7 @@ def present(rows: DataFrame, options: Namespace) -> None:
         rows = rows.orderBy("position")
     if options.json:
         objects = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        for (text,) in objects.take(options.rows):
+        for (text,) in objects.toLocalIterator():
             print(text)
     else:
         rows.show(options.rows, truncate=False)
