@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalog import open_catalog
 from tillhouse.jobs.watermarks import WATERMARKS
 from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.upsert import upsert
 from tillhouse.plans import audits, watermarks
+from tillhouse.plans.facts import sales_lines
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.settings import DEFAULT_PREVIOUS_LOAD
 from tillhouse.sources.tables import landed_by
@@ -70,8 +72,12 @@ def revenue_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 def profit_restatement(
     spark: SparkSession, path: str, previous: datetime = DEFAULT_PREVIOUS_LOAD
 ) -> DataFrame:
-    """Per month, how the product costs that arrived since ``previous`` change gross profit."""
-    catalog, products = open_catalog(spark, path), SILVER_TABLES["products"]
-    earlier = products.build(catalog.raw(products.source).where(landed_by(previous)), previous)
-    sales = catalog.sales(profit=False)
-    return audits.profit_restatement(sales, earlier, catalog.silver(products.name))
+    """Per month, how costs that arrived since ``previous`` change the profit reported then."""
+    catalog = open_catalog(spark, path)
+    lines, orders, products = (
+        table.build(catalog.raw(table.source).where(landed_by(previous)), previous)
+        for table in map(SILVER_TABLES.get, ("order_lines", "sales_orders", "products"))
+    )
+    # As in a load, a product whose new row is rejected keeps the one that was stored.
+    updated = upsert(products, catalog.silver("products"), "product_id")
+    return audits.profit_restatement(sales_lines(lines, orders), products, updated)
