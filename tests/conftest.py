@@ -36,6 +36,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample extracts at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
