@@ -117,6 +117,11 @@ LOG_VALUES: dict[str, Choices] = {
         "started_at": LOG_TIMES,
         "completed_at": (None, *LOG_TIMES),
         "duration_seconds": (None, "-0.050", "0.050", "9999999.999"),
+        "metadata": (
+            *(None, "", "[1]", "{ }", '{"cut": ', '{"a": 1} tail', '{"outcome": "open", "": ""}'),
+            r'{"a": 1, "a": "1.5", "b": 1.5, "c": true, "d": {"a": 2}, "e": null, "f\"": "\u00e9"}',
+            '{"a": "gone", "a": [1], "b": "true", "c": -7}',
+        ),
     },
     "error_log": {
         "run_id": (None, *RUNS),

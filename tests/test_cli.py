@@ -60,13 +60,21 @@ def test_the_operations_reports_read_the_lakes_own_logs(loaded, rows_of):
     assert rows_of("query", "run_sla_breaches", loaded) == []
 
 
-def test_the_fact_is_refreshed_and_compacted_and_keeps_its_past(loaded, rows_of):
+def test_the_fact_is_refreshed_and_compacted(loaded, rows_of):
     assert main(["refresh", loaded, "--since", "2025-01-01"]) == 0
     (month,) = rows_of("compact", loaded, "gold", "fact_sales")
     assert month["files_after"] == 1
-    fact = ("show", loaded, "gold", "fact_sales")
-    assert len(rows_of(*fact)) == len(rows_of(*fact, "--version", 1)) == 2
-    assert rows_of(*fact, "--unused-files")
+    assert len(rows_of("show", loaded, "gold", "fact_sales")) == 2
+
+
+def test_json_holds_every_row(loaded, rows_of):
+    assert len(rows_of("show", loaded, "gold", "dim_date")) == 4018
+
+
+def test_upkeep_expires_what_the_reports_show(lake, rows_of):
+    assert main(["load", lake.root, "--layer", "quality", "--at", "2025-01-01"]) == 0
+    assert main(["upkeep", lake.root, "--at", "2025-01-12", "--days", "10"]) == 0
+    assert [row["job_name"] for row in rows_of("query", "latest_runs", lake.root)] == ["log_upkeep"]
 
 
 def test_a_drill_shows_which_rules_notice_a_bad_row(loaded, rows_of, tmp_path):

@@ -41,7 +41,7 @@ def rebuilt(run: Run) -> DataFrame:
 def run(run: Run) -> Run:
     """An incremental run on a lake with one sale a month, and a line that awaits its order."""
     settings = replace(run.settings, incremental_facts=True)
-    run = replace(run, settings=settings, lake=replace(run.lake, file_bytes=1))
+    run = replace(run, settings=settings)
     deliver(
         run,
         customers=[customer(1)],
@@ -71,14 +71,24 @@ def test_an_update_covers_all_loads_since_and_spares_other_months(run, monkeypat
     assert set(updated(run).inputFiles()) == set(after.inputFiles())
 
 
-def test_old_facts_keep_their_cost_through_compaction_until_a_full_build(run):
-    deliver(run, products=[product(1, LATER, cost_price="9.00")], order_lines=[line(7)])
+def test_a_new_email_or_cost_reaches_old_facts_even_after_compaction(run):
+    deliver(run, order_lines=[line(7)])
     updated(run)
-    assert compact(replace(run.lake.table("gold", FACT), file_bytes=10**8), ["order_date"]) == 2
-    assert values(updated(run).where("order_id = 1"), "gross_profit") == ["1.00", "4.00"]
+    assert compact(run.lake.table("gold", FACT), ["order_date"]) == 2
 
-    full = replace(run, settings=replace(run.settings, incremental_facts=False))
-    assert set(values(updated(full), "gross_profit")) == {"1.00"}
+    deliver(run, products=[product(1, LATER, cost_price="9.00")])
+    assert set(values(updated(run), "gross_profit")) == {"1.00"}
+    deliver(run, customers=[customer(1, LATER, email="new@example.test")])
+    assert values(updated(run)) == values(rebuilt(run))
+    dimension = GOLD_TABLES["dim_customer"](LakeCatalog(run.lake))
+    assert set(values(updated(run), "customer_sk")) == set(values(dimension, "customer_sk"))
+
+
+def test_a_change_that_no_fact_shows_rewrites_no_file(run):
+    before = run.lake.table("gold", FACT).read().inputFiles()
+    renamed, moved = product(1, LATER, product_name="Urn"), customer(1, LATER, city="Patra")
+    deliver(run, products=[renamed], customers=[moved])
+    assert set(updated(run).inputFiles()) == set(before)
 
 
 def test_a_fact_table_that_something_else_wrote_is_rebuilt(run):

@@ -113,6 +113,19 @@ class TestBronze:
         assert stored(run, "bronze/sales_orders", "order_id", "notes") == [(1, None), (3, "gift")]
         assert logged(run, "schema_validation_log", "missing_columns") == ["", "", "order_date"]
 
+    def test_a_narrower_type_is_cast_and_an_unfit_one_is_logged_as_refused(self, run):
+        def offer(key: int, amount_type: str) -> None:
+            rows = raw("sales_orders", [order(key)])
+            retyped = rows.withColumn("total_amount", rows.total_amount.cast(amount_type))
+            append_extract(run, ORDERS, retyped, "shop")
+
+        offer(1, "decimal(6,2)")
+        offer(2, "int")
+        with pytest.raises(SchemaError, match="type of total_amount"):
+            offer(3, "decimal(12,3)")
+        assert stored(run, "bronze/sales_orders", "total_amount") == ["10.00", "10.00"]
+        assert logged(run, "schema_validation_log", "status") == ["FAIL", "PASS", "PASS"]
+
     @pytest.mark.parametrize("lost", ["email", "last_modified"])
     def test_each_nights_files_are_judged_by_their_own_columns(self, run, tmp_path, lost):
         def load_night(day: int, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -139,9 +152,7 @@ class TestBronze:
 
 
 class TestSilver:
-    @pytest.mark.parametrize("file_bytes", [1, 10**8])
-    def test_a_late_old_row_outranks_neither_a_stored_nor_a_rejected_one(self, run, file_bytes):
-        run = replace(run, lake=replace(run.lake, file_bytes=file_bytes))
+    def test_a_late_old_row_outranks_neither_a_stored_nor_a_rejected_one(self, run):
         deliveries = (
             [line(1, "2025-03-01"), line(2, "2025-03-01", quantity=0), line(3, "2025-01-01")],
             [line(key, "2025-02-01", quantity=5, landed_at="2025-04-01") for key in (1, 2, 3)],
@@ -201,11 +212,14 @@ class TestStages:
         counts = [LakeCatalog(run.lake).gold(name).count() for name in GOLD_TABLES]
         assert counts == [4018, 1, 1, 1, 2, 1, 1, 1]
         assert logged(run, "execution_log", "status") == ["SUCCESS"] * (18 + 20)
+        counted = logged(run, "execution_log", "job_name", "rows_read", "rows_written")
+        assert [row[1:] for row in counted if row[0] == "silver_order_lines"] == [(1, 1), (1, 1)]
+        assert [row[1:] for row in counted if row[0] == "gold_fact_sales"] == [(1, 1), (2, 2)]
 
     def test_a_broken_source_is_retried_with_growing_waits(self, run, tmp_path, monkeypatch):
         waits = []
         monkeypatch.setattr(load, "time", SimpleNamespace(sleep=waits.append))
-        run = with_settings(run, retry_delay=timedelta(seconds=30), parallel_tables=1)
+        run = with_settings(run, retry_delay=timedelta(seconds=30))
         source = extracts(tmp_path)
         write_file(tmp_path / "customers.parquet", "customer_id bigint", [(1,)])
 

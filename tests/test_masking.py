@@ -32,10 +32,9 @@ def load(run: Run, rows: list[Row], *masked: str, full: bool = False) -> None:
     load_table(run, SILVER_TABLES["customers"], delivered, None if full else delivered)
 
 
-@pytest.mark.parametrize(("full", "file_bytes"), [(True, 10**8), (False, 10**8), (False, 1)])
+@pytest.mark.parametrize("full", [True, False])
 @pytest.mark.parametrize("asked_in", [1, 2])
-def test_masking_asked_for_in_one_load_holds_for_all(run, asked_in, full, file_bytes):
-    run = replace(run, lake=replace(run.lake, file_bytes=file_bytes))
+def test_masking_asked_for_in_one_load_holds_for_all(run, asked_in, full):
     for night in (1, 2, 3):
         rows = [customer(key, f"2025-01-0{night}") for key in range(1, night + 1)]
         load(run, rows, *(["email"] if night == asked_in else []), full=full)

@@ -41,6 +41,8 @@ LAYER_REPORTS = (
     "sales_by_tier_at_order_time",
     "segment_distribution",
 )
+# Their SQL takes all source rows, whereas a first load takes those changed after 1900.
+FROM_FIRST_LOAD = ("lake_full_run", "lake_change_feed_run")
 CASES = [
     *((data, name) for name in QUERIES if name in DEFINITIONS for data in ("sample", "awkward")),
     *(("lake", name) for name in LAYER_REPORTS),
@@ -83,7 +85,7 @@ def first_load_of(folder: Path) -> dict[str, pa.Table]:
 
 @pytest.mark.parametrize(("data", "name"), CASES)
 def test_query_returns_what_its_sql_returns(results, folders, data, name):
-    sources = first_load_of(folders[data]) if name == "lake_full_run" else {}
+    sources = first_load_of(folders[data]) if name in FROM_FIRST_LOAD else {}
     expected = run_sql(DEFINITIONS[name], folders[data], **sources)
     assert_same_rows(results[data, name].result(), expected)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from unittest.mock import MagicMock, patch
 
 import pytest
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward import write_awkward_shop
 from tests.support.frames import configured, frame, values
-from tests.support.shop import line, order, raw, write_file
+from tests.support.shop import customer, line, order, raw, write_file
 from tests.support.sql import DEFINITIONS, assert_same_rows, run_sql
 from tillhouse.functions.dates import day_of
 from tillhouse.jobs.bronze import append_extract
-from tillhouse.jobs.silver import load_from_bronze
+from tillhouse.jobs.silver import load_from_bronze, load_table
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import KeySet
+from tillhouse.plans.history import customer_history
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.checks import bind
 from tillhouse.quality.evaluation import count_checks
@@ -27,8 +29,14 @@ from tillhouse.queries import all_queries
 from tillhouse.session import materialize, run_concurrently, shared_folder
 from tillhouse.settings import DEFAULT_AS_OF
 from tillhouse.sources.extracts import ExtractFolder
-from tillhouse.sources.tables import ORDER_LINES, ORDERS
-
+from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, landed_by
+from tillhouse.storage.compaction import compact
+from tillhouse.storage.merge import upsert_into
+from tillhouse.storage.table import Table
+from tillhouse.streaming.customers import maintain_history
+from tillhouse.streaming.replay import Archive, replay
+
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 # Under these, a few megabytes are treated as terabytes would be.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -86,14 +94,13 @@ def test_a_hot_key_is_spread_over_tasks_even_beside_a_deduplicated_table(skewed)
 def test_the_ways_meant_for_large_data_give_the_same_results(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillhouse.operators.timeline.HOT_KEY_ROWS", 8)
     monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 25)
-    monkeypatch.setattr("tillhouse.storage.merge._fits_one_file", lambda *_: False)
     folder = write_awkward_shop(tmp_path, seed=2)
 
     def compare(name: str) -> None:
         result = all_queries()[name](spark, str(folder))
         assert_same_rows(result.toArrow(), run_sql(DEFINITIONS[name], folder))
 
-    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured({COALESCING: "false"}):
         run_concurrently(spark, compare, SIZE_DEPENDENT)
 
 
@@ -152,6 +159,46 @@ def test_an_incremental_silver_load_skips_older_bronze_files(run):
     assert rows_scanned(search.call_args.args[1]) == 1
 
 
+@pytest.mark.parametrize("name", ["sales_orders", "order_lines", "stream state"])
+def test_a_night_rewrites_little_of_a_first_load_and_logs_only_its_own_rows(run, samples, name):
+    table, last_night = SILVER_TABLES.get(name, SILVER_TABLES["order_lines"]), datetime(2025, 6, 30)
+    rows = ExtractFolder(run.spark, str(samples / "sf0.01")).declared(table.source)
+    stored, arrivals = run.lake.table("silver", name), rows.where(~landed_by(last_night))
+
+    def load(delivered: DataFrame) -> None:
+        if name in SILVER_TABLES:
+            load_table(run, table, delivered)
+        else:
+            upsert_into(stored, table.source.latest(delivered), table.source.key)
+
+    with configured({"spark.sql.shuffle.partitions": "32", COALESCING: "false"}):
+        load(rows.where(landed_by(last_night)))
+    first_load = stored.read()
+    assert len(first_load.inputFiles()) >= 32
+    load(arrivals)
+    newest = stored.version()
+    assert stored.read(newest, newest.paths[-1:]).count() < first_load.count() / 5
+    if name in SILVER_TABLES:
+        logged = values(run.lake.control("execution_log"), "rows_written")
+        assert logged == [table.build(arrivals, run.at).count(), first_load.count()]
+
+
+def test_a_batch_of_customers_scans_the_stored_rows_once(run):
+    with patch("tillhouse.streaming.customers.customer_history", wraps=customer_history) as build:
+        archive = Archive(raw("customers", [customer(1)]), CUSTOMERS.schema)
+        replay(partial(maintain_history, run), archive, deliveries=1)
+    (affected,) = build.call_args.args
+    assert all("/interim-" in file for file in affected.inputFiles())
+
+
+def test_compaction_opens_the_small_files_instead_of_filtering_by_their_paths(lake):
+    table = lake.table("silver", "things")
+    table.append(lake.spark.range(40, numPartitions=4))
+    with patch.object(Table, "commit", autospec=True) as commit:
+        compact(table, ["id"])
+    assert "file_path" not in plan_of(commit.call_args.args[2])
+
+
 def test_a_search_for_few_recent_keys_neither_shuffles_nor_reads_old_files(spark):
     table = materialize(spark.range(1000, numPartitions=10))
     found = KeySet(spark.range(950, 960)).rows_in(table)

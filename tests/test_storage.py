@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import frame, values
 from tillhouse.operators.keys import KeySet
 from tillhouse.storage import merge
-from tillhouse.storage.compaction import compact, data_files, unused_files
+from tillhouse.storage.compaction import compact, data_files
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.table import MissingTableError, Step, Table, relative_path
 
@@ -68,6 +68,17 @@ class TestTable:
             table.commit(stale, numbered(2, 3), stale.paths)
         assert values(table.read(), "id") == [0, 1]
 
+    def test_a_rewrite_starts_over_when_rows_are_appended_meanwhile(self, table):
+        table.append(numbered(0, 4))
+
+        def odd_ids(rows: DataFrame) -> DataFrame:
+            if table.version().number == 1:
+                table.append(numbered(4, 8))
+            return rows.where("id % 2 = 1")
+
+        table.rewrite(odd_ids)
+        assert values(table.read(), "id") == [1, 3, 5, 7]
+
     def test_appends_can_add_columns_but_not_retype_them(self, table):
         table.append(frame("id bigint, month int", [(1, 7)]), ["month"])
         table.append(frame("extra string, month int, id bigint", [("new", None, 2)]))
@@ -77,23 +88,23 @@ class TestTable:
 
 
 class TestMerge:
-    @pytest.fixture(params=["small table", "few keys", "many keys"])
+    @pytest.fixture(params=["few keys", "many keys"])
     def stored(self, request, table, monkeypatch) -> Table:
         """Ids 0 to 39 in four files, set up for each of the ways in which a merge can go."""
         table.replace(numbered(0, 40, files=4))
         if request.param == "many keys":
             monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 0)
-        return table if request.param == "small table" else replace(table, file_bytes=1)
+        return table
 
     def test_upserts_rewrite_only_the_files_that_hold_their_keys(self, stored):
         before = files_of(stored)
-        merge.upsert_into(stored, frame(SCHEMA, [(3, None), (50, "new")]), "id")
+        assert merge.upsert_into(stored, frame(SCHEMA, [(3, None), (50, "new")]), "id") == 2
         merge.upsert_into(stored, frame(f"{SCHEMA}, extra int", [(4, "wider", 1)]), "id")
 
         expected = {key: ("old", None) for key in range(40)}
         expected |= {3: (None, None), 4: ("wider", 1), 50: ("new", None)}
         assert values(stored.read()) == [(key, *rest) for key, rest in expected.items()]
-        assert len(before & files_of(stored)) == (3 if stored.file_bytes == 1 else 0)
+        assert len(before & files_of(stored)) == 3
 
     def test_replacing_keys_can_remove_and_multiply_rows(self, stored):
         keys = KeySet(frame("id bigint", [(key,) for key in (*range(11), 10)]))
@@ -103,6 +114,11 @@ class TestMerge:
         untouched = [(key, "old") for key in range(11, 40)]
         assert values(stored.read()) == [(10, "a"), (10, "b"), *untouched, (99, "c")]
 
+    def test_replacing_keys_accepts_a_new_column_and_counts_only_the_given_rows(self, stored):
+        rows = frame("id bigint, extra int", [(3, 1)])
+        assert merge.replace_keys(stored, KeySet(rows.select("id")), rows) == 1
+        assert values(stored.read().where("id IN (3, 4)")) == [(3, None, 1), (4, "old", None)]
+
     @pytest.mark.parametrize("incoming", [[], [(40, "old")]])
     def test_a_load_that_touches_no_file(self, stored, incoming):
         merge.upsert_into(stored, frame(SCHEMA, incoming), "id")
@@ -125,11 +141,9 @@ class TestCompaction:
             days = pq.ParquetFile(Path(table.path, file)).read()["day"].to_pylist()
             assert days == sorted(days)
 
-    def test_a_compact_table_is_left_alone_and_its_old_files_are_listed(self, table):
+    def test_a_compact_table_is_left_alone(self, table):
         table.append(numbered(0, 40, files=4))
-        fragments = files_of(table)
         assert [compact(table, ["id"]) for _ in range(2)] == [40, 0]
-        assert set(map(relative_path, values(unused_files(table), "file_path"))) == fragments
 
 
 def test_a_journal_shows_the_last_revision_of_each_key(spark, tmp_path):

@@ -14,25 +14,18 @@ from pyspark.errors import StreamingQueryException
 from tests.support.frames import Rows, values
 from tests.support.outages import failing_once
 from tests.support.shop import change, customer, line, order, product, raw, silver, write_file
+from tillhouse.catalog import LakeCatalog
 from tillhouse.jobs.run import Run
 from tillhouse.quality.rules import RULES_TABLE, Rule, as_rule_table
 from tillhouse.sources.change_feed import MESSAGE_SCHEMA
 from tillhouse.sources.tables import ORDER_LINES, ORDERS, SOURCES
-from tillhouse.storage.lake import Lake
 from tillhouse.storage.table import Table
 from tillhouse.streaming.ingest import ingest_files
 from tillhouse.streaming.landing import STREAM_JOBS, Landing
-from tillhouse.streaming.orders import live_orders
 from tillhouse.streaming.quality import extract_results
 from tillhouse.streaming.replay import Archive, replay
 
 
-@pytest.fixture
-def lake(lake) -> Lake:
-    """A lake whose tables all count as large, so that batches merge file by file."""
-    return replace(lake, file_bytes=1)
-
-
 @pytest.fixture
 def deliver(run, tmp_path) -> Callable[..., None]:
     """Land one file per given source, then run a job until it has caught up."""
@@ -83,16 +76,25 @@ def test_an_older_order_that_arrives_later_overwrites_nothing(lake, deliver):
 def test_only_a_newer_message_revives_a_deleted_order(run, lake, deliver):
     run.publish("silver", "sales_orders", silver("sales_orders", map(order, (1, 2, 3))))
     deletes = [message(key, key, change("d", 5)) for key in (1, 2, 9)]
-    deliver("live_sales_orders", order_change_feed=deletes)
+    deliver("silver_order_changes", order_change_feed=deletes)
     late = [message(11, 1, change("u", 4)), message(19, 9, change("c", 4))]
     newer = [message(12, 2, change("c", 6, status="lost")), message(13, 2, change("c", 6))]
-    deliver("live_sales_orders", order_change_feed=late + newer)
-    assert values(live_orders(lake), "order_id", "status", "lsn") == [
-        (2, "Pending", 6),
-        (3, "Delivered", None),
+    deliver("silver_order_changes", order_change_feed=late + newer)
+    deliver("silver_sales_orders", sales_orders=[order(key, "2025-08-01") for key in (1, 2, 3)])
+    assert values(LakeCatalog(lake).silver("sales_orders"), "order_id", "order_month") == [
+        (2, 7),
+        (3, 8),
     ]
 
 
+def test_batches_leave_no_interim_folder(deliver, monkeypatch, tmp_path):
+    monkeypatch.setattr("tillhouse.session.shared_folder", lambda _: str(tmp_path / "shared"))
+    for key in (1, 2, 3):
+        deliver("customer_history", customers=[customer(key)])
+        deliver("daily_store_kpis", sales_orders=[order(key)])
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_late_customer_rows_split_and_join_stored_versions(lake, deliver):
     def versions() -> list:
         history = lake.table("silver", "customer_history").read()

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
-import pytest
+from pyspark.sql import functions as F
 
 from tests.support.frames import frame, values
-from tests.support.shop import customer, extracts, line, order, raw
+from tests.support.shop import change, extracts, line, order
 from tillhouse.catalog import ExtractCatalog
 from tillhouse.jobs.gold import FACT, build_table, refresh_fact
-from tillhouse.jobs.governance import erase_customers, retain_logs, store_masked_history
+from tillhouse.jobs.load import run_load
+from tillhouse.jobs.logs import import_logs, run_upkeep
+from tillhouse.queries.monitoring import audit_log_retention, latest_runs
+from tillhouse.sources.change_feed import MESSAGE_SCHEMA
+from tillhouse.storage import files
+from tillhouse.streaming.orders import merge_change_feed
+from tillhouse.streaming.replay import Archive, replay
 
 YESTERDAY, LAST_NIGHT = datetime(2025, 6, 30), "2025-06-30 22:00:00"
 
@@ -42,25 +49,49 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_alone(run, tmp_path)
     assert "/order_month=1/" in untouched
 
 
-@pytest.mark.parametrize("file_bytes", [1, 10**8])
-def test_erasure_keeps_every_version_and_no_clear_contact(run, file_bytes):
-    run = replace(run, lake=replace(run.lake, file_bytes=file_bytes))
-    leaving = [customer(1, phone="555"), customer(1, "2025-02-01", city="Patra", is_active=False)]
-    rows = raw("customers", [*leaving, customer(2)])
-    store_masked_history(run, rows)
-    history = erase_customers(run, rows)
-    assert values(history, "customer_id", "is_current", "is_erased") == [
-        (1, False, True),
-        (1, False, True),
-        (2, True, False),
-    ]
-    contacts = filter(None, values(history, "email") + values(history, "phone"))
-    assert [len(contact) for contact in contacts] == [64] * 4
+def test_a_refresh_revives_no_order_that_a_message_deleted(run, tmp_path):
+    source = extracts(tmp_path, sales_order_lines=[line(1, LAST_NIGHT)])
+    messages = frame(MESSAGE_SCHEMA, [(1, 1, LAST_NIGHT, change("d"))])
+    archive = Archive(messages, MESSAGE_SCHEMA, "enqueued_at")
+    replay(partial(merge_change_feed, run), archive, deliveries=1)
+    build_table(run, ExtractCatalog(source), FACT)
+    refresh_fact(run, ExtractCatalog(source), since=YESTERDAY)
+    assert values(run.lake.table("gold", FACT).read()) == []
 
 
 def test_retention_keeps_the_limit_itself_and_undated_rows(run):
     rows = [(1, "2025-06-20 23:59:59.999999"), (2, "2025-06-21"), (3, None)]
-    logs = {"error_log": frame("error_id bigint, occurred_at timestamp_ntz", rows)}
+    logs = {
+        "error_log": frame("error_id bigint, occurred_at timestamp_ntz", rows),
+        "data_quality_log": frame("log_id bigint, run_at timestamp_ntz", rows),
+    }
     for _ in range(2):
-        logs = retain_logs(run, logs, days=10)
-        assert values(logs["error_log"]) == rows[1:]
+        import_logs(run.lake, logs)
+        run_upkeep(run, days=10)
+        for name, given in logs.items():
+            assert values(run.lake.control(name), *given.columns) == rows[1:]
+
+
+def test_retention_on_a_lake_takes_effect_and_leaves_few_files(run, tmp_path):
+    run_load(replace(run, at=datetime(2025, 2, 1)), extracts(tmp_path))
+    assert len(run.lake.control("execution_log").inputFiles()) == 40
+    report = audit_log_retention(run.spark, run.lake.root)
+    assert dict(values(report, "table_name", "rows_removed"))["execution_log"] == 20
+    assert values(latest_runs(run.spark, run.lake.root), "job_name") == ["log_upkeep"]
+    assert len(run.lake.control("execution_log").inputFiles()) <= 2
+    marks = run.lake.control("load_watermarks")
+    assert (marks.count(), len(marks.inputFiles())) == (5, 1)
+
+
+def test_an_entry_that_a_fold_overtakes_is_not_lost(lake, monkeypatch):
+    journal, publish = lake.journal("error_log"), files.publish_text
+    journal.add({"error_id": 1})
+
+    def publish_after_a_fold(*arguments) -> None:
+        monkeypatch.undo()
+        journal.fold(F.lit(True), "occurred_at")
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "publish_text", publish_after_a_fold)
+    journal.add({"error_id": 2})
+    assert values(journal.read(), "error_id") == [1, 2]

@@ -9,12 +9,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.frames import with_columns_of
+from tillhouse.operators.frames import with_columns_of, without_flagged
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.scd2 import current_versions, first_versions
 from tillhouse.plans import cohorts, dimensions, facts, kpis, segments
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.settings import DEFAULT_AS_OF
+from tillhouse.sources.change_feed import DELETED
 from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import CUSTOMERS, LANDED_AT, SOURCES, SourceTable
 from tillhouse.storage.lake import BRONZE, GOLD, SILVER, Lake
@@ -59,6 +60,10 @@ class Catalog(ABC):
     def silver(self, name: str) -> DataFrame:
         """A cleaned table."""
 
+    @abstractmethod
+    def rows_behind(self, name: str) -> int:
+        """How many stored rows are read for a cleaned table."""
+
     @abstractmethod
     def gold(self, name: str) -> DataFrame:
         """A table of the star schema, or an analysis table."""
@@ -87,6 +92,10 @@ class Catalog(ABC):
     def all_raw(self) -> dict[SourceTable, DataFrame]:
         return {table: self.raw(table) for table in SOURCES.values()}
 
+    def latest_kpis(self) -> DataFrame:
+        """The cheapest table with the orders, buyers and revenue of the newest month."""
+        return kpis.newest_month(self.silver("sales_orders"))
+
     def rule_targets(self, layer: str, wanted: Collection[str]) -> dict[str, DataFrame]:
         """The current rows of the layer's ``wanted`` tables, under the names that rules use."""
         names, read = {
@@ -120,7 +129,11 @@ class LakeCatalog(Catalog):
         return delivered_rows(table, self.lake.table(BRONZE, table.name).read())
 
     def silver(self, name: str) -> DataFrame:
-        return without_bookkeeping(self.lake.table(SILVER, name).read(), LANDED_AT)
+        existing = without_flagged(self.lake.table(SILVER, name).read(), DELETED)
+        return without_bookkeeping(existing, LANDED_AT)
+
+    def rows_behind(self, name: str) -> int:
+        return self.lake.table(SILVER, name).read().count()
 
     def gold(self, name: str) -> DataFrame:
         return self.lake.table(GOLD, name).read()
@@ -131,6 +144,10 @@ class LakeCatalog(Catalog):
     def basket_lines(self) -> DataFrame:
         return self.gold("fact_sales")
 
+    def latest_kpis(self) -> DataFrame:
+        stored = self.lake.table(GOLD, "agg_monthly_kpis")
+        return stored.read() if stored.exists() else super().latest_kpis()
+
     def sales(
         self,
         product: Sequence[str] = (),
@@ -157,6 +174,9 @@ class ExtractCatalog(Catalog):
         rows = table.build(self.raw(table.source), self.as_of).drop(LANDED_AT)
         return first_versions(rows, self.as_of) if table.source is CUSTOMERS else rows
 
+    def rows_behind(self, name: str) -> int:
+        return self.raw(SILVER_TABLES[name].source).count()
+
     def gold(self, name: str) -> DataFrame:
         return GOLD_TABLES[name](self)
 

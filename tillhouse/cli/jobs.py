@@ -15,12 +15,13 @@ from tillhouse.jobs.compaction import compact_table
 from tillhouse.jobs.drill import run_drill
 from tillhouse.jobs.gold import refresh_fact
 from tillhouse.jobs.load import ALL, LAYERS, run_load
+from tillhouse.jobs.logs import run_upkeep
 from tillhouse.jobs.quality import rules_of
 from tillhouse.jobs.run import Run
 from tillhouse.operators.scd2 import current_versions
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.rules import RULES_TABLE, read_rule_file
-from tillhouse.settings import Settings, WatermarkBasis, utc_now
+from tillhouse.settings import AUDIT_RETENTION_DAYS, Settings, WatermarkBasis, utc_now
 from tillhouse.sources.database import Database
 from tillhouse.sources.extracts import ExtractFolder, Source
 from tillhouse.sources.tables import SOURCES
@@ -41,6 +42,7 @@ def load(spark: SparkSession, options: Namespace) -> bool:
         watermark=WatermarkBasis(options.watermark),
         incremental_facts=options.incremental_facts,
         masked_columns=tuple(options.mask),
+        erasure=options.erasure,
     )
     statuses = run_load(
         _run(spark, options, settings),
@@ -98,6 +100,11 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     present(counts.orderBy(*counts.columns), options)
 
 
+def upkeep(spark: SparkSession, options: Namespace) -> None:
+    """Remove expired entries from the lake's logs, and merge their small files."""
+    run_upkeep(_run(spark, options), options.days)
+
+
 def add_commands(new_parser: NewParser) -> None:
     def on_lake(name: str, command: Command) -> ArgumentParser:
         parser = declare(new_parser, name, command)
@@ -128,6 +135,10 @@ def add_commands(new_parser: NewParser) -> None:
         "--since", type=datetime.fromisoformat, required=True, help="take rows landed after this"
     )
 
+    on_lake("upkeep", upkeep).add_argument(
+        "--days", type=int, default=AUDIT_RETENTION_DAYS, help="how long entries are kept"
+    )
+
     parser = on_lake("compact", compact)
     parser.add_argument("area", choices=TABLE_AREAS)
     parser.add_argument("table")
@@ -145,6 +156,7 @@ def _add_load_options(parser: ArgumentParser) -> None:
     add("--layer", choices=LAYERS, default=ALL, help="run only this layer and its checks")
     add("--tables", nargs="+", metavar="TABLE", help="extract only these sources")
     _add_mask_option(parser)
+    add("--erasure", action="store_true", help="erase deactivated customers, from now on")
     add("--fail-fast", action="store_true", help="skip every stage after one that fails")
     add("--skip-quality", action="store_true", help="run no quality checks")
     add("--strict-quality", action="store_true", help="halt if a critical rule fails")

@@ -13,8 +13,7 @@ from pyspark.sql import SparkSession
 from tillhouse.cli.common import NewParser, add_result_options, declare, present
 from tillhouse.queries import Query, all_queries
 from tillhouse.settings import utc_now
-from tillhouse.storage.compaction import unused_files
-from tillhouse.storage.lake import CONTROL, JOURNAL_SCHEMAS, TABLE_AREAS, Lake
+from tillhouse.storage.lake import CONTROL, TABLE_AREAS, Lake
 
 # What the queries' parameters mean, by name.
 PARAMETER_HELP = {
@@ -24,22 +23,19 @@ PARAMETER_HELP = {
     "output": "the lake to store tables in; by default a new one in spark.checkpoint.dir",
     "columns": "the columns to hash",
     "days": "how many days to look back",
+    "extracts": "the folder that the lake's next load will read",
     "limit": "how many rows to list",
-    "months": "how many months to follow each cohort",
     "quarters": "how many quarters to cover",
 }
 
 
 def show(spark: SparkSession, options: Namespace) -> None:
-    """Read a stored table or log, as it is now or as it was at an earlier version."""
+    """Read a stored table or log."""
     lake = Lake(spark, options.lake)
-    table = lake.table(options.area, options.table)
-    if options.area == CONTROL and options.table in JOURNAL_SCHEMAS:
+    if options.area == CONTROL:
         present(lake.control(options.table), options)
-    elif options.unused_files:
-        present(unused_files(table), options)
     else:
-        present(table.read(table.version(options.version)), options)
+        present(lake.table(options.area, options.table).read(), options)
 
 
 def run_query(query: Query, spark: SparkSession, options: Namespace) -> None:
@@ -52,9 +48,6 @@ def add_commands(new_parser: NewParser) -> None:
     parser.add_argument("lake", help="the lake's root folder")
     parser.add_argument("area", choices=TABLE_AREAS)
     parser.add_argument("table")
-    what = parser.add_mutually_exclusive_group()
-    what.add_argument("--version", type=int, help="the table after this many changes")
-    what.add_argument("--unused-files", action="store_true", help="list files it no longer reads")
     add_result_options(parser)
 
     text = "Run a ready-made query on a lake or on a folder of extracts."

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future
 from contextlib import AbstractContextManager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import instant
 from tillhouse.jobs.run import Job, Run, logger
 from tillhouse.jobs.watermarks import Watermarks
 from tillhouse.plans.watermarks import NEVER_LOADED, is_pending, whole_seconds
-from tillhouse.quality.schema import SchemaError, Verdict, compare_columns
+from tillhouse.quality.schema import SchemaError, Verdict, compare_columns, fits_into
 from tillhouse.session import run_concurrently
 from tillhouse.settings import WatermarkBasis
 from tillhouse.sources.extracts import Source
@@ -36,27 +35,43 @@ def run_bronze(run: Run, source: Source, tables: Iterable[str] | None = None) ->
 
     A watermark moves only after its rows are stored. A crash between the two steps makes the
     next run append those rows again, which silver absorbs, but never loses one.
+
+    Extracts are validated in order and written side by side. The first that is refused keeps all
+    later ones from starting, so no line is stored whose order was turned away.
     """
     names = set(tables or SOURCES)
     for name in sorted(names - set(SOURCES)):
         logger.warning("skipping %s, which is not a source table", name)
     chosen = [table for name, table in SOURCES.items() if name in names]
-    load = partial(_load_changes, run, source, Watermarks(run))
-    run_concurrently(run.spark, load, chosen, run.settings.parallel_tables)
+    watermarks = Watermarks(run)
+    accepted: list[Future[bool]] = [Future() for _ in chosen]
+
+    def load(turn: int) -> None:
+        try:
+            if turn == 0 or accepted[turn - 1].result():
+                with _bronze_job(run, chosen[turn]) as job:
+                    rows = _extract_changes(run, job, source, watermarks, chosen[turn])
+                    accepted[turn].set_result(True)
+                    _load_changes(run, job, source, watermarks, chosen[turn], rows)
+        finally:
+            if not accepted[turn].done():
+                accepted[turn].set_result(False)
+
+    run_concurrently(run.spark, load, range(len(chosen)), run.settings.parallel_tables)
 
 
 def append_extract(run: Run, table: SourceTable, rows: DataFrame, system: str) -> None:
     """Validate and append an extract that was delivered rather than pulled by watermark."""
     with _bronze_job(run, table) as job:
-        _require_columns(run, job, table, rows.schema)
-        append_rows(run, job, table, rows, system, run.at)
+        append_rows(run, job, table, _accept(run, job, table, rows), system, run.at)
 
 
 def validate_extracts(run: Run, extracts: Mapping[str, tuple[SourceTable, DataFrame]]) -> DataFrame:
     """Log and return how each named extract's columns compare with those its table requires."""
     with run.job("schema_validation", BRONZE) as job:
         for name, (table, rows) in extracts.items():
-            _validate(run, job, name, table, rows.schema)
+            verdict = compare_columns(name, rows.schema, table.required, table.declared_types)
+            _log_verdict(run, job, verdict)
     return run.lake.control(VALIDATION_LOG).where(F.col("run_id") == job.run_id)
 
 
@@ -70,7 +85,7 @@ def append_rows(
     step: Step | None = None,
 ) -> None:
     """Stamp the rows with the audit columns and append them, counting them in the same pass."""
-    rows = _with_arrival(rows, at)
+    rows = with_arrival(rows, at)
     audit = {
         "_extracted_at": instant(at),
         "_source_table": F.lit(table.qualified_name),
@@ -86,19 +101,28 @@ def append_rows(
     run.log_metric(job, "rows_written", written, "rows")
 
 
-def _load_changes(run: Run, source: Source, watermarks: Watermarks, table: SourceTable) -> None:
-    basis = run.settings.watermark
-    dated = table.dated_by_arrival() if basis == WatermarkBasis.ARRIVAL else table
-    with _bronze_job(run, table) as job:
-        mark = watermarks.of(table)
-        rows = source.extract(dated, None if mark == NEVER_LOADED else whole_seconds(mark))
-        _require_columns(run, job, dated, rows.schema)
-        pending = is_pending(table, mark, basis)
-        change, arrival = _append_pending(run, job, table, rows, source.system, pending)
-        watermarks.advance(table, job.rows_written, change, arrival)
-        if job.rows_failed:
-            message = f"{job.rows_failed} rows lack {dated.changed_at} and were not loaded"
-            run.alert(f"Undated rows in {table.name}", message, WARNING)
+def _dated(run: Run, table: SourceTable) -> SourceTable:
+    by_arrival = run.settings.watermark == WatermarkBasis.ARRIVAL
+    return table.dated_by_arrival() if by_arrival else table
+
+
+def _extract_changes(
+    run: Run, job: Job, source: Source, watermarks: Watermarks, table: SourceTable
+) -> DataFrame:
+    mark, dated = watermarks.of(table), _dated(run, table)
+    rows = source.extract(dated, None if mark == NEVER_LOADED else whole_seconds(mark))
+    return _accept(run, job, dated, rows)
+
+
+def _load_changes(
+    run: Run, job: Job, source: Source, watermarks: Watermarks, table: SourceTable, rows: DataFrame
+) -> None:
+    pending = is_pending(table, watermarks.of(table), run.settings.watermark)
+    change, arrival = _append_pending(run, job, table, rows, source.system, pending)
+    watermarks.advance(table, job.rows_written, change, arrival)
+    if job.rows_failed:
+        message = f"{job.rows_failed} rows lack {_dated(run, table).changed_at} and were not loaded"
+        run.alert(f"Undated rows in {table.name}", message, WARNING)
 
 
 def _append_pending(
@@ -110,7 +134,7 @@ def _append_pending(
     """
     seen = Observation()
     newest = (F.max(F.when(pending, F.col(n))).cast("string").alias(n) for n in table.recency)
-    rows = _with_arrival(rows, run.at).where(pending | pending.isNull())
+    rows = with_arrival(rows, run.at).where(pending | pending.isNull())
     rows = rows.observe(seen, *newest, F.count_if(pending.isNull()).alias("undated"))
     append_rows(run, job, table, rows.where(pending), system, run.at)
     found = seen.get
@@ -118,7 +142,7 @@ def _append_pending(
     return [found[name] and datetime.fromisoformat(found[name]) for name in table.recency]
 
 
-def _with_arrival(rows: DataFrame, at: datetime) -> DataFrame:
+def with_arrival(rows: DataFrame, at: datetime) -> DataFrame:
     """Rows read straight from the database arrive as they are loaded."""
     return rows if LANDED_AT in rows.columns else rows.withColumn(LANDED_AT, instant(at))
 
@@ -127,14 +151,27 @@ def _bronze_job(run: Run, table: SourceTable) -> AbstractContextManager[Job]:
     return run.job(f"bronze_{table.name}", BRONZE, table.qualified_name, f"bronze/{table.name}")
 
 
-def _validate(run: Run, job: Job, name: str, table: SourceTable, schema: StructType) -> Verdict:
-    verdict = compare_columns(name, schema, table.required, table.declared_types)
+def _log_verdict(run: Run, job: Job, verdict: Verdict) -> None:
     entry = {**asdict(verdict), "run_id": job.run_id, "validated_at": run.now()}
     run.lake.journal(VALIDATION_LOG).add(entry)
-    return verdict
 
 
-def _require_columns(run: Run, job: Job, table: SourceTable, schema: StructType) -> None:
-    verdict = _validate(run, job, table.name, table, schema)
+def _accept(run: Run, job: Job, table: SourceTable, rows: DataFrame) -> DataFrame:
+    """The rows with the stored or else the declared types, wherever that loses nothing.
+
+    An extract is refused if it lacks a required column or a stored column cannot hold its values.
+    """
+    stored = run.lake.table(BRONZE, table.name).version().schema
+    wanted = {column.name: column.dataType for column in (*table.declared_types, *stored)}
+    retyped = [c for c in rows.schema if wanted.get(c.name, c.dataType) != c.dataType]
+    castable = [c.name for c in retyped if fits_into(c.dataType, wanted[c.name])]
+    unfit = ",".join(c.name for c in retyped if c.name in stored.names and c.name not in castable)
+
+    verdict = compare_columns(table.name, rows.schema, table.required, table.declared_types)
+    refusal = replace(verdict, status=FAIL, retyped_columns=unfit)
+    _log_verdict(run, job, refusal if unfit else verdict)
     if verdict.status == FAIL:
         raise SchemaError(f"the extract of {table.name} lacks {verdict.missing_columns}")
+    if unfit:
+        raise SchemaError(f"the extract of {table.name} has changed the type of {unfit}")
+    return rows.withColumns({name: F.col(f"`{name}`").cast(wanted[name]) for name in castable})

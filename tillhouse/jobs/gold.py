@@ -2,24 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.catalog import GOLD_TABLES, Catalog, LakeCatalog, without_bookkeeping
-from tillhouse.jobs.run import Run
+from tillhouse.jobs.masking import honours_erasure
+from tillhouse.jobs.run import Job, Run
+from tillhouse.jobs.silver import WRITTEN_IN
+from tillhouse.operators.frames import union_all, with_columns_of, without_flagged
 from tillhouse.operators.keys import KeySet
-from tillhouse.plans.facts import MONTH, fact_sales
+from tillhouse.operators.scd2 import WITHDRAWN
+from tillhouse.operators.upsert import upsert
+from tillhouse.plans.facts import MONTH, fact_sales, outdated_keys, outdated_profits
 from tillhouse.plans.silver import SILVER_TABLES
-from tillhouse.session import materialize, run_concurrently
+from tillhouse.session import interim_scope, materialize, run_concurrently
+from tillhouse.sources.change_feed import DELETED
 from tillhouse.sources.tables import ORDER_LINES, ORDERS, landed_by
 from tillhouse.storage.lake import GOLD, SILVER
 from tillhouse.storage.merge import replace_keys
+from tillhouse.storage.table import Table
 
 FACT, KPIS = "fact_sales", "agg_monthly_kpis"
 # The silver tables whose changes make a fact row change.
-FACT_INPUTS = ("order_lines", "sales_orders")
+FACT_INPUTS = ("order_lines", "sales_orders", "customers", "products")
+# The silver table whose rows a gold table's job logs as read.
+MAIN_INPUTS = {
+    "dim_customer": "customers",
+    "dim_product": "products",
+    "dim_store": "stores",
+    FACT: "order_lines",
+    KPIS: "sales_orders",
+    "cohort_analysis": "sales_orders",
+    "customer_segments": "sales_orders",
+}
+IDENTIFYING_COLUMNS = ("full_name", "first_name", "last_name", "date_of_birth")
 
 
 def run_gold(run: Run) -> None:
@@ -38,9 +59,18 @@ def run_gold(run: Run) -> None:
     run_concurrently(run.spark, build_in_order, chains, run.settings.parallel_tables)
 
 
-def build_table(run: Run, inputs: Catalog, name: str) -> DataFrame:
-    """Replace one gold table, and return it as it was stored."""
-    return run.publish(GOLD, name, GOLD_TABLES[name](inputs), MONTH if name == FACT else ())
+def build_table(
+    run: Run, inputs: Catalog, name: str, versions: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Replace one gold table, which follows from these silver ``versions``, and return it."""
+    rows, table = GOLD_TABLES[name](inputs), run.lake.table(GOLD, name).built_from(versions or {})
+    if name == "dim_customer" and honours_erasure(run):
+        rows = rows.drop(*IDENTIFYING_COLUMNS)
+    with _gold_job(run, name) as job:
+        if name in MAIN_INPUTS:
+            job.rows_read = inputs.rows_behind(MAIN_INPUTS[name])
+        job.rows_written = table.replace(rows, MONTH if name == FACT else ())
+    return table.read()
 
 
 def build_fact(run: Run, catalog: LakeCatalog) -> None:
@@ -50,19 +80,24 @@ def build_fact(run: Run, catalog: LakeCatalog) -> None:
     never reached gold. A table that does not tell, such as one after ``refresh_fact``, is replaced.
     """
     newest = {name: run.lake.table(SILVER, name).version().number for name in FACT_INPUTS}
-    applied = run.lake.table(GOLD, FACT).version().inputs
-    if run.settings.incremental_facts and applied:
-        _update_fact(run, catalog, applied, newest)
-    else:
-        run.publish(GOLD, FACT, GOLD_TABLES[FACT](catalog), MONTH, inputs=newest)
-
-
+    fact = run.lake.table(GOLD, FACT).built_from(newest)
+    applied = fact.version().inputs
+    if not run.settings.incremental_facts or applied.keys() != newest.keys():
+        build_table(run, catalog, FACT, newest)
+        return
+    with _gold_job(run, FACT) as job:
+        job.metadata["incremental"] = True
+        if applied != newest:
+            job.rows_read, job.rows_written = _update_fact(catalog, fact, applied)
+
+
+@interim_scope()
 def refresh_fact(run: Run, inputs: Catalog, since: datetime) -> None:
     """Apply the order and line rows that landed after ``since`` to the stored fact table.
 
     Only lines that changed, or whose order did, are built anew. Their old rows leave whichever
     month holds them, so a line can also move or vanish, and other months' files stay as they
-    are. Changes of cost or of customer keys reach older lines only with a full rebuild.
+    are. Changes of cost or of customer keys reach older lines with the next load.
     """
     with run.job("gold_fact_sales_refresh", GOLD, target=f"gold/{FACT}") as job:
         raw_lines, raw_orders = inputs.raw(ORDER_LINES), inputs.raw(ORDERS)
@@ -73,39 +108,50 @@ def refresh_fact(run: Run, inputs: Catalog, since: datetime) -> None:
 
         lines = materialize(SILVER_TABLES["order_lines"].build(line_ids.rows_in(raw_lines), run.at))
         their_orders = KeySet(lines.select("order_id")).rows_in(raw_orders)
-        orders = SILVER_TABLES["sales_orders"].build(their_orders, run.at)
+        orders = _after_change_feed(run, SILVER_TABLES["sales_orders"].build(their_orders, run.at))
         rows = fact_sales(lines, orders, inputs.silver("customers"), inputs.silver("products"))
         job.rows_written = replace_keys(run.lake.table(GOLD, FACT), line_ids, rows)
 
 
-def _update_fact(
-    run: Run, catalog: LakeCatalog, applied: Mapping[str, int], newest: Mapping[str, int]
-) -> None:
-    with run.job(f"{GOLD}_{FACT}", GOLD, target=f"{GOLD}/{FACT}") as job:
-        if applied == newest:
-            return
-        (lines, changed_lines), (orders, changed_orders) = (
-            _rows_and_changes(run, name, applied[name], newest[name]) for name in FACT_INPUTS
-        )
-        order_ids = KeySet(materialize(changed_orders.select("order_id")))
-        affected = materialize(
-            order_ids.rows_in(lines).unionByName(order_ids.other_rows_in(changed_lines))
-        )
-        their_orders = KeySet(affected.select("order_id")).rows_in(orders)
-        rows = fact_sales(affected, their_orders, *map(catalog.silver, ("customers", "products")))
-
-        fact = run.lake.table(GOLD, FACT).built_from(newest)
-        job.rows_written = replace_keys(fact, KeySet(affected.select("line_id")), rows)
-        run.log_metric(job, "rows_written", job.rows_written, "rows")
+@interim_scope()
+def _update_fact(catalog: LakeCatalog, fact: Table, applied: Mapping[str, int]) -> tuple[int, int]:
+    """Build anew the facts that silver has changed since ``applied``; count rows read and written.
 
+    A changed customer or product affects only the facts whose stored key or profit it outdates.
+    """
 
-def _rows_and_changes(run: Run, name: str, since: int, until: int) -> tuple[DataFrame, DataFrame]:
-    """A silver table at version ``until``, and those of its rows that version ``since`` lacks.
+    def changed(name: str) -> DataFrame:
+        rows = catalog.lake.table(SILVER, name).read()
+        rows = with_columns_of(rows, StructType.fromDDL(f"{WRITTEN_IN} int, {WITHDRAWN} boolean"))
+        is_changed = (F.col(WRITTEN_IN) > applied[name]) | F.col(WITHDRAWN)
+        return rows.where(is_changed).select(SILVER_TABLES[name].source.key)
+
+    lines, orders, customers, products = map(catalog.silver, FACT_INPUTS)
+    suspects = (
+        changed("order_lines"),
+        KeySet(changed("sales_orders")).rows_in(lines),
+        outdated_keys(KeySet(changed("customers")).rows_in(fact.read()), customers),
+        outdated_profits(KeySet(changed("products")).rows_in(fact.read()), products),
+    )
+    line_ids = KeySet(materialize(union_all(s.select("line_id") for s in suspects).distinct()))
+    affected = materialize(line_ids.rows_in(lines))
+    their_orders = KeySet(affected.select("order_id")).rows_in(orders)
+    rows = fact_sales(affected, their_orders, customers, products)
+    return line_ids.size, replace_keys(fact, line_ids, rows)
+
+
+@contextmanager
+def _gold_job(run: Run, name: str) -> Iterator[Job]:
+    source = f"{SILVER}/{MAIN_INPUTS[name]}" if name in MAIN_INPUTS else None
+    with run.job(f"{GOLD}_{name}", GOLD, source, f"{GOLD}/{name}") as job:
+        yield job
+        run.log_metric(job, "rows_written", job.rows_written, "rows")
 
-    Only the files that merges have replaced in between are compared. Silver removes no id.
-    """
-    table, source = run.lake.table(SILVER, name), SILVER_TABLES[name].source
-    earlier, later = table.version(since), table.version(until)
-    added, retired = table.read_apart(later, earlier), table.read_apart(earlier, later)
-    changed = added.join(retired, [source.key, *source.recency], "left_anti")
-    return without_bookkeeping(table.read(later)), without_bookkeeping(changed)
+
+def _after_change_feed(run: Run, orders: DataFrame) -> DataFrame:
+    """Orders from extracts, overruled by what change messages have decided in the lake."""
+    silver = run.lake.table(SILVER, "sales_orders")
+    if DELETED not in silver.version().schema.names:
+        return orders
+    decided = silver.read().where(F.isnotnull(DELETED))
+    return without_bookkeeping(without_flagged(upsert(orders, decided, ORDERS.key), DELETED))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.jobs.run import Run
 from tillhouse.operators.masking import mark_masked, mask_columns, masked_in
-from tillhouse.storage.lake import SILVER
+from tillhouse.operators.scd2 import WITHDRAWN
+from tillhouse.plans.history import PERSONAL_COLUMNS
+from tillhouse.storage.lake import SILVER, Lake
 from tillhouse.storage.table import Table
 
 # The silver tables that loads and streams merge customers into.
@@ -20,7 +22,17 @@ CUSTOMER_TABLES = ("customers", "customer_history")
 def columns_to_mask(run: Run) -> set[str]:
     """The columns that the run names, and those that the lake has hashed before."""
     stored = (run.lake.table(SILVER, name).version().schema for name in CUSTOMER_TABLES)
-    return set(run.settings.masked_columns).union(*map(masked_in, stored))
+    contacts = PERSONAL_COLUMNS if honours_erasure(run) else ()
+    return set(run.settings.masked_columns).union(contacts, *map(masked_in, stored))
+
+
+def honours_erasure(run: Run) -> bool:
+    """Whether this run asks for erasure, or an earlier one on its lake did."""
+    return run.settings.erasure or has_erased(run.lake)
+
+
+def has_erased(lake: Lake) -> bool:
+    return WITHDRAWN in lake.table(SILVER, "customers").version().schema.names
 
 
 def mask_stored(run: Run, table: Table) -> set[str]:

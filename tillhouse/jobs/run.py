@@ -6,14 +6,14 @@ import logging
 import time
 import traceback
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.records import Record
+from tillhouse.functions.records import Record, to_json
 from tillhouse.settings import Settings, utc_now
 from tillhouse.statuses import CRITICAL, FAILED, RUNNING, SKIPPED, SUCCESS
 from tillhouse.storage.journal import REVISION
@@ -28,7 +28,11 @@ def _new_id() -> int:
 
 @dataclass
 class Job:
-    """A job's entry in the execution log. The job fills in the counts while it runs."""
+    """A job's entry in the execution log. The job fills in the counts while it runs.
+
+    Attributes:
+        metadata: Anything that JSON can hold. Keys set during the job join those it opened with.
+    """
 
     job_name: str
     run_id: str
@@ -42,8 +46,12 @@ class Job:
     rows_written: int = 0
     rows_skipped: int = 0
     rows_failed: int = 0
+    metadata: dict[str, object] = field(default_factory=dict)
     log_id: int = field(default_factory=_new_id)
 
+    def entry(self) -> Record:
+        return {**asdict(self), "metadata": to_json(self.metadata)}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -52,12 +60,14 @@ class Run:
     Attributes:
         at: The run time, which stamps the data. Give it to repeat or backfill a run.
         attempt: Which try at the current stage this is.
+        id: Part of the ``run_id`` of each of its jobs. It tells apart runs with the same time.
     """
 
     lake: Lake
     at: datetime = field(default_factory=utc_now)
     settings: Settings = field(default_factory=Settings)
     attempt: int = 1
+    id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     _began: float = field(default_factory=time.monotonic, repr=False)
 
     @classmethod
@@ -77,11 +87,16 @@ class Run:
 
     @contextmanager
     def job(
-        self, name: str, layer: str, source: str | None = None, target: str | None = None
+        self,
+        name: str,
+        layer: str,
+        source: str | None = None,
+        target: str | None = None,
+        metadata: Record | None = None,
     ) -> Iterator[Job]:
         """Log a job as running, then close the entry with its outcome. Errors pass through."""
-        job = self._new_job(name, layer, source, target)
-        self._record("execution_log", {**asdict(job), "status": RUNNING, REVISION: 0})
+        job = replace(self._new_job(name, layer, source, target), metadata=dict(metadata or {}))
+        self._record("execution_log", {**job.entry(), "status": RUNNING, REVISION: 0})
         try:
             yield job
         except BaseException as error:
@@ -91,15 +106,10 @@ class Run:
         self._close(job, SUCCESS)
 
     def publish(
-        self,
-        area: str,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        inputs: Mapping[str, int] | None = None,
+        self, area: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace a table as a logged job, and return the rows as they were stored."""
-        table = self.lake.table(area, name).built_from(inputs or {})
+        table = self.lake.table(area, name)
         with self.job(f"{area}_{name}", area, target=f"{area}/{name}") as job:
             job.rows_written = table.replace(rows, partition_by)
             self.log_metric(job, "rows_written", job.rows_written, "rows")
@@ -160,7 +170,7 @@ class Run:
     def _new_job(
         self, name: str, layer: str, source: str | None = None, target: str | None = None
     ) -> Job:
-        run_id = f"{name}-{self.at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        run_id = f"{name}-{self.at:%Y%m%dT%H%M%S}-{self.id}-{uuid.uuid4().hex[:8]}"
         job_type = "ingestion" if layer == BRONZE else "transformation"
         return Job(name, run_id, job_type, layer, self.attempt, self.now(), source, target)
 
@@ -173,7 +183,7 @@ class Run:
             "error_message": error_message,
         }
         logger.info("%s: %s, %d rows written", job.job_name, status, job.rows_written)
-        self._record("execution_log", {**asdict(job), **outcome, REVISION: 1})
+        self._record("execution_log", {**job.entry(), **outcome, REVISION: 1})
 
     def _record(self, journal: str, record: Record) -> None:
         """Write to a log. Trouble with the log must neither fail a job nor hide its error."""

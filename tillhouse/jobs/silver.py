@@ -11,25 +11,44 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import Catalog, delivered_rows
+from tillhouse.catalog import Catalog, LakeCatalog, delivered_rows
 from tillhouse.functions.dates import instant
-from tillhouse.jobs.bronze import CHANGED_ON
-from tillhouse.jobs.masking import mask_for, mask_stored
+from tillhouse.jobs.bronze import CHANGED_ON, with_arrival
+from tillhouse.jobs.masking import (
+    columns_to_mask,
+    has_erased,
+    honours_erasure,
+    mask_for,
+    mask_stored,
+)
 from tillhouse.jobs.run import Job, Run
+from tillhouse.jobs.watermarks import Watermarks
 from tillhouse.operators.dedup import latest_at_cutoffs
+from tillhouse.operators.frames import without_flagged
 from tillhouse.operators.keys import KeySet
-from tillhouse.operators.masking import mark_masked, masked_in
-from tillhouse.operators.scd2 import VERSION, first_versions, merge_versions
+from tillhouse.operators.masking import mask_columns, masked_in
+from tillhouse.operators.scd2 import (
+    VERSION,
+    WITHDRAWN,
+    first_versions,
+    merge_versions,
+    pending_changes,
+)
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.history import CUSTOMER_TRACKING
 from tillhouse.plans.silver import SILVER_TABLES, SilverTable
-from tillhouse.session import materialize, run_concurrently
+from tillhouse.plans.watermarks import is_pending
+from tillhouse.session import interim_scope, materialize, run_concurrently
+from tillhouse.sources.change_feed import LOG_POSITION
+from tillhouse.sources.extracts import Source
 from tillhouse.sources.tables import CUSTOMERS, LANDED_AT
 from tillhouse.storage.lake import BRONZE, SILVER
 from tillhouse.storage.merge import merge_into
 from tillhouse.storage.table import Step
 
 CREATED_AT, UPDATED_AT, RUN_ID = "_silver_created_at", "_silver_updated_at", "_run_id"
+# The version of the table with which a row was added or replaced. Unlike a run time, it only grows.
+WRITTEN_IN = "_written_in"
 
 # A refreshed customer also shows which load refreshed it.
 _STAMPED_TRACKING = replace(
@@ -65,7 +84,10 @@ def load_from_bronze(run: Run, table: SilverTable) -> None:
         target = run.lake.table(SILVER, table.name)
         merged = bronze.version(target.version().steps.get(BRONZE, 0))
         raw, arrivals = bronze.read(newest), None
-        if merged.number:
+        step = Step(BRONZE, newest.number) if newest.number > merged.number else None
+        # When erasure begins, the requests that earlier loads passed over are still open.
+        begins_erasure = table.source is CUSTOMERS and _begins_erasure(run)
+        if merged.number and not begins_erasure:
             added = sorted(set(newest.paths) - set(merged.paths))
             if not added:
                 if table.source is CUSTOMERS:
@@ -74,49 +96,62 @@ def load_from_bronze(run: Run, table: SilverTable) -> None:
             arrivals = bronze.read(newest, added)
             # Rows older than every arrival outrank none of them, so their files are not read.
             raw = raw.where(F.col(CHANGED_ON) >= arrivals.agg(F.min(CHANGED_ON)).scalar())
-        step = Step(BRONZE, newest.number)
         _clean_and_merge(run, job, table, delivered_rows(table.source, raw), arrivals, step)
 
 
 def merge_rows(
-    run: Run,
-    job: Job,
-    table: SilverTable,
-    rows: DataFrame,
-    at: datetime,
-    step: Step | None = None,
-    full_load: bool = False,
+    run: Run, job: Job, table: SilverTable, rows: DataFrame, at: datetime, step: Step | None = None
 ) -> None:
-    """Stamp cleaned rows, one per id, with their lineage and merge them in all or nothing.
-
-    A ``full_load`` brings nearly every id, so there is no point in looking for files to spare.
-    """
+    """Stamp cleaned rows, one per id, with their lineage and merge them in all or nothing."""
     source, target = table.source, run.lake.table(SILVER, table.name)
+    if source is CUSTOMERS:
+        rows = _with_requests(run, mask_for(run, target, rows))
+    stored = target.version()
     lineage = {
         CREATED_AT: instant(at),
         UPDATED_AT: instant(at),
         RUN_ID: F.lit(job.run_id),
+        WRITTEN_IN: F.lit(stored.number + 1),
         "_source": F.lit(source.qualified_name),
     }
     rows = rows.withColumns(lineage)
     if source is CUSTOMERS:
-        rows = first_versions(mask_for(run, target, rows), at)
+        rows = first_versions(rows, at)
         combine = partial(merge_versions, tracking=_STAMPED_TRACKING, at=at)
         row_key = [source.key, VERSION]
     else:
-        combine = partial(upsert, key=source.key, recency=source.recency, preserve=[CREATED_AT])
+        # A row that the change feed decided has a log position, and yields only to a later one.
+        position = [name for name in LOG_POSITION if name in (*rows.columns, *stored.schema.names)]
+        recency = [*position, *source.recency]
+        combine = partial(upsert, key=source.key, recency=recency, preserve=[CREATED_AT])
         row_key = [source.key]
 
-    if not target.exists():
-        job.rows_written = target.replace(rows, step=step)
-    elif full_load:
-        merged = mark_masked(combine(target.read(), rows), masked_in(rows.schema))
-        job.rows_written = target.replace(merged, step=step)
-    else:
+    if stored.number:
         job.rows_written = merge_into(target, rows, source.key, combine, row_key, step)
+    else:
+        rows = without_flagged(rows, WITHDRAWN)
+        job.rows_written = target.replace(rows, table.partition_by, step, cluster_by=row_key)
     run.log_metric(job, "rows_written", job.rows_written, "rows")
 
 
+def preview_customer_load(run: Run, source: Source | None = None) -> DataFrame:
+    """The customer versions that a load from ``source`` would add now. Nothing is written.
+
+    Without a source, they are those that follow from rows that are already waiting in bronze.
+    """
+    catalog = LakeCatalog(run.lake, run.at)
+    raw = catalog.raw(CUSTOMERS)
+    if source is not None:
+        waiting = is_pending(CUSTOMERS, Watermarks(run).of(CUSTOMERS), run.settings.watermark)
+        extracted = with_arrival(source.extract(CUSTOMERS), run.at).where(waiting)
+        raw = raw.unionByName(extracted, allowMissingColumns=True)
+    incoming = mask_columns(SILVER_TABLES["customers"].build(raw, run.at), columns_to_mask(run))
+    history = catalog.silver("customers")
+    history = mask_columns(history, columns_to_mask(run) - masked_in(history.schema))
+    return pending_changes(history, _with_requests(run, incoming), CUSTOMER_TRACKING)
+
+
+@interim_scope()
 def replay_customer_loads(run: Run, raw: DataFrame, load_times: Sequence[datetime]) -> None:
     """Catch up missed customer loads, in order and each on the result of the one before.
 
@@ -136,6 +171,17 @@ def replay_customer_loads(run: Run, raw: DataFrame, load_times: Sequence[datetim
                 merge_rows(run, job, table, table.clean(rows, at), at, step)
 
 
+def _begins_erasure(run: Run) -> bool:
+    return run.settings.erasure and not has_erased(run.lake)
+
+
+def _with_requests(run: Run, customers: DataFrame) -> DataFrame:
+    """Mark the deactivated customers as withdrawn, if the lake honours erasure."""
+    if not honours_erasure(run):
+        return customers
+    return customers.withColumn(WITHDRAWN, F.col("is_active").eqNullSafe(False))
+
+
 def _silver_job(run: Run, table: SilverTable) -> AbstractContextManager[Job]:
     source, target = f"bronze/{table.source.name}", f"silver/{table.name}"
     return run.job(f"silver_{table.name}", SILVER, source, target)
@@ -155,4 +201,4 @@ def _clean_and_merge(
         # The ids' earlier rows are needed too, since a row that arrives late may be an old one.
         ids = KeySet(arrivals.select(table.source.key))
         job.rows_read, raw = ids.size, ids.rows_in(raw)
-    merge_rows(run, job, table, table.build(raw, run.at), run.at, step, full_load=arrivals is None)
+    merge_rows(run, job, table, table.build(raw, run.at), run.at, step)

@@ -36,6 +36,11 @@ def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
 
+def without_flagged(rows: DataFrame, flag: str) -> DataFrame:
+    """Leave out the rows whose ``flag`` is true. A table without that column passes unchanged."""
+    return rows.where(~F.col(flag).eqNullSafe(True)) if flag in rows.columns else rows
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows in ``order``, with their ``position`` counted from 1.
 

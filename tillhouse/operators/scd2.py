@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
-from tillhouse.operators.frames import with_columns_of
+from tillhouse.operators.frames import with_columns_of, without_flagged
 from tillhouse.operators.timeline import Timeline
 from tillhouse.operators.upsert import new, new_row, old, old_row, pair_by_key
 
@@ -18,6 +18,8 @@ START = "effective_start_date"
 END = "effective_end_date"
 CURRENT = "is_current"
 VERSION = "scd_version"
+# In a load, marks a key that is to have no current version. In a history, marks its last one.
+WITHDRAWN = "_withdrawn"
 
 Side = Callable[[str], Column]
 
@@ -67,33 +69,43 @@ def merge_versions(
     """The history after merging a load that has one row per key.
 
     A changed key's current version ends ``at`` and its successor starts then. An unchanged key
-    takes only the refreshed columns, and an unknown key starts at version 1. Expired versions
-    bypass the join, so it is one-to-one however long a key's history is.
+    takes only the refreshed columns, and an unknown key starts at version 1. A ``WITHDRAWN`` key's
+    version ends without a successor; if the key returns, its numbering goes on. Only each key's
+    last version enters the join, so that is one-to-one however long a history is.
     """
     incoming = first_versions(incoming, at)
     history = with_columns_of(history, incoming.schema)
     incoming = with_columns_of(incoming, history.schema).select(*history.columns)
+
+    def withdrawn(side: Side) -> Column:
+        return side(WITHDRAWN).eqNullSafe(True) if WITHDRAWN in history.columns else F.lit(False)
+
     known, offered = old(tracking.key).isNotNull(), new(tracking.key).isNotNull()
-    changed = F.col("_changed")
-    refreshes = offered & ~changed
+    is_open, adds = old(CURRENT).eqNullSafe(True), F.col("_adds")
+    stays_open = is_open & ~adds & ~withdrawn(new)
 
-    stored = old_row().withField(END, F.when(changed, instant(at))).withField(CURRENT, ~changed)
+    end = F.when(is_open & ~stays_open, instant(at)).otherwise(old(END))
+    stored = old_row().withField(END, end).withField(CURRENT, stays_open)
     for name in tracking.refreshed:
-        stored = stored.withField(name, F.when(refreshes, new(name)).otherwise(old(name)))
+        refreshed = F.when(offered & stays_open, new(name)).otherwise(old(name))
+        stored = stored.withField(name, refreshed)
+    if WITHDRAWN in history.columns:
+        stored = stored.withField(WITHDRAWN, ~stays_open & ~adds)
     added = new_row().withField(VERSION, F.zeroifnull(old(VERSION)) + 1)
+    is_last = F.col(CURRENT) | withdrawn(F.col)
     merged = (
-        pair_by_key(history.where(CURRENT), incoming, tracking.key)
-        .withColumn("_changed", known & offered & tracking.differs(old, new))
-        .select(F.inline(F.array(F.when(known, stored), F.when(changed | ~known, added))))
+        pair_by_key(history.where(is_last), incoming, tracking.key)
+        .withColumn("_adds", offered & ~withdrawn(new) & (~is_open | tracking.differs(old, new)))
+        .select(F.inline(F.array(F.when(known, stored), F.when(adds, added))))
         .where(F.col(tracking.key).isNotNull())
     )
-    return merged.unionByName(history.where(~F.col(CURRENT)))
+    return merged.unionByName(history.where(~is_last))
 
 
 def pending_changes(history: DataFrame, incoming: DataFrame, tracking: Tracking) -> DataFrame:
     """The versions that ``merge_versions`` would add, with what changes in each."""
     key = tracking.key
-    pairs = pair_by_key(current_versions(history), incoming, key)
+    pairs = pair_by_key(current_versions(history), without_flagged(incoming, WITHDRAWN), key)
     adds_version = new(key).isNotNull() & (old(key).isNull() | tracking.differs(old, new))
     return pairs.where(adds_version).select(
         new(key), _change_type(old(key).isNull()), *tracking.describe_change(old, new)

@@ -64,3 +64,16 @@ def fact_sales(
     """The fact table from silver. Customers join the orders, which are fewer than the lines."""
     sales = sales_lines(with_gross_profit(lines, products), with_customer_key(orders, customers))
     return sales.select(*FACT_COLUMNS)
+
+
+def outdated_keys(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The lines among stored ``facts`` whose customer now has another key, or none."""
+    stored = facts.select("line_id", "customer_id", F.col("customer_sk").alias("stored"))
+    return with_customer_key(stored, customers).where(F.col("customer_sk") != F.col("stored"))
+
+
+def outdated_profits(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines among stored ``facts`` whose profit differs at their product's present cost."""
+    amounts = F.col("line_amount").alias("line_total_calc"), F.col("gross_profit").alias("stored")
+    stored = facts.select("line_id", "product_id", "quantity", *amounts)
+    return with_gross_profit(stored, products).where(F.col("gross_profit") != F.col("stored"))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant, month_label
+from tillhouse.functions.dates import month_label
 from tillhouse.functions.numeric import money_sum
 from tillhouse.operators import scd2
 from tillhouse.operators.dedup import latest_per_key
@@ -50,18 +48,16 @@ def erasure_requests(raw: DataFrame) -> DataFrame:
     return CUSTOMERS.latest(raw).where(~F.col("is_active")).select(CUSTOMERS.key)
 
 
-def erase(history: DataFrame, requests: DataFrame, at: datetime) -> DataFrame:
-    """End the requesters' current versions ``at`` and mark all their versions as erased."""
-    rows = lookup(history, requests.withColumn("_requested", F.lit(True)), CUSTOMERS.key)
-    requested = F.col("_requested").isNotNull()
+def erase(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """End each requester's current version at its ``erased_at``, and mark all its versions."""
+    requested = F.isnotnull("erased_at")
     ends = requested & F.col(scd2.CURRENT)
-    return rows.withColumns(
-        {
-            scd2.END: F.when(ends, instant(at)).otherwise(F.col(scd2.END)),
-            scd2.CURRENT: F.col(scd2.CURRENT) & ~requested,
-            "is_erased": F.col("is_erased") | requested,
-        }
-    ).select(*history.columns)
+    changes = {
+        scd2.END: F.when(ends, F.col("erased_at")).otherwise(F.col(scd2.END)),
+        scd2.CURRENT: F.col(scd2.CURRENT) & ~requested,
+    }
+    rows = lookup(history, requests, CUSTOMERS.key).withColumns(changes)
+    return rows.select(*history.columns, requested.alias("is_erased"))
 
 
 def sales_by_tier_at_order_time(orders: DataFrame, raw_customers: DataFrame) -> DataFrame:

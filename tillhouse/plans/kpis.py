@@ -65,12 +65,22 @@ def kpi_series(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_month(orders: DataFrame) -> DataFrame:
-    """Always one row: the newest month's booked sales, all null if there are none."""
+def newest_month(orders: DataFrame) -> DataFrame:
+    """The order figures of ``monthly_kpis`` for the newest month with booked orders alone."""
+    booked, month = orders.where(is_booked()), F.col("order_year") * 12 + F.col("order_month")
+    months = _months(booked.where(month == booked.agg(F.max(month)).scalar()))
+    mean = float_ratio(F.col("total_revenue"), F.col("priced_orders"))
+    return months.withColumn("avg_order_value", mean)
+
+
+def headline(months: DataFrame) -> DataFrame:
+    """Always one row: the newest of ``monthly_kpis``, exactly rounded, or else all null."""
+    # The stored mean is a double, but the count behind it can be recovered exactly.
+    priced = F.round(float_ratio(F.col("total_revenue"), F.col("avg_order_value"))).cast("bigint")
     figures = F.struct(
         "year_month", "total_orders", "unique_customers", "total_revenue", _rounded_order_value()
     )
-    months = _months(orders.where(is_booked()))
+    months = months.withColumn("priced_orders", F.coalesce(priced, F.lit(1)))
     return months.agg(F.max_by(figures, F.struct(*MONTH)).alias("latest")).select("latest.*")
 
 

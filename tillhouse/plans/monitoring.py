@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import instant
+from tillhouse.functions.json_text import plain_members
 from tillhouse.functions.numeric import percentage, rounded_mean
 from tillhouse.operators.frames import top_rows
 from tillhouse.operators.joins import lookup
@@ -79,6 +80,32 @@ def reliability(runs: DataFrame, since: datetime) -> DataFrame:
     )
 
 
+def runs_by_metadata(runs: DataFrame) -> DataFrame:
+    """Per job, its runs by each string, integer or boolean at the top of their JSON metadata."""
+    members = F.inline(plain_members(F.col("metadata"))).alias("meta_key", "meta_value")
+    return (
+        runs.select("*", members)
+        .groupBy("job_name", "meta_key", "meta_value")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.count_if(F.col("status") == FAILED).alias("failed_runs"),
+            F.zeroifnull(F.sum("rows_written")).alias("rows_written"),
+            F.max("started_at").alias("last_started_at"),
+        )
+    )
+
+
+def entries_per_day(log: DataFrame, time: str) -> DataFrame:
+    """A log's entries and runs by the day of their ``time``, or as ``undated`` if it is null."""
+    day = F.coalesce(F.col(time).cast("date").cast("string"), F.lit("undated"))
+    return log.groupBy(day.alias("log_day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("run_id").alias("run_count"),
+        F.min(time).alias("first_at"),
+        F.max(time).alias("last_at"),
+    )
+
+
 def duration_series(runs: DataFrame, since: datetime) -> DataFrame:
     """The durations of successful runs started after ``since``, numbered per job."""
     points = runs.where((F.col("status") == SUCCESS) & (F.col("started_at") > instant(since)))

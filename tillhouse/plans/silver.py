@@ -13,6 +13,7 @@ from tillhouse.functions.dates import age_in_years, day_of
 from tillhouse.functions.numeric import rounded_ratio
 from tillhouse.functions.text import is_email, lower_case, surrogate_key, title_case, upper_case
 from tillhouse.operators.frames import add_after
+from tillhouse.plans.facts import MONTH
 from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, STORES, SourceTable
 
 
@@ -99,12 +100,14 @@ class SilverTable:
     Attributes:
         clean: Cleans rows one by one, given the load time.
         positive: Columns that must be above zero, or else the row is rejected.
+        partition_by: The columns by whose values the stored table has folders.
     """
 
     name: str
     source: SourceTable
     clean: Callable[[DataFrame, datetime], DataFrame]
     positive: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     def is_valid(self) -> Column:
         valid = F.lit(True)
@@ -123,7 +126,7 @@ SILVER_TABLES = {
         SilverTable("customers", CUSTOMERS, clean_customers),
         SilverTable("products", PRODUCTS, lambda rows, _: clean_products(rows), ("unit_price",)),
         SilverTable("stores", STORES, lambda rows, _: clean_stores(rows)),
-        SilverTable("sales_orders", ORDERS, lambda rows, _: clean_orders(rows)),
+        SilverTable("sales_orders", ORDERS, lambda rows, _: clean_orders(rows), partition_by=MONTH),
         SilverTable(
             "order_lines",
             ORDER_LINES,

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import open_catalog
 from tillhouse.functions.dates import recent_quarter_starts
-from tillhouse.jobs.governance import erase_customers, store_masked_history
+from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.masking import columns_to_mask, mask_for
 from tillhouse.jobs.run import Run
-from tillhouse.jobs.silver import replay_customer_loads
+from tillhouse.jobs.silver import preview_customer_load, replay_customer_loads
 from tillhouse.operators.masking import mask_columns
 from tillhouse.operators.scd2 import CURRENT, END, START, VERSION, pending_changes
 from tillhouse.plans.history import CUSTOMER_TRACKING, customer_change_log, customer_history
 from tillhouse.plans.silver import SILVER_TABLES
+from tillhouse.plans.watermarks import is_pending
 from tillhouse.settings import DEFAULT_AS_OF, DEFAULT_PREVIOUS_LOAD
+from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import CUSTOMERS, landed_by
-from tillhouse.storage.lake import SILVER
+from tillhouse.storage.lake import SILVER, Lake
 
 
 def scd2_history_backfill(
@@ -45,11 +47,19 @@ def scd2_pending_changes(
     path: str,
     as_of: datetime = DEFAULT_AS_OF,
     previous: datetime = DEFAULT_PREVIOUS_LOAD,
+    extracts: str | None = None,
 ) -> DataFrame:
-    """A dry run of the customer merge: the versions it would add to the load of ``previous``."""
+    """A dry run of the next load: the customer versions that it would add.
+
+    On a lake, the stored history meets what waits in bronze and in the folder ``extracts``. On a
+    folder of extracts, the history is the one that a load at ``previous`` would have stored.
+    """
+    if (lake := Lake(spark, path)).exists():
+        return preview_customer_load(Run(lake, as_of), extracts and ExtractFolder(spark, extracts))
     raw, table = open_catalog(spark, path).raw(CUSTOMERS), SILVER_TABLES["customers"]
     loaded = table.build(raw.where(landed_by(previous)), previous)
-    return pending_changes(loaded, table.build(raw, as_of), CUSTOMER_TRACKING)
+    extracted = raw.where(landed_by(previous) | is_pending(CUSTOMERS, previous))
+    return pending_changes(loaded, table.build(extracted, as_of), CUSTOMER_TRACKING)
 
 
 def scd2_quarterly_replay(
@@ -74,5 +84,4 @@ def customer_erasure(
 ) -> DataFrame:
     """The masked customer history, with the customers who asked for erasure expired."""
     run, raw = Run.into(spark, output, as_of), open_catalog(spark, path).raw(CUSTOMERS)
-    store_masked_history(run, raw)
     return erase_customers(run, raw)

@@ -4,29 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, open_catalog
-from tillhouse.functions.dates import instant
+from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, LakeCatalog, open_catalog
+from tillhouse.functions.dates import instant, recent_quarter_starts
 from tillhouse.functions.numeric import MONEY, money_sum
 from tillhouse.jobs.bronze import CHANGED_ON, run_bronze
-from tillhouse.jobs.gold import FACT, run_gold
+from tillhouse.jobs.gold import FACT, KPIS, run_gold
 from tillhouse.jobs.load import run_load
 from tillhouse.jobs.quality import QUALITY_LOG, rules_of
 from tillhouse.jobs.run import Run
 from tillhouse.jobs.silver import run_silver
 from tillhouse.jobs.watermarks import WATERMARKS, import_watermarks
 from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.scd2 import CURRENT, END, START, VERSION
+from tillhouse.plans.cohorts import PERIOD
 from tillhouse.plans.facts import MONTH
+from tillhouse.plans.orders import is_booked
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.settings import DEFAULT_AS_OF, DEFAULT_PREVIOUS_LOAD, Settings, WatermarkBasis
 from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import ORDERS, SOURCES, SourceTable
 from tillhouse.statuses import FAIL, FAILED
 from tillhouse.storage.lake import BRONZE, GOLD, SILVER, Lake
+from tillhouse.streaming.orders import merge_change_feed
+from tillhouse.streaming.replay import archived_messages, replay
 
 LAYER_TABLES = {BRONZE: SOURCES, SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
 
@@ -48,14 +55,15 @@ def lake_full_run(
     """Run the whole load, and list each stored table with its rows and its quality results."""
     run, source = Run.into(spark, output, as_of), ExtractFolder(spark, path)
     _require_data(run_load(run, source, rules_of(ExtractCatalog(source))))
+    failed_rule = F.when(F.col("status") == FAIL, F.col("rule_id"))
     checks = (
         run.lake.control(QUALITY_LOG)
-        .where(F.col("run_at") == instant(as_of))
+        .where(F.col("run_id").contains(run.id))
         .withColumn("table_name", F.regexp_replace("target_table", "^(silver|gold)_", ""))
         .groupBy("layer", "table_name")
         .agg(
-            F.count("*").alias("rules_checked"),
-            F.count_if(F.col("status") == FAIL).alias("rules_failed"),
+            F.count_distinct("rule_id").alias("rules_checked"),
+            F.count_distinct(failed_rule).alias("rules_failed"),
         )
     )
     counts = _row_counts(run.lake, "row_count")
@@ -90,11 +98,71 @@ def lake_incremental_facts(
     source = ExtractFolder(spark, path)
     _require_data(run_load(first, source.as_it_was(previous), skip_quality=True))
     _require_data(run_load(Run(first.lake, as_of, settings), source, skip_quality=True))
-    fact = first.lake.table(GOLD, FACT).read()
-    return fact.groupBy(*MONTH, "status").agg(
+    gold = LakeCatalog(first.lake).gold
+    known = gold("dim_customer").select("customer_sk", F.lit(True).alias("is_known"))
+    sales = lookup(gold(FACT), known, "customer_sk")
+    return sales.groupBy(*MONTH, "status").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
         money_sum("line_amount").alias("revenue"),
+        money_sum("gross_profit").alias("gross_profit"),
+        F.count("is_known").alias("lines_with_customer"),
+    )
+
+
+def lake_erasure_run(
+    spark: SparkSession,
+    path: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    quarters: int = 3,
+    output: str | None = None,
+) -> DataFrame:
+    """The customer history beside what gold holds, after quarterly loads that honour erasure."""
+    lake, source = Run.into(spark, output, as_of).lake, ExtractFolder(spark, path)
+    *earlier, last = recent_quarter_starts(as_of, quarters)
+    for at, visible in (*((at, source.as_it_was(at)) for at in earlier), (last, source)):
+        _require_data(run_load(Run(lake, at, Settings(erasure=True)), visible, skip_quality=True))
+
+    catalog, key = LakeCatalog(lake), "customer_id"
+    described = "customer_sk", "email", "phone", "country", "loyalty_tier"
+    history = catalog.silver("customers").select(key, VERSION, *described, START, END, CURRENT)
+    contacts = catalog.gold("dim_customer").select(key, F.col("email").alias("dim_email"))
+    figures = F.count("*").alias("fact_lines"), F.max("customer_sk").alias("fact_customer_sk")
+    sales = catalog.gold(FACT).groupBy(key).agg(*figures)
+    return lookup(lookup(history, contacts, key), sales, key).fillna({"fact_lines": 0})
+
+
+def lake_change_feed_run(
+    spark: SparkSession,
+    path: str,
+    as_of: datetime = DEFAULT_AS_OF + timedelta(days=30),
+    previous: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Gold by month after a load, a stream of order changes, and another load."""
+    first, source = Run.into(spark, output, previous), ExtractFolder(spark, path)
+    _require_data(run_load(first, source, skip_quality=True))
+    replay(partial(merge_change_feed, first), archived_messages(ExtractCatalog(source)))
+    second = Run(first.lake, as_of, Settings(incremental_facts=True))
+    _require_data(run_load(second, source, skip_quality=True))
+
+    gold = LakeCatalog(first.lake).gold
+    orders = gold(KPIS).select(*MONTH, "total_orders", "unique_customers", "total_revenue")
+    cohorts = gold("cohort_analysis").where(F.col(PERIOD) == 0)
+    sizes = cohorts.select("cohort_year", "cohort_month", "cohort_size")
+    lines = (
+        gold(FACT)
+        .groupBy(*MONTH)
+        .agg(
+            F.count("*").alias("line_count"),
+            money_sum(F.when(is_booked(), F.col("line_amount"))).alias("line_revenue"),
+            money_sum(F.when(is_booked(), F.col("gross_profit"))).alias("gross_profit"),
+        )
+    )
+    return (
+        orders.join(sizes.toDF(*MONTH, "new_customers"), list(MONTH), "left")
+        .join(lines, list(MONTH), "full")
+        .fillna(0, ["total_orders", "unique_customers", "new_customers", "line_count"])
     )
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import open_catalog
-from tillhouse.jobs.governance import LOG_TIMES, retain_logs
+from tillhouse.jobs.logs import LOG_TIMES, import_logs, run_upkeep
 from tillhouse.jobs.quality import QUALITY_LOG
 from tillhouse.jobs.run import Run
 from tillhouse.operators.frames import union_labelled
 from tillhouse.plans import monitoring
 from tillhouse.settings import AUDIT_RETENTION_DAYS, DEFAULT_AS_OF, SERVICE_LIMIT
+from tillhouse.storage.lake import Lake
 
 
 def latest_runs(spark: SparkSession, path: str, limit: int = 50) -> DataFrame:
@@ -46,6 +47,11 @@ def job_reliability(
     return monitoring.reliability(runs, as_of - timedelta(days=days))
 
 
+def runs_by_metadata(spark: SparkSession, path: str) -> DataFrame:
+    """Each job's runs, failures and written rows by every key and value of their metadata."""
+    return monitoring.runs_by_metadata(open_catalog(spark, path).control("execution_log"))
+
+
 def run_duration_series(
     spark: SparkSession, path: str, as_of: datetime = DEFAULT_AS_OF, days: int = 7
 ) -> DataFrame:
@@ -89,14 +95,22 @@ def audit_log_retention(
     days: int = AUDIT_RETENTION_DAYS,
     output: str | None = None,
 ) -> DataFrame:
-    """Write the four logs without their expired rows, and count what went and what stayed."""
+    """Purge expired rows from a lake's four logs, and count what went and what stayed.
+
+    The logs of a folder of extracts, or with ``output``, are copied and only the copies purged.
+    """
     catalog = open_catalog(spark, path)
     logs = {name: catalog.control(name) for name in LOG_TIMES}
+    run = Run.into(spark, output or (path if Lake(spark, path).exists() else None), as_of)
+    if run.lake.root != path:
+        import_logs(run.lake, logs)
+    is_own = F.col("run_id").eqNullSafe(run_upkeep(run, days).run_id)
     summaries = {
-        name: kept.agg(
-            F.count("*").alias("rows_kept"), F.min(LOG_TIMES[name]).alias("oldest_kept")
-        ).withColumn("rows_before", logs[name].groupBy().count().scalar())
-        for name, kept in retain_logs(Run.into(spark, output, as_of), logs, days).items()
+        name: run.lake.control(name)
+        .where(~is_own)
+        .agg(F.count("*").alias("rows_kept"), F.min(time).alias("oldest_kept"))
+        .withColumn("rows_before", logs[name].groupBy().count().scalar())
+        for name, time in LOG_TIMES.items()
     }
     removed = (F.col("rows_before") - F.col("rows_kept")).alias("rows_removed")
     return union_labelled(summaries, "table_name").select(

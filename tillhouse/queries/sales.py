@@ -68,7 +68,7 @@ def kpi_series(spark: SparkSession, path: str) -> DataFrame:
 def dashboard_overview(spark: SparkSession, path: str) -> DataFrame:
     """The headline figures: the latest month's sales and the latest quality pass rate."""
     catalog = open_catalog(spark, path)
-    headline = kpis.latest_month(catalog.silver("sales_orders"))
+    headline = kpis.headline(catalog.latest_kpis())
     return headline.withColumn("dq_pass_rate", latest_pass_rate(catalog.control(QUALITY_LOG)))
 
 

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalog import Catalog, open_catalog
 from tillhouse.jobs.quality import rules_of
 from tillhouse.jobs.run import Run
+from tillhouse.jobs.silver import load_table
+from tillhouse.operators.frames import without_flagged
 from tillhouse.session import materialize
 from tillhouse.settings import DEFAULT_AS_OF
-from tillhouse.sources.change_feed import CHANGE_FEED, MESSAGE_SCHEMA
+from tillhouse.sources.change_feed import DELETED
 from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, SourceTable
 from tillhouse.storage.lake import BRONZE, GOLD, SILVER
 from tillhouse.streaming import customers, facts, ingest, kpis, orders, quality
-from tillhouse.streaming.replay import Archive, replay
+from tillhouse.streaming.replay import Archive, archived_messages, replay
 
 CHANGED_ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "status", "total_amount")
 
@@ -70,7 +72,7 @@ def stream_change_feed_ingest(
 ) -> DataFrame:
     """Every order change message with its verdict and, if it is usable, its typed content."""
     run = Run.into(spark, output, as_of)
-    replay(partial(ingest.ingest_change_feed, run), _messages(open_catalog(spark, path)))
+    replay(partial(ingest.ingest_change_feed, run), archived_messages(open_catalog(spark, path)))
     usable = run.lake.table(BRONZE, ingest.ORDER_CHANGES).read()
     set_aside = run.lake.table(BRONZE, ingest.QUARANTINE).read()
     return usable.unionByName(set_aside, allowMissingColumns=True).select(
@@ -83,9 +85,10 @@ def stream_change_feed_merge(
 ) -> DataFrame:
     """The silver orders after a stream of inserts, updates and deletes, applied in log order."""
     run, catalog = Run.into(spark, output, as_of), open_catalog(spark, path, as_of)
-    job = partial(orders.merge_change_feed, run, orders=catalog.silver("sales_orders"))
-    replay(job, _messages(catalog))
-    return orders.live_orders(run.lake).select("order_id", *CHANGED_ORDER_COLUMNS, "lsn")
+    load_table(run, orders.SILVER_ORDERS, catalog.raw(ORDERS))
+    replay(partial(orders.merge_change_feed, run), archived_messages(catalog))
+    remaining = without_flagged(run.lake.table(SILVER, "sales_orders").read(), DELETED)
+    return remaining.select("order_id", *CHANGED_ORDER_COLUMNS, remaining["_lsn"].alias("lsn"))
 
 
 def stream_fact_sales(
@@ -120,7 +123,3 @@ def stream_dq_monitor(
 
 def _archive(catalog: Catalog, table: SourceTable) -> Archive:
     return Archive(catalog.raw(table), table.schema)
-
-
-def _messages(catalog: Catalog) -> Archive:
-    return Archive(catalog.control(CHANGE_FEED), MESSAGE_SCHEMA, arrived_at="enqueued_at")

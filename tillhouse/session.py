@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,6 +37,10 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_interim_folders: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar(
+    "interim_folders", default=None
+)
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -67,10 +75,28 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "interim")
+    if (made := _interim_folders.get()) is not None:
+        made.append((spark, folder))
     rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def interim_scope() -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes within a piece of work, once it has ended.
+
+    They are of no use afterwards, and may hold personal data that the stored tables mask.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _interim_folders.set(made)
+    try:
+        yield
+    finally:
+        _interim_folders.reset(token)
+        for spark, folder in made:
+            files.remove(spark, folder)
+
+
 def run_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:
@@ -82,5 +108,8 @@ def run_concurrently(
     if workers == 1:
         return [work(item) for item in items]
     with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

@@ -54,10 +54,12 @@ class Settings:
             1 they are built in order, and the first that fails ends the attempt.
         strict_quality: Whether a failed critical rule halts the load rather than only alerting.
         watermark: How bronze tells new source rows from those it has.
-        incremental_facts: Build anew only the facts whose line or order changed. The others keep
-            the cost and customer key they were built with, until a load without this setting.
+        incremental_facts: Build anew only the facts whose line, order, product cost or customer
+            key changed. The result equals a full build.
         masked_columns: Customer columns that silver, and so gold, stores only as hashes. The
             lake remembers them, so later runs need not name them again.
+        erasure: End the current version of deactivated customers instead of merging them, mask
+            all contacts, and keep names and birth dates out of gold. The lake remembers it too.
         stream_interval: How often streaming jobs take a batch, such as ``5 minutes``. Without
             it they work off what has arrived and stop.
     """
@@ -71,4 +73,5 @@ class Settings:
     watermark: WatermarkBasis = WatermarkBasis.RUN
     incremental_facts: bool = False
     masked_columns: tuple[str, ...] = ()
+    erasure: bool = False
     stream_interval: str | None = None

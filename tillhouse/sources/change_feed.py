@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_text import STRICT_JSON, is_one_object
+
 CHANGE_FEED = "order_change_feed"
 MESSAGE_SCHEMA = "message_id bigint, order_id bigint, enqueued_at timestamp_ntz, body string"
 
 OK, TOMBSTONE, MALFORMED, INVALID = "ok", "tombstone", "malformed", "invalid"
 UPSERT_OPS, DELETE_OP = ("c", "u"), "d"
 
+# What a silver order remembers of the message that decided it.
+LOG_POSITION, DELETED = ("_lsn", "_message_id"), "_deleted"
+
 # A string field would accept a JSON number too. Where that must be refused and the value's
 # format does not already show it, the field is a variant, which remembers the JSON type.
 BODY_SCHEMA = """
@@ -18,7 +23,6 @@ BODY_SCHEMA = """
     after struct<
         order_number string, customer_id bigint, store_id bigint, order_date string,
         status variant, total_amount variant, payment_method string, last_modified string>"""
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 AMOUNT_PATTERN = r"^-?\d{1,10}(\.\d{1,2})?\z"
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
@@ -50,7 +54,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     op, lsn = F.col("_change.op"), F.col("_change.lsn")
     verdict = (
         F.when(F.col("body").isNull(), TOMBSTONE)
-        .when(~_is_one_object(F.col("body")), MALFORMED)
+        .when(~is_one_object(F.col("body")), MALFORMED)
         .when(lsn.isNotNull() & ((op == DELETE_OP) | (op.isin(*UPSERT_OPS) & usable)), OK)
         .otherwise(INVALID)
     )
@@ -69,18 +73,6 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _is_one_object(body: Column) -> Column:
-    """Whether the text is one JSON object and nothing more.
-
-    Spark's parsers stop at the end of the first value. Read as the first item of a list that
-    ends in its own length, the text must be consumed to its end for that length to come out.
-    """
-    length = F.length(body).cast("string")
-    listed = F.concat(F.lit("["), body, F.lit(","), length, F.lit("]"))
-    rest = F.slice(F.from_json(listed, "array<string>", STRICT_JSON), 2, 2)
-    return body.rlike(r"^\s*\{") & rest.eqNullSafe(F.array(length))
-
-
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 

@@ -1,4 +1,4 @@
-"""Upkeep of a table's files: merging small ones, and finding those that are no longer used."""
+"""Merging a table's small files."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all, with_columns_of
-from tillhouse.storage.table import WRITE_FOLDER, Table, Version, relative_path
+from tillhouse.storage.table import Table, Version, relative_path
 
 FILE_FACTS = ("_metadata.file_path", "_metadata.file_size")
 
@@ -22,17 +22,6 @@ def data_files(table: Table, version: Version) -> DataFrame:
     return found.select(*version.partition_by, *FILE_FACTS)
 
 
-def unused_files(table: Table) -> DataFrame:
-    """The path and size of each file that the newest version does not read.
-
-    They belong to earlier versions or to failed writes. Nothing here removes them, since only
-    the lake's owner knows when no reader or writer needs them any more.
-    """
-    listing = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    written = listing.load(f"{table.path}/{WRITE_FOLDER}=*").select(*FILE_FACTS)
-    return written.join(data_files(table, table.version()), "file_path", "left_anti")
-
-
 def compact(table: Table, cluster_by: Sequence[str]) -> int:
     """Merge each partition's small files into ones of the table's file size; change no row.
 
@@ -42,9 +31,9 @@ def compact(table: Table, cluster_by: Sequence[str]) -> int:
     """
     base = table.version()
     small_files: dict[tuple, dict[str, int]] = defaultdict(dict)
-    for *partition, url, size in data_files(table, base).collect():
-        if size < table.file_bytes / 2:
-            small_files[tuple(partition)][url] = size
+    listing = data_files(table, base).where(F.col("file_size") < table.file_bytes / 2)
+    for *partition, url, size in listing.collect():
+        small_files[tuple(partition)][relative_path(url)] = size
 
     for_one_file, for_many_files = {}, {}
     for sizes in small_files.values():
@@ -53,16 +42,15 @@ def compact(table: Table, cluster_by: Sequence[str]) -> int:
             (for_one_file if fits else for_many_files).update(sizes)
 
     layout = [*base.partition_by, *cluster_by]
-    stored, file = table.read(base), F.col("_metadata.file_path")
     parts = []
     if for_one_file:
-        rows = stored.where(file.isin(*for_one_file))
+        rows = table.read(base, list(for_one_file))
         parts.append(rows.repartition(len(small_files), *base.partition_by))
     if for_many_files:
         count = math.ceil(sum(for_many_files.values()) / table.file_bytes)
-        parts.append(stored.where(file.isin(*for_many_files)).repartitionByRange(count, *layout))
+        parts.append(table.read(base, list(for_many_files)).repartitionByRange(count, *layout))
     if not parts:
         return 0
-    keep = table.paths_without(base, [relative_path(url) for url in for_one_file | for_many_files])
+    keep = table.paths_without(base, [*for_one_file, *for_many_files])
     merged = union_all(parts).sortWithinPartitions(*layout)
     return table.built_from(base.inputs).commit(base, merged, keep)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
@@ -25,9 +27,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    system.mkdirs(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of files numbered from 1 without gaps, or 0. It is found without listing them."""
+
+    def is_absent(number: int) -> bool:
+        return not exists(spark, path_of(number))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:

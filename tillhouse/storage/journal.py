@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.functions.records import JSON_OPTIONS, Record, record_frame, to_json
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.storage import files
+from tillhouse.storage.table import Step, Table, Version, clustered
 
 REVISION = "revision"
+FOLDING = "folding"
 
 
 @dataclass(frozen=True)
 class Journal:
-    """A folder of JSON lines with the columns of the DDL ``schema``.
+    """Records with the columns of the DDL ``schema``: old ones in Parquet, new ones in JSON files.
+
+    New files go into the last of some numbered folders. ``fold`` begins the next folder and moves
+    the records of the earlier ones into the Parquet table, after which no reader opens them.
 
     With a ``key``, a record replaces those with the same key and a lower ``revision``. That is
     how a running job's entry is closed and a watermark is moved without changing any file.
@@ -31,19 +37,51 @@ class Journal:
         return files.exists(self.spark, self.path)
 
     def add(self, *records: Record) -> None:
-        lines = "".join(to_json(record) + "\n" for record in records)
-        files.publish_text(self.spark, f"{self.path}/{uuid.uuid4().hex}.json", lines)
+        lines, name = "".join(to_json(record) + "\n" for record in records), uuid.uuid4().hex
+        self._write(lambda folder: files.publish_text(self.spark, f"{folder}/{name}.json", lines))
 
     def add_rows(self, rows: DataFrame) -> None:
         """Take over records that were kept elsewhere until now."""
-        rows.write.options(**JSON_OPTIONS).json(self.path, mode="append")
+        self._write(lambda folder: rows.write.options(**JSON_OPTIONS).json(folder, mode="append"))
 
     def read_with_revisions(self) -> DataFrame:
+        return self._read(self._folded.version(), self._last_folder())
+
+    def read(self) -> DataFrame:
+        return self.read_with_revisions().drop(REVISION)
+
+    def fold(self, keep: Column, order: str) -> int:
+        """Gather the records to ``keep`` in few sorted files, all or nothing, and count them."""
+        if not self.exists():
+            return 0
+        base, last = self._folded.version(), self._last_folder()
+        files.make_folder(self.spark, self._folder(last + 1))
+        rows = clustered(self._read(base, last).where(keep), [order])
+        return self._folded.commit(base, rows, keep=(), step=Step(FOLDING, last))
+
+    @property
+    def _folded(self) -> Table:
+        return Table(self.spark, f"{self.path}/_folded")
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/_later/{number}" if number else self.path
+
+    def _last_folder(self) -> int:
+        return files.last_number(self.spark, self._folder)
+
+    def _write(self, write: Callable[[str], None]) -> None:
+        """A fold that began meanwhile may have missed the write, which is then repeated."""
+        used = None
+        while (last := self._last_folder()) != used:
+            write(self._folder(last))
+            used = last
+
+    def _read(self, folded: Version, last: int) -> DataFrame:
         schema = f"{self.schema}, {REVISION} bigint"
         if not self.exists():
             return record_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).options(**JSON_OPTIONS).json(self.path)
+        unfolded = map(self._folder, range(folded.steps.get(FOLDING, -1) + 1, last + 1))
+        rows = self.spark.read.schema(schema).options(**JSON_OPTIONS).json(list(unfolded))
+        if folded.number:
+            rows = rows.unionByName(self._folded.read(folded), allowMissingColumns=True)
         return latest_per_key(rows, [self.key], [REVISION]) if self.key else rows
-
-    def read(self) -> DataFrame:
-        return self.read_with_revisions().drop(REVISION)

@@ -24,11 +24,13 @@ JOURNAL_SCHEMAS = {
         log_id bigint, run_id string, job_name string, job_type string, layer string,
         source_table string, target_table string, status string, attempt int, rows_read bigint,
         rows_written bigint, rows_skipped bigint, rows_failed bigint, started_at timestamp_ntz,
-        completed_at timestamp_ntz, duration_seconds decimal(10,3), error_message string""",
+        completed_at timestamp_ntz, duration_seconds decimal(10,3), error_message string,
+        metadata string""",
     "error_log": """
         error_id bigint, run_id string, job_name string, error_type string, severity string,
         error_message string, stack_trace string, source_table string, target_table string,
-        record_count bigint, is_resolved boolean, occurred_at timestamp_ntz""",
+        record_count bigint, is_resolved boolean, resolution_notes string,
+        occurred_at timestamp_ntz, resolved_at timestamp_ntz""",
     "job_metrics": """
         metric_id bigint, run_id string, job_name string, metric_date date, metric_name string,
         metric_value decimal(20,4), metric_unit string, layer string,
@@ -39,7 +41,12 @@ JOURNAL_SCHEMAS = {
         missing_columns string, extra_columns string, retyped_columns string, status string,
         run_id string, validated_at timestamp_ntz""",
 }
-JOURNAL_KEYS = {"load_watermarks": "table_name", "execution_log": "log_id"}
+JOURNAL_KEYS = {
+    "load_watermarks": "table_name",
+    "execution_log": "log_id",
+    "error_log": "error_id",
+    "job_metrics": "metric_id",
+}
 
 
 @dataclass(frozen=True)

@@ -1,25 +1,25 @@
 """Changing some keys of a stored table while leaving its other files alone.
 
-A search that reads only the key columns finds the files to write anew. A table of less than one
-full file is simply rewritten, which is cheaper than the search and keeps it from fragmenting.
+Merged tables are kept in files by ranges of their key, from the first load on. Ids grow with time
+and changes gather on recent ones, so a search of the key columns finds few files to write anew.
+Each function returns the number of rows that it was given to store, not of those it had to copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import with_columns_of
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import upsert
-from tillhouse.session import materialize
-from tillhouse.storage import files
-from tillhouse.storage.table import Step, Table, Version, relative_path
+from tillhouse.session import interim_scope, materialize
+from tillhouse.storage.table import Step, Table, Version, clustered, relative_path
 
 
+@interim_scope()
 def merge_into(
     table: Table,
     incoming: DataFrame,
@@ -35,18 +35,17 @@ def merge_into(
     base = table.version()
     if base.includes(step):
         return 0
-    if _fits_one_file(table, base):
-        return table.commit(base, combine(table.read(base), incoming), keep=(), step=step)
     incoming = materialize(incoming)
-    keys = KeySet(incoming.select(key))
+    keys, layout = KeySet(incoming.select(key)), [*base.partition_by, *(cluster_by or [key])]
 
     def merged(stored: DataFrame) -> DataFrame:
         # Setting the other keys' rows aside pays only if that takes no shuffle of its own.
         if keys.is_small:
-            return _swap_rows(base, keys, combine(keys.rows_in(stored), incoming), stored)
-        return combine(stored, incoming)
+            return _swap_rows(keys, combine(keys.rows_in(stored), incoming), layout, stored)
+        return clustered(combine(stored, incoming), layout)
 
-    return _rewrite_files(table, base, keys, merged, cluster_by, step)
+    _rewrite_files(table, base, keys, merged, step)
+    return keys.size
 
 
 def upsert_into(
@@ -58,10 +57,11 @@ def upsert_into(
 ) -> int:
     """Apply ``upsert`` to a stored table, or create the table from its first load."""
     if not table.exists():
-        return table.replace(incoming, step=step)
+        return table.replace(incoming, step=step, cluster_by=[key])
     return merge_into(table, incoming, key, partial(upsert, key=key, recency=recency), step=step)
 
 
+@interim_scope()
 def replace_keys(
     table: Table,
     keys: KeySet,
@@ -70,22 +70,30 @@ def replace_keys(
     step: Step | None = None,
 ) -> int:
     """Remove all stored rows of ``keys`` and add ``rows`` in their place."""
-    base = table.version()
+    base, cluster_by = table.version(), cluster_by or keys.columns
     if base.includes(step):
         return 0
     if not base.number:
-        return table.replace(rows, step=step)
-    if _fits_one_file(table, base):
-        others = keys.other_rows_in(table.read(base))
-        return table.commit(base, others.unionByName(rows), keep=(), step=step)
-    swapped = partial(_swap_rows, base, keys, rows)
-    return _rewrite_files(table, base, keys, swapped, cluster_by, step)
+        return table.replace(rows, step=step, cluster_by=cluster_by)
+    rows = materialize(rows)
+    swapped = partial(_swap_rows, keys, rows, [*base.partition_by, *cluster_by])
+    _rewrite_files(table, base, keys, swapped, step)
+    return rows.count()
+
 
+def _swap_rows(
+    keys: KeySet, rows: DataFrame, layout: Sequence[str], stored: DataFrame
+) -> DataFrame:
+    """``stored`` with ``rows`` in place of those of ``keys``, and with the columns of both.
 
-def _swap_rows(base: Version, keys: KeySet, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``stored`` with ``rows`` in place of those of ``keys``. Few rows go into few files."""
+    Few keys are broadcast, so the other rows are copied in their order and without a shuffle.
+    Many keys need a shuffled join, after which all rows are sorted back into key ranges.
+    """
     others = with_columns_of(keys.other_rows_in(stored), rows.schema)
-    return others.unionByName(rows.hint("rebalance", *base.partition_by) if keys.is_small else rows)
+    rows = with_columns_of(rows, stored.schema)
+    if keys.is_small:
+        return others.unionByName(clustered(rows, layout))
+    return clustered(others.unionByName(rows), layout)
 
 
 def _rewrite_files(
@@ -93,28 +101,10 @@ def _rewrite_files(
     base: Version,
     keys: KeySet,
     change: Callable[[DataFrame], DataFrame],
-    cluster_by: Sequence[str],
     step: Step | None,
-) -> int:
-    """Write the files that hold any of ``keys`` anew, with ``change`` applied to their rows.
-
-    Few keys are broadcast, so the files' other rows are copied without a shuffle. Many keys
-    need a shuffled join, after which the rows are sorted back into key ranges. Either way, old
-    rows that no longer change stay apart from recent ones, and later merges pass them by.
-    """
+) -> None:
+    """Write the files that hold any of ``keys`` anew, with ``change`` applied to their rows."""
     located = table.read(base).select(*keys.columns, "_metadata.file_path")
     holders = keys.rows_in(located).select("file_path").distinct().collect()
-    touched = [relative_path(row.file_path) for row in holders]
-
-    rows = change(table.read(base, touched))
-    if not keys.is_small:
-        layout = [*base.partition_by, *(cluster_by or keys.columns)]
-        rows = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-    return table.commit(base, rows, table.paths_without(base, touched), step)
-
-
-def _fits_one_file(table: Table, version: Version) -> bool:
-    if version.partition_by:
-        return False
-    sizes = (files.size_in_bytes(table.spark, path) for path in table.locate(version.paths))
-    return all(total <= table.file_bytes for total in accumulate(sizes))
+    touched = sorted(relative_path(row.file_path) for row in holders)
+    table.commit(base, change(table.read(base, touched)), table.paths_without(base, touched), step)

@@ -7,8 +7,8 @@ published that lists the paths now making up the table::
     fact_sales/_versions/0000000002.json
 
 No data file is ever overwritten. Readers never see half a write, a job can replace the table it
-is reading, a failed job leaves the table as it was, and earlier versions stay readable. A table
-is meant to have one writer at a time; a second one fails when it finds its version taken.
+is reading, and a failed job leaves the table as it was. Of two writers, the second finds its
+version taken: an append or a rewrite then starts over, and any other change fails.
 """
 
 from __future__ import annotations
@@ -89,8 +89,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The numbered version, or the newest. Version 0 is the table before its first write."""
         if number is None:
-            newest = files.last_match(self.spark, f"{self.path}/_versions/[0-9]*.json")
-            number = int(newest.removesuffix(".json")) if newest else 0
+            number = files.last_number(self.spark, self._version_file)
         if number == 0:
             return Version()
         return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
@@ -115,15 +114,6 @@ class Table:
         rows = reader.option("basePath", self.path).parquet(*self.locate(paths))
         return rows.select(*(f"`{name}`" for name in version.schema.names))
 
-    def read_apart(self, version: Version, other: Version) -> DataFrame:
-        """The rows of ``version`` in the files that it does not share with ``other``."""
-
-        def own_files(one: Version, another: Version) -> set[str]:
-            rows = self.read(one, sorted(set(one.paths) - set(another.paths)))
-            return set(map(relative_path, rows.inputFiles()))
-
-        return self.read(version, sorted(own_files(version, other) - own_files(other, version)))
-
     def locate(self, paths: Sequence[str]) -> list[str]:
         return [f"{self.path}/{path}" for path in paths]
 
@@ -135,10 +125,19 @@ class Table:
         return sorted({*version.paths, *contents} - {*opened, *retired})
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), step: Step | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        step: Step | None = None,
+        cluster_by: Sequence[str] = (),
     ) -> int:
-        """Make ``rows`` the table's whole content, schema included."""
-        if partition_by:
+        """Make ``rows`` the table's whole content, schema included.
+
+        With ``cluster_by``, each file of a partition holds one sorted range of those columns.
+        """
+        if cluster_by:
+            rows = clustered(rows, [*partition_by, *cluster_by])
+        elif partition_by:
             # Keeps every task from writing into every folder; large partitions are still split.
             rows = rows.hint("rebalance", *partition_by)
         base = replace(self.version(), fields=(), partition_by=partition_by)
@@ -148,10 +147,19 @@ class Table:
         self, rows: DataFrame, partition_by: Sequence[str] = (), step: Step | None = None
     ) -> int:
         """Add ``rows``. Their new columns join the table, and are null in earlier rows."""
-        base = self.version()
-        if base.number == 0:
-            base = replace(base, partition_by=partition_by)
-        return self.commit(base, rows, keep=base.paths, step=step)
+
+        def add_to(base: Version) -> int:
+            if base.number == 0:
+                base = replace(base, partition_by=partition_by)
+            return self.commit(base, rows, keep=base.paths, step=step)
+
+        return self._on_newest(add_to)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Apply ``change`` to all rows, if there are any. No row appended meanwhile is lost."""
+        if not self.exists():
+            return 0
+        return self._on_newest(lambda base: self.commit(base, change(self.read(base)), keep=()))
 
     def commit(
         self, base: Version, rows: DataFrame, keep: Sequence[str], step: Step | None = None
@@ -182,10 +190,25 @@ class Table:
         )
         return written
 
+    def _on_newest(self, commit: Callable[[Version], int]) -> int:
+        """Start over for as long as another writer publishes its version first."""
+        while True:
+            base = self.version()
+            try:
+                return commit(base)
+            except FileExistsError:
+                if self.version().number == base.number:
+                    raise
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 
 
+def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` arranged so that each file written from them holds one range of ``columns``."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def relative_path(url: str) -> str:
     """A data file's path within its table, from the URL that Spark reports for it."""
     path = unquote(url)

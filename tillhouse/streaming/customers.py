@@ -10,27 +10,32 @@ from tillhouse.jobs.run import Run
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.scd2 import VERSION
 from tillhouse.plans.history import customer_history
+from tillhouse.session import materialize
 from tillhouse.sources.tables import CUSTOMERS
 from tillhouse.storage.lake import SILVER, STREAMS
 from tillhouse.storage.merge import replace_keys
+from tillhouse.storage.table import clustered
 from tillhouse.streaming.micro_batch import Batch, start
 
 HISTORY = "customer_history"
+STATE_ORDER = (CUSTOMERS.key, *CUSTOMERS.recency)
 
 
 def maintain_history(run: Run, raw_customers: DataFrame) -> StreamingQuery:
     """Fit each batch of customer rows into the type 2 history, however late they are.
 
     A late row can split, join or renumber versions, which the history alone cannot tell. So the
-    raw rows are kept too, and the customers in a batch get their history built anew from them.
+    raw rows are kept too, in ranges of customers. Each batch searches them once, and its
+    customers get their history built anew.
     """
     seen = run.lake.table(STREAMS, f"{HISTORY}/rows")
     history = run.lake.table(SILVER, HISTORY)
 
     def apply(batch: Batch) -> None:
-        batch.job.rows_read = seen.append(batch.rows, step=batch.step)
+        batch.job.rows_read = seen.append(clustered(batch.rows, STATE_ORDER), step=batch.step)
         customers = KeySet(batch.rows.select(CUSTOMERS.key))
-        versions = mask_for(run, history, customer_history(customers.rows_in(seen.read())))
+        affected = materialize(customers.rows_in(seen.read()))
+        versions = mask_for(run, history, customer_history(affected))
         batch.job.rows_written = replace_keys(
             history, customers, versions, [CUSTOMERS.key, VERSION], batch.step
         )

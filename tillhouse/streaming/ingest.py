@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,22 +31,20 @@ def ingest_files(run: Run, table: SourceTable, stream: DataFrame) -> StreamingQu
 
 def ingest_change_feed(run: Run, messages: DataFrame) -> StreamingQuery:
     """Store usable messages as typed changes, and set the others aside with body and verdict."""
-    changes, quarantine = run.lake.table(BRONZE, ORDER_CHANGES), run.lake.table(BRONZE, QUARANTINE)
-
-    def apply(batch: Batch) -> None:
-        parsed = parse_batch(batch)
-        usable = parsed.where(F.col("verdict") == OK)
-        unusable = parsed.where(F.col("verdict") != OK).select(*batch.rows.columns, "verdict")
-        batch.job.rows_written = changes.append(usable, step=batch.step)
-        batch.job.rows_skipped = quarantine.append(unusable, step=batch.step)
-
-    return start(run, ORDER_CHANGES, BRONZE, messages, apply)
+    return start(run, ORDER_CHANGES, BRONZE, messages, partial(store_messages, run))
 
 
-def parse_batch(batch: Batch) -> DataFrame:
-    """A batch's messages, each parsed once however the result is used.
+def store_messages(run: Run, batch: Batch) -> DataFrame:
+    """Append a batch's messages to bronze or to the quarantine, and return the usable ones.
 
-    Parsing costs far more than reading, so the messages are first spread over more tasks than
-    their few compressed files would get.
+    Parsing costs far more than reading. It is done once, and on more tasks than the messages'
+    few compressed files would get.
     """
-    return materialize(parse_messages(batch.rows.repartition("message_id")))
+    parsed = materialize(parse_messages(batch.rows.repartition("message_id")))
+    usable = parsed.where(F.col("verdict") == OK)
+    unusable = parsed.where(F.col("verdict") != OK).select(*batch.rows.columns, "verdict")
+    job = batch.job
+    job.rows_written = run.lake.table(BRONZE, ORDER_CHANGES).append(usable, step=batch.step)
+    job.rows_skipped = run.lake.table(BRONZE, QUARANTINE).append(unusable, step=batch.step)
+    job.rows_read = job.rows_written + job.rows_skipped
+    return usable

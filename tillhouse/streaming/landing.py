@@ -41,11 +41,6 @@ def _quality(table: SourceTable, run: Run, landing: Landing) -> StreamingQuery:
     return quality.monitor_extracts(run, table, landing.rows(table), rules)
 
 
-def _live_orders(run: Run, landing: Landing) -> StreamingQuery:
-    stored = LakeCatalog(run.lake).silver("sales_orders")
-    return orders.merge_change_feed(run, landing.messages(), stored)
-
-
 def _live_fact(run: Run, landing: Landing) -> StreamingQuery:
     products = LakeCatalog(run.lake).silver("products")
     return facts.maintain_fact(run, landing.rows(ORDER_LINES), landing.rows(ORDERS), products)
@@ -58,6 +53,6 @@ STREAM_JOBS: dict[str, Callable[[Run, Landing], StreamingQuery]] = {
     "silver_sales_orders": lambda run, new: orders.upsert_orders(run, new.rows(ORDERS)),
     "customer_history": lambda run, new: customers.maintain_history(run, new.rows(CUSTOMERS)),
     "daily_store_kpis": lambda run, new: kpis.maintain_daily_kpis(run, new.rows(ORDERS)),
-    "live_sales_orders": _live_orders,
+    "silver_order_changes": lambda run, new: orders.merge_change_feed(run, new.messages()),
     "live_fact_sales": _live_fact,
 }

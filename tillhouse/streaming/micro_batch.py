@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.run import Job, Run
+from tillhouse.session import interim_scope
 from tillhouse.storage.lake import STREAMS
 from tillhouse.storage.table import Step
 
@@ -42,7 +43,7 @@ def file_stream(
 
 
 def start(
-    run: Run, name: str, layer: str, stream: DataFrame, apply: Callable[[Batch], None]
+    run: Run, name: str, layer: str, stream: DataFrame, apply: Callable[[Batch], object]
 ) -> StreamingQuery:
     """Start or resume the job ``name``, whose progress is saved in the lake.
 
@@ -54,7 +55,7 @@ def start(
     def process(rows: DataFrame, number: int) -> None:
         # Batch numbers start again if the saved progress is lost, but then the query id is new.
         query_id = run.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with run.job(f"stream_{name}", layer) as job:
+        with run.job(f"stream_{name}", layer, metadata={"batch": number}) as job, interim_scope():
             apply(Batch(rows, Step(query_id, number), job))
 
     interval = run.settings.stream_interval

@@ -11,51 +11,41 @@ from tillhouse.jobs.silver import merge_rows
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.operators.frames import with_columns_of
 from tillhouse.plans.silver import SILVER_TABLES, clean_orders
-from tillhouse.sources.change_feed import DELETE_OP, OK
-from tillhouse.sources.tables import ORDERS
-from tillhouse.storage.lake import SILVER, Lake
-from tillhouse.storage.merge import upsert_into
-from tillhouse.streaming.ingest import parse_batch
+from tillhouse.sources.change_feed import DELETE_OP, DELETED, LOG_POSITION
+from tillhouse.sources.tables import LANDED_AT, ORDERS
+from tillhouse.storage.lake import SILVER
+from tillhouse.streaming.ingest import store_messages
 from tillhouse.streaming.micro_batch import Batch, start
 
-LIVE_ORDERS = "live_sales_orders"
-LOG_ORDER = ("lsn", "message_id")
+SILVER_ORDERS = SILVER_TABLES["sales_orders"]
 
 
 def upsert_orders(run: Run, raw_orders: DataFrame) -> StreamingQuery:
     """Clean each batch and merge it into silver. An older version overwrites nothing."""
-    table = SILVER_TABLES["sales_orders"]
 
     def apply(batch: Batch) -> None:
         now = run.now()
-        merge_rows(run, batch.job, table, table.build(batch.rows, now), now, batch.step)
+        rows = SILVER_ORDERS.build(batch.rows, now)
+        merge_rows(run, batch.job, SILVER_ORDERS, rows, now, batch.step)
 
     return start(run, "silver_sales_orders", SILVER, raw_orders, apply)
 
 
-def merge_change_feed(run: Run, messages: DataFrame, orders: DataFrame) -> StreamingQuery:
-    """Apply inserts, updates and deletes to the live orders, in the order of the source's log.
+def merge_change_feed(run: Run, messages: DataFrame) -> StreamingQuery:
+    """Store messages in bronze, and apply them to the silver orders in the source's log order.
 
-    The first start stores the silver ``orders`` to build on. A deleted order stays as a marker
-    with its log position, so that an older message that comes late cannot bring it back. Columns
-    that messages do not carry become null.
+    An order that a message has decided remembers the message's log position, and yields neither
+    to an older message nor to any extract. A deleted one stays as a marker that gold and reports
+    leave out, so nothing late can bring it back. Columns that messages lack become null.
     """
-    table = run.lake.table(SILVER, LIVE_ORDERS)
-    if not table.exists():
-        unplaced = orders.withColumns({name: F.lit(None).cast("bigint") for name in LOG_ORDER})
-        run.publish(SILVER, LIVE_ORDERS, unplaced.withColumn("_deleted", F.lit(False)))
+    bookkeeping = (F.col("lsn"), F.col("message_id"), F.col("op") == DELETE_OP)
+    marks = dict(zip((*LOG_POSITION, DELETED), bookkeeping, strict=True))
 
     def apply(batch: Batch) -> None:
-        schema = table.version().schema
-        usable = parse_batch(batch).where(F.col("verdict") == OK)
-        deciding = latest_per_key(usable, [ORDERS.key], LOG_ORDER)
-        changes = deciding.withColumn("_deleted", F.col("op") == DELETE_OP)
-        rows = clean_orders(with_columns_of(changes, schema)).select(*schema.names)
-        batch.job.rows_written = upsert_into(table, rows, ORDERS.key, LOG_ORDER, batch.step)
+        usable = store_messages(run, batch).withColumns({**marks, LANDED_AT: F.col("enqueued_at")})
+        deciding = latest_per_key(usable, [ORDERS.key], LOG_POSITION)
+        columns = ORDERS.declared_types
+        rows = clean_orders(with_columns_of(deciding, columns).select(*columns.names, *marks))
+        merge_rows(run, batch.job, SILVER_ORDERS, rows, run.now(), batch.step)
 
-    return start(run, LIVE_ORDERS, SILVER, messages, apply)
-
-
-def live_orders(lake: Lake) -> DataFrame:
-    """The orders that exist according to the change feed."""
-    return lake.table(SILVER, LIVE_ORDERS).read().where(~F.col("_deleted")).drop("_deleted")
+    return start(run, "silver_order_changes", SILVER, messages, apply)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.catalog import Catalog
 from tillhouse.functions.dates import instant
 from tillhouse.functions.numeric import first_match
 from tillhouse.session import run_concurrently, scratch_folder
+from tillhouse.sources.change_feed import CHANGE_FEED, MESSAGE_SCHEMA
 from tillhouse.sources.tables import LANDED_AT
 from tillhouse.storage import files
 from tillhouse.streaming.micro_batch import file_stream
@@ -47,6 +49,10 @@ class Archive:
         return file_stream(spark, landing, self.schema)
 
 
+def archived_messages(catalog: Catalog) -> Archive:
+    return Archive(catalog.control(CHANGE_FEED), MESSAGE_SCHEMA, arrived_at="enqueued_at")
+
+
 def replay(
     start: Callable[..., StreamingQuery], *archives: Archive, deliveries: int = DELIVERIES
 ) -> None:
