@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -48,7 +49,8 @@ def tangled_texts() -> list[str]:
         for _ in range(copies):
             words = prose(seed, 120).split()
             for _ in range(draw.choice([0, 1, 1, 2, 4])):
-                words[draw.randrange(len(words))] = draw.choice(["", "X", "x y", prose(draw.random(), 1)])
+                edit = draw.choice(["", "X", "x y", prose(draw.randrange(10**6), 1)])
+                words[draw.randrange(len(words))] = edit
             texts.append(" ".join(words))
     chain = prose(50, 300).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 4)]
@@ -75,11 +77,22 @@ def test_small_blocks_give_what_comparing_all_pairs_gives(similarity, count_link
     monkeypatch.setattr(jaccard_join, "ROW_BLOCK_ONES", 8_000)
     texts, shown = tangled_texts(), len(RESULT) if count_links else -1
     groups = similarity_groups(numbered(texts).repartition(3), similarity, count_links)
-    assert values(groups, *RESULT[:shown]) == [row[:shown] for row in brute_force(texts, similarity)]
+    expected = [row[:shown] for row in brute_force(texts, similarity)]
+    assert values(groups, *RESULT[:shown]) == expected
+
+
+def test_a_large_group_of_close_copies_is_counted_without_any_product(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "ROW_BLOCK_ONES", 8_000)
+    texts = [f"{prose(0, 100)} serial{n}" for n in range(500)]
+    with patch.object(jaccard_join, "_multiply", wraps=jaccard_join._multiply) as multiply:
+        groups = similarity_groups(numbered(texts))
+    assert values(groups, "component_id", "n_links") == [(0, 499)] * 500
+    assert multiply.call_args.args[0].isEmpty()
 
 
 def test_a_pair_exactly_on_the_threshold_links():
-    texts = [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in zip("aabb", (90, 100, 89, 100))]
+    sets = ("a", 90), ("a", 100), ("b", 89), ("b", 100)
+    texts = [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in sets]
     groups = similarity_groups(numbered(texts), Similarity(1, 0.9))
     assert values(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 

@@ -8,6 +8,7 @@ show which small part of that product can hold a link:
 2. Two linked rows share a column among their rarest (1 - t) * s + 1, their prefixes.
 3. Rows are gathered into blocks of bounded size, similar ones together. Two blocks are multiplied
    only if their prefixes meet at fitting sizes, and only in the rows for which they do.
+   Rows close to one central row need no product with each other.
 4. A task multiplies one such tile, and returns one record per linked row rather than the pairs.
 
 N-grams and sets are known by 64-bit hashes. Nothing else is approximate, sampled or capped.
@@ -84,9 +85,8 @@ def similarity_groups(
     """Join ``docs`` to themselves, and describe every row's links.
 
     Args:
-        count_links: Counting needs the overlap of every two distinct near copies, so a group of
-            them costs its size squared, spread over many tasks. Without it, rows that link to
-            one common row are not compared with each other, and the groups are the same.
+        count_links: Without it the groups are the same, and large ones are cheaper: near copies
+            skip their product if they link to a central one, not only if they are twice as close.
 
     Returns:
         For every row its ``doc_id`` and ``rank``, the size ``n_shingles`` of its set, the
@@ -110,13 +110,10 @@ def similarity_groups(
     matrix = settle(matrix)
 
     prefixes = settle(_prefixes(matrix, similarity).withColumn("weight", weight))
-    if not count_links:
-        prefixes = settle(_tie_to_leaders(prefixes, matrix, similarity))
-    placed = settle(_place(prefixes, total // ROW_BLOCK_ONES + 1))
-    ends = F.explode(F.array("row", "leader")).alias("row")
-    ties = placed.where("tied").select(ends, F.col("leader").alias("root"), F.lit(0).alias("links"))
-    found = _multiply(_tiles(placed, similarity), matrix, similarity)
-    found = settle(found if count_links else found.unionByName(ties.distinct()))
+    cores = settle(_cores(prefixes, matrix, similarity, as_cliques=count_links))
+    placed = settle(_place(prefixes.join(cores, "row", "left"), total // ROW_BLOCK_ONES + 1))
+    products = _multiply(_tiles(placed, similarity), matrix, similarity)
+    found = settle(products.unionByName(_links_in_cores(placed)))
 
     groups = sets.join(_components(found, linkable), "row", "left").select(
         "row",
@@ -205,7 +202,8 @@ def _prefixes(matrix: DataFrame, similarity: Similarity) -> DataFrame:
 
     The ``leader`` is the least row that has any of these columns, which near copies mostly agree
     on. A row is ``passive`` if it shares too little to link with a row as large as itself; two
-    passive rows therefore never link.
+    passive rows therefore never link. ``shared`` is the part of its columns that other rows have
+    too, and ``rarest`` the fewest rows that have one of those.
     """
     ones = matrix.select("row", "size", F.explode("columns").alias("column"))
     columns = ones.groupBy("column").agg(F.count("*").alias("rows"), F.min("row").alias("leader"))
@@ -219,29 +217,53 @@ def _prefixes(matrix: DataFrame, similarity: Similarity) -> DataFrame:
         F.collect_list("column").alias("prefix"),
         F.min("leader").alias("leader"),
         (~similarity.links(F.max("bound"), 2 * F.col("size"))).alias("passive"),
-        F.lit(False).alias("tied"),
+        (F.max("bound") / F.col("size")).alias("shared"),
+        F.min("rows").alias("rarest"),
     )
 
 
-def _tie_to_leaders(prefixes: DataFrame, matrix: DataFrame, similarity: Similarity) -> DataFrame:
-    """Mark the rows that link to their leader as ``tied``. Those of one leader are connected."""
-    leaders = matrix.select(F.col("row").alias("leader"), F.col("columns").alias("of_leader"))
-    rows = lookup(prefixes.join(matrix.select("row", "columns"), "row"), leaders, "leader")
-    overlap = F.size(F.array_intersect("columns", "of_leader")).cast("long")
-    rows = rows.withColumn("overlap", overlap)
-    tied = similarity.links(F.col("overlap"), F.col("size") + F.size("of_leader"))
-    return rows.withColumn("tied", tied).select(prefixes.columns)
+def _cores(
+    prefixes: DataFrame, matrix: DataFrame, similarity: Similarity, as_cliques: bool
+) -> DataFrame:
+    """Each ``row`` of a large family that lies close to its ``centre``, its most typical row.
+
+    The rows of a core link to the centre, so they are connected. ``as_cliques``, they are within
+    half the allowed distance of it; as the Jaccard distance is a metric, they then all link.
+    """
+    typical = F.max_by("row", F.struct("shared", "rarest", "row")).alias("centre")
+    families = prefixes.groupBy("leader").agg(F.sum("weight").alias("load"), typical)
+    centres = matrix.select(F.col("row").alias("centre"), F.col("columns").alias("central"))
+    centres = settle(families.where(_is_large())).join(centres, "centre")
+
+    rows = lookup(prefixes.select("row", "leader").join(matrix, "row"), centres, "leader", "inner")
+    rows = rows.withColumn("overlap", F.size(F.array_intersect("columns", "central")).cast("long"))
+    overlap = F.col("overlap")
+    union = F.col("size") + F.size("central") - overlap
+    is_close = similarity.reached(2 * overlap - union if as_cliques else overlap, union)
+    return rows.where(is_close).select("row", "centre", "copies")
+
+
+def _links_in_cores(placed: DataFrame) -> DataFrame:
+    """What ``_multiply`` would find between the rows of a core that do not meet in any tile."""
+    rows = placed.where(F.isnotnull("centre"))
+    shelves = rows.where("quiet").groupBy("shelf").agg(F.sum("copies").alias("all_copies"))
+    links = F.zeroifnull(F.col("all_copies") - F.col("copies")).alias("links")
+    return lookup(rows, shelves, "shelf").select("row", F.col("centre").alias("root"), links)
+
+
+def _is_large() -> Column:
+    return F.col("load") > ROW_BLOCK_ONES * LARGE_FAMILY
 
 
 def _place(prefixes: DataFrame, common_blocks: int) -> DataFrame:
     """Put each row on a ``shelf``, into one ``part`` of its ``parts``. A part is a block of rows.
 
     A family is the rows with one leader. Small ones share shelves of one block. A large one has
-    shelves of its own; on a ``quiet`` one, its passive or tied rows need not meet each other.
+    shelves of its own; on a ``quiet`` one, its passive rows or its core need not meet each other.
     """
-    rows = prefixes.withColumn("family", F.xxhash64("leader", "passive", "tied"))
+    rows = prefixes.withColumn("family", F.xxhash64("leader", "passive", "centre"))
     loads = rows.groupBy("family").agg(F.sum("weight").alias("load"))
-    rows = lookup(rows, loads.where(F.col("load") > ROW_BLOCK_ONES * LARGE_FAMILY), "family")
+    rows = lookup(rows, loads.where(_is_large()), "family")
     is_large = F.isnotnull("load")
     parts = F.coalesce(F.ceil(F.col("load") / ROW_BLOCK_ONES), F.lit(1))
     return rows.withColumns(
@@ -249,7 +271,7 @@ def _place(prefixes: DataFrame, common_blocks: int) -> DataFrame:
             "shelf": F.when(is_large, F.col("family")).otherwise(F.pmod("family", common_blocks)),
             "parts": parts,
             "part": F.pmod("row", parts),
-            "quiet": is_large & (F.col("passive") | F.col("tied")),
+            "quiet": is_large & (F.col("passive") | F.isnotnull("centre")),
         }
     )
 
