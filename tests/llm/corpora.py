@@ -62,7 +62,7 @@ def odd_corpus() -> DataFrame:
     nothing = F.lit(None).cast("string")
     extras = [F.lit(name).alias(name) for name in CLASHING_NAMES]
     notes = F.create_map(F.lit("k"), F.lit(1)).alias("notes")
-    return corpus(ODD_ROWS).select("*", nothing.alias("lang"), nothing.alias("source"), notes, *extras)
+    return corpus(ODD_ROWS).select("*", *map(nothing.alias, ("lang", "source")), notes, *extras)
 
 
 def empty_corpus() -> DataFrame:

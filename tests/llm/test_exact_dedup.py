@@ -47,11 +47,12 @@ def test_the_directory_doubles_only_for_a_bucket_with_one_slot():
 
 
 @pytest.mark.parametrize("key_mask", [exact_dedup.KEY_MASK, 0b11 << 58])
-def test_splits_a_hot_text_and_colliding_keys_change_no_verdict(spark, tmp_path, monkeypatch, key_mask):
+def test_hot_texts_and_colliding_keys_change_no_verdict(spark, tmp_path, monkeypatch, key_mask):
     monkeypatch.setattr(exact_dedup, "KEY_MASK", key_mask)
     draw = random.Random(0)
     texts = [prose(0 if n % 3 == 0 else draw.randrange(250), 8) for n in range(600)]
-    texts = [text.replace(" ", draw.choice([" ", "\t", " \r\n", "\v\f", "\xa0"])) for text in texts]
+    gaps = " ", "\t", " \r\n", "\v\f", "\xa0"
+    texts = [text.replace(" ", draw.choice(gaps)) for text in texts]
     texts += ["edge", " edge", "edge\n", "edge ", "Edge"]
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         verdicts = TextIndex(spark, str(tmp_path), 20_000).add(numbered(texts).repartition(3))

@@ -40,12 +40,12 @@ def test_winnowing_finds_exactly_the_runs_that_comparing_all_windows_finds(min_r
 
 def test_the_first_in_rank_keeps_a_run_and_repeats_do_not_count():
     run = "one\ntwo\nthree"
-    docs = corpus([(None, run), (7, run), (7, run), (9, f"own\n{run}\nend"), (8, "one\ntwo\nother")])
+    docs = corpus([(None, run), (7, run), (7, run), (9, f"own\n{run}\nend"), (8, "one\ntwo\nx")])
     assert values(remove_repeated_lines(docs)) == [
         (None, "", [0, 1, 2]),
         (7, run, []),
         (7, run, []),
-        (8, "one\ntwo\nother", []),
+        (8, "one\ntwo\nx", []),
         (9, "own\nend", [1, 2, 3]),
     ]
 

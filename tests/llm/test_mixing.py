@@ -5,7 +5,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_ROWS, assert_passes_columns_on, empty_corpus, odd_corpus
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_passes_columns_on,
+    empty_corpus,
+    numbered,
+    odd_corpus,
+)
 from tests.support.frames import frame, in_order, values
 from tillhouse.llm import mixing
 from tillhouse.llm.mixing import cycling_weights, mix_sources, prose_share
@@ -31,7 +37,8 @@ def test_what_a_full_source_cannot_give_is_shared_until_no_target_is_too_high():
 
 def test_the_mix_equals_sorting_each_source_by_key(monkeypatch):
     monkeypatch.setattr(mixing, "BANDS_PER_LOG", 2)
-    rows = [(n, "w " * (1 + n % 23), ("hot", "hot", "cold", None, "hot")[n % 5]) for n in range(900)]
+    sources = "hot", "hot", "cold", None, "hot"
+    rows = [(n, "w " * (1 + n % 23), sources[n % 5]) for n in range(900)]
     docs, quality = frame(DOCS, rows), F.col("doc_id") % 7 + 1
     mix = mix_sources(docs.repartition(5), cycling_weights(docs, (1, 2, 3)), quality=quality)
     keys = dict(values(docs.select("doc_id", mixing._sampling_key(quality, 0))))
@@ -45,7 +52,8 @@ def test_the_mix_equals_sorting_each_source_by_key(monkeypatch):
             expected[draw.doc_id] = epochs + (rest >= draw.size / 2)
             assert draw.copies == expected[draw.doc_id]
             rest -= draw.size
-        assert sum(draw.size * draw.copies for draw in draws) == pytest.approx(draws[0].target, abs=12)
+        taken = sum(draw.size * draw.copies for draw in draws)
+        assert taken == pytest.approx(draws[0].target, abs=12)
     assert Counter(values(mix.documents, "doc_id")) == +expected
 
 
@@ -54,11 +62,12 @@ def test_documents_are_drawn_in_proportion_to_their_quality():
     quality = F.lit([4.0, 1.0, None])[(F.col("doc_id") % 3).cast("int")]
     mix = mix_sources(docs, frame(WEIGHTS, [("only", 1)]), share=0.03, quality=quality)
     drawn = Counter(doc_id % 3 for doc_id in values(mix.documents, "doc_id"))
-    assert drawn.total() == 900 and drawn[0] / drawn[1] == pytest.approx(4, rel=0.2) and not drawn[2]
+    assert drawn.total() == 900 and not drawn[2]
+    assert drawn[0] / drawn[1] == pytest.approx(4, rel=0.2)
 
 
 def test_prose_weighs_more_than_shouting():
-    docs = frame(DOCS, [(0, "plain façade", ""), (1, "BUY!! now!", ""), (2, "", ""), (3, None, "")])
+    docs = numbered(["plain façade", "BUY!! now!", "", None])
     assert values(docs.select("doc_id", prose_share())) == [(0, 1), (1, 0.4), (2, None), (3, None)]
 
 

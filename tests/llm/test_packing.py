@@ -80,10 +80,10 @@ def test_odd_rows_survive_the_round_trip_through_sequences():
 
     packed = pack_pieces(token_pieces(odd_corpus(), path, 1000, end_id=1), 1000)
     sequences = dict(values(assemble_sequences(packed), "sequence_id", "ids"))
-    found = [
-        (row.doc_id, row.piece, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])
-        for row in packed.collect()
-    ]
+    found = []
+    for row in packed.collect():
+        ids = sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]
+        found.append((row.doc_id, row.piece, row.start, ids))
     assert in_order(found) == in_order(expected) and max(fills(packed)) == 1000
 
 
