@@ -67,23 +67,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def interim_folder(spark: SparkSession) -> str:
+    """A scratch folder that lasts until the surrounding ``interim_scope`` ends, if there is one."""
+    folder = scratch_folder(spark, "interim")
+    if (made := _interim_folders.get()) is not None:
+        made.append((spark, folder))
+    return folder
+
+
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage.
 
     Unlike a checkpoint, a Parquet table tells the planner its true size, so a later join
     broadcasts it exactly when it is small.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "interim")
-    if (made := _interim_folders.get()) is not None:
-        made.append((spark, folder))
-    rows.write.parquet(folder, partitionBy=partition_by)
+    folder = interim_folder(spark)
+    rows.write.parquet(folder, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def interim_scope() -> Iterator[None]:
-    """Remove the folders that ``materialize`` makes within a piece of work, once it has ended.
+    """Remove the interim folders that a piece of work makes, once it has ended.
 
     They are of no use afterwards, and may hold personal data that the stored tables mask.
     """
