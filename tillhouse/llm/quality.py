@@ -23,6 +23,7 @@ from tillhouse.operators.joins import lookup
 
 # Listing all features of a text takes several hundred bytes per byte of it.
 LISTING_BYTES = 256 << 10
+STUTTER, NO_WORDS = 0, 1
 BAG = "array<struct<bucket: int, share: float>>"
 
 
@@ -30,7 +31,8 @@ BAG = "array<struct<bucket: int, share: float>>"
 class SubwordFeatures:
     """How texts become buckets. Case and punctuation are kept, as they betray junk.
 
-    Every pair of two equal words shares bucket 0, so that stuttering is learned once for all words.
+    Every pair of two equal words shares one bucket, so that stuttering is learned once for all
+    words. Another bucket is the one feature of a text without words.
     """
 
     buckets: int = 1 << 19
@@ -53,11 +55,13 @@ class SubwordFeatures:
         return np.concatenate(owners), self._bucket(np.concatenate(hashes))
 
     def of_pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each pair of neighbouring words, the index of its text and its bucket."""
+        """The index of the text and the bucket of each pair of words, and of each lack of any."""
         hashes, inside = words.hashes(), words.owners[:-1] == words.owners[1:]
         first, second = hashes[:-1][inside], hashes[1:][inside]
-        buckets = np.where(first == second, 0, self._bucket(first * GOLDEN + second))
-        return words.owners[1:][inside], buckets
+        buckets = np.where(first == second, STUTTER, self._bucket(first * GOLDEN + second))
+        wordless = np.flatnonzero(words.counts == 0)
+        owners = np.append(words.owners[1:][inside], wordless)
+        return owners, np.append(buckets, np.full(len(wordless), NO_WORDS))
 
     def bags(self, texts: pa.Array) -> pa.Array:
         """For each text, its distinct buckets and the share of its features in each."""
@@ -66,20 +70,23 @@ class SubwordFeatures:
     def _bags(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
         word, bucket = self.of_words(words.distinct)
-        per_word = as_lists(bucket[np.argsort(word)], np.bincount(word)).take(words.codes)
+        uses, times = np.unique(words.owners << 32 | words.codes, return_counts=True)
+        per_use = as_lists(bucket[np.argsort(word)], np.bincount(word)).take(uses & 0xFFFFFFFF)
+        use = pc.list_parent_indices(per_use).to_numpy()
         pair_owners, pair_buckets = self.of_pairs(words)
-        owners = np.append(words.owners[pc.list_parent_indices(per_word).to_numpy()], pair_owners)
-        buckets = np.append(per_word.flatten().to_numpy(), pair_buckets)
+        owners = np.append(uses[use] >> 32, pair_owners)
+        buckets = np.append(per_use.flatten().to_numpy(), pair_buckets)
+        counts = np.append(times[use], np.ones(len(pair_owners)))
 
-        cells, counts = np.unique(owners * self.buckets + buckets, return_counts=True)
+        cells, cell = np.unique(owners * self.buckets + buckets, return_inverse=True)
         owner, bucket = np.divmod(cells, self.buckets)
-        share = counts / np.bincount(owners)[owner]
+        share = np.bincount(cell, counts) / np.bincount(owners, counts)[owner]
         fields = [bucket.astype(np.int32), share.astype(np.float32)]
         entries = pa.StructArray.from_arrays(fields, ["bucket", "share"])
         return as_lists(entries, np.bincount(owner, minlength=len(texts)))
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
-        return 1 + (scrambled(hashes) % np.uint64(self.buckets - 1)).astype(np.int64)
+        return 2 + (scrambled(hashes) % np.uint64(self.buckets - 2)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -89,7 +96,8 @@ class QualityModel:
     Attributes:
         logits: Each bucket's embedding multiplied by the output layer. The mean of these over a
             text equals the output for its mean embedding, and is cheaper to take.
-        bias: The logits of a text without words.
+        bias: The logits of how common each label is. They are not learned further, so a text
+            without known features is taken for an ordinary one.
     """
 
     features: SubwordFeatures
@@ -101,7 +109,7 @@ class QualityModel:
         words = Words(texts)
         totals = words.totals(as_matrix(self._word_totals(words.distinct)))
         totals += self._totals(*self.features.of_pairs(words), len(texts))
-        return _softmax(totals[:, 1:] / np.maximum(totals[:, :1], 1) + self.bias)[:, 1]
+        return _softmax(totals[:, 1:] / totals[:, :1] + self.bias)[:, 1]
 
     @cached_property
     def _word_totals(self) -> WordMemo:
@@ -163,7 +171,7 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row with its ``score``: from its text alone, the probability of label 1.
 
-    A text without words has the score of the model's bias.
+    A text without words scores like such examples did, or if there were none, the share of label 1.
     """
     return unboxed(_scored(docs, model), score=F.col("score"))
 
@@ -185,9 +193,9 @@ def _fit(examples: pa.Table, training: Training) -> QualityModel:
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((training.features.buckets, training.dimensions), np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
-    bias = np.zeros(2)
-
     labels = examples["label"].to_pylist()
+    bias = np.log([labels.count(0) + 1, labels.count(1) + 1])
+
     bags = [[part.to_numpy() for part in bag.values.flatten()] for bag in examples["bag"]]
     by_id = pc.sort_indices(examples["doc_id"]).to_numpy().copy()
     epochs = max(training.epochs, -(-training.min_steps // max(len(by_id), 1)))
@@ -199,10 +207,9 @@ def _fit(examples: pa.Table, training: Training) -> QualityModel:
         mean = shares @ vectors
         error = rate * (np.eye(2)[labels[example]] - _softmax(mean @ output + bias))
         # Scaled so that the text's mean moves by one step, however many features share it.
-        pull = shares / max(shares @ shares, np.finfo(np.float32).tiny)
+        pull = shares / (shares @ shares)
         embeddings[buckets] = vectors + np.outer(pull, (output @ error).astype(np.float32))
         output += np.outer(mean, error)
-        bias += error
     return QualityModel(training.features, embeddings @ output.astype(np.float32), bias)
 
 
