@@ -8,14 +8,19 @@ name, and an empty table gives an empty one.
 
 from __future__ import annotations
 
+import uuid
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.corpus import read_table, settle
+from tillhouse.llm.corpus import read_table
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.packing import pack_pieces
 from tillhouse.llm.quality import drop_low_quality, train_quality_model
 from tillhouse.llm.queries import SEQUENCE_LENGTH, quality_labels, standard_mix, standard_pieces
+from tillhouse.session import build_session, interim_scope, scratch_folder
+from tillhouse.storage import files
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +58,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result under its name in ``output``.
+
+    ``output`` defaults to a new place in the session's shared folder. Given one that an
+    interrupted run has used, the work goes on after the last stage that was finished.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{output}/{name}"):
+            draft = f"{output}/draft-{uuid.uuid4().hex}"
+            with interim_scope():
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            files.publish(spark, draft, f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results of the stages")
+    options = parser.parse_args()
+    run(build_session(), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()

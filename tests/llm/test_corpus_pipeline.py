@@ -7,8 +7,9 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, assert_passes_columns_on, empty_corpus, odd_corpus, prose
 from tests.support.frames import values
+from tests.support.outages import failing_once
 from tests.support.shop import write_file
-from tillhouse.llm.corpus import read_table, settle
+from tillhouse.llm.corpus import read_table
 
 CLEAN = {key: prose(key, 150) for key in range(60)}
 # Junk made up for the test.
@@ -27,15 +28,13 @@ def folder(tmp_path_factory) -> str:
     return str(path)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, monkeypatch):
-    results = []
+def test_each_stage_acts_once_on_what_the_one_before_kept(spark, folder, tmp_path):
+    with failing_once(corpus_pipeline, "standard_mix"), pytest.raises(OSError):
+        corpus_pipeline.run(spark, folder, str(tmp_path))
+    with failing_once(corpus_pipeline, "drop_near_duplicates"):
+        packed = corpus_pipeline.run(spark, folder, str(tmp_path))
 
-    def settle_and_record(docs):
-        results.append(settle(docs))
-        return results[-1]
-
-    monkeypatch.setattr(corpus_pipeline, "settle", settle_and_record)
-    packed = corpus_pipeline.run(spark, folder)
+    results = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
     good, unique, distinct, mixed, pieces = (values(result, "doc_id") for result in results)
     assert good == [*CLEAN, *EXACT_COPIES, *NEAR_COPIES]
     assert unique == [*CLEAN, *NEAR_COPIES]

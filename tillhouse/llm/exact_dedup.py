@@ -23,7 +23,7 @@ from tillhouse.llm.corpus import document_rank, kept_documents, settle, sized_lo
 from tillhouse.llm.hash_directory import Directory
 from tillhouse.llm.workers import Batches, per_task
 from tillhouse.operators.joins import lookup
-from tillhouse.session import scratch_folder
+from tillhouse.session import interim_folder
 from tillhouse.storage.files import last_match, publish_text, read_text
 
 KEY_BITS = 60
@@ -201,7 +201,7 @@ class TextIndex:
 
 def find_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The verdicts of ``TextIndex.add`` from a new index in the session's shared folder."""
-    return TextIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "index")).add(docs)
+    return TextIndex(docs.sparkSession, interim_folder(docs.sparkSession)).add(docs)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
