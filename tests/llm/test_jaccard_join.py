@@ -81,12 +81,14 @@ def test_small_blocks_give_what_comparing_all_pairs_gives(similarity, count_link
     assert values(groups, *RESULT[:shown]) == expected
 
 
-def test_a_large_group_of_close_copies_is_counted_without_any_product(monkeypatch):
+def test_many_close_copies_and_many_distant_ones_need_no_product(monkeypatch):
     monkeypatch.setattr(jaccard_join, "ROW_BLOCK_ONES", 8_000)
     texts = [f"{prose(0, 100)} serial{n}" for n in range(500)]
+    texts += [f"{prose(0, 85)} other{n} {prose(n + 1, 15)}" for n in range(200)]
     with patch.object(jaccard_join, "_multiply", wraps=jaccard_join._multiply) as multiply:
         groups = similarity_groups(numbered(texts))
-    assert values(groups, "component_id", "n_links") == [(0, 499)] * 500
+    alone = [(doc_id, 0) for doc_id in range(500, 700)]
+    assert values(groups, "component_id", "n_links") == [(0, 499)] * 500 + alone
     assert multiply.call_args.args[0].isEmpty()
 
 

@@ -94,8 +94,8 @@ def similarity_groups(
         ``first`` rank so reachable, and if counted ``n_links``, the other rows it links with.
     """
     members = settle(_describe(docs, similarity.width))
-    sets = members.where(F.col("size") > 0).groupBy("row", "size")
-    sets = settle(sets.agg(F.min("rank").alias("rank"), F.count("*").alias("copies")))
+    of_set = F.min("size").alias("size"), F.min("rank").alias("rank"), F.count("*").alias("copies")
+    sets = settle(members.where(F.col("size") > 0).groupBy("row").agg(*of_set))
     linkable = settle(_linkable(docs, sets, similarity))
     weight = F.greatest("size", F.lit(LEAST_WEIGHT))
     count, total = linkable.agg(F.count("*"), F.zeroifnull(F.sum(weight))).first()
@@ -202,7 +202,7 @@ def _prefixes(matrix: DataFrame, similarity: Similarity) -> DataFrame:
 
     The ``leader`` is the least row that has any of these columns, which near copies mostly agree
     on. A row is ``passive`` if it shares too little to link with a row as large as itself; two
-    passive rows therefore never link. ``shared`` is the part of its columns that other rows have
+    passive rows therefore never link. ``shared`` is the number of its columns that other rows have
     too, and ``rarest`` the fewest rows that have one of those.
     """
     ones = matrix.select("row", "size", F.explode("columns").alias("column"))
@@ -217,7 +217,7 @@ def _prefixes(matrix: DataFrame, similarity: Similarity) -> DataFrame:
         F.collect_list("column").alias("prefix"),
         F.min("leader").alias("leader"),
         (~similarity.links(F.max("bound"), 2 * F.col("size"))).alias("passive"),
-        (F.max("bound") / F.col("size")).alias("shared"),
+        F.max("bound").alias("shared"),
         F.min("rows").alias("rarest"),
     )
 
@@ -230,7 +230,8 @@ def _cores(
     The rows of a core link to the centre, so they are connected. ``as_cliques``, they are within
     half the allowed distance of it; as the Jaccard distance is a metric, they then all link.
     """
-    typical = F.max_by("row", F.struct("shared", "rarest", "row")).alias("centre")
+    typicality = F.struct(F.col("shared") / F.col("size"), "rarest", "row")
+    typical = F.max_by("row", typicality).alias("centre")
     families = prefixes.groupBy("leader").agg(F.sum("weight").alias("load"), typical)
     centres = matrix.select(F.col("row").alias("centre"), F.col("columns").alias("central"))
     centres = settle(families.where(_is_large())).join(centres, "centre")
@@ -281,9 +282,10 @@ def _tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
     ones = placed.withColumn("column", F.explode("prefix"))
     shelf = F.struct("shelf", "parts").alias("other")
     stock = ones.groupBy("column", shelf)
-    stock = stock.agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    size = F.col("size")
-    fits = similarity.reached(F.col("most"), size) & similarity.reached(size, F.col("least"))
+    stock = stock.agg(F.min("size").alias("least"), F.max("shared").alias("most_shared"))
+    # The best case on the other shelf: its smallest row, with the largest overlap possible.
+    overlap = F.least("shared", "most_shared")
+    fits = similarity.links(overlap, F.col("size") + F.greatest("least", overlap))
     elsewhere = F.col("shelf") != F.col("other.shelf")
     away = lookup(ones, stock, "column", "inner").where(fits & elsewhere)
 
