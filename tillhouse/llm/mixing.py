@@ -113,10 +113,11 @@ def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """
     weight = F.when(F.col("weight") > 0, F.col("weight"))
     limit = F.col("source_size") * float(max_epochs)
-    filling = Window.orderBy((limit / weight).asc_nulls_last(), "origin")
+    turn = F.struct(weight.isNull(), limit / weight, "origin")
+    filling = Window.orderBy(turn)
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    remaining = filling.rowsBetween(0, Window.unboundedFollowing)
+    remaining = Window.orderBy(turn.desc()).rowsBetween(Window.unboundedPreceding, 0)
 
     budget = F.sum("source_size").over(everything) * float(share)
     level = (budget - F.zeroifnull(F.sum(limit).over(earlier))) / F.sum(weight).over(remaining)
