@@ -129,7 +129,7 @@ class Training:
     Attributes:
         max_examples: The most labelled documents to learn from, chosen by a hash of their id.
         max_chars: The most characters in those documents together. With ``max_examples`` it
-            bounds what reaches the Spark driver, at under 32 bytes per character.
+            bounds what is collected for fitting, at under 32 bytes per character.
         min_steps: A small sample gets more than ``epochs`` passes, to make this many updates.
     """
 
