@@ -8,10 +8,10 @@ from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tests.support.frames import configured, frame, values
 from tests.support.shop import customer, order, raw, silver
+from tillhouse.functions.dates import instant
 from tillhouse.operators import scd2
 from tillhouse.operators.timeline import Timeline
 from tillhouse.plans import history
@@ -99,9 +99,10 @@ def test_erasure_spares_a_reactivated_customer_and_can_be_repeated():
             customer(2, "2025-02-01"),
         ],
     )
-    stored = history.customer_history(rows).withColumn("is_erased", F.lit(False))
+    stored = history.customer_history(rows)
     for at in (JULY, AUGUST):
-        stored = history.erase(stored, history.erasure_requests(rows), at)
+        requests = history.erasure_requests(rows).withColumn("erased_at", instant(at))
+        stored = history.erase(stored, requests)
         assert values(stored, "customer_id", scd2.END, scd2.CURRENT, "is_erased") == [
             (1, "2025-02-01", False, True),
             (1, "2025-07-01", False, True),

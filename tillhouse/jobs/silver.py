@@ -86,8 +86,8 @@ def load_from_bronze(run: Run, table: SilverTable) -> None:
         raw, arrivals = bronze.read(newest), None
         step = Step(BRONZE, newest.number) if newest.number > merged.number else None
         # When erasure begins, the requests that earlier loads passed over are still open.
-        begins_erasure = table.source is CUSTOMERS and _begins_erasure(run)
-        if merged.number and not begins_erasure:
+        begins_erasure = run.settings.erasure and not has_erased(run.lake)
+        if merged.number and not (table.source is CUSTOMERS and begins_erasure):
             added = sorted(set(newest.paths) - set(merged.paths))
             if not added:
                 if table.source is CUSTOMERS:
@@ -171,10 +171,6 @@ def replay_customer_loads(run: Run, raw: DataFrame, load_times: Sequence[datetim
                 merge_rows(run, job, table, table.clean(rows, at), at, step)
 
 
-def _begins_erasure(run: Run) -> bool:
-    return run.settings.erasure and not has_erased(run.lake)
-
-
 def _with_requests(run: Run, customers: DataFrame) -> DataFrame:
     """Mark the deactivated customers as withdrawn, if the lake honours erasure."""
     if not honours_erasure(run):

@@ -32,7 +32,7 @@ def maintain_history(run: Run, raw_customers: DataFrame) -> StreamingQuery:
     history = run.lake.table(SILVER, HISTORY)
 
     def apply(batch: Batch) -> None:
-        batch.job.rows_read = seen.append(clustered(batch.rows, STATE_ORDER), step=batch.step)
+        seen.append(clustered(batch.rows, STATE_ORDER), step=batch.step)
         customers = KeySet(batch.rows.select(CUSTOMERS.key))
         affected = materialize(customers.rows_in(seen.read()))
         versions = mask_for(run, history, customer_history(affected))

@@ -46,5 +46,4 @@ def store_messages(run: Run, batch: Batch) -> DataFrame:
     job = batch.job
     job.rows_written = run.lake.table(BRONZE, ORDER_CHANGES).append(usable, step=batch.step)
     job.rows_skipped = run.lake.table(BRONZE, QUARANTINE).append(unusable, step=batch.step)
-    job.rows_read = job.rows_written + job.rows_skipped
     return usable

@@ -56,6 +56,7 @@ def start(
         # Batch numbers start again if the saved progress is lost, but then the query id is new.
         query_id = run.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with run.job(f"stream_{name}", layer, metadata={"batch": number}) as job, interim_scope():
+            job.rows_read = rows.count()
             apply(Batch(rows, Step(query_id, number), job))
 
     interval = run.settings.stream_interval

@@ -46,7 +46,7 @@ def monitor_extracts(
 
     def apply(batch: Batch) -> None:
         dated = batch.rows.withColumn(LANDED_ON, landed_on)
-        batch.job.rows_read = seen.append(dated, step=batch.step)
+        seen.append(dated, step=batch.step)
         extracts = KeySet(materialize(dated.select(*EXTRACT).distinct()))
         rows = extracts.rows_in(seen.read())
         results = grade(count_checks(rows, checks.get(table.name, []), by=EXTRACT))

@@ -68,3 +68,5 @@ def replay(
     for number in range(deliveries):
         streams = [staged[path].deliver(path, number, f"{path}-landing") for path in staged]
         start(*streams).awaitTermination()
+    # After a failure the copies stay, because the saved progress may still need a batch of them.
+    files.remove(spark, root)
