@@ -55,9 +55,9 @@ def erase(history: DataFrame, requests: DataFrame) -> DataFrame:
     changes = {
         scd2.END: F.when(ends, F.col("erased_at")).otherwise(F.col(scd2.END)),
         scd2.CURRENT: F.col(scd2.CURRENT) & ~requested,
+        "is_erased": requested,
     }
-    rows = lookup(history, requests, CUSTOMERS.key).withColumns(changes)
-    return rows.select(*history.columns, requested.alias("is_erased"))
+    return lookup(history, requests, CUSTOMERS.key).withColumns(changes).drop("erased_at")
 
 
 def sales_by_tier_at_order_time(orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
