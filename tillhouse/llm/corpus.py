@@ -30,7 +30,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
 

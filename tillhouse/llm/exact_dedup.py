@@ -33,6 +33,7 @@ MAX_DEPTH = 24
 # Buckets may split this many levels deeper than evenly spread keys would need.
 SPARE_DEPTH = 3
 ENTRIES_PER_BATCH = 1000
+ENTRY_OVERHEAD_BYTES = 256
 
 FIRST = pa.struct(
     [
@@ -130,16 +131,18 @@ class TextIndex:
         """
         generation, stored = self._state()
         rows = settle(_claim(docs, generation + 1, KEY_MASK))
-        entries = rows.where("leads").select(*ENTRY.names[:4], F.array("claim").alias("claims"))
+        claims = F.array("claim").alias("claims")
+        entries = rows.where("leads").select("key", "content", "first", "copies", claims, "size")
 
         directory = Directory(stored)
-        touched = set(directory.slots[_histogram(entries, directory.depth) > 0].tolist())
+        arriving = _histogram(entries, directory.depth)
+        touched = set(directory.slots[arriving > 0].tolist())
         if paths := [f"{self.folder}/{stored[bucket]}" for bucket in touched if stored[bucket]]:
-            old = self.spark.read.parquet(*paths)
+            old = _sized(self.spark.read.parquet(*paths))
             entries = entries.unionByName(old.withColumn("claims", F.array().cast("array<long>")))
 
-        total = int(_histogram(entries, 0)[0])
-        depth = max(directory.depth, (total // self.bucket_bytes).bit_length()) + SPARE_DEPTH
+        even_depth = (int(arriving.sum()) // self.bucket_bytes).bit_length()
+        depth = max(directory.depth, even_depth) + SPARE_DEPTH
         histogram = _histogram(entries, min(depth, MAX_DEPTH))
         directory.split_overfull(histogram, self.bucket_bytes)
         loads = directory.loads(histogram)
@@ -213,11 +216,13 @@ def _first_bits(depth: int) -> Column:
     return F.shiftright("key", KEY_BITS - depth)
 
 
+def _sized(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("size", F.octet_length("content").cast("long") + ENTRY_OVERHEAD_BYTES)
+
+
 def _histogram(entries: DataFrame, depth: int) -> np.ndarray:
     """The bytes of the entries for each value of the keys' first bits."""
-    overhead = 256
-    bars = entries.groupBy(_first_bits(depth)).agg(F.sum(F.octet_length("content") + overhead))
-    prefixes, sizes = bars.toArrow().columns
+    prefixes, sizes = entries.groupBy(_first_bits(depth)).sum("size").toArrow().columns
     return np.bincount(prefixes.to_numpy(), sizes.to_numpy(), 1 << depth)
 
 
@@ -257,7 +262,7 @@ def _claim(docs: DataFrame, generation: int, key_mask: int) -> DataFrame:
     rows = docs.select(document_rank(), normal.cast("binary").alias("content"))
     first = ENTRY_TYPE["first"].dataType.simpleString()
     added = f"text_sha256 string, key long, first {first}, copies long, claim long, leads boolean"
-    return per_task(rows, claim, f"{rows.schema.toNullable().toDDL()}, {added}")
+    return _sized(per_task(rows, claim, f"{rows.schema.toNullable().toDDL()}, {added}"))
 
 
 def _merge_entries(batches: Batches) -> Batches:
