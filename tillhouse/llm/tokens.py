@@ -17,8 +17,10 @@ from tillhouse.llm.words import WordMemo, Words, as_lists, offsets, places_in_ru
 from tillhouse.llm.workers import Batches, per_task, slices
 
 ID_TYPE = np.dtype("<u4")
-# The tokenizer needs about a kilobyte for every word that it is given at once.
-WORDS_PER_CALL = 4096
+# The tokenizer is fastest while the words of one call fit the processor's cache.
+WORDS_PER_CALL = 512
+# Encoding needs little memory per byte, and larger slices have fewer distinct words per byte.
+ENCODING_BYTES = 8 << 20
 SPACING_PROBE = " It's  2 o'clock,\tor\n\n10\v?\f!\r\nlater "
 
 
@@ -101,7 +103,8 @@ def token_pieces(
         )
 
     def cut_all(batches: Batches) -> Batches:
-        return (cut(batch[part]) for batch in batches for part in slices(batch["text"]))
+        for batch in batches:
+            yield from (cut(batch[part]) for part in slices(batch["text"], ENCODING_BYTES))
 
     key = docs.select(F.col("doc_id").alias("doc_id")).schema.toDDL()
     texts = docs.select(F.col("doc_id").alias("doc_id"), whole_text().alias("text"))
