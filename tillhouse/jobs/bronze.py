@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from concurrent.futures import Future
 from contextlib import AbstractContextManager
-from dataclasses import asdict, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -30,13 +29,22 @@ EXTRACTION_MONTH = ("_year", "_month")
 CHANGED_ON = "_changed_on"
 
 
+@dataclass(frozen=True)
+class Offer:
+    """An extract that has been examined but not yet logged: its rows, or why it is refused."""
+
+    rows: DataFrame | None = None
+    verdict: Verdict | None = None
+    refusal: Exception | None = None
+
+
 def run_bronze(run: Run, source: Source, tables: Iterable[str] | None = None) -> None:
     """Append each source's changes since its watermark; by default for all five sources.
 
     A watermark moves only after its rows are stored. A crash between the two steps makes the
     next run append those rows again, which silver absorbs, but never loses one.
 
-    Extracts are validated in order and written side by side. The first that is refused keeps all
+    All extracts are validated before any is written. The first in order that is refused keeps all
     later ones from starting, so no line is stored whose order was turned away.
     """
     names = set(tables or SOURCES)
@@ -44,26 +52,33 @@ def run_bronze(run: Run, source: Source, tables: Iterable[str] | None = None) ->
         logger.warning("skipping %s, which is not a source table", name)
     chosen = [table for name, table in SOURCES.items() if name in names]
     watermarks = Watermarks(run)
-    accepted: list[Future[bool]] = [Future() for _ in chosen]
 
-    def load(turn: int) -> None:
+    def extract(table: SourceTable) -> Offer:
+        mark, dated = watermarks.of(table), _dated(run, table)
         try:
-            if turn == 0 or accepted[turn - 1].result():
-                with _bronze_job(run, chosen[turn]) as job:
-                    rows = _extract_changes(run, job, source, watermarks, chosen[turn])
-                    accepted[turn].set_result(True)
-                    _load_changes(run, job, source, watermarks, chosen[turn], rows)
-        finally:
-            if not accepted[turn].done():
-                accepted[turn].set_result(False)
+            rows = source.extract(dated, None if mark == NEVER_LOADED else whole_seconds(mark))
+            return _examine(run, dated, rows)
+        except Exception as error:
+            return Offer(refusal=error)
+
+    offers = {}
+    extracts = run_concurrently(run.spark, extract, chosen, run.settings.parallel_tables)
+    for table, offer in zip(chosen, extracts, strict=True):
+        offers[table] = offer
+        if offer.refusal:
+            break
 
-    run_concurrently(run.spark, load, range(len(chosen)), run.settings.parallel_tables)
+    def load(table: SourceTable) -> None:
+        with _bronze_job(run, table) as job:
+            _load_changes(run, job, source, watermarks, table, _accept(run, job, offers[table]))
+
+    run_concurrently(run.spark, load, offers, run.settings.parallel_tables)
 
 
 def append_extract(run: Run, table: SourceTable, rows: DataFrame, system: str) -> None:
     """Validate and append an extract that was delivered rather than pulled by watermark."""
     with _bronze_job(run, table) as job:
-        append_rows(run, job, table, _accept(run, job, table, rows), system, run.at)
+        append_rows(run, job, table, _accept(run, job, _examine(run, table, rows)), system, run.at)
 
 
 def validate_extracts(run: Run, extracts: Mapping[str, tuple[SourceTable, DataFrame]]) -> DataFrame:
@@ -106,14 +121,6 @@ def _dated(run: Run, table: SourceTable) -> SourceTable:
     return table.dated_by_arrival() if by_arrival else table
 
 
-def _extract_changes(
-    run: Run, job: Job, source: Source, watermarks: Watermarks, table: SourceTable
-) -> DataFrame:
-    mark, dated = watermarks.of(table), _dated(run, table)
-    rows = source.extract(dated, None if mark == NEVER_LOADED else whole_seconds(mark))
-    return _accept(run, job, dated, rows)
-
-
 def _load_changes(
     run: Run, job: Job, source: Source, watermarks: Watermarks, table: SourceTable, rows: DataFrame
 ) -> None:
@@ -156,7 +163,7 @@ def _log_verdict(run: Run, job: Job, verdict: Verdict) -> None:
     run.lake.journal(VALIDATION_LOG).add(entry)
 
 
-def _accept(run: Run, job: Job, table: SourceTable, rows: DataFrame) -> DataFrame:
+def _examine(run: Run, table: SourceTable, rows: DataFrame) -> Offer:
     """The rows with the stored or else the declared types, wherever that loses nothing.
 
     An extract is refused if it lacks a required column or a stored column cannot hold its values.
@@ -168,10 +175,21 @@ def _accept(run: Run, job: Job, table: SourceTable, rows: DataFrame) -> DataFram
     unfit = ",".join(c.name for c in retyped if c.name in stored.names and c.name not in castable)
 
     verdict = compare_columns(table.name, rows.schema, table.required, table.declared_types)
-    refusal = replace(verdict, status=FAIL, retyped_columns=unfit)
-    _log_verdict(run, job, refusal if unfit else verdict)
     if verdict.status == FAIL:
-        raise SchemaError(f"the extract of {table.name} lacks {verdict.missing_columns}")
-    if unfit:
-        raise SchemaError(f"the extract of {table.name} has changed the type of {unfit}")
-    return rows.withColumns({name: F.col(f"`{name}`").cast(wanted[name]) for name in castable})
+        problem = f"lacks {verdict.missing_columns}"
+    elif unfit:
+        problem = f"has changed the type of {unfit}"
+        verdict = replace(verdict, status=FAIL, retyped_columns=unfit)
+    else:
+        casts = {name: F.col(f"`{name}`").cast(wanted[name]) for name in castable}
+        return Offer(rows.withColumns(casts), verdict)
+    return Offer(None, verdict, SchemaError(f"the extract of {table.name} {problem}"))
+
+
+def _accept(run: Run, job: Job, offer: Offer) -> DataFrame:
+    """Log the verdict on an offer under ``job``, and return its rows or raise its refusal."""
+    if offer.verdict:
+        _log_verdict(run, job, offer.verdict)
+    if offer.refusal:
+        raise offer.refusal
+    return offer.rows
