@@ -134,6 +134,12 @@ def test_a_report_reads_only_the_columns_it_needs(spark, samples, capsys):
     assert not any(name in scan for scan in scans for name in ("notes", "brand", "created_at"))
 
 
+def test_the_overview_of_extracts_shuffles_the_orders_once(spark, samples):
+    overview = all_queries()["dashboard_overview"](spark, str(samples / "sf0.001"))
+    overview.collect()
+    assert "ReusedExchange" in plan_of(overview)
+
+
 def test_all_rules_of_a_table_share_one_scan(spark, samples):
     rows = ExtractFolder(spark, str(samples / "sf0.001")).declared(ORDERS)
     rules = [rule for rule in standard_rules() if rule.target_table == "silver_sales_orders"]

@@ -67,8 +67,12 @@ def kpi_series(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def newest_month(orders: DataFrame) -> DataFrame:
     """The order figures of ``monthly_kpis`` for the newest month with booked orders alone."""
-    booked, month = orders.where(is_booked()), F.col("order_year") * 12 + F.col("order_month")
-    months = _months(booked.where(month == booked.agg(F.max(month)).scalar()))
+    month = (F.col("order_year") * 12 + F.col("order_month")).alias("month")
+    needed = *MONTH, "status", "customer_id", "total_amount"
+    booked = orders.where(is_booked()).select(month, *needed)
+    # Asking for a whole order lets both passes read the same columns, and so share one shuffle.
+    newest = booked.agg(F.max(F.struct("*"))).scalar()
+    months = _months(booked.where(F.col("month") == newest["month"]))
     mean = float_ratio(F.col("total_revenue"), F.col("priced_orders"))
     return months.withColumn("avg_order_value", mean)
 
