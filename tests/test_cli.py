@@ -58,6 +58,7 @@ def test_the_operations_reports_read_the_lakes_own_logs(loaded, rows_of):
     assert len(rows_of("query", "dq_log_recent", loaded)) == 18
     assert rows_of("query", "recent_errors", loaded) == []
     assert rows_of("query", "run_sla_breaches", loaded) == []
+    assert rows_of("query", "scd2_pending_changes", loaded) == []
 
 
 def test_the_fact_is_refreshed_and_compacted(loaded, rows_of):

@@ -73,8 +73,8 @@ def _add_parameter(parser: ArgumentParser, parameter: inspect.Parameter) -> None
     add = partial(parser.add_argument, flag, help=PARAMETER_HELP[parameter.name])
     if parameter.name == "as_of":
         add(type=datetime.fromisoformat, default=utc_now())
-    elif parameter.annotation is datetime:
-        add(type=datetime.fromisoformat, required=True)
+    elif parameter.annotation in (datetime, datetime | None):
+        add(type=datetime.fromisoformat, required=parameter.annotation is datetime)
     elif parameter.annotation == Sequence[str]:
         add(nargs="+", default=parameter.default)
     else:

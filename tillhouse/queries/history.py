@@ -46,7 +46,7 @@ def scd2_pending_changes(
     spark: SparkSession,
     path: str,
     as_of: datetime = DEFAULT_AS_OF,
-    previous: datetime = DEFAULT_PREVIOUS_LOAD,
+    previous: datetime | None = DEFAULT_PREVIOUS_LOAD,
     extracts: str | None = None,
 ) -> DataFrame:
     """A dry run of the next load: the customer versions that it would add.
@@ -56,6 +56,8 @@ def scd2_pending_changes(
     """
     if (lake := Lake(spark, path)).exists():
         return preview_customer_load(Run(lake, as_of), extracts and ExtractFolder(spark, extracts))
+    if previous is None:
+        raise ValueError("a folder of extracts needs the time of the previous load")
     raw, table = open_catalog(spark, path).raw(CUSTOMERS), SILVER_TABLES["customers"]
     loaded = table.build(raw.where(landed_by(previous)), previous)
     extracted = raw.where(landed_by(previous) | is_pending(CUSTOMERS, previous))
