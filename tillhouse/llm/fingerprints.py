@@ -16,6 +16,7 @@ from tillhouse.llm.corpus import settle, sized_lookup, whole_text
 DIGEST_DIGITS = 12
 # A term's subsets are the bits of one long.
 MAX_SUBSETS = 63
+TIER_SUBSETS = 8
 
 
 @dataclass(frozen=True)
@@ -98,13 +99,7 @@ def fingerprint_texts(
     texts = terms.where(is_first | is_known).groupBy(*names, "text_hash")
     texts = texts.agg(known.alias("known"), F.count_if(is_first).cast("int").alias("repeats"))
 
-    def digest(subset: Column) -> Column:
-        chosen = F.filter("known", lambda entry: F.getbit(entry.subsets, subset) == 1)
-        return F.substring(F.md5(F.array_join(chosen.term, " ")), 1, DIGEST_DIGITS)
-
-    digests = F.transform(F.sequence(F.lit(0), F.lit(lexicon.subsets - 1)), digest)
-    of_no_terms = F.substring(F.md5(F.lit("")), 1, DIGEST_DIGITS)
-    of_terms = F.replace(F.array_join(digests, ":"), of_no_terms)
+    of_terms = _joined_digests(F.col("known"), lexicon.subsets)
     of_text = F.lower(F.lpad(F.hex("text_hash"), 16, "0"))
     fingerprint = F.when(F.size("known") >= min_terms, of_terms).otherwise(of_text)
     return texts.select(
@@ -113,6 +108,29 @@ def fingerprint_texts(
     )
 
 
+def _joined_digests(known: Column, subsets: int) -> Column:
+    """The digests of sorted lexicon entries in each subset.
+
+    Most entries are in none of the thin subsets, so a tier of subsets first sets those aside.
+    """
+
+    def digest(text: Column) -> Column:
+        return F.substring(F.md5(text), 1, DIGEST_DIGITS)
+
+    def of_tier(first: int) -> Column:
+        def of_subset(entries: Column, index: Column) -> Column:
+            chosen = F.filter(entries, lambda entry: F.getbit(entry.subsets, index + first) == 1)
+            return digest(F.array_join(chosen.term, " "))
+
+        count = min(TIER_SUBSETS, subsets - first)
+        bits = (1 << count) - 1 << first
+        in_tier = F.filter(known, lambda entry: entry.subsets.bitwiseAND(bits) != 0)
+        return F.transform(F.array_repeat(in_tier, count), of_subset)
+
+    digests = F.concat(*map(of_tier, range(0, subsets, TIER_SUBSETS)))
+    return F.replace(F.array_join(digests, ":"), digest(F.lit("")))
+
+
 def _distinct_terms() -> Column:
     terms = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
     return F.array_distinct(terms)
