@@ -52,7 +52,8 @@ def remove_repeated_passages(
     units = hashed.select("rank", F.posexplode("digests").alias("number", "digest"))
     units = units.select("digest", F.struct("rank", "number").alias("place"))
     repeats = later_occurrences(units.where(F.isnotnull("digest")), "digest").select("place.*")
-    repeats = repeats.groupBy("rank").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    numbers = F.sort_array(F.collect_set("number")).alias("numbers")
+    repeats = settle(repeats.groupBy("rank").agg(numbers))
 
     def cut_all(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         pairs = zip(texts, numbers, strict=True)
