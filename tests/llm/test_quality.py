@@ -13,8 +13,13 @@ from tests.llm.corpora import (
     prose,
 )
 from tests.support.frames import frame, values
-from tillhouse.llm import quality
-from tillhouse.llm.quality import Training, drop_low_quality, score_quality, train_quality_model
+from tillhouse.llm.quality import (
+    Training,
+    draw_examples,
+    drop_low_quality,
+    score_quality,
+    train_quality_model,
+)
 
 LABELS = "doc_id long, label int"
 
@@ -55,11 +60,10 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.scores(pa.array([junk_at_the_end]))[0] < 0.5
 
 
-def test_the_sample_keeps_both_of_its_bounds(monkeypatch):
-    monkeypatch.setattr(quality, "_fit", lambda examples, _: len(examples))
+def test_the_sample_keeps_both_of_its_bounds():
     docs, labels = numbered(["x" * 100] * 50), frame(LABELS, [(n, 1) for n in range(500)])
-    assert train_quality_model(docs, labels, Training(max_examples=20)) == 20
-    assert train_quality_model(docs, labels, Training(max_chars=750)) == 7
+    assert draw_examples(docs, labels, Training(max_examples=20)).count() == 20
+    assert draw_examples(docs, labels, Training(max_chars=750)).count() == 7
 
 
 def test_odd_rows_can_be_learned_from_and_scored():

@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.corpus import boxed, sized_lookup, unboxed, whole_text
 from tillhouse.llm.words import GOLDEN, WordMemo, Words, as_lists, as_matrix, as_rows, scrambled
-from tillhouse.llm.workers import per_text, slices
+from tillhouse.llm.workers import Batches, per_task, per_text, slices
 from tillhouse.operators.joins import lookup
 
 # Listing all features of a text takes several hundred bytes per byte of it.
@@ -129,7 +129,7 @@ class Training:
     Attributes:
         max_examples: The most labelled documents to learn from, chosen by a hash of their id.
         max_chars: The most characters in those documents together. With ``max_examples`` it
-            bounds what is collected for fitting, at under 32 bytes per character.
+            bounds the memory needed for fitting, at under 32 bytes per character.
         min_steps: A small sample gets more than ``epochs`` passes, to make this many updates.
     """
 
@@ -143,13 +143,11 @@ class Training:
     seed: int = 0
 
 
-def train_quality_model(
-    docs: DataFrame, labels: DataFrame, training: Training = Training()
-) -> QualityModel:
-    """Fit a classifier to the ``docs`` that have a ``label`` of 0 or 1 in ``labels``.
+def draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """A bounded sample of the ``docs`` that have a ``label`` of 0 or 1 in ``labels``.
 
     Other labels and null ids are ignored. An id with both labels counts as 0, and one with
-    several texts is learned from the least. Without any example, every text scores 0.5.
+    several texts is represented by the least.
     """
     label = F.col("label").try_cast("int")
     labels = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
@@ -163,9 +161,29 @@ def train_quality_model(
 
     texts = docs.select("doc_id", "text")
     texts = sized_lookup(texts, drawn, training.max_examples, "doc_id", "inner")
-    texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityModel:
+    """Fit a classifier to the sample of ``draw_examples``. Without any, every text scores 0.5.
+
+    Features are listed side by side. The descent is sequential, and so is left to one task.
+    """
     bag = per_text(docs.sparkSession, training.features.bags, BAG)
-    return _fit(texts.select("doc_id", "label", bag.alias("bag")).toArrow(), training)
+    examples = draw_examples(docs, labels, training).select("doc_id", "label", bag.alias("bag"))
+
+    def fit(batches: Batches) -> Batches:
+        if received := list(batches):
+            model = _fit(pa.Table.from_batches(received), training)
+            yield pa.record_batch({"logits": [model.logits.ravel()], "bias": [model.bias]})
+
+    fitted = per_task(examples.repartition(1), fit, "logits array<float>, bias array<double>")
+    logits, bias = (pc.list_flatten(column).to_numpy() for column in fitted.toArrow().columns)
+    if not len(bias):
+        logits, bias = np.zeros(2 * training.features.buckets, np.float32), np.zeros(2)
+    return QualityModel(training.features, logits.reshape(-1, 2), bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
