@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -55,7 +56,8 @@ def per_text(
     """A column that ``function`` computes from the texts, which it gets in slices, never null."""
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
+        with _returning_memory():
+            return pa.concat_arrays([function(texts[part]) for part in slices(texts)])
 
     ship_library(spark)
     return F.arrow_udf(of_texts, data_type)(whole_text())
@@ -64,5 +66,18 @@ def per_text(
 def per_task(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
+    """The rows that ``function`` makes from all the batches of each task."""
+
+    def of_batches(batches: Batches) -> Batches:
+        with _returning_memory():
+            yield from function(batches)
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(of_batches, schema)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Arrow's allocator holds on to freed memory, which a reused worker would carry along."""
+    yield
+    pa.default_memory_pool().release_unused()
