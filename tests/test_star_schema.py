@@ -86,7 +86,7 @@ def test_revenue_counts_booked_orders_but_baskets_count_all(orders, lines):
 
 
 def test_the_headline_has_one_row_even_without_orders():
-    assert values(kpis.latest_month(silver("sales_orders", []))) == [(None,) * 5]
+    assert values(kpis.headline(kpis.newest_month(silver("sales_orders", [])))) == [(None,) * 5]
 
 
 def test_a_total_may_differ_from_its_lines_by_exactly_one(orders, lines):
