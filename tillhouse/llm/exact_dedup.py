@@ -189,7 +189,7 @@ class TextIndex:
         routes = self.spark.createDataFrame(pa.table(columns))
 
         def routed(rows: DataFrame) -> DataFrame:
-            rows = rows.drop("bucket").withColumn("slot", _first_bits(directory.depth))
+            rows = rows.drop("bucket", "size").withColumn("slot", _first_bits(directory.depth))
             return sized_lookup(rows, routes, len(slots), "slot", "inner")
 
         entries = routed(entries)
