@@ -1,19 +1,23 @@
 from __future__ import annotations
 
+import multiprocessing
 import os
 from collections.abc import Iterator
 from datetime import timedelta
+from multiprocessing.pool import AsyncResult
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support.awkward import write_awkward_shop
+from tests.support.cases import compute_cases
 from tillhouse.jobs.run import Run
 from tillhouse.session import build_session
 from tillhouse.settings import DEFAULT_AS_OF, Settings
 from tillhouse.storage.lake import Lake
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.sql")
 
 TEST_OPTIONS = {
     "spark.sql.shuffle.partitions": "8",
@@ -41,6 +45,27 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def folders(
+    spark: SparkSession, samples: Path, tmp_path_factory: pytest.TempPathFactory
+) -> dict[str, Path]:
+    awkward = write_awkward_shop(tmp_path_factory.mktemp("awkward"))
+    return {"sample": samples / "sf0.01", "awkward": awkward, "lake": samples / "sf0.001"}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def computed_ahead(request: pytest.FixtureRequest) -> Iterator[AsyncResult | None]:
+    """The cases of the tests with this mark. One test at a time leaves most cores idle for them."""
+    marked = (item for item in request.session.items if item.get_closest_marker("computed_ahead"))
+    cases = [(item.callspec.params["data"], item.callspec.params["name"]) for item in marked]
+    if not cases or not os.environ.get("TEST_DATA_DIR"):
+        yield None
+        return
+    arguments = cases, request.getfixturevalue("folders"), TEST_OPTIONS
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(compute_cases, arguments)
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake(spark, str(tmp_path / "the lake"))

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from tests.support.awkward import write_awkward_shop
 from tests.support.sql import DEFINITIONS, assert_same_rows, run_sql
-from tillhouse.jobs.load import run_load
-from tillhouse.jobs.run import Run
 from tillhouse.plans.dimensions import dim_date
 from tillhouse.quality.rules import as_rule_table
 from tillhouse.quality.standard_rules import standard_rules
 from tillhouse.queries import all_queries, customers, gold, loads, quality, streams
 from tillhouse.settings import DEFAULT_AS_OF
-from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import SOURCES
-from tillhouse.storage.lake import Lake
 
 QUERIES = all_queries()
 
@@ -49,33 +42,6 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def folders(samples, tmp_path_factory) -> dict[str, Path]:
-    awkward = write_awkward_shop(tmp_path_factory.mktemp("awkward"))
-    return {"sample": samples / "sf0.01", "awkward": awkward, "lake": samples / "sf0.001"}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
-    """The selected cases, computed side by side because one alone leaves most cores idle."""
-    selected = [
-        (item.callspec.params["data"], item.callspec.params["name"])
-        for item in request.session.items
-        if item.function is test_query_returns_what_its_sql_returns
-    ]
-    lake = Lake.scratch(spark)
-    if any(data == "lake" for data, _ in selected):
-        source = ExtractFolder(spark, str(folders["lake"]))
-        run_load(Run(lake, DEFAULT_AS_OF), source, skip_quality=True)
-
-    def compute(data: str, name: str) -> pa.Table:
-        return QUERIES[name](spark, lake.root if data == "lake" else str(folders[data])).toArrow()
-
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compute, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
 def first_load_of(folder: Path) -> dict[str, pa.Table]:
     return {
         name: run_sql(f"FROM {name} WHERE {table.changed_at} > '1900-01-01'", folder)
@@ -83,11 +49,14 @@ def first_load_of(folder: Path) -> dict[str, pa.Table]:
     }
 
 
+@pytest.mark.computed_ahead
 @pytest.mark.parametrize(("data", "name"), CASES)
-def test_query_returns_what_its_sql_returns(results, folders, data, name):
+def test_query_returns_what_its_sql_returns(computed_ahead, folders, data, name):
     sources = first_load_of(folders[data]) if name in FROM_FIRST_LOAD else {}
     expected = run_sql(DEFINITIONS[name], folders[data], **sources)
-    assert_same_rows(results[data, name].result(), expected)
+    result = computed_ahead.get(timeout=3600)[data, name]
+    assert isinstance(result, pa.Table), result
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
