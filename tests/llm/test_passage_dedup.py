@@ -16,7 +16,8 @@ from tests.llm.corpora import (
     prose,
 )
 from tests.support.frames import in_order, values
-from tillhouse.llm.passage_dedup import UNITS, remove_repeated_passages
+from tillhouse.llm.passage_dedup import remove_repeated_passages
+from tillhouse.llm.units import UNITS
 
 SENTENCES = [prose(seed, 14).capitalize() + "." for seed in range(6)]
 
@@ -29,18 +30,57 @@ def test_units_tile_any_text(text, unit):
 
 
 def test_a_passage_pasted_into_a_line_is_cut_and_its_offsets_are_kept():
-    passage, rest = " ".join(SENTENCES), " ".join(SENTENCES[1:])
+    passage = " ".join(SENTENCES)
     later = f"Ünï 😀 begins {passage} and goes on.\nYes."
     rows = values(remove_repeated_passages(numbered([f"Yes. It says {passage} So.", later])))
-    start = later.index(rest)
+    start = later.index(passage)
     assert rows[0][2:] == ([], 0)
     assert rows[1][1:] == (
-        f"Ünï 😀 begins {SENTENCES[0]} and goes on.\nYes.",
-        [(start, start + len(rest) + 1)],
-        len(rest) + 1,
+        "Ünï 😀 begins and goes on.\nYes.",
+        [(start, start + len(passage) + 1)],
+        len(passage) + 1,
     )
 
 
+def test_passages_of_51_words_are_cut_wherever_their_sentences_end():
+    draw = random.Random(2)
+
+    def words(seed: int, count: int, stops: float) -> list[str]:
+        found = [f"{word}{seed}" for word in prose(seed, count).split()]
+        return [word + "." * (draw.random() < stops) for word in found]
+
+    originals = [words(seed, 120, draw.choice([0, 0.03, 0.1, 0.5])) for seed in range(200)]
+    hosts = [words(seed, 40, 0.1) for seed in range(200, 400)]
+    passages = [original[draw.randrange(69) :][:51] for original in originals]
+    pasted = [[*own[:20], *new, *own[20:]] for own, new in zip(hosts, passages, strict=True)]
+    result = remove_repeated_passages(numbered(map(" ".join, originals + pasted)))
+    texts = [text.split() for _, text in values(result, "doc_id", "text")]
+
+    assert texts[:200] == originals
+    for text, host, passage in zip(texts[200:], hosts, passages, strict=True):
+        assert text[:20] + text[-20:] == host
+        # Only a word or two beyond a sentence end may stay, as they could agree by chance.
+        heads = [passage[:n] for n in range(3) if not n or passage[n - 1].endswith(".")]
+        tails = [passage[51 - n :] for n in range(3) if not n or passage[-n - 1].endswith(".")]
+        assert text[20:-20] in [head + tail for head in heads for tail in tails]
+
+
+def test_neighbours_that_repeat_by_chance_stay():
+    first = f"Yes. {SENTENCES[1]}\n{SENTENCES[0]}\nIt is late. No."
+    second = f"{SENTENCES[2]} Yes.\n{SENTENCES[0]}\nNo. {SENTENCES[3]}"
+    third = f"{SENTENCES[0]}\nIt is early."
+    assert values(remove_repeated_passages(numbered([first, second, third])), "doc_id", "text") == [
+        (0, first),
+        (1, f"{SENTENCES[2]} Yes.\nNo. {SENTENCES[3]}"),
+        (2, "It is early."),
+    ]
+
+
+def test_a_text_that_says_one_thing_over_and_over_says_it_once():
+    result = remove_repeated_passages(numbered(["Buy now! " * 50 + "Thanks.", "ha " * 200 + "end"]))
+    assert values(result, "doc_id", "text") == [(0, "Buy now! Thanks."), (1, "ha end")]
+
+
 def test_case_and_spacing_hide_no_copy_and_lines_are_never_joined():
     shouted = SENTENCES[0].upper().replace(" ", "  ")
     docs = corpus([(None, SENTENCES[0]), *[(1, SENTENCES[0])] * 2, (2, f"Own. {shouted}\nNext.")])

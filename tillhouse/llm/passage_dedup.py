@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from functools import partial
-from itertools import accumulate, groupby
-
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
-
-from tillhouse.llm.corpus import boxed, document_rank, later_occurrences, settle, unboxed
+from pyspark.sql.pandas.types import from_arrow_type
+
+from tillhouse.llm.corpus import (
+    boxed,
+    document_rank,
+    later_occurrences,
+    settle,
+    sized_lookup,
+    unboxed,
+)
+from tillhouse.llm.units import Division, Run
 from tillhouse.llm.workers import per_text
 from tillhouse.operators.joins import lookup
 
-# Each pattern matches one unit with the white space after it, so the matches tile the text.
-UNITS = {
-    "paragraph": re.compile(r"(?s)(?=.)(?:[^\n]++|\n(?![^\S\n]*+\n))*+\s*"),
-    "line": re.compile(r"(?s)(?=.)[^\n]*+\s*"),
-    "sentence": re.compile(r"(?s)(?=.)(?:[^\n.!?。！？]++|[.!?](?=\S))*+[.!?。！？]?\s*"),
-}
-SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-CUT_TEXT = pa.struct([("text", pa.string()), ("spans", pa.list_(SPAN))])
+DIGESTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}))
+SURROUNDINGS = pa.list_(pa.struct({"at": pa.int32(), "before": pa.string(), "after": pa.string()}))
+SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+CUT_TEXT = pa.struct({"text": pa.string(), "spans": SPANS})
 
 
 def remove_repeated_passages(
@@ -32,75 +31,85 @@ def remove_repeated_passages(
     """Keep the earliest occurrence of every unit of text, and cut out the later ones.
 
     Units are compared by a 128-bit digest of their lower-cased words. The earliest is the one in
-    the document of lowest rank, and within it the first.
+    the document of lowest rank, and within it the first. Of a text that says one thing over and
+    over, the first time stays.
 
     Args:
-        unit: ``paragraph``, ``line``, or ``sentence``, which divides lines further at sentence
-            ends and so also finds a passage that was pasted into the middle of a line.
-        min_chars: Neighbouring repeated units are cut only if together they have this many
-            characters. A lone "Yes." repeats by chance, not because it was copied.
+        unit: ``paragraph`` and ``line`` cut whole units. ``sentence`` divides lines further, and
+            follows each match word by word into the sentences around it. It so also cuts a
+            passage that was pasted into the middle of a sentence, or that has no punctuation.
+        min_chars: A shorter unit is compared together with its neighbours. A lone "Yes." repeats
+            by chance, not because it was copied.
 
     Returns:
         Every row with its shortened ``text``, the ``removed_spans`` as ``start`` and exclusive
         ``end`` in code points of the original text, and their total ``removed_chars``. A null
         text stays null. Repeats of a row do not count against it.
     """
-    if unit not in UNITS:
-        raise ValueError(f"unit must be one of {', '.join(UNITS)}")
-    digests = per_text(docs.sparkSession, partial(_digests, unit=unit), "array<binary>")
-    hashed = settle(docs.select(document_rank(), digests.alias("digests")))
-    units = hashed.select("rank", F.posexplode("digests").alias("number", "digest"))
-    units = units.select("digest", F.struct("rank", "number").alias("place"))
-    repeats = later_occurrences(units.where(F.isnotnull("digest")), "digest").select("place.*")
-    numbers = F.sort_array(F.collect_set("number")).alias("numbers")
-    repeats = settle(repeats.groupBy("rank").agg(numbers))
-
-    def cut_all(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        pairs = zip(texts, numbers, strict=True)
-        results = (_cut(text.as_py(), own.as_py(), unit, min_chars) for text, own in pairs)
-        return pa.array(results, CUT_TEXT)
-
-    result_type = "text string, spans array<struct<start: long, end: long>>"
-    cut = F.arrow_udf(cut_all, result_type)
-    rows = lookup(boxed(docs, document_rank()), repeats, "rank")
-    rows = rows.select("document", cut("document.text", "numbers").alias("cut"))
+    division = Division(unit, min_chars)
+    runs = settle(_repeated_runs(docs, division))
+    if division.within_lines:
+        runs = _with_surroundings(runs, docs, division)
+    run = F.struct(*(name for name in Run._fields if name in runs.columns))
+    runs = settle(runs.groupBy("rank").agg(F.collect_list(run).alias("runs")))
+
+    def cut_one(text: str | None, own: list[dict] | None) -> tuple[str | None, list]:
+        return division.cut(text, (Run(**run) for run in own)) if own else (text, [])
+
+    @F.arrow_udf(from_arrow_type(CUT_TEXT))
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        pairs = zip(texts, runs, strict=True)
+        return pa.array((cut_one(text.as_py(), own.as_py()) for text, own in pairs), CUT_TEXT)
+
+    rows = lookup(boxed(docs, document_rank()), runs, "rank")
+    rows = rows.select("document", cut("document.text", "runs").alias("cut"))
     spans = F.col("cut.spans")
     total = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     return unboxed(rows, text=F.col("cut.text"), removed_spans=spans, removed_chars=total)
 
 
-def _digests(texts: pa.Array, unit: str) -> pa.Array:
-    def digest(content: str) -> bytes | None:
-        words = content.lower().split()
-        return xxh3_128_digest(" ".join(words).encode()) if words else None
-
-    found = [list(map(digest, UNITS[unit].findall(text))) for text in texts.to_pylist()]
-    return pa.array(found, pa.list_(pa.binary()))
-
-
-def _cut(
-    text: str | None, numbers: Sequence[int] | None, unit: str, min_chars: int
-) -> tuple[str | None, list[tuple[int, int]]]:
-    """The text without the long runs among the units with these sorted numbers, and the spans."""
-    if not numbers:
-        return text, []
-    units = UNITS[unit].findall(text)
-    starts = [0, *accumulate(map(len, units))]
-
-    def gap_after(number: int) -> str:
-        return units[number][len(units[number].rstrip()) :]
-
-    spans = []
-    for _, neighbours in groupby(enumerate(numbers), lambda pair: pair[1] - pair[0]):
-        run = [number for _, number in neighbours]
-        start, end, after = starts[run[0]], starts[run[-1] + 1], gap_after(run[-1])
-        if end - len(after) - start < min_chars:
-            continue
-        # Of the gaps on either side the stronger stays, so that two lines never become one.
-        before = gap_after(run[0] - 1) if run[0] else None
-        if before is not None and (end == len(text) or before.count("\n") < after.count("\n")):
-            start, end = start - len(before), end - len(after)
-        spans.append((start, end))
-
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), spans
+def _repeated_runs(docs: DataFrame, division: Division) -> DataFrame:
+    """Each stretch of repeated units: its document's ``rank``, and its ``start`` and ``end`` word.
+
+    ``opening`` and ``closing`` say where the originals of its first and last unit begin and end.
+    """
+
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array(map(division.digests, texts.to_pylist()), DIGESTS)
+
+    def original(edge: str) -> Column:
+        return F.struct("earliest.rank", F.col("earliest")[edge].alias("at"))
+
+    found = per_text(docs.sparkSession, digests, from_arrow_type(DIGESTS).simpleString())
+    hashed = settle(docs.select(document_rank(), found.alias("units")))
+    units = hashed.select("rank", F.inline("units"))
+    units = units.select("digest", F.struct("rank", "start", "end").alias("place"))
+    repeats = later_occurrences(units, "digest").select("place.*", "earliest").distinct()
+
+    in_order = Window.partitionBy("rank").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    repeats = repeats.withColumn("run", F.count_if(F.col("start") > reached).over(in_order))
+    return repeats.groupBy("rank", "run").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min_by(original("start"), F.struct("start", -F.col("end"))).alias("opening"),
+        F.max_by(original("end"), F.struct("end", -F.col("start"))).alias("closing"),
+    )
+
+
+def _with_surroundings(runs: DataFrame, docs: DataFrame, division: Division) -> DataFrame:
+    """Add the words ``before`` and ``after`` the originals, each read once for all its copies."""
+
+    @F.arrow_udf(from_arrow_type(SURROUNDINGS))
+    def surroundings(texts: pa.Array, places: pa.Array) -> pa.Array:
+        found = map(division.surroundings, (text.as_py() for text in texts), places.to_pylist())
+        return pa.array(found, SURROUNDINGS)
+
+    places = runs.select(F.inline(F.array("opening", "closing")))
+    wanted = settle(places.groupBy("rank").agg(F.collect_set("at").alias("places")))
+    (count,) = wanted.agg(F.zeroifnull(F.sum(F.size("places")))).first()
+    originals = sized_lookup(docs.select(document_rank(), "text"), wanted, count, "rank", "inner")
+    around = settle(originals.select("rank", F.inline_outer(surroundings("text", "places"))))
+    for edge, side in (("opening", "before"), ("closing", "after")):
+        runs = lookup(runs, around.select(F.struct("rank", "at").alias(edge), side), edge)
+    return runs
