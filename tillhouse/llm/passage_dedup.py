@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from tillhouse.llm.units import Division, Run
 from tillhouse.llm.workers import per_text
 from tillhouse.operators.joins import lookup
 
+# The digests are matched in this many shares, so the executors' disks hold one share at a time.
+PASSES = 3
+
 DIGESTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}))
 SURROUNDINGS = pa.list_(pa.struct({"at": pa.int32(), "before": pa.string(), "after": pa.string()}))
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -47,7 +52,7 @@ def remove_repeated_passages(
         text stays null. Repeats of a row do not count against it.
     """
     division = Division(unit, min_chars)
-    runs = settle(_repeated_runs(docs, division))
+    runs = settle(_runs(_repeated_units(docs, division)))
     if division.within_lines:
         runs = _with_surroundings(runs, docs, division)
     run = F.struct(*(name for name in Run._fields if name in runs.columns))
@@ -68,28 +73,39 @@ def remove_repeated_passages(
     return unboxed(rows, text=F.col("cut.text"), removed_spans=spans, removed_chars=total)
 
 
-def _repeated_runs(docs: DataFrame, division: Division) -> DataFrame:
-    """Each stretch of repeated units: its document's ``rank``, and its ``start`` and ``end`` word.
-
-    ``opening`` and ``closing`` say where the originals of its first and last unit begin and end.
-    """
+def _repeated_units(docs: DataFrame, division: Division) -> DataFrame:
+    """The ``place`` of every unit whose digest occurred before, and the ``earliest`` such place."""
 
     def digests(texts: pa.Array) -> pa.Array:
         return pa.array(map(division.digests, texts.to_pylist()), DIGESTS)
 
-    def original(edge: str) -> Column:
-        return F.struct("earliest.rank", F.col("earliest")[edge].alias("at"))
+    def in_pass(number: int) -> DataFrame:
+        share = units.where(F.crc32("digest") % PASSES == number)
+        return settle(later_occurrences(share, "digest").drop("digest"))
 
     found = per_text(docs.sparkSession, digests, from_arrow_type(DIGESTS).simpleString())
     hashed = settle(docs.select(document_rank(), found.alias("units")))
     units = hashed.select("rank", F.inline("units"))
     units = units.select("digest", F.struct("rank", "start", "end").alias("place"))
-    repeats = later_occurrences(units, "digest").select("place.*", "earliest").distinct()
+    return reduce(DataFrame.unionByName, map(in_pass, range(PASSES)))
+
+
+def _runs(repeats: DataFrame) -> DataFrame:
+    """Each stretch of repeated units: its document's ``rank``, and its ``start`` and ``end`` word.
+
+    ``opening`` and ``closing`` say where the originals of its first and last unit begin and end.
+    """
+
+    def original(edge: str) -> Column:
+        return F.struct("earliest.rank", F.col("earliest")[edge].alias("at"))
 
+    # As a set, the units of a row that is repeated very often are combined before the shuffle.
+    own = F.collect_set(F.struct("place.start", "place.end", "earliest")).alias("units")
+    units = repeats.groupBy("place.rank").agg(own).select("rank", F.inline("units"))
     in_order = Window.partitionBy("rank").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    repeats = repeats.withColumn("run", F.count_if(F.col("start") > reached).over(in_order))
-    return repeats.groupBy("rank", "run").agg(
+    units = units.withColumn("run", F.count_if(F.col("start") > reached).over(in_order))
+    return units.groupBy("rank", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.min_by(original("start"), F.struct("start", -F.col("end"))).alias("opening"),
