@@ -76,6 +76,23 @@ def test_neighbours_that_repeat_by_chance_stay():
     ]
 
 
+def test_every_word_that_is_cut_lies_in_a_run_that_occurred_before():
+    draw, seen, cut_words = random.Random(3), set(), 0
+    # All words have four signs, so six of them are the fewest that reach 29 characters.
+    docs = [draw.choices(["kalo", "mine", "suta", "rip."], [9, 9, 9, 2], k=90) for _ in range(40)]
+    result = remove_repeated_passages(numbered(map(" ".join, docs)), min_chars=29)
+    for doc_id, spans in values(result, "doc_id", "removed_spans"):
+        words, repeated = docs[doc_id], set()
+        for at in range(len(words) - 5):
+            if (run := tuple(words[at : at + 6])) in seen:
+                repeated.update(range(at, at + 6))
+            seen.add(run)
+        cut = {at for at in range(len(words)) for start, end in spans if start <= 5 * at < end}
+        assert cut <= repeated
+        cut_words += len(cut)
+    assert cut_words > 0
+
+
 def test_a_text_that_says_one_thing_over_and_over_says_it_once():
     result = remove_repeated_passages(numbered(["Buy now! " * 50 + "Thanks.", "ha " * 200 + "end"]))
     assert values(result, "doc_id", "text") == [(0, "Buy now! Thanks."), (1, "ha end")]

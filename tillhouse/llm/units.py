@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise, takewhile
 from operator import eq
@@ -57,7 +57,7 @@ class Division:
         at words that their neighbours single out, and so at the same words in every copy.
         """
         words, edges = self._words(text)
-        chars = [0, *accumulate(len(word) + 1 for word in words)]
+        chars = [0, *accumulate([len(word) + 1 for word in words])]
 
         def long_enough(starts: Iterable[int]) -> list[tuple[int, int]]:
             ranges = ((at, bisect_left(chars, chars[at] + self.min_chars + 1)) for at in starts)
@@ -67,10 +67,9 @@ class Division:
         if ranges:
             ranges.append((ranges[-1][0], len(words)))
         if self.within_lines:
-            windows = (at for a, b in pairwise(edges) for at in range(a, b - PHRASE_WINDOW + 1))
-            starts = {words.index(min(words[at : at + PHRASE_WINDOW]), at) for at in windows}
-            ranges += long_enough(starts)
-        return [(a, b, xxh3_128_digest(" ".join(words[a:b]).encode())) for a, b in set(ranges)]
+            ranges += long_enough(_phrase_starts(words, edges))
+        plain = " ".join(words) + " "
+        return [(a, b, xxh3_128_digest(plain[chars[a] : chars[b]].encode())) for a, b in {*ranges}]
 
     def surroundings(self, text: str, places: Iterable[int]) -> list[tuple[int, str, str]]:
         """For each place, as many words before it and from it on as the digests can miss.
@@ -88,14 +87,20 @@ class Division:
 
     def cut(self, text: str, runs: Iterable[Run]) -> tuple[str, list[tuple[int, int]]]:
         """The text without the ``runs``, and the ranges of code points that it lost."""
-        units = UNITS[self.unit].finditer(text)
-        words = [word.span() for unit in units for word in WORD.finditer(text, *unit.span())]
-        bounds = [0, *chain.from_iterable(words), len(text)]
-        gaps = list(zip(bounds[::2], bounds[1::2], strict=True))
+        words, edges = self._words(text)
+        units = [unit for unit in UNITS[self.unit].finditer(text) if not unit[0].isspace()]
+        located: dict[int, tuple[int, int]] = {-1: (0, 0), len(words): (len(text), len(text))}
+
+        def span_of(word: int) -> tuple[int, int]:
+            if word not in located:
+                unit = bisect_right(edges, word) - 1
+                matches = WORD.finditer(text, *units[unit].span())
+                located.update(enumerate((match.span() for match in matches), edges[unit]))
+            return located[word]
 
         spans = []
-        for first, last in self._extended(text, runs):
-            before, after = gaps[first], gaps[last]
+        for first, last in _extended(words, set(edges), runs):
+            before, after = ((span_of(at - 1)[1], span_of(at)[0]) for at in (first, last))
             # Of the gaps on either side the stronger stays, so that two lines never become one.
             if first == 0:
                 spans.append((0, after[1]))
@@ -111,24 +116,35 @@ class Division:
         units = [unit.lower().split() for unit in UNITS[self.unit].findall(text)]
         return list(chain.from_iterable(units)), [0, *accumulate(filter(None, map(len, units)))]
 
-    def _extended(self, text: str, runs: Iterable[Run]) -> list[list[int]]:
-        """The ranges of the runs, grown while they agree with their originals, and merged."""
-        words, edges = self._words(text)
-        unit_edges = set(edges)
-
-        def agreeing(edge: int, own: Sequence[str], original: Sequence[str]) -> int:
-            count = sum(takewhile(bool, map(eq, own, original)))
-            return 0 if edge in unit_edges and count <= CHANCE_WORDS else count
-
-        def extend(run: Run) -> tuple[int, int]:
-            start, end, before, after = run.start, run.end, run.before.split(), run.after.split()
-            back = agreeing(start, words[max(start - len(before), 0) : start][::-1], before[::-1])
-            return start - back, end + agreeing(end, words[end : end + len(after)], after)
 
-        merged: list[list[int]] = []
-        for start, end in sorted(map(extend, runs)):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
-            else:
-                merged.append([start, end])
-        return merged
+def _phrase_starts(words: list[str], edges: Sequence[int]) -> Iterator[int]:
+    """The place of the least word in each window that lies within one unit."""
+    for at, end in pairwise(edges):
+        if end - at < PHRASE_WINDOW:
+            continue
+        least = -1
+        for start in range(at, end - PHRASE_WINDOW + 1):
+            if least < start or words[start + PHRASE_WINDOW - 1] < words[least]:
+                least = words.index(min(words[start : start + PHRASE_WINDOW]), start)
+                yield least
+
+
+def _extended(words: Sequence[str], edges: set[int], runs: Iterable[Run]) -> list[list[int]]:
+    """The ranges of the runs, grown while they agree with their originals, and merged."""
+
+    def agreeing(edge: int, own: Sequence[str], original: Sequence[str]) -> int:
+        count = sum(takewhile(bool, map(eq, own, original)))
+        return 0 if edge in edges and count <= CHANCE_WORDS else count
+
+    def extend(run: Run) -> tuple[int, int]:
+        start, end, before, after = run.start, run.end, run.before.split(), run.after.split()
+        back = agreeing(start, words[max(start - len(before), 0) : start][::-1], before[::-1])
+        return start - back, end + agreeing(end, words[end : end + len(after)], after)
+
+    merged: list[list[int]] = []
+    for start, end in sorted(map(extend, runs)):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
