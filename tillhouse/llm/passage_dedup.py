@@ -17,14 +17,16 @@ from tillhouse.llm.corpus import (
     sized_lookup,
     unboxed,
 )
-from tillhouse.llm.units import Division, Run
+from tillhouse.llm.units import Division, Echo, Run
 from tillhouse.llm.workers import per_text
 from tillhouse.operators.joins import lookup
 
 # The digests are matched in this many shares, so the executors' disks hold one share at a time.
-PASSES = 3
+PASSES = 2
 
 DIGESTS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "digest": pa.binary()}))
+ECHOES = pa.list_(pa.struct(dict.fromkeys(Echo._fields, pa.int32())))
+HASHED_TEXT = pa.struct({"units": DIGESTS, "echoes": ECHOES})
 SURROUNDINGS = pa.list_(pa.struct({"at": pa.int32(), "before": pa.string(), "after": pa.string()}))
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 CUT_TEXT = pa.struct({"text": pa.string(), "spans": SPANS})
@@ -74,20 +76,28 @@ def remove_repeated_passages(
 
 
 def _repeated_units(docs: DataFrame, division: Division) -> DataFrame:
-    """The ``place`` of every unit whose digest occurred before, and the ``earliest`` such place."""
+    """The ``place`` of every unit whose digest occurred before, and the ``earliest`` such place.
+
+    What a text repeats of itself is found while it is hashed, and takes no part in the search.
+    """
 
     def digests(texts: pa.Array) -> pa.Array:
-        return pa.array(map(division.digests, texts.to_pylist()), DIGESTS)
+        return pa.array(map(division.digests, texts.to_pylist()), HASHED_TEXT)
+
+    def place(start: str = "start", end: str = "end") -> Column:
+        return F.struct("rank", F.col(start).alias("start"), F.col(end).alias("end"))
 
     def in_pass(number: int) -> DataFrame:
         share = units.where(F.crc32("digest") % PASSES == number)
         return settle(later_occurrences(share, "digest").drop("digest"))
 
-    found = per_text(docs.sparkSession, digests, from_arrow_type(DIGESTS).simpleString())
-    hashed = settle(docs.select(document_rank(), found.alias("units")))
+    found = per_text(docs.sparkSession, digests, from_arrow_type(HASHED_TEXT).simpleString())
+    hashed = settle(docs.select(document_rank(), found.alias("found")).select("rank", "found.*"))
     units = hashed.select("rank", F.inline("units"))
-    units = units.select("digest", F.struct("rank", "start", "end").alias("place"))
-    return reduce(DataFrame.unionByName, map(in_pass, range(PASSES)))
+    units = units.select("digest", place().alias("place"))
+    echoes = hashed.select("rank", F.inline("echoes"))
+    echoes = echoes.select(place().alias("place"), place("opening", "closing").alias("earliest"))
+    return reduce(DataFrame.unionByName, map(in_pass, range(PASSES)), echoes)
 
 
 def _runs(repeats: DataFrame) -> DataFrame:

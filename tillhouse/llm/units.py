@@ -34,6 +34,15 @@ class Run(NamedTuple):
     after: str = ""
 
 
+class Echo(NamedTuple):
+    """Words that repeat their own text, and where the originals of their ends lie in it."""
+
+    start: int
+    end: int
+    opening: int
+    closing: int
+
+
 @dataclass(frozen=True)
 class Division:
     """Texts as lower-cased words, grouped into units of at least ``min_chars`` characters."""
@@ -49,27 +58,19 @@ class Division:
     def within_lines(self) -> bool:
         return self.unit == "sentence"
 
-    def digests(self, text: str) -> list[tuple[int, int, bytes]]:
-        """The first word, the exclusive last word and the digest of everything that is compared.
-
-        That is every unit, with as many of the next ones as it needs to be long enough. Short
-        units at the end go with those before them. A long sentence also has phrases, which begin
-        at words that their neighbours single out, and so at the same words in every copy.
-        """
-        words, edges = self._words(text)
-        chars = [0, *accumulate([len(word) + 1 for word in words])]
-
-        def long_enough(starts: Iterable[int]) -> list[tuple[int, int]]:
-            ranges = ((at, bisect_left(chars, chars[at] + self.min_chars + 1)) for at in starts)
-            return [(start, end) for start, end in ranges if end <= len(words)]
-
-        ranges = [(start, edges[bisect_left(edges, end)]) for start, end in long_enough(edges)]
-        if ranges:
-            ranges.append((ranges[-1][0], len(words)))
-        if self.within_lines:
-            ranges += long_enough(_phrase_starts(words, edges))
-        plain = " ".join(words) + " "
-        return [(a, b, xxh3_128_digest(plain[chars[a] : chars[b]].encode())) for a, b in {*ranges}]
+    def digests(self, text: str) -> tuple[list[tuple[int, int, bytes]], list[Echo]]:
+        """The range and digest of each distinct unit where it first occurs, and the echoes."""
+        firsts: dict[str, tuple[int, int]] = {}
+        echoes: list[Echo] = []
+        for start, end, content in self._compared(text):
+            opening, closing = firsts.setdefault(content, (start, end))
+            if opening == start:
+                continue
+            if not echoes or start > echoes[-1].end:
+                echoes.append(Echo(start, end, opening, closing))
+            elif end > echoes[-1].end:
+                echoes[-1] = Echo(echoes[-1].start, end, echoes[-1].opening, closing)
+        return [(*at, xxh3_128_digest(content.encode())) for content, at in firsts.items()], echoes
 
     def surroundings(self, text: str, places: Iterable[int]) -> list[tuple[int, str, str]]:
         """For each place, as many words before it and from it on as the digests can miss.
@@ -111,6 +112,28 @@ class Division:
         kept = [0, *chain.from_iterable(spans), len(text)]
         return "".join(text[a:b] for a, b in zip(kept[::2], kept[1::2], strict=True)), spans
 
+    def _compared(self, text: str) -> list[tuple[int, int, str]]:
+        """The range of words and the content of everything that is compared, in order.
+
+        That is every unit, with as many of the next ones as it needs to be long enough. Short
+        units at the end go with those before them. A long sentence also has phrases, which begin
+        at words that their neighbours single out, and so at the same words in every copy.
+        """
+        words, edges = self._words(text)
+        chars = [0, *accumulate([len(word) + 1 for word in words])]
+
+        def long_enough(starts: Iterable[int]) -> list[tuple[int, int]]:
+            ranges = ((at, bisect_left(chars, chars[at] + self.min_chars + 1)) for at in starts)
+            return [(start, end) for start, end in ranges if end <= len(words)]
+
+        ranges = [(start, edges[bisect_left(edges, end)]) for start, end in long_enough(edges)]
+        if ranges:
+            ranges.append((ranges[-1][0], len(words)))
+        if self.within_lines:
+            ranges += long_enough(_phrase_starts(words, edges))
+        plain = " ".join(words) + " "
+        return [(a, b, plain[chars[a] : chars[b]]) for a, b in sorted(ranges)]
+
     def _words(self, text: str) -> tuple[list[str], list[int]]:
         """The words, and the places among them at which units begin or end."""
         units = [unit.lower().split() for unit in UNITS[self.unit].findall(text)]
