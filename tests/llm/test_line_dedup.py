@@ -11,9 +11,12 @@ from tests.llm.corpora import (
     empty_corpus,
     numbered,
     odd_corpus,
+    prose,
 )
 from tests.support.frames import in_order, values
+from tests.support.shop import write_file
 from tillhouse.llm.line_dedup import remove_repeated_lines
+from tillhouse.llm.queries import deduplicated_lines
 
 
 def brute_force(texts: list[str], min_run: int) -> list[tuple[int, str, list[int]]]:
@@ -50,6 +53,46 @@ def test_the_first_in_rank_keeps_a_run_and_repeats_do_not_count():
     ]
 
 
+def test_one_or_two_lines_go_once_they_are_long_enough():
+    paragraph, pair, short = prose(1, 60), f"{'a' * 20}\n\n{'b' * 20}", "é" * 39
+    texts = [f"{paragraph}\nend", pair, short]
+    texts += [paragraph, f"own\n {paragraph}\nend", pair, f" {short} ", "end"]
+    assert values(remove_repeated_lines(numbered(texts))) == [
+        *((key, text, []) for key, text in enumerate(texts[:3])),
+        (3, "", [0]),
+        (4, "own", [1, 2]),
+        (5, "", [0, 2]),
+        (6, f" {short} ", []),
+        (7, "end", []),
+    ]
+
+
+@pytest.mark.parametrize("min_run", [2, 3, 5])
+def test_every_repeat_with_enough_lines_or_characters_goes(min_run):
+    draw = random.Random(min_run)
+    lines = [letter * size for letter in "abc" for size in (1, 13, 20, 39, 40)]
+    texts = [draw.choices(lines, k=draw.randint(1, 12)) for _ in range(120)]
+    seen, expected = set(), []
+    for key, text in enumerate(texts):
+        removed = set()
+        for start in range(len(text)):
+            for end in range(start + 1, len(text) + 1):
+                run = tuple(text[start:end])
+                if run in seen and (len(run) >= min_run or sum(map(len, run)) >= 40):
+                    removed.update(range(start, end))
+                seen.add(run)
+        expected.append((key, sorted(removed)))
+    result = remove_repeated_lines(numbered(map("\n".join, texts)), min_run)
+    assert values(result, "doc_id", "removed_lines") == expected
+
+
+def test_short_boilerplate_goes_and_short_rare_repeats_stay(spark, tmp_path):
+    rows = [(key, f"Menu\npage {key}\nYes.") for key in (*range(9), 8, 8)] + [(9, "Menu")]
+    write_file(tmp_path / "documents.parquet", "doc_id long, text string", rows)
+    found = values(deduplicated_lines(spark, str(tmp_path)), "doc_id", "removed_lines")
+    assert found == [(key, [0] if key else []) for key, _ in rows]
+
+
 def test_odd_rows_come_back_unchanged():
     result = remove_repeated_lines(odd_corpus())
     assert values(result, "doc_id", "text") == in_order(ODD_ROWS)

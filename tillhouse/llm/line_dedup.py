@@ -6,7 +6,7 @@ Only built-in functions are used. Line hashes are shuffled for the search, and t
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_, or_
+from operator import add, and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,25 +17,33 @@ from tillhouse.operators.joins import lookup
 LINE_PADDING = " \t\v\f\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Delete every run of ``min_run`` or more lines that began earlier in the corpus.
+def remove_repeated_lines(
+    docs: DataFrame, min_run: int = 3, min_chars: int = 40, min_times: int | None = None
+) -> DataFrame:
+    """Delete every run of lines that began earlier in the corpus, unless it may repeat by chance.
+
+    A run goes if it has ``min_run`` lines or ``min_chars`` characters. With ``min_times``, a line
+    that stands in so many places is boilerplate, and its repeats go however short it is.
 
     Earlier means in a document of lower rank, or further up in the same one. Lines are compared
-    without their outer white space. Blank lines do not count, do not break a run, and stay.
+    and measured without their outer white space. Blank lines do not count, do not break a run,
+    and stay.
 
     The smallest hash in each window of ``min_run`` lines is a fingerprint, so two equal runs are
     certain to share one. Each fingerprint is joined to its earliest position and the match is
     extended in both directions; the matches of a long run overlap and cover it. Where the
     earliest position has other neighbours, the window is matched against the other windows left
     in that state. No run is missed, and a line that a third of all documents share forms no pairs.
+    Runs of fewer lines need not hold a fingerprint, and are matched by a hash of their own.
 
     Returns:
         Every row with its shortened ``text`` and ``removed_lines``, the sorted numbers from 0 of
         the deleted lines. A null text stays null. Repeats of a row do not count against it.
     """
-    if min_run < 1:
-        raise ValueError("min_run must be at least 1")
-    fingerprints = settle(_fingerprints(docs, min_run))
+    if min_run < 1 or min_chars < 1:
+        raise ValueError("min_run and min_chars must be at least 1")
+    lines = settle(_hashed_lines(docs))
+    fingerprints = settle(_fingerprints(lines, min_run))
     matches = settle(_extend(later_occurrences(fingerprints, "hash"), min_run))
     other_matches = later_occurrences(_unmatched_windows(matches, min_run), "hashes")
 
@@ -43,6 +51,10 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     runs = matches.select("place", reached.alias("numbers")).where(F.size("numbers") >= min_run)
     runs = runs.unionByName(other_matches.select(runs.columns))
     doomed = runs.select("place.rank", F.explode("numbers").alias("number"))
+    if min_run > 1:
+        doomed = doomed.unionByName(_lines_of_short_runs(lines, min_run - 1, min_chars))
+    if min_times is not None:
+        doomed = doomed.unionByName(_short_boilerplate(lines, min_chars, min_times))
     doomed = doomed.groupBy("rank").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
     rows = lookup(boxed(docs, document_rank()), doomed, "rank").select(
@@ -55,21 +67,58 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     return unboxed(rows, text=text, removed_lines=F.col("numbers"))
 
 
-def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each document's ``rank``, and the hash, number and length of its filled ``lines``."""
+
+    def hashed(line: Column, number: Column) -> Column:
+        facts = F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
+        return F.when(line != "", F.struct(*facts, number.alias("number")))
+
+    bare = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
+    return docs.select(document_rank(), F.array_compact(F.transform(bare, hashed)).alias("lines"))
+
+
+def _lines_of_short_runs(lines: DataFrame, max_run: int, min_chars: int) -> DataFrame:
+    """The lines in later copies of runs that reach ``min_chars`` within ``max_run`` lines."""
+
+    def windows(width: int) -> Column:
+        def if_needed(_: Column, start: Column) -> Column:
+            run = F.slice("lines", start + 1, width)
+            chars = [F.get("lines", start + step)["chars"] for step in range(width)]
+            total = reduce(add, chars)
+            # If it is long enough without either end line, two narrower windows cover this one.
+            covered = total - F.greatest(chars[0], chars[-1]) >= min_chars
+            content = F.xxhash64(run["hash"]).alias("hash"), run["number"].alias("numbers")
+            return F.when((total >= min_chars) & ~covered, F.struct(*content))
+
+        return F.array_compact(F.transform("lines", if_needed))
+
+    runs = lines.select("rank", F.inline(F.concat(*map(windows, range(1, max_run + 1)))))
+    place = F.struct("rank", F.col("numbers")[0].alias("number")).alias("place")
+    later = later_occurrences(runs.select("hash", place, "numbers"), "hash")
+    return settle(later.select("place.rank", F.explode("numbers").alias("number")))
+
+
+def _short_boilerplate(lines: DataFrame, min_chars: int, min_times: int) -> DataFrame:
+    """The later copies of lines under ``min_chars`` that stand in ``min_times`` places or more."""
+    short = lines.select("rank", F.inline("lines")).where(F.col("chars") < min_chars)
+    places = short.select("hash", F.struct("rank", "number").alias("place")).distinct()
+    ends = F.min("place").alias("earliest"), F.count("*").alias("times")
+    frequent = places.groupBy("hash").agg(*ends).where(F.col("times") >= min_times)
+    later = lookup(places, frequent, "hash", "inner").where(F.col("place") > F.col("earliest"))
+    return settle(later.select("place.*"))
+
+
+def _fingerprints(lines: DataFrame, window: int) -> DataFrame:
     """The lines that some window selects, each with all lines that share a window with it.
 
     ``numbers`` and ``place.hashes`` have the line itself in the middle, and nulls beyond the ends
     of the document.
     """
 
-    def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
-
     def neighbours(_: Column, index: Column) -> Column:
         return F.array(*(F.get("lines", index + step) for step in range(1 - window, window)))
 
-    bare = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(LINE_PADDING)))
-    lines = docs.select(document_rank(), F.array_compact(F.transform(bare, hashed)).alias("lines"))
     lines = lines.select("rank", F.explode(F.transform("lines", neighbours)).alias("near"))
 
     hashes, numbers, middle = F.col("near.hash"), F.col("near.number"), window - 1

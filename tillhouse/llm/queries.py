@@ -33,11 +33,13 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (1, 2, 3)
+BOILERPLATE_TIMES = 10
 
 
 def deduplicated_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each text without the runs of three or more lines that occurred before."""
-    return remove_repeated_lines(read_table(spark, path, "documents").select("doc_id", "text"))
+    """Each text without the lines that occurred before, except repeats that are short and rare."""
+    docs = read_table(spark, path, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs, min_times=BOILERPLATE_TIMES)
 
 
 def deduplicated_passages(spark: SparkSession, path: str) -> DataFrame:
