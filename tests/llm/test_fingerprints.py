@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from hashlib import md5
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,36 @@ def test_likeness_follows_the_share_of_common_terms(lexicon):
     assert same == 1 and unrelated < 0.1 and 0.25 < half < 0.45
 
 
+def test_near_copies_that_hold_a_third_of_the_rows_are_alike():
+    page = prose(0, 200, ("zu", "fy", "go", "wa", "xi", "ju"))
+    edits = [f"{page} {prose(seed, 30)}" for seed in range(1000, 1097)]
+    group = [page, page.upper(), page.replace(" ", "\n "), *edits]
+    lexicon = build_lexicon(numbered(TEXTS + group))
+    halves = [page[: len(page) // 2] + text[: len(page) // 2] for text in TEXTS[:97]]
+    own, *found = fingerprints(group + halves + TEXTS[:97], lexicon)
+    assert found[:2] == [own, own]
+
+    others = zip(found[2:99], found[99:196], found[196:], strict=True)
+    rows = frame("edit string, half string, other string", others)
+    likeness = rows.select(*(lexicon.likeness(F.lit(own), F.col(name)) for name in rows.columns))
+    edited, halved, unrelated = zip(*likeness.collect(), strict=True)
+    assert min(edited) > 0.5 and mean(edited) > 0.75
+    assert 0.25 < mean(halved) < 0.55 and max(unrelated) == 0
+
+
+def test_a_text_with_few_lexicon_terms_is_digested_by_all_its_terms(lexicon):
+    texts = ["the qzx jjw", "JJW,  the qzx!", "the qzx vvy", "?!", "!?"]
+    original, copy, other, *without_terms = fingerprints(texts, lexicon)
+    assert original == copy != other
+    assert original.split(":")[0] == md5(b"jjw qzx the").hexdigest()[:12]
+    assert len(set(without_terms)) == 2 and ":" not in "".join(without_terms)
+
+
+def test_shared_stop_words_do_not_make_texts_of_rare_terms_equal(lexicon):
+    texts = [f"the ka lo mi ne su {prose(seed, 40, 'qxzjwy')}" for seed in (1, 2)]
+    assert len(set(fingerprints(texts, lexicon))) == 2
+
+
 def test_odd_rows_have_equal_fingerprints_only_for_equal_texts():
     docs = odd_corpus()
     found = values(fingerprint_texts(docs, build_lexicon(docs), ("text", "doc_id", "term")))

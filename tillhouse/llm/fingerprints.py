@@ -1,7 +1,9 @@
 """I-Match fingerprints with randomised lexicons (Chowdhury et al., 2002; Kołcz et al., 2004).
 
 A text is reduced to its distinct terms of middling frequency, so that neither stop words and
-typing errors nor order and case change its fingerprint. Only built-in functions are used.
+typing errors nor order and case change its fingerprint. A large group of copies makes its own
+terms frequent, so the frequent terms form a secondary lexicon for texts that consist largely of
+them. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -24,19 +26,25 @@ class Lexicon:
     """The terms that fingerprints are made of, and random subsets of them.
 
     Attributes:
-        terms: Each ``term``, with a bit in ``subsets`` for every subset that holds it.
-        size: The number of terms.
+        terms: Each ``term`` in the band, with a bit in ``subsets`` for every subset that holds it.
+        size: The number of those terms.
+        secondary: The same for the terms that are too frequent for the band.
+        secondary_size: The number of those terms.
         subsets: The number of subsets. The first is the whole lexicon.
         thinning: Each subset's expected size as a share of the size of the one before it.
+        seed: What the subsets were drawn with.
     """
 
     terms: DataFrame
     size: int
+    secondary: DataFrame
+    secondary_size: int
     subsets: int
     thinning: float
+    seed: int
 
     def likeness(self, first: Column, second: Column) -> Column:
-        """From two fingerprints, an estimate of the Jaccard similarity of their lexicon terms.
+        """From two fingerprints, an estimate of the Jaccard similarity of the terms they cover.
 
         A subset that holds any of the terms agrees if it misses all those that differ. Over
         geometrically thinner subsets, that is expected log(1 - J) / log(thinning) times for a
@@ -58,31 +66,40 @@ def build_lexicon(
     """The terms of all ``docs`` whose inverse document frequency lies within ``band``.
 
     Terms are lower-cased runs of letters and digits. The frequency is log(N / df) / log(N) over
-    all N rows: 0 for a term in every row, and 1 for a term in one.
+    all N rows: 0 for a term in every row, and 1 for a term in one. The terms below the band make
+    the secondary lexicon.
     """
     if not 1 <= subsets <= MAX_SUBSETS:
         raise ValueError(f"subsets must be from 1 to {MAX_SUBSETS}")
 
-    def with_bit(bits: Column, subset: Column) -> Column:
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), subset, "term"), 11) / 2.0**53
-        return 2 * bits + (draw < F.pow(F.lit(thinning), subset)).cast("long")
-
     rows = docs.count()
     counts = docs.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
-    in_band = F.col("count").between(rows ** (1 - band[1]), rows ** (1 - band[0]))
-    bits = F.aggregate(F.sequence(F.lit(subsets - 1), F.lit(0)), F.lit(0).cast("long"), with_bit)
-    terms = settle(counts.where(in_band).select("term", bits.alias("subsets")))
-    return Lexicon(terms, terms.count(), subsets, thinning)
+    counts = counts.where(F.col("count") >= rows ** (1 - band[1]))
+    frequent = (F.col("count") > rows ** (1 - band[0])).alias("frequent")
+    bits = _subset_bits(F.col("term"), subsets, thinning, seed).alias("subsets")
+    both = settle(counts.select("term", bits, frequent))
+    terms = both.where(~F.col("frequent")).drop("frequent")
+    secondary = both.where("frequent").drop("frequent")
+    return Lexicon(terms, terms.count(), secondary, secondary.count(), subsets, thinning, seed)
 
 
 def fingerprint_texts(
-    docs: DataFrame, lexicon: Lexicon, keys: tuple[str, ...] = ("doc_id",), min_terms: int = 5
+    docs: DataFrame,
+    lexicon: Lexicon,
+    keys: tuple[str, ...] = ("doc_id",),
+    min_terms: int = 5,
+    frequent_share: float = 0.4,
 ) -> DataFrame:
     """The ``keys`` of every row, and its ``fingerprint``: one digest per subset, joined by colons.
 
-    A digest covers the text's sorted terms in that subset, and is empty if there are none. A
-    text with fewer than ``min_terms`` lexicon terms, a null or empty one included, has a single
-    digest of the whole text instead, as it would otherwise match unrelated texts.
+    A digest covers the text's sorted terms in that subset, and is empty if there are none. The
+    terms are those in the band, joined by the secondary ones if these are ``frequent_share`` of
+    all the text's terms or more. The default is under a half, so that a text of which only half
+    is a much copied one is still found to be like it.
+
+    Fewer than ``min_terms`` terms would match unrelated texts, so such a text is digested by all
+    its terms, the rare ones too. Only a text without any term, a null or empty one included, has
+    a single digest of the whole text instead.
     """
     names = [f"key_{index}" for index in range(len(keys))]
     rows = docs.select(
@@ -90,24 +107,61 @@ def fingerprint_texts(
         F.xxhash64(whole_text()).alias("text_hash"),
         _distinct_terms().alias("terms"),
     )
-    terms = rows.select(*names, "text_hash", F.posexplode_outer("terms").alias("number", "term"))
-    terms = sized_lookup(terms, lexicon.terms, lexicon.size, "term", "left")
+    # The first term carries all of them, so rare terms need no rows, which would repeat the keys.
+    carried = F.inline_outer(F.arrays_zip("terms", F.array("terms"))).alias("term", "all_terms")
+    terms = rows.select(*names, "text_hash", carried)
+    entries = lexicon.terms.withColumn("frequent", F.lit(False))
+    entries = entries.unionByName(lexicon.secondary.withColumn("frequent", F.lit(True)))
+    terms = sized_lookup(terms, entries, lexicon.size + lexicon.secondary_size, "term", "left")
 
     # The first term of every row is passed on in any case, so that no row or repeat is lost.
-    is_first, is_known = F.zeroifnull("number") == 0, F.isnotnull("subsets")
-    known = F.sort_array(F.collect_set(F.when(is_known, F.struct("term", "subsets"))))
+    is_first, is_known = F.isnotnull("all_terms"), F.isnotnull("subsets")
+    frequent, entry = F.col("frequent"), F.struct("term", "subsets")
     texts = terms.where(is_first | is_known).groupBy(*names, "text_hash")
-    texts = texts.agg(known.alias("known"), F.count_if(is_first).cast("int").alias("repeats"))
+    texts = texts.agg(
+        F.collect_set(F.when(~frequent, entry)).alias("in_band"),
+        F.collect_set(F.when(frequent, entry)).alias("secondary"),
+        # Unlike ``first``, this does not copy the array again for every term.
+        F.collect_set("all_terms")[0].alias("all_terms"),
+        F.count_if(is_first).cast("int").alias("repeats"),
+    )
+    texts = texts.withColumn("chosen", _chosen_entries(lexicon, min_terms, frequent_share))
 
-    of_terms = _joined_digests(F.col("known"), lexicon.subsets)
+    of_terms = _joined_digests(F.col("chosen"), lexicon.subsets)
     of_text = F.lower(F.lpad(F.hex("text_hash"), 16, "0"))
-    fingerprint = F.when(F.size("known") >= min_terms, of_terms).otherwise(of_text)
+    fingerprint = F.when(F.size("chosen") > 0, of_terms).otherwise(of_text)
     return texts.select(
         *(F.col(name).alias(key) for key, name in zip(keys, names, strict=True)),
         F.explode(F.array_repeat(fingerprint, "repeats")).alias("fingerprint"),
     )
 
 
+def _subset_bits(term: Column, subsets: int, thinning: float, seed: int) -> Column:
+    """A bit for every subset that holds the term, whatever its frequency."""
+
+    def with_bit(bits: Column, subset: Column) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), subset, term), 11) / 2.0**53
+        return 2 * bits + (draw < F.pow(F.lit(thinning), subset)).cast("long")
+
+    return F.aggregate(F.sequence(F.lit(subsets - 1), F.lit(0)), F.lit(0).cast("long"), with_bit)
+
+
+def _chosen_entries(lexicon: Lexicon, min_terms: int, frequent_share: float) -> Column:
+    """The sorted entries to digest, from a text's ``in_band``, ``secondary`` and ``all_terms``."""
+
+    def entry(term: Column) -> Column:
+        bits = _subset_bits(term, lexicon.subsets, lexicon.thinning, lexicon.seed)
+        return F.struct(term.alias("term"), bits.alias("subsets"))
+
+    in_band, secondary = F.size("in_band"), F.size("secondary")
+    crowded = secondary >= frequent_share * F.size("all_terms")
+    return F.sort_array(
+        F.when(~crowded & (in_band >= min_terms), F.col("in_band"))
+        .when(crowded & (in_band + secondary >= min_terms), F.concat("in_band", "secondary"))
+        .otherwise(F.transform("all_terms", entry))
+    )
+
+
 def _joined_digests(known: Column, subsets: int) -> Column:
     """The digests of sorted lexicon entries in each subset.
 
