@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 from unittest.mock import MagicMock, patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.awkward import write_awkward_shop
 from tests.support.frames import configured, frame, values
-from tests.support.shop import customer, line, order, raw, write_file
+from tests.support.shop import customer, extracts, line, order, raw, write_file
 from tests.support.sql import DEFINITIONS, assert_same_rows, run_sql
+from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, LakeCatalog
 from tillhouse.functions.dates import day_of
+from tillhouse.functions.text import packed_digest, unpacked_digest
 from tillhouse.jobs.bronze import append_extract
-from tillhouse.jobs.silver import load_from_bronze, load_table
-from tillhouse.operators.dedup import latest_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.jobs.gold import FACT, build_fact, build_table
+from tillhouse.jobs.silver import load_from_bronze, load_table, run_silver
+from tillhouse.operators.dedup import latest_per_key, versions_in_ranges
+from tillhouse.operators.joins import KeyRanges, lookup
 from tillhouse.operators.keys import KeySet
+from tillhouse.operators.upsert import upsert
 from tillhouse.plans.history import customer_history
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.checks import bind
@@ -31,9 +40,10 @@ from tillhouse.settings import DEFAULT_AS_OF
 from tillhouse.sources.extracts import ExtractFolder
 from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, landed_by
 from tillhouse.storage.compaction import compact
-from tillhouse.storage.merge import upsert_into
-from tillhouse.storage.table import Table
+from tillhouse.storage.merge import merge_into, replace_keys, upsert_into
+from tillhouse.storage.table import OPEN_FILES_SETTING, Table
 from tillhouse.streaming.customers import maintain_history
+from tillhouse.streaming.ingest import ingest_files
 from tillhouse.streaming.replay import Archive, replay
 
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -75,6 +85,32 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many of a plan's shuffles carry ``column``."""
+
+    def count(node) -> int:
+        children = node.children()
+        below = sum(count(children.apply(index)) for index in range(children.size()))
+        return below + (node.nodeName() == "Exchange" and column in node.schema().fieldNames())
+
+    with configured({"spark.sql.adaptive.enabled": "false", **AS_IF_LARGE}):
+        return count(rows.select("*")._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def shuffles_in_writes(column: str) -> Iterator[list[int]]:
+    """For each write of ``column`` to a table, how many of its shuffles carry that column."""
+    counts, commit = [], Table.commit
+
+    def counted(table, base, rows, *arguments, **options) -> int:
+        if column in rows.columns:
+            counts.append(shuffles_of(rows, column))
+        return commit(table, base, rows, *arguments, **options)
+
+    with patch.object(Table, "commit", counted):
+        yield counts
+
+
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """A third of the rows share one key."""
@@ -82,6 +118,14 @@ def skewed(spark) -> DataFrame:
     return spark.range(300_000, numPartitions=20).withColumn("key", key)
 
 
+@pytest.fixture
+def shop(tmp_path) -> ExtractCatalog:
+    """Two orders of two lines in each of three months."""
+    orders = [order(key, f"2025-0{1 + key // 2}-15") for key in range(6)]
+    lines = [line(key, order_id=key // 2) for key in range(12)]
+    return ExtractCatalog(extracts(tmp_path / "shop", sales_orders=orders, sales_order_lines=lines))
+
+
 def test_a_hot_key_is_spread_over_tasks_even_beside_a_deduplicated_table(skewed):
     table = latest_per_key(skewed, ["key"], ["id"]).withColumnRenamed("id", "newest")
     with configured(AS_IF_LARGE):
@@ -205,6 +249,15 @@ def test_compaction_opens_the_small_files_instead_of_filtering_by_their_paths(la
     assert "file_path" not in plan_of(commit.call_args.args[2])
 
 
+def test_compaction_sorts_no_two_partitions_in_one_task(spark, lake):
+    table, month = lake.table("silver", "things"), F.nullif(F.col("id") % 12, F.lit(0))
+    table.append(spark.range(48, numPartitions=2).withColumn("month", month), ["month"])
+    with patch.object(Table, "commit", autospec=True) as commit:
+        compact(table, ["id"])
+    tasks = commit.call_args.args[2].groupBy(F.spark_partition_id()).count()
+    assert values(tasks, "count") == [4] * 12
+
+
 def test_a_search_for_few_recent_keys_neither_shuffles_nor_reads_old_files(spark):
     table = materialize(spark.range(1000, numPartitions=10))
     found = KeySet(spark.range(950, 960)).rows_in(table)
@@ -229,6 +282,163 @@ def test_blocks_lose_no_key_whatever_their_range(monkeypatch, ids):
     assert values(KeySet(keys).rows_in(table)) == [key for key in ids if key is not None]
 
 
+@pytest.mark.parametrize(("kind", "bits"), [("bigint", 63), ("int", 31)])
+def test_many_close_ids_are_found_exactly_without_a_shuffle(monkeypatch, kind, bits):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
+    wanted = [-(2**bits), *range(-4_200, 4_200, 3), 2**bits - 1]
+    others = sorted({1 - 2**bits, *range(-9_000, 9_000), 2**bits - 2} - set(wanted))
+    keys = KeySet(frame(f"id {kind}", [(key,) for key in (None, 0, *wanted)]))
+    table = frame("id bigint, note string", [(key, "a") for key in (None, *wanted, *others)])
+    assert values(keys.rows_in(table), "id") == wanted
+    assert values(keys.other_rows_in(table), "id") == [None, *others]
+    assert shuffles_of(keys.rows_in(table), "note") == 0
+
+
+def test_removing_many_close_ids_shuffles_none_of_the_other_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
+    table, even = lake.table("gold", "things"), spark.range(0, 400, 2)
+    table.replace(spark.range(400).withColumn("kept", F.col("id")))
+    with shuffles_in_writes("kept") as shuffles:
+        replace_keys(table, KeySet(even), even.limit(0))
+    assert shuffles == [0]
+    assert values(table.read()) == [(key, key) for key in range(1, 400, 2)]
+
+
+@pytest.mark.parametrize("arranged", [False, True])
+def test_the_new_keys_of_a_large_load_meet_no_stored_row(spark, lake, monkeypatch, arranged):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
+    table, sizes = lake.table("silver", "things"), []
+    table.replace(spark.range(200).withColumn("load", F.lit(1)))
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        sizes.append((stored.count(), incoming.count()))
+        return upsert(stored, incoming, "id")
+
+    load = frame("id bigint, load int", [(key, 2) for key in (None, *range(190, 400))])
+    assert merge_into(table, load, "id", combine, arranged=arranged) == 211
+    assert sizes == [(0, 201), (10, 10)]
+    assert values(table.read()) == [(None, 2), *((key, 1 + (key >= 190)) for key in range(400))]
+
+
+def test_a_hot_key_is_thinned_before_it_is_sent_to_its_range(skewed):
+    arranged = versions_in_ranges(skewed, "key", ["id"])
+    assert values(arranged.where("key = 0"), "id") == [299_997]
+
+
+def test_a_join_in_ranges_shuffles_once_and_fills_its_tasks_evenly(spark):
+    ids = F.when(F.col("id") == 0, -(2**62)).otherwise(F.col("id") * F.col("id"))
+    table = spark.range(20_000).select(ids.alias("key"))
+    rows = table.select("key", F.explode(F.lit([1, 2, 3])).alias("copy"))
+    joined = KeyRanges.of("key", rows, table).join(rows, table)
+    assert shuffles_of(joined, "copy") == 1
+
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key"), F.count("*"))
+    _, firsts, lasts, sizes = zip(*values(tasks), strict=True)
+    assert all(last < first for last, first in zip(lasts, firsts[1:], strict=False))
+    assert sum(sizes) == 60_000
+    assert len(sizes) > 1 and max(sizes) < 1.5 * min(sizes)
+
+
+def test_a_hot_key_or_an_empty_table_gets_no_ranges(skewed, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins.MAX_RANGE_ROWS", 20_000)
+    assert KeyRanges.of("key", skewed) is None
+    assert KeyRanges.of("key", skewed.limit(0)) is None
+
+
+def test_facts_are_stored_without_a_shuffle_after_their_join(run, shop):
+    with shuffles_in_writes("order_number") as shuffles:
+        stored = build_table(run, shop, FACT)
+    assert shuffles == [shuffles_of(shop.gold(FACT), "order_number")]
+    assert values(stored) == values(shop.gold(FACT))
+
+
+def test_a_large_load_rewrites_only_the_files_whose_rows_it_replaces(spark, lake, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
+    table = lake.table("silver", "things")
+    table.replace(spark.range(400, numPartitions=4).withColumn("version", F.lit(1)))
+    before = set(table.read().inputFiles())
+    versions = {5: 2, 150: 0, 250: None, 400: 1}
+    load = [(key, versions.get(key, 1), "new") for key in range(401)]
+
+    rows = frame("id bigint, version int, note string", load)
+    assert upsert_into(table, rows, "id", ["version"]) == 401
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert values(table.read()) == [r if r[0] in (5, 400) else (r[0], 1, None) for r in load]
+
+
+@pytest.mark.parametrize("name", ["customers", "sales_orders", "order_lines"])
+def test_a_first_silver_load_shuffles_its_rows_once_even_if_they_came_twice(run, shop, name):
+    table = SILVER_TABLES[name]
+    rows = shop.raw(table.source)
+    with shuffles_in_writes("created_at") as shuffles:
+        load_table(run, table, rows.union(rows))
+    assert shuffles == [1]
+    expected = shop.silver(name)
+    assert values(run.lake.table("silver", name).read(), *expected.columns) == values(expected)
+
+
+def test_updated_facts_are_stored_without_a_shuffle_after_their_join(run, shop):
+    run = replace(run, settings=replace(run.settings, incremental_facts=True))
+    catalog = LakeCatalog(run.lake)
+    run_silver(run, shop)
+    build_fact(run, catalog)
+    moved = raw("sales_orders", [order(key, "2025-06-30") for key in (1, 4)])
+    load_table(run, SILVER_TABLES["sales_orders"], moved)
+
+    with shuffles_in_writes("order_number") as shuffles:
+        build_fact(run, catalog)
+    assert shuffles == [0]
+    assert values(catalog.gold(FACT)) == values(GOLD_TABLES[FACT](catalog))
+
+
+def test_customer_keys_are_shuffled_packed_and_any_text_survives_that(shop):
+    assert shuffles_of(shop.gold(FACT), "customer_sk") == 0
+    texts = [None, "", "00ff" * 16, "ABCD", "abc", "hé"]
+    rows = frame("text string", [(text,) for text in texts])
+    packed = rows.select(packed_digest("text").alias("packed"))
+    assert values(packed.select(unpacked_digest("packed").alias("text"))) == texts
+    assert packed.agg(F.max(F.length("packed"))).first()[0] == 33
+
+
+@pytest.mark.parametrize("column", ["line_total_calc", "line_amount", "gross_profit"])
+def test_the_joins_of_the_fact_table_shuffle_no_derived_amount(shop, column):
+    assert shuffles_of(shop.gold(FACT), column) == 0
+
+
+def test_a_task_writes_its_partitions_without_first_holding_all_their_rows(spark, lake):
+    table = lake.table("gold", "things")
+    folder = Path(table.path)
+
+    def ending_once_a_file_is_begun(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while not any(folder.rglob("*.parquet")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("no file was begun before the last row")
+            time.sleep(0.1)
+
+    rows = spark.range(100_000, numPartitions=1).withColumn("month", F.col("id") % 3)
+    rows = rows.mapInArrow(ending_once_a_file_is_begun, rows.schema)
+    assert table.append(rows, ["month"]) == 100_000
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_a_backfill_keeps_a_file_open_for_each_portion_instead_of_sorting(run, shop):
+    limits, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, **options) -> None:
+        if options.get("partitionBy"):
+            limits.append(int(writer._spark.conf.get(OPEN_FILES_SETTING)))
+        write(writer, path, **options)
+
+    archive = Archive(shop.raw(ORDER_LINES), ORDER_LINES.schema)
+    archive.rows.sparkSession.conf.unset(OPEN_FILES_SETTING)
+    with patch.object(DataFrameWriter, "parquet", noted):
+        replay(partial(ingest_files, run, ORDER_LINES), archive, deliveries=2)
+    assert [limit > 2 for limit in limits] == [True] * 3
+    assert values(run.lake.table("bronze", ORDER_LINES.name).read(), "line_id") == list(range(12))
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

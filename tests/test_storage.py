@@ -55,6 +55,10 @@ class TestTable:
             table.append(numbered(0, 100, files=8).withColumn("note", note))
         assert values(table.read()) == [(0, "old"), (1, "old")]
 
+    def test_a_hash_takes_little_more_room_than_its_bytes(self, table):
+        table.replace(numbered(0, 5000).select(F.sha2(F.col("id").cast("string"), 256).alias("h")))
+        assert sum(values(data_files(table, table.version()), "file_size")) < 5000 * 40
+
     def test_a_step_is_applied_once_per_writer(self, table):
         steps = (Step("a", 0), Step("a", 0), Step("b", 0), Step("a", 1), Step("a", 0))
         assert [table.append(numbered(0, 1), step=step) for step in steps] == [1, 0, 1, 1, 0]

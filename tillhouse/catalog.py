@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import with_columns_of, without_flagged
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import KeyRanges, lookup
 from tillhouse.operators.scd2 import current_versions, first_versions
 from tillhouse.plans import cohorts, dimensions, facts, kpis, segments
 from tillhouse.plans.silver import SILVER_TABLES
@@ -61,8 +61,8 @@ class Catalog(ABC):
         """A cleaned table."""
 
     @abstractmethod
-    def rows_behind(self, name: str) -> int:
-        """How many stored rows are read for a cleaned table."""
+    def stored_behind(self, name: str) -> DataFrame:
+        """The stored rows that are read for a cleaned table."""
 
     @abstractmethod
     def gold(self, name: str) -> DataFrame:
@@ -89,6 +89,14 @@ class Catalog(ABC):
         Without ``profit``, the rows need not have the column ``gross_profit``.
         """
 
+    def rows_behind(self, name: str) -> int:
+        """How many stored rows are read for a cleaned table."""
+        return self.stored_behind(name).count()
+
+    def order_ranges(self) -> KeyRanges | None:
+        """Ranges of the order id in which lines can be joined to their orders, if there are any."""
+        return KeyRanges.of("order_id", *map(self.stored_behind, ("order_lines", "sales_orders")))
+
     def all_raw(self) -> dict[SourceTable, DataFrame]:
         return {table: self.raw(table) for table in SOURCES.values()}
 
@@ -132,8 +140,8 @@ class LakeCatalog(Catalog):
         existing = without_flagged(self.lake.table(SILVER, name).read(), DELETED)
         return without_bookkeeping(existing, LANDED_AT)
 
-    def rows_behind(self, name: str) -> int:
-        return self.lake.table(SILVER, name).read().count()
+    def stored_behind(self, name: str) -> DataFrame:
+        return self.lake.table(SILVER, name).read()
 
     def gold(self, name: str) -> DataFrame:
         return self.lake.table(GOLD, name).read()
@@ -174,8 +182,8 @@ class ExtractCatalog(Catalog):
         rows = table.build(self.raw(table.source), self.as_of).drop(LANDED_AT)
         return first_versions(rows, self.as_of) if table.source is CUSTOMERS else rows
 
-    def rows_behind(self, name: str) -> int:
-        return self.raw(SILVER_TABLES[name].source).count()
+    def stored_behind(self, name: str) -> DataFrame:
+        return self.raw(SILVER_TABLES[name].source)
 
     def gold(self, name: str) -> DataFrame:
         return GOLD_TABLES[name](self)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A plausible address: one @ and a dotted domain, without white space. It ends in \z because $
 # would also accept a final line break.
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
+# The first byte of a packed digest tells whether the rest stands for hex digits or is plain text.
+_HEX, _PLAIN = b"h", b"p"
 
 
 def upper_case(text: Column | str) -> Column:
@@ -41,3 +43,16 @@ def surrogate_key(*parts: str) -> Column:
     """A key that is the same in every run: the hash of the named columns joined by ``|``."""
     texts = [F.coalesce(F.col(part).cast("string"), F.lit("")) for part in parts]
     return sha256_hex(F.concat_ws("|", *texts))
+
+
+def packed_digest(name: str) -> Column:
+    """Lower-case hex in half the bytes, as no shuffle compresses it. Other text is kept whole."""
+    text, raw = F.col(name), F.unhex(name)
+    packed = F.when(F.lower(F.hex(raw)) == text, F.concat(F.lit(_HEX), raw))
+    return packed.otherwise(F.concat(F.lit(_PLAIN), text.cast("binary")))
+
+
+def unpacked_digest(name: str) -> Column:
+    """The text that ``packed_digest`` was given."""
+    kind, rest = F.substring(name, 1, 1), F.substr(name, F.lit(2))
+    return F.when(kind == F.lit(_HEX), F.lower(F.hex(rest))).otherwise(rest.cast("string"))

@@ -15,17 +15,18 @@ from tillhouse.jobs.masking import honours_erasure
 from tillhouse.jobs.run import Job, Run
 from tillhouse.jobs.silver import WRITTEN_IN
 from tillhouse.operators.frames import union_all, with_columns_of, without_flagged
+from tillhouse.operators.joins import KeyRanges
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.scd2 import WITHDRAWN
 from tillhouse.operators.upsert import upsert
-from tillhouse.plans.facts import MONTH, fact_sales, outdated_keys, outdated_profits
+from tillhouse.plans.facts import LINE_INPUTS, MONTH, fact_sales, outdated_keys, outdated_profits
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.session import interim_scope, materialize, run_concurrently
 from tillhouse.sources.change_feed import DELETED
 from tillhouse.sources.tables import ORDER_LINES, ORDERS, landed_by
 from tillhouse.storage.lake import GOLD, SILVER
 from tillhouse.storage.merge import replace_keys
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import COMPRESSION, Table
 
 FACT, KPIS = "fact_sales", "agg_monthly_kpis"
 # The silver tables whose changes make a fact row change.
@@ -69,7 +70,10 @@ def build_table(
     with _gold_job(run, name) as job:
         if name in MAIN_INPUTS:
             job.rows_read = inputs.rows_behind(MAIN_INPUTS[name])
-        job.rows_written = table.replace(rows, MONTH if name == FACT else ())
+        ranges = inputs.order_ranges() if name == FACT else None
+        if ranges:
+            rows = fact_sales(*map(inputs.silver, FACT_INPUTS), ranges)
+        job.rows_written = table.replace(rows, MONTH if name == FACT else (), arranged=bool(ranges))
     return table.read()
 
 
@@ -127,17 +131,21 @@ def _update_fact(catalog: LakeCatalog, fact: Table, applied: Mapping[str, int])
         return rows.where(is_changed).select(SILVER_TABLES[name].source.key)
 
     lines, orders, customers, products = map(catalog.silver, FACT_INPUTS)
+    changed_customers = KeySet(changed("customers")).rows_in
     suspects = (
         changed("order_lines"),
         KeySet(changed("sales_orders")).rows_in(lines),
-        outdated_keys(KeySet(changed("customers")).rows_in(fact.read()), customers),
+        outdated_keys(changed_customers(fact.read()), changed_customers(customers)),
         outdated_profits(KeySet(changed("products")).rows_in(fact.read()), products),
     )
-    line_ids = KeySet(materialize(union_all(s.select("line_id") for s in suspects).distinct()))
-    affected = materialize(line_ids.rows_in(lines))
+    ids = union_all(rows.select("line_id") for rows in suspects).distinct()
+    line_ids = KeySet(materialize(ids, compression=COMPRESSION))
+    affected = materialize(line_ids.rows_in(lines).select(*LINE_INPUTS), compression=COMPRESSION)
     their_orders = KeySet(affected.select("order_id")).rows_in(orders)
-    rows = fact_sales(affected, their_orders, customers, products)
-    return line_ids.size, replace_keys(fact, line_ids, rows)
+    ranges = KeyRanges.of("order_id", affected, their_orders)
+    their_customers = KeySet(their_orders.select("customer_id")).rows_in(customers)
+    rows = fact_sales(affected, their_orders, their_customers, products, ranges)
+    return line_ids.size, replace_keys(fact, line_ids, rows, arranged=bool(ranges))
 
 
 @contextmanager

@@ -100,9 +100,18 @@ def load_from_bronze(run: Run, table: SilverTable) -> None:
 
 
 def merge_rows(
-    run: Run, job: Job, table: SilverTable, rows: DataFrame, at: datetime, step: Step | None = None
+    run: Run,
+    job: Job,
+    table: SilverTable,
+    rows: DataFrame,
+    at: datetime,
+    step: Step | None = None,
+    arranged: bool = False,
 ) -> None:
-    """Stamp cleaned rows, one per id, with their lineage and merge them in all or nothing."""
+    """Stamp cleaned rows, one per id, with their lineage and merge them in all or nothing.
+
+    Rows that come ``arranged`` in ranges of their id are not shuffled into such ranges again.
+    """
     source, target = table.source, run.lake.table(SILVER, table.name)
     if source is CUSTOMERS:
         rows = _with_requests(run, mask_for(run, target, rows))
@@ -118,7 +127,7 @@ def merge_rows(
     if source is CUSTOMERS:
         rows = first_versions(rows, at)
         combine = partial(merge_versions, tracking=_STAMPED_TRACKING, at=at)
-        row_key = [source.key, VERSION]
+        row_key, recency = [source.key, VERSION], []
     else:
         # A row that the change feed decided has a log position, and yields only to a later one.
         position = [name for name in LOG_POSITION if name in (*rows.columns, *stored.schema.names)]
@@ -127,10 +136,12 @@ def merge_rows(
         row_key = [source.key]
 
     if stored.number:
-        job.rows_written = merge_into(target, rows, source.key, combine, row_key, step)
+        job.rows_written = merge_into(
+            target, rows, source.key, combine, row_key, step, arranged, recency
+        )
     else:
         rows = without_flagged(rows, WITHDRAWN)
-        job.rows_written = target.replace(rows, table.partition_by, step, cluster_by=row_key)
+        job.rows_written = target.replace(rows, table.partition_by, step, row_key, arranged)
     run.log_metric(job, "rows_written", job.rows_written, "rows")
 
 
@@ -197,4 +208,5 @@ def _clean_and_merge(
         # The ids' earlier rows are needed too, since a row that arrives late may be an old one.
         ids = KeySet(arrivals.select(table.source.key))
         job.rows_read, raw = ids.size, ids.rows_in(raw)
-    merge_rows(run, job, table, table.build(raw, run.at), run.at, step)
+    rows = table.build(table.source.in_id_ranges(raw), run.at)
+    merge_rows(run, job, table, rows, run.at, step, arranged=True)

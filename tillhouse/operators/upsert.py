@@ -54,7 +54,7 @@ def upsert(
     inserted = old(key).isNull()
     replaced = new(key).isNotNull()
     if recency:
-        replaced &= F.struct(*map(new, recency)) > F.struct(*map(old, recency))
+        replaced &= _is_newer(recency)
 
     def merged(name: str) -> str:
         takes_new = "_inserted" if name in preserve else "_written"
@@ -63,3 +63,16 @@ def upsert(
     outcome = {"_inserted": inserted, "_written": inserted | replaced}
     pairs = pair_by_key(stored, incoming, key).withColumns(outcome)
     return pairs.selectExpr(*map(merged, stored.columns))
+
+
+def replaced_keys(
+    stored: DataFrame, incoming: DataFrame, key: str, recency: Sequence[str]
+) -> DataFrame:
+    """The stored keys whose row ``upsert`` would replace. Only key and ``recency`` are read."""
+    stored = with_columns_of(stored, incoming.schema)
+    pairs = pair_by_key(stored, with_columns_of(incoming, stored.schema), key)
+    return pairs.where((old(key) == new(key)) & _is_newer(recency)).select(old(key))
+
+
+def _is_newer(recency: Sequence[str]) -> Column:
+    return F.struct(*map(new, recency)) > F.struct(*map(old, recency))

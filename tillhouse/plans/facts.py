@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.text import surrogate_key
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.text import packed_digest, surrogate_key, unpacked_digest
+from tillhouse.operators.joins import KeyRanges, lookup
 from tillhouse.operators.scd2 import current_versions
 
 MONTH = ("order_year", "order_month")
@@ -34,36 +34,54 @@ FACT_COLUMNS = (
     "gross_profit",
     "shipping_cost",
 )
+# What a fact needs of its silver line.
+LINE_INPUTS = ("line_id", "order_id", "product_id", "quantity", "unit_price", "discount_amt")
+
+
+def line_total() -> Column:
+    """A line's total after its discount; an unknown discount leaves it unknown."""
+    return (F.col("quantity") * F.col("unit_price") - F.col("discount_amt")).cast("decimal(22,2)")
 
 
 def sales_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Silver lines with the columns of their silver order. Of a shared name, the line's stays."""
-    shared = set(lines.columns) & set(orders.columns) - {"order_id"}
-    orders = orders.drop(*shared).withColumn("order_date_key", date_key("order_date"))
-    lines = lines.withColumn("line_amount", F.col("line_total_calc"))
-    return lookup(lines, orders, "order_id", "inner")
+    orders = orders.withColumn("order_date_key", date_key("order_date"))
+    return _with_order(lines.withColumn("line_amount", F.col("line_total_calc")), orders)
 
 
 def with_gross_profit(lines: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """Add each silver line's profit, an unknown cost counting as 0, and product attributes."""
-    lines = lookup(lines, products.select("product_id", "cost_price", *attributes), "product_id")
-    cost = F.coalesce(F.col("quantity") * F.col("cost_price"), F.lit(0))
-    return lines.withColumn("gross_profit", (F.col("line_total_calc") - cost).cast("decimal(23,2)"))
+    lines = _with_cost(lines, products, *attributes)
+    return lines.withColumn("gross_profit", _profit(F.col("line_total_calc")))
 
 
 def with_customer_key(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the current ``customer_sk``. A customer who never arrived gets the hash of the id."""
-    keys = current_versions(customers).select("customer_id", "customer_sk")
-    orders = lookup(orders, keys, "customer_id")
-    return orders.withColumn("customer_sk", F.coalesce("customer_sk", surrogate_key("customer_id")))
+    orders = _with_packed_key(orders, customers)
+    return orders.withColumn("customer_sk", _unpacked_key()).drop("_packed_key")
 
 
 def fact_sales(
-    lines: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
-    """The fact table from silver. Customers join the orders, which are fewer than the lines."""
-    sales = sales_lines(with_gross_profit(lines, products), with_customer_key(orders, customers))
-    return sales.select(*FACT_COLUMNS)
+    """The fact table from silver. Customers join the orders, which are fewer than the lines.
+
+    Given ``ranges`` of the order id, the rows come arranged in them. Ids grow with time, so a task
+    then holds few months, and the wide result needs no shuffle to be stored by month.
+    """
+    sales = _with_order(_with_cost(lines, products), _with_packed_key(orders, customers), ranges)
+    # What follows from other columns is worked out after the joins, so no shuffle carries it.
+    derived = {
+        "customer_sk": _unpacked_key(),
+        "order_date_key": date_key("order_date"),
+        "line_amount": line_total(),
+        "gross_profit": _profit(line_total()),
+    }
+    return sales.withColumns(derived).select(*FACT_COLUMNS)
 
 
 def outdated_keys(facts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -77,3 +95,27 @@ def outdated_profits(facts: DataFrame, products: DataFrame) -> DataFrame:
     amounts = F.col("line_amount").alias("line_total_calc"), F.col("gross_profit").alias("stored")
     stored = facts.select("line_id", "product_id", "quantity", *amounts)
     return with_gross_profit(stored, products).where(F.col("gross_profit") != F.col("stored"))
+
+
+def _with_order(lines: DataFrame, orders: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
+    shared = set(lines.columns) & set(orders.columns) - {"order_id"}
+    orders = orders.drop(*shared)
+    return ranges.join(lines, orders) if ranges else lookup(lines, orders, "order_id", "inner")
+
+
+def _with_cost(lines: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    return lookup(lines, products.select("product_id", "cost_price", *attributes), "product_id")
+
+
+def _profit(amount: Column) -> Column:
+    cost = F.coalesce(F.col("quantity") * F.col("cost_price"), F.lit(0))
+    return (amount - cost).cast("decimal(23,2)")
+
+
+def _with_packed_key(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    key = packed_digest("customer_sk").alias("_packed_key")
+    return lookup(orders, current_versions(customers).select("customer_id", key), "customer_id")
+
+
+def _unpacked_key() -> Column:
+    return F.coalesce(unpacked_digest("_packed_key"), surrogate_key("customer_id"))

@@ -13,7 +13,7 @@ from tillhouse.functions.dates import age_in_years, day_of
 from tillhouse.functions.numeric import rounded_ratio
 from tillhouse.functions.text import is_email, lower_case, surrogate_key, title_case, upper_case
 from tillhouse.operators.frames import add_after
-from tillhouse.plans.facts import MONTH
+from tillhouse.plans.facts import MONTH, line_total
 from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, STORES, SourceTable
 
 
@@ -89,8 +89,7 @@ def clean_orders(rows: DataFrame) -> DataFrame:
 
 def clean_order_lines(rows: DataFrame) -> DataFrame:
     """Add the line's total after its discount; an unknown discount leaves it unknown."""
-    total = F.col("quantity") * F.col("unit_price") - F.col("discount_amt")
-    return add_after(rows, discount_amt=total.cast("decimal(22,2)").alias("line_total_calc"))
+    return add_after(rows, discount_amt=line_total().alias("line_total_calc"))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, LakeCatalog, open_catalog
 from tillhouse.functions.dates import instant, recent_quarter_starts
 from tillhouse.functions.numeric import MONEY, money_sum
+from tillhouse.functions.text import packed_digest
 from tillhouse.jobs.bronze import CHANGED_ON, run_bronze
 from tillhouse.jobs.gold import FACT, KPIS, run_gold
 from tillhouse.jobs.load import run_load
@@ -99,14 +100,21 @@ def lake_incremental_facts(
     _require_data(run_load(first, source.as_it_was(previous), skip_quality=True))
     _require_data(run_load(Run(first.lake, as_of, settings), source, skip_quality=True))
     gold = LakeCatalog(first.lake).gold
-    known = gold("dim_customer").select("customer_sk", F.lit(True).alias("is_known"))
-    sales = lookup(gold(FACT), known, "customer_sk")
-    return sales.groupBy(*MONTH, "status").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        money_sum("line_amount").alias("revenue"),
-        money_sum("gross_profit").alias("gross_profit"),
-        F.count("is_known").alias("lines_with_customer"),
+    key = packed_digest("customer_sk").alias("key")
+    known = gold("dim_customer").select(key, F.lit(True).alias("is_known"))
+    sales = lookup(gold(FACT).select("*", key), known, "key")
+
+    def totals(rows: DataFrame, **figures: Column) -> DataFrame:
+        groups = rows.groupBy(*MONTH, "status").agg(*(f.alias(n) for n, f in figures.items()))
+        return groups.select(F.struct(*MONTH, "status").alias("group"), *figures)
+
+    # Taken apart, the amounts stay out of the shuffles that the orders and the customers need.
+    money = {"revenue": money_sum("line_amount"), "gross_profit": money_sum("gross_profit")}
+    return (
+        totals(gold(FACT), line_count=F.count("*"), **money)
+        .join(totals(gold(FACT), order_count=F.count_distinct("order_id")), "group")
+        .join(totals(sales, lines_with_customer=F.count("is_known")), "group")
+        .select("group.*", "line_count", "order_count", *money, "lines_with_customer")
     )
 
 

@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all, with_columns_of
@@ -45,7 +45,7 @@ def compact(table: Table, cluster_by: Sequence[str]) -> int:
     parts = []
     if for_one_file:
         rows = table.read(base, list(for_one_file))
-        parts.append(rows.repartition(len(small_files), *base.partition_by))
+        parts.append(_one_task_each(rows, base.partition_by, len(small_files)))
     if for_many_files:
         count = math.ceil(sum(for_many_files.values()) / table.file_bytes)
         parts.append(table.read(base, list(for_many_files)).repartitionByRange(count, *layout))
@@ -54,3 +54,15 @@ def compact(table: Table, cluster_by: Sequence[str]) -> int:
     keep = table.paths_without(base, [*for_one_file, *for_many_files])
     merged = union_all(parts).sortWithinPartitions(*layout)
     return table.built_from(base.inputs).commit(base, merged, keep)
+
+
+def _one_task_each(rows: DataFrame, partition_by: Sequence[str], count: int) -> DataFrame:
+    """A task for each of up to ``count`` partitions. By their hashes, several would share one."""
+    if not partition_by:
+        return rows.repartition(1)
+    rows = rows.withColumn("_folder", F.struct(*partition_by))
+    # This window sees one row per partition.
+    task = F.row_number().over(Window.orderBy("_folder")) - 1
+    tasks = rows.select("_folder").distinct().withColumn("_task", task)
+    numbered = rows.join(F.broadcast(tasks), "_folder").drop("_folder")
+    return numbered.repartitionById(count, "_task").drop("_task")

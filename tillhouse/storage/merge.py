@@ -12,11 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import with_columns_of
+from tillhouse.operators.frames import union_all, with_columns_of
 from tillhouse.operators.keys import KeySet
-from tillhouse.operators.upsert import upsert
+from tillhouse.operators.upsert import replaced_keys, upsert
 from tillhouse.session import interim_scope, materialize
-from tillhouse.storage.table import Step, Table, Version, clustered, relative_path
+from tillhouse.storage.table import COMPRESSION, Step, Table, Version, clustered, relative_path
 
 
 @interim_scope()
@@ -27,25 +27,41 @@ def merge_into(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     cluster_by: Sequence[str] = (),
     step: Step | None = None,
+    arranged: bool = False,
+    recency: Sequence[str] = (),
 ) -> int:
     """Store ``combine(stored, incoming)``, which must pass the rows of other keys unchanged.
 
     ``cluster_by`` names the columns that identify a row, where the key alone does not.
+    ``arranged`` tells that the incoming rows come in ranges of the key, and ``recency`` that
+    ``combine`` keeps a stored row unless the incoming one is greater in those columns.
     """
     base = table.version()
     if base.includes(step):
         return 0
-    incoming = materialize(incoming)
+    incoming = materialize(incoming, compression=COMPRESSION)
     keys, layout = KeySet(incoming.select(key)), [*base.partition_by, *(cluster_by or [key])]
+    offered, additions = keys.size, []
+    if keys.has_bitmaps:
+        # In a large load it pays to take the new keys past the join, where they find no partner.
+        matches = keys.rows_in(table.read(base))
+        keys = KeySet(materialize(matches.select(key), compression=COMPRESSION))
+        added = combine(matches.limit(0), keys.other_rows_in(incoming))
+        additions.append(added if arranged else clustered(added, layout))
+        if recency:
+            # Nor need rows that replace nothing be joined in full, or have their files rewritten.
+            replaced = replaced_keys(matches, keys.rows_in(incoming), key, recency)
+            keys = KeySet(materialize(replaced, compression=COMPRESSION))
+        incoming = keys.rows_in(incoming)
 
     def merged(stored: DataFrame) -> DataFrame:
         # Setting the other keys' rows aside pays only if that takes no shuffle of its own.
-        if keys.is_small:
+        if keys.is_broadcast:
             return _swap_rows(keys, combine(keys.rows_in(stored), incoming), layout, stored)
         return clustered(combine(stored, incoming), layout)
 
-    _rewrite_files(table, base, keys, merged, step)
-    return keys.size
+    _rewrite_files(table, base, keys, lambda stored: union_all([merged(stored), *additions]), step)
+    return offered
 
 
 def upsert_into(
@@ -54,11 +70,13 @@ def upsert_into(
     key: str,
     recency: Sequence[str] = (),
     step: Step | None = None,
+    arranged: bool = False,
 ) -> int:
     """Apply ``upsert`` to a stored table, or create the table from its first load."""
     if not table.exists():
-        return table.replace(incoming, step=step, cluster_by=[key])
-    return merge_into(table, incoming, key, partial(upsert, key=key, recency=recency), step=step)
+        return table.replace(incoming, step=step, cluster_by=[key], arranged=arranged)
+    combine = partial(upsert, key=key, recency=recency)
+    return merge_into(table, incoming, key, combine, step=step, arranged=arranged, recency=recency)
 
 
 @interim_scope()
@@ -68,31 +86,32 @@ def replace_keys(
     rows: DataFrame,
     cluster_by: Sequence[str] = (),
     step: Step | None = None,
+    arranged: bool = False,
 ) -> int:
-    """Remove all stored rows of ``keys`` and add ``rows`` in their place."""
+    """Remove all stored rows of ``keys`` and add ``rows``, which may come ``arranged``, instead."""
     base, cluster_by = table.version(), cluster_by or keys.columns
     if base.includes(step):
         return 0
     if not base.number:
-        return table.replace(rows, step=step, cluster_by=cluster_by)
-    rows = materialize(rows)
-    swapped = partial(_swap_rows, keys, rows, [*base.partition_by, *cluster_by])
+        return table.replace(rows, step=step, cluster_by=cluster_by, arranged=arranged)
+    rows = materialize(rows, compression=COMPRESSION)
+    swapped = partial(_swap_rows, keys, rows, [*base.partition_by, *cluster_by], arranged=arranged)
     _rewrite_files(table, base, keys, swapped, step)
     return rows.count()
 
 
 def _swap_rows(
-    keys: KeySet, rows: DataFrame, layout: Sequence[str], stored: DataFrame
+    keys: KeySet, rows: DataFrame, layout: Sequence[str], stored: DataFrame, arranged: bool = False
 ) -> DataFrame:
     """``stored`` with ``rows`` in place of those of ``keys``, and with the columns of both.
 
-    Few keys are broadcast, so the other rows are copied in their order and without a shuffle.
-    Many keys need a shuffled join, after which all rows are sorted back into key ranges.
+    If the keys are broadcast, the other rows are copied in their order and without a shuffle.
+    Many scattered keys need a shuffled join, after which all rows are sorted back into key ranges.
     """
     others = with_columns_of(keys.other_rows_in(stored), rows.schema)
     rows = with_columns_of(rows, stored.schema)
-    if keys.is_small:
-        return others.unionByName(clustered(rows, layout))
+    if keys.is_broadcast:
+        return others.unionByName(rows if arranged else clustered(rows, layout))
     return clustered(others.unionByName(rows), layout)
 
 

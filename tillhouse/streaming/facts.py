@@ -54,7 +54,8 @@ def maintain_fact(
             """Merge the table's arrivals into its state; return the state of the touched orders."""
             arrivals = _remembered(table, batch.rows.where(F.col("source") == table.name))
             state = run.lake.table(STREAMS, f"{LIVE_FACT}/{table.name}")
-            upsert_into(state, table.latest(arrivals), table.key, table.recency, batch.step)
+            latest = table.latest(table.in_id_ranges(arrivals))
+            upsert_into(state, latest, table.key, table.recency, batch.step, arranged=True)
             return touched.rows_in(state.read())
 
         lines, orders = run_concurrently(run.spark, remember, (ORDER_LINES, ORDERS))

@@ -16,6 +16,7 @@ from tillhouse.session import run_concurrently, scratch_folder
 from tillhouse.sources.change_feed import CHANGE_FEED, MESSAGE_SCHEMA
 from tillhouse.sources.tables import LANDED_AT
 from tillhouse.storage import files
+from tillhouse.storage.table import write_files
 from tillhouse.streaming.micro_batch import file_stream
 
 DELIVERIES = 3
@@ -37,7 +38,7 @@ class Archive:
         ends = (first and first + (last - first) * (index + 1) / count for index in range(count))
         periods = ((arrival <= instant(end), index) for index, end in enumerate(ends))
         numbered = self.rows.withColumn(DELIVERY, first_match(periods, count - 1))
-        numbered.write.parquet(folder, partitionBy=DELIVERY)
+        write_files(numbered, folder, [DELIVERY])
 
     def deliver(self, folder: str, number: int, landing: str) -> DataFrame:
         """Let a portion written to ``folder`` arrive in ``landing``, and return the stream."""
