@@ -12,7 +12,7 @@ from pathlib import Path
 from unittest.mock import MagicMock, patch
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.awkward import write_awkward_shop
@@ -25,7 +25,7 @@ from tillhouse.functions.text import packed_digest, unpacked_digest
 from tillhouse.jobs.bronze import append_extract
 from tillhouse.jobs.gold import FACT, build_fact, build_table
 from tillhouse.jobs.silver import load_from_bronze, load_table, run_silver
-from tillhouse.operators.dedup import latest_per_key, versions_in_ranges
+from tillhouse.operators.dedup import latest_arranged, latest_per_key, versions_in_ranges
 from tillhouse.operators.joins import KeyRanges, lookup
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import upsert
@@ -43,6 +43,7 @@ from tillhouse.storage.compaction import compact
 from tillhouse.storage.merge import merge_into, replace_keys, upsert_into
 from tillhouse.storage.table import OPEN_FILES_SETTING, Table
 from tillhouse.streaming.customers import maintain_history
+from tillhouse.streaming.facts import LIVE_FACT, LIVE_FACT_COLUMNS, maintain_fact
 from tillhouse.streaming.ingest import ingest_files
 from tillhouse.streaming.replay import Archive, replay
 
@@ -97,6 +98,19 @@ def shuffles_of(rows: DataFrame, column: str) -> int:
         return count(rows.select("*")._jdf.queryExecution().executedPlan())
 
 
+def bytes_shuffled(rows: DataFrame) -> int:
+    """Run a plan without broadcasts, and tell how many bytes its shuffles wrote."""
+
+    def total(node) -> int:
+        children, written = node.children(), node.metrics().get("shuffleBytesWritten")
+        below = sum(total(children.apply(index)) for index in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    with configured({"spark.sql.adaptive.enabled": "false", **AS_IF_LARGE}):
+        rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def shuffles_in_writes(column: str) -> Iterator[list[int]]:
     """For each write of ``column`` to a table, how many of its shuffles carry that column."""
@@ -126,6 +140,25 @@ def shop(tmp_path) -> ExtractCatalog:
     return ExtractCatalog(extracts(tmp_path / "shop", sales_orders=orders, sales_order_lines=lines))
 
 
+@pytest.fixture
+def in_place(monkeypatch) -> Iterator[None]:
+    """Any number of rows is enough to be picked in place, and each file gets its own task."""
+    monkeypatch.setattr("tillhouse.operators.dedup.MIN_IN_PLACE_ROWS", 0)
+    with configured({"spark.sql.files.maxPartitionBytes": "4m"}):
+        yield
+
+
+@pytest.fixture
+def nightly_lines(tmp_path) -> DataFrame:
+    """Six files of twenty lines. Each later file also voids the first line of the one before."""
+    for night in range(6):
+        day, first = f"2025-01-1{night}", night * 20
+        voided = [line(first - 20, day, quantity=0)] if night else []
+        lines = [*voided, *(line(key, day) for key in range(first, first + 20))]
+        write_file(tmp_path / "nights" / f"{night}.parquet", ORDER_LINES.schema, lines)
+    return SparkSession.active().read.parquet(str(tmp_path / "nights"))
+
+
 def test_a_hot_key_is_spread_over_tasks_even_beside_a_deduplicated_table(skewed):
     table = latest_per_key(skewed, ["key"], ["id"]).withColumnRenamed("id", "newest")
     with configured(AS_IF_LARGE):
@@ -135,6 +168,12 @@ def test_a_hot_key_is_spread_over_tasks_even_beside_a_deduplicated_table(skewed)
     assert max(sizes) < 30_000
 
 
+def test_a_lookup_shuffles_hardly_more_than_a_plain_join(spark):
+    rows, table = (materialize(spark.range(count, numPartitions=2)) for count in (50_000, 40_000))
+    plain = bytes_shuffled(rows.join(table, "id", "left"))
+    assert bytes_shuffled(lookup(rows, table, "id")) < 1.1 * plain
+
+
 def test_the_ways_meant_for_large_data_give_the_same_results(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillhouse.operators.timeline.HOT_KEY_ROWS", 8)
     monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 25)
@@ -325,6 +364,32 @@ def test_a_hot_key_is_thinned_before_it_is_sent_to_its_range(skewed):
     assert values(arranged.where("key = 0"), "id") == [299_997]
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, 10_000])
+def test_the_latest_rows_of_ordered_files_are_picked_without_being_shuffled(
+    spark, in_place, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", broadcast_keys)
+    key = "CASE WHEN id % 500 = 1 THEN NULL WHEN id % 7 = 0 THEN id DIV 14 ELSE id END AS key"
+    version = "IF(id % 7 = 3 AND id % 500 != 1, NULL, id * 37 % 4001) AS version"
+    rows = materialize(spark.range(4000, numPartitions=6).selectExpr(key, version, "id AS note"))
+    latest = latest_arranged(rows.where("note > 9"), "key", ["version"])
+    assert shuffles_of(latest, "note") == 0
+    assert values(latest) == values(latest_per_key(rows.where("note > 9"), ["key"], ["version"]))
+
+
+@pytest.mark.parametrize(
+    ("key", "version"),
+    [("hash(id)", "1"), ("id", "explode(array(1, 2))")],
+    ids=["scattered keys", "shared places"],
+)
+def test_rows_that_cannot_stay_in_place_are_shuffled_into_ranges(spark, in_place, key, version):
+    files = materialize(spark.range(4000, numPartitions=6))
+    rows = files.selectExpr(f"{key} AS key", f"{version} AS version", "id AS note")
+    latest = latest_arranged(rows, "key", ["version"])
+    assert shuffles_of(latest, "note") == 1
+    assert values(latest) == values(latest_per_key(rows, ["key"], ["version"]))
+
+
 def test_a_join_in_ranges_shuffles_once_and_fills_its_tasks_evenly(spark):
     ids = F.when(F.col("id") == 0, -(2**62)).otherwise(F.col("id") * F.col("id"))
     table = spark.range(20_000).select(ids.alias("key"))
@@ -377,6 +442,34 @@ def test_a_first_silver_load_shuffles_its_rows_once_even_if_they_came_twice(run,
     assert values(run.lake.table("silver", name).read(), *expected.columns) == values(expected)
 
 
+def test_a_large_silver_load_shuffles_no_whole_row_and_can_be_repeated(
+    run, in_place, nightly_lines, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("tillhouse.session.shared_folder", lambda _: str(tmp_path / "shared"))
+    table, stored = SILVER_TABLES["order_lines"], run.lake.table("silver", "order_lines")
+    with shuffles_in_writes("created_at") as shuffles:
+        load_table(run, table, nightly_lines)
+    assert shuffles == [0]
+    first, expected = stored.read(), table.build(nightly_lines, run.at)
+    assert values(first, *expected.columns) == values(expected)
+
+    load_table(run, table, nightly_lines)
+    assert values(stored.read()) == values(first)
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
+def test_a_large_extract_that_bronze_got_twice_is_not_shuffled_whole(run, in_place, nightly_lines):
+    table = SILVER_TABLES["order_lines"]
+    for _ in range(2):
+        append_extract(run, ORDER_LINES, nightly_lines, "shop")
+    with shuffles_in_writes("created_at") as shuffles:
+        load_from_bronze(run, table)
+    assert shuffles == [0]
+    stored = run.lake.table("silver", table.name).read()
+    expected = table.build(nightly_lines, run.at)
+    assert values(stored, *expected.columns) == values(expected)
+
+
 def test_updated_facts_are_stored_without_a_shuffle_after_their_join(run, shop):
     run = replace(run, settings=replace(run.settings, incremental_facts=True))
     catalog = LakeCatalog(run.lake)
@@ -391,6 +484,29 @@ def test_updated_facts_are_stored_without_a_shuffle_after_their_join(run, shop):
     assert values(catalog.gold(FACT)) == values(GOLD_TABLES[FACT](catalog))
 
 
+def test_the_erasure_report_shuffles_the_history_once(spark, shop):
+    report = all_queries()["lake_erasure_run"](spark, shop.folder.path, quarters=1)
+    assert (shuffles_of(report, "phone"), shuffles_of(report, "fact_customer_sk")) == (1, 0)
+    assert values(report.where("customer_sk = fact_customer_sk"), "fact_lines") == [12]
+
+
+def test_streamed_facts_are_stored_without_a_shuffle_after_their_join(run, shop):
+    archives = (Archive(shop.raw(table), table.schema) for table in (ORDER_LINES, ORDERS))
+    job = partial(maintain_fact, run, products=shop.silver("products"))
+    with shuffles_in_writes("gross_profit") as shuffles:
+        replay(job, *archives, deliveries=2)
+    assert shuffles[1:] == [0]
+    stored = run.lake.table("gold", LIVE_FACT).read()
+    assert values(stored) == values(shop.gold(FACT), *LIVE_FACT_COLUMNS)
+
+
+def test_the_fact_table_to_be_refreshed_is_not_gathered_by_month(spark, shop):
+    with shuffles_in_writes("gross_profit") as shuffles:
+        months = all_queries()["fact_sales_month_refresh"](spark, shop.folder.path)
+    assert shuffles[0] == 0
+    assert values(months, "lines_before", "lines_after") == [(4, 4)] * 3
+
+
 def test_customer_keys_are_shuffled_packed_and_any_text_survives_that(shop):
     assert shuffles_of(shop.gold(FACT), "customer_sk") == 0
     texts = [None, "", "00ff" * 16, "ABCD", "abc", "hé"]

@@ -194,6 +194,7 @@ def _silver_job(run: Run, table: SilverTable) -> AbstractContextManager[Job]:
     return run.job(f"silver_{table.name}", SILVER, source, target)
 
 
+@interim_scope()
 def _clean_and_merge(
     run: Run,
     job: Job,
@@ -208,5 +209,5 @@ def _clean_and_merge(
         # The ids' earlier rows are needed too, since a row that arrives late may be an old one.
         ids = KeySet(arrivals.select(table.source.key))
         job.rows_read, raw = ids.size, ids.rows_in(raw)
-    rows = table.build(table.source.in_id_ranges(raw), run.at)
+    rows = table.build(raw, run.at, arranged=True)
     merge_rows(run, job, table, rows, run.at, step, arranged=True)

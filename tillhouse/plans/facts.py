@@ -43,10 +43,10 @@ def line_total() -> Column:
     return (F.col("quantity") * F.col("unit_price") - F.col("discount_amt")).cast("decimal(22,2)")
 
 
-def sales_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def sales_lines(lines: DataFrame, orders: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
     """Silver lines with the columns of their silver order. Of a shared name, the line's stays."""
     orders = orders.withColumn("order_date_key", date_key("order_date"))
-    return _with_order(lines.withColumn("line_amount", F.col("line_total_calc")), orders)
+    return _with_order(lines.withColumn("line_amount", F.col("line_total_calc")), orders, ranges)
 
 
 def with_gross_profit(lines: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:

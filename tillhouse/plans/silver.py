@@ -114,9 +114,9 @@ class SilverTable:
             valid &= F.col(name) > 0
         return valid
 
-    def build(self, raw: DataFrame, as_of: datetime) -> DataFrame:
+    def build(self, raw: DataFrame, as_of: datetime, arranged: bool = False) -> DataFrame:
         """Each id's latest row, cleaned. An older row never stands in for a rejected one."""
-        return self.clean(self.source.latest(raw).where(self.is_valid()), as_of)
+        return self.clean(self.source.latest(raw, arranged).where(self.is_valid()), as_of)
 
 
 SILVER_TABLES = {

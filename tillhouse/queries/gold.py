@@ -12,8 +12,10 @@ from tillhouse.functions.numeric import money_sum
 from tillhouse.jobs.gold import FACT, build_table, refresh_fact
 from tillhouse.jobs.run import Run
 from tillhouse.operators.frames import union_labelled
+from tillhouse.operators.joins import KeyRanges
 from tillhouse.plans.facts import MONTH, fact_sales
 from tillhouse.plans.silver import SILVER_TABLES
+from tillhouse.session import interim_scope
 from tillhouse.settings import DEFAULT_AS_OF
 from tillhouse.sources.tables import landed_by
 from tillhouse.storage.lake import GOLD
@@ -74,12 +76,16 @@ def fact_sales_month_refresh(
     """Apply the last night's extract to the day-old fact table, and compare each month."""
     run, inputs = Run.into(spark, output, as_of), open_catalog(spark, path, as_of)
     yesterday = as_of - timedelta(days=1)
-    lines, orders = (
-        table.build(inputs.raw(table.source).where(landed_by(yesterday)), yesterday)
+    landed = {
+        table: inputs.raw(table.source).where(landed_by(yesterday))
         for table in (SILVER_TABLES["order_lines"], SILVER_TABLES["sales_orders"])
-    )
-    day_old = fact_sales(lines, orders, inputs.silver("customers"), inputs.silver("products"))
-    before = run.publish(GOLD, FACT, day_old, MONTH)
+    }
+    ranges = KeyRanges.of("order_id", *landed.values())
+    customers, products = inputs.silver("customers"), inputs.silver("products")
+    with interim_scope():
+        lines, orders = (table.build(landed[table], yesterday, arranged=True) for table in landed)
+        day_old = fact_sales(lines, orders, customers, products, ranges)
+        before = run.publish(GOLD, FACT, day_old, MONTH, arranged=bool(ranges))
     refresh_fact(run, inputs, since=yesterday)
     after = run.lake.table(GOLD, FACT).read()
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, LakeCatalog, open_catalog
 from tillhouse.functions.dates import instant, recent_quarter_starts
 from tillhouse.functions.numeric import MONEY, money_sum
-from tillhouse.functions.text import packed_digest
+from tillhouse.functions.text import packed_digest, unpacked_digest
 from tillhouse.jobs.bronze import CHANGED_ON, run_bronze
 from tillhouse.jobs.gold import FACT, KPIS, run_gold
 from tillhouse.jobs.load import run_load
@@ -135,9 +135,11 @@ def lake_erasure_run(
     described = "customer_sk", "email", "phone", "country", "loyalty_tier"
     history = catalog.silver("customers").select(key, VERSION, *described, START, END, CURRENT)
     contacts = catalog.gold("dim_customer").select(key, F.col("email").alias("dim_email"))
-    figures = F.count("*").alias("fact_lines"), F.max("customer_sk").alias("fact_customer_sk")
-    sales = catalog.gold(FACT).groupBy(key).agg(*figures)
-    return lookup(lookup(history, contacts, key), sales, key).fillna({"fact_lines": 0})
+    figures = F.count("*").alias("fact_lines"), F.max(packed_digest("customer_sk")).alias("packed")
+    totals = catalog.gold(FACT).groupBy(key).agg(*figures)
+    sales = totals.select(key, "fact_lines", unpacked_digest("packed").alias("fact_customer_sk"))
+    # A load adds one version of a customer at most, so no key is hot and one shuffle serves both.
+    return history.join(contacts, key, "left").join(sales, key, "left").fillna({"fact_lines": 0})
 
 
 def lake_change_feed_run(

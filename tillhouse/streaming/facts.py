@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs.run import Run
+from tillhouse.operators.joins import KeyRanges
 from tillhouse.operators.keys import KeySet
 from tillhouse.plans.facts import sales_lines, with_gross_profit
 from tillhouse.plans.silver import SILVER_TABLES, clean_order_lines, clean_orders
@@ -54,15 +55,18 @@ def maintain_fact(
             """Merge the table's arrivals into its state; return the state of the touched orders."""
             arrivals = _remembered(table, batch.rows.where(F.col("source") == table.name))
             state = run.lake.table(STREAMS, f"{LIVE_FACT}/{table.name}")
-            latest = table.latest(table.in_id_ranges(arrivals))
+            latest = table.latest(arrivals, arranged=True)
             upsert_into(state, latest, table.key, table.recency, batch.step, arranged=True)
             return touched.rows_in(state.read())
 
         lines, orders = run_concurrently(run.spark, remember, (ORDER_LINES, ORDERS))
         valid = clean_order_lines(lines.where(SILVER_TABLES["order_lines"].is_valid()))
-        rows = with_gross_profit(sales_lines(valid, orders), products).select(*LIVE_FACT_COLUMNS)
+        ranges = KeyRanges.of("order_id", lines, orders)
+        rows = sales_lines(with_gross_profit(valid, products), orders, ranges)
         line_ids = KeySet(lines.select("line_id"))
-        batch.job.rows_written = replace_keys(fact, line_ids, rows, step=batch.step)
+        batch.job.rows_written = replace_keys(
+            fact, line_ids, rows.select(*LIVE_FACT_COLUMNS), step=batch.step, arranged=bool(ranges)
+        )
 
     lines, orders = (
         _remembered(table, rows).withColumn("source", F.lit(table.name))
