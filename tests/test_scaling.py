@@ -417,6 +417,27 @@ def test_facts_are_stored_without_a_shuffle_after_their_join(run, shop):
     assert values(stored) == values(shop.gold(FACT))
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_facts_from_stored_silver_shuffle_lines_and_orders_once(
+    run, shop, monkeypatch, broadcast_keys
+):
+    run_silver(run, shop)
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", broadcast_keys)
+    with shuffles_in_writes("order_number") as orders, shuffles_in_writes("quantity") as lines:
+        stored = build_table(run, LakeCatalog(run.lake), FACT)
+    assert (orders, lines) == ([1], [1])
+    assert values(stored) == values(shop.gold(FACT))
+
+
+def test_a_lookup_in_ranges_treats_hot_missing_null_and_repeated_keys_as_a_plain_one():
+    owners = [*[7] * 20, 1, 2, 3, None]
+    rows = frame("id bigint, owner bigint", [*enumerate(owners * 2), (0, 7)])
+    table = frame("owner bigint, name string", [(7, "a"), (1, "b"), (1, "c"), (None, "d")])
+    found = KeyRanges("id", [10.0, 30.0]).spread_with(rows, table, "owner")
+    columns = "id", "owner", "name"
+    assert values(found, *columns) == values(lookup(rows, table, "owner"), *columns)
+
+
 def test_a_large_load_rewrites_only_the_files_whose_rows_it_replaces(spark, lake, monkeypatch):
     monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
     table = lake.table("silver", "things")

@@ -46,7 +46,13 @@ def delivered_rows(table: SourceTable, bronze: DataFrame) -> DataFrame:
 
 
 class Catalog(ABC):
-    """The tables of all layers as their readers see them, without bookkeeping columns."""
+    """The tables of all layers as their readers see them, without bookkeeping columns.
+
+    Attributes:
+        is_stored: Whether cleaned tables come from files, and so are cheap to read again.
+    """
+
+    is_stored = False
 
     def __init__(self, spark: SparkSession, as_of: datetime) -> None:
         self.spark = spark
@@ -129,6 +135,8 @@ class Catalog(ABC):
 class LakeCatalog(Catalog):
     """Reads what the jobs have stored in a lake."""
 
+    is_stored = True
+
     def __init__(self, lake: Lake, as_of: datetime = DEFAULT_AS_OF) -> None:
         super().__init__(lake.spark, as_of)
         self.lake = lake

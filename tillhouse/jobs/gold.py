@@ -72,7 +72,7 @@ def build_table(
             job.rows_read = inputs.rows_behind(MAIN_INPUTS[name])
         ranges = inputs.order_ranges() if name == FACT else None
         if ranges:
-            rows = fact_sales(*map(inputs.silver, FACT_INPUTS), ranges)
+            rows = fact_sales(*map(inputs.silver, FACT_INPUTS), ranges, inputs.is_stored)
         job.rows_written = table.replace(rows, MONTH if name == FACT else (), arranged=bool(ranges))
     return table.read()
 
@@ -144,7 +144,7 @@ def _update_fact(catalog: LakeCatalog, fact: Table, applied: Mapping[str, int])
     their_orders = KeySet(affected.select("order_id")).rows_in(orders)
     ranges = KeyRanges.of("order_id", affected, their_orders)
     their_customers = KeySet(their_orders.select("customer_id")).rows_in(customers)
-    rows = fact_sales(affected, their_orders, their_customers, products, ranges)
+    rows = fact_sales(affected, their_orders, their_customers, products, ranges, stored=True)
     return line_ids.size, replace_keys(fact, line_ids, rows, arranged=bool(ranges))
 
 

@@ -62,11 +62,28 @@ class KeyRanges:
 
     def join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         """The inner join on the key. Each task yields one range, ready to be written as it is."""
+        return self.join_spread(self.spread(rows), self.spread(table))
+
+    def join_spread(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """``join`` for two sides that come from ``spread`` or ``spread_with``."""
+        return rows.join(table.hint("merge"), [self.key, "_range"]).drop("_range")
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``_range``, and each range in a task of its own."""
+        return self._in_tasks(self._numbered(rows))
+
+    def spread_with(self, rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+        """``spread(lookup(rows, table, on))``, but ``rows`` are read twice and shuffled once.
+
+        Each range asks for the values of ``on`` that it holds, once each however hot they are.
+        """
+        wanted = self._numbered(rows).select(on, "_range").distinct().join(table, on)
+        return self.spread(rows).join(self._in_tasks(wanted).hint("merge"), [on, "_range"], "left")
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
         splits = [-math.inf, *self.cuts, math.inf]
         numbering = Bucketizer(splits=splits, inputCol=self.key, outputCol="_range")
+        return numbering.transform(rows).withColumn("_range", F.col("_range").cast("int"))
 
-        def spread(side: DataFrame) -> DataFrame:
-            numbered = numbering.transform(side).withColumn("_range", F.col("_range").cast("int"))
-            return numbered.repartitionById(len(self.cuts) + 1, "_range")
-
-        return spread(rows).join(spread(table).hint("merge"), [self.key, "_range"]).drop("_range")
+    def _in_tasks(self, numbered: DataFrame) -> DataFrame:
+        return numbered.repartitionById(len(self.cuts) + 1, "_range")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.text import packed_digest, surrogate_key, unpacked_digest
 from tillhouse.operators.joins import KeyRanges, lookup
+from tillhouse.operators.keys import KeySet
 from tillhouse.operators.scd2 import current_versions
 
 MONTH = ("order_year", "order_month")
@@ -67,13 +68,21 @@ def fact_sales(
     customers: DataFrame,
     products: DataFrame,
     ranges: KeyRanges | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """The fact table from silver. Customers join the orders, which are fewer than the lines.
 
     Given ``ranges`` of the order id, the rows come arranged in them. Ids grow with time, so a task
-    then holds few months, and the wide result needs no shuffle to be stored by month.
+    then holds few months, and the wide result needs no shuffle to be stored by month. If the inputs
+    are ``stored``, and so cheap to read again, lines and orders go straight to their ranges.
     """
-    sales = _with_order(_with_cost(lines, products), _with_packed_key(orders, customers), ranges)
+    if ranges and stored:
+        keys = _packed_keys(customers)
+        orders = ranges.spread_with(_unshared(orders, lines), keys, "customer_id")
+        sales = _costed_in_ranges(lines, orders, products, ranges)
+    else:
+        orders = _with_packed_key(orders, customers)
+        sales = _with_order(_with_cost(lines, products), orders, ranges)
     # What follows from other columns is worked out after the joins, so no shuffle carries it.
     derived = {
         "customer_sk": _unpacked_key(),
@@ -98,11 +107,25 @@ def outdated_profits(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_order(lines: DataFrame, orders: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
-    shared = set(lines.columns) & set(orders.columns) - {"order_id"}
-    orders = orders.drop(*shared)
+    orders = _unshared(orders, lines)
     return ranges.join(lines, orders) if ranges else lookup(lines, orders, "order_id", "inner")
 
 
+def _unshared(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return orders.drop(*set(lines.columns) & set(orders.columns) - {"order_id"})
+
+
+def _costed_in_ranges(
+    lines: DataFrame, spread_orders: DataFrame, products: DataFrame, ranges: KeyRanges
+) -> DataFrame:
+    """Lines with their order and their cost, shuffled once however many products there are."""
+    costs = products.select("product_id", "cost_price")
+    if KeySet(costs).is_small:
+        sales = ranges.join_spread(ranges.spread(lines), spread_orders)
+        return sales.join(F.broadcast(costs), "product_id", "left")
+    return ranges.join_spread(ranges.spread_with(lines, costs, "product_id"), spread_orders)
+
+
 def _with_cost(lines: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     return lookup(lines, products.select("product_id", "cost_price", *attributes), "product_id")
 
@@ -113,8 +136,12 @@ def _profit(amount: Column) -> Column:
 
 
 def _with_packed_key(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return lookup(orders, _packed_keys(customers), "customer_id")
+
+
+def _packed_keys(customers: DataFrame) -> DataFrame:
     key = packed_digest("customer_sk").alias("_packed_key")
-    return lookup(orders, current_versions(customers).select("customer_id", key), "customer_id")
+    return current_versions(customers).select("customer_id", key)
 
 
 def _unpacked_key() -> Column:
