@@ -23,13 +23,14 @@ from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, LakeCatalog
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.text import packed_digest, unpacked_digest
 from tillhouse.jobs.bronze import append_extract
-from tillhouse.jobs.gold import FACT, build_fact, build_table
+from tillhouse.jobs.gold import FACT, KPIS, build_fact, build_table
 from tillhouse.jobs.silver import load_from_bronze, load_table, run_silver
 from tillhouse.operators.dedup import latest_arranged, latest_per_key, versions_in_ranges
 from tillhouse.operators.joins import KeyRanges, lookup
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.history import customer_history
+from tillhouse.plans.kpis import monthly_kpis
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.quality.checks import bind
 from tillhouse.quality.evaluation import count_checks
@@ -505,6 +506,19 @@ def test_updated_facts_are_stored_without_a_shuffle_after_their_join(run, shop):
     assert values(catalog.gold(FACT)) == values(GOLD_TABLES[FACT](catalog))
 
 
+def test_kpis_from_stored_silver_shuffle_no_order_total(run, shop):
+    undated = raw("sales_orders", [order(5, "2025-06-30")])
+    undated = undated.withColumn("order_date", F.lit(None).cast("timestamp_ntz"))
+    catalog = LakeCatalog(run.lake)
+    run_silver(run, shop)
+    load_table(run, SILVER_TABLES["sales_orders"], undated)
+    lines = build_table(run, catalog, FACT)
+    months = GOLD_TABLES[KPIS](catalog)
+    assert shuffles_of(months, "total_amount") == 0
+    assert values(months, "order_month", "total_orders") == [(None, 1), (1, 2), (2, 2), (3, 1)]
+    assert values(months) == values(monthly_kpis(catalog.silver("sales_orders"), lines))
+
+
 def test_the_erasure_report_shuffles_the_history_once(spark, shop):
     report = all_queries()["lake_erasure_run"](spark, shop.folder.path, quarters=1)
     assert (shuffles_of(report, "phone"), shuffles_of(report, "fact_customer_sk")) == (1, 0)

@@ -29,7 +29,9 @@ GOLD_TABLES: dict[str, Callable[[Catalog], DataFrame]] = {
     "fact_sales": lambda c: facts.fact_sales(
         *map(c.silver, ("order_lines", "sales_orders", "customers", "products"))
     ),
-    "agg_monthly_kpis": lambda c: kpis.monthly_kpis(c.silver("sales_orders"), c.basket_lines()),
+    "agg_monthly_kpis": lambda c: kpis.monthly_kpis(
+        c.silver("sales_orders"), c.basket_lines(), c.is_stored
+    ),
     "cohort_analysis": lambda c: cohorts.cohort_analysis(c.silver("sales_orders")),
     "customer_segments": lambda c: segments.customer_segments(c.silver("sales_orders"), c.as_of),
 }

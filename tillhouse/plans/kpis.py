@@ -17,11 +17,12 @@ from tillhouse.plans.lifetime import QUANTILE_ACCURACY, repeat_rate, value_by_gr
 from tillhouse.plans.orders import buyers, is_booked
 
 
-def monthly_kpis(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def monthly_kpis(orders: DataFrame, lines: DataFrame, stored: bool = False) -> DataFrame:
     """One row per month with booked orders. ``lines`` are silver lines or the fact table.
 
     Baskets count orders of any status. The last three figures cover all time and repeat on
-    every row; the median comes from a one-pass sketch.
+    every row; the median comes from a one-pass sketch. Orders that are ``stored`` are read once
+    for each kind of figure, so that no shuffle carries the columns of the others.
     """
     all_time = F.struct(
         repeat_rate().alias("repeat_purchase_rate"),
@@ -30,7 +31,7 @@ def monthly_kpis(orders: DataFrame, lines: DataFrame) -> DataFrame:
             "median_customer_ltv"
         ),
     )
-    months = _months_with_baskets(orders, lines)
+    months = (_months_in_parts if stored else _months_with_baskets)(orders, lines)
     return months.withColumn("all_time", buyers(orders).agg(all_time).scalar()).select(
         *MONTH,
         "year_month",
@@ -93,25 +94,56 @@ def _rounded_order_value() -> Column:
     return mean.alias("avg_order_value")
 
 
-def _months(orders: DataFrame, *further_sums: Column) -> DataFrame:
+def _order_sums() -> list[Column]:
     amount = F.when(is_booked(), F.col("total_amount"))
-    months = orders.groupBy(*MONTH).agg(
+    return [
         F.count_if(is_booked()).alias("total_orders"),
         money_sum(amount).alias("total_revenue"),
         F.count(amount).alias("priced_orders"),
-        F.count_distinct(F.when(is_booked(), F.col("customer_id"))).alias("unique_customers"),
-        *further_sums,
-    )
-    return months.where(F.col("total_orders") > 0).withColumn("year_month", month_label(*MONTH))
+    ]
 
 
-def _months_with_baskets(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    baskets = lines.groupBy("order_id").agg(
-        F.sum("quantity").alias("units"), F.count("*").alias("lines")
-    )
-    return _months(
-        orders.join(baskets, "order_id", "left"),
+def _unique_customers() -> Column:
+    return F.count_distinct(F.when(is_booked(), F.col("customer_id"))).alias("unique_customers")
+
+
+def _basket_sums() -> list[Column]:
+    return [
         F.count("lines").alias("baskets"),
         F.sum("units").alias("units"),
         F.sum("lines").alias("lines"),
+    ]
+
+
+def _with_baskets(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    baskets = lines.groupBy("order_id").agg(
+        F.sum("quantity").alias("units"), F.count("*").alias("lines")
+    )
+    return orders.join(baskets, "order_id", "left")
+
+
+def _booked_months(months: DataFrame) -> DataFrame:
+    return months.where(F.col("total_orders") > 0).withColumn("year_month", month_label(*MONTH))
+
+
+def _months(orders: DataFrame, *further_sums: Column) -> DataFrame:
+    figures = *_order_sums(), _unique_customers(), *further_sums
+    return _booked_months(orders.groupBy(*MONTH).agg(*figures))
+
+
+def _months_with_baskets(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return _months(_with_baskets(orders, lines), *_basket_sums())
+
+
+def _months_in_parts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``_months_with_baskets`` from three aggregates. As a struct, a null month joins too."""
+
+    def by_month(rows: DataFrame, *figures: Column) -> DataFrame:
+        return rows.groupBy(*MONTH).agg(*figures).withColumn("month", F.struct(*MONTH)).drop(*MONTH)
+
+    months = (
+        by_month(orders, *_order_sums())
+        .join(by_month(orders, _unique_customers()), "month")
+        .join(by_month(_with_baskets(orders, lines), *_basket_sums()), "month")
     )
+    return _booked_months(months.select("month.*", "*").drop("month"))
