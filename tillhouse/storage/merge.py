@@ -109,10 +109,11 @@ def _swap_rows(
     Many scattered keys need a shuffled join, after which all rows are sorted back into key ranges.
     """
     others = with_columns_of(keys.other_rows_in(stored), rows.schema)
-    rows = with_columns_of(rows, stored.schema)
-    if keys.is_broadcast:
-        return others.unionByName(rows if arranged else clustered(rows, layout))
-    return clustered(others.unionByName(rows), layout)
+    if not keys.is_broadcast:
+        return clustered(others.unionByName(with_columns_of(rows, stored.schema)), layout)
+    if not arranged:
+        rows = clustered(with_columns_of(rows, others.select(*layout).schema), layout)
+    return others.unionByName(with_columns_of(rows, stored.schema))
 
 
 def _rewrite_files(
