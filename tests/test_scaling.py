@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward import write_awkward_shop
 from tests.support.frames import configured, frame, values
-from tests.support.shop import customer, extracts, line, order, raw, write_file
+from tests.support.shop import customer, extracts, line, order, product, raw, write_file
 from tests.support.sql import DEFINITIONS, assert_same_rows, run_sql
 from tillhouse.catalog import GOLD_TABLES, ExtractCatalog, LakeCatalog
 from tillhouse.functions.dates import day_of
@@ -334,6 +334,14 @@ def test_many_close_ids_are_found_exactly_without_a_shuffle(monkeypatch, kind, b
     assert shuffles_of(keys.rows_in(table), "note") == 0
 
 
+def test_many_close_ids_are_not_shuffled_anew_for_each_search(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
+    keys, table = KeySet(spark.range(0, 400, 2)), spark.range(400)
+    searches = keys.rows_in(table), keys.other_rows_in(table)
+    assert [bytes_shuffled(rows) for rows in searches] == [0, 0]
+    assert [values(rows) for rows in searches] == [list(range(0, 400, 2)), list(range(1, 400, 2))]
+
+
 def test_removing_many_close_ids_shuffles_none_of_the_other_rows(spark, lake, monkeypatch):
     monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
     table, even = lake.table("gold", "things"), spark.range(0, 400, 2)
@@ -439,6 +447,14 @@ def test_a_lookup_in_ranges_treats_hot_missing_null_and_repeated_keys_as_a_plain
     assert values(found, *columns) == values(lookup(rows, table, "owner"), *columns)
 
 
+def test_a_lookup_in_ranges_shuffles_its_requests_once(spark):
+    rows = spark.range(40).withColumn("owner", F.col("id") % 7)
+    table = spark.range(5).select((F.col("id") + 1).alias("owner"), F.col("id").alias("rank"))
+    found = KeyRanges("id", [10.0, 30.0]).spread_with(rows, table, "owner")
+    of_rows_and_answers = shuffles_of(found, "id") + shuffles_of(found, "rank")
+    assert shuffles_of(found, "owner") - of_rows_and_answers == 1
+
+
 def test_a_large_load_rewrites_only_the_files_whose_rows_it_replaces(spark, lake, monkeypatch):
     monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
     table = lake.table("silver", "things")
@@ -542,6 +558,23 @@ def test_the_fact_table_to_be_refreshed_is_not_gathered_by_month(spark, shop):
     assert values(months, "lines_before", "lines_after") == [(4, 4)] * 3
 
 
+@pytest.mark.parametrize("product_count", [2, 101])
+def test_many_lines_to_be_refreshed_are_not_gathered_by_product(
+    spark, tmp_path, in_place, monkeypatch, product_count
+):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", 100)
+    products = list(map(product, range(product_count)))
+    for table, rows in ((CUSTOMERS, [customer(1)]), (PRODUCTS, products), (ORDERS, [order(1)])):
+        write_file(tmp_path / f"{table.name}.parquet", table.schema, rows)
+    for first in range(0, 120, 20):
+        file = tmp_path / "sales_order_lines.parquet" / f"{first}.parquet"
+        write_file(file, ORDER_LINES.schema, map(line, range(first, first + 20)))
+    with shuffles_in_writes("quantity") as shuffles:
+        months = all_queries()["fact_sales_month_refresh"](spark, str(tmp_path))
+    assert shuffles[0] == 1
+    assert values(months, "lines_before", "lines_after") == [(120, 120)]
+
+
 def test_customer_keys_are_shuffled_packed_and_any_text_survives_that(shop):
     assert shuffles_of(shop.gold(FACT), "customer_sk") == 0
     texts = [None, "", "00ff" * 16, "ABCD", "abc", "hé"]

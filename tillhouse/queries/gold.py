@@ -84,7 +84,7 @@ def fact_sales_month_refresh(
     customers, products = inputs.silver("customers"), inputs.silver("products")
     with interim_scope():
         lines, orders = (table.build(landed[table], yesterday, arranged=True) for table in landed)
-        day_old = fact_sales(lines, orders, customers, products, ranges)
+        day_old = fact_sales(lines, orders, customers, products, ranges, stored=True)
         before = run.publish(GOLD, FACT, day_old, MONTH, arranged=bool(ranges))
     refresh_fact(run, inputs, since=yesterday)
     after = run.lake.table(GOLD, FACT).read()
