@@ -623,6 +623,16 @@ def test_a_backfill_keeps_a_file_open_for_each_portion_instead_of_sorting(run, s
     assert values(run.lake.table("bronze", ORDER_LINES.name).read(), "line_id") == list(range(12))
 
 
+def test_growing_ids_and_times_are_stored_far_smaller_than_by_the_codec_alone(spark, lake):
+    time = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS time"
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "id DIV 4 AS order_id", time)
+    table = lake.table("silver", "things")
+    table.replace(rows)
+    (plain,) = materialize(rows, compression="zstd").select("_metadata.file_size").first()
+    assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < plain / 10
+    assert values(table.read()) == values(rows)
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

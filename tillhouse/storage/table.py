@@ -30,6 +30,8 @@ WRITE_FOLDER = "_write"
 FILE_BYTES = 128 * 1024 * 1024
 # Unlike Spark's default, this codec also shrinks ids, times and the hex digits of hashes.
 COMPRESSION = "zstd"
+# Ids and times soon outgrow so small a dictionary, and this version then stores their differences.
+ENCODING = {"parquet.writer.version": "v2", "parquet.dictionary.page.size": 64 * 1024}
 OPEN_FILES_SETTING, OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
 
 
@@ -229,7 +231,8 @@ def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     conf = rows.sparkSession.conf
     if partition_by and conf.get(OPEN_FILES_SETTING, None) is None:
         conf.set(OPEN_FILES_SETTING, OPEN_FILES)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
+    writer = rows.write.options(**ENCODING)
+    writer.parquet(path, partitionBy=list(partition_by) or None, compression=COMPRESSION)
 
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
