@@ -633,6 +633,21 @@ def test_growing_ids_and_times_are_stored_far_smaller_than_by_the_codec_alone(sp
     assert values(table.read()) == values(rows)
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, 10_000])
+def test_a_large_load_is_merged_without_a_copy_of_its_rows(
+    run, in_place, nightly_lines, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("tillhouse.operators.keys.MAX_BROADCAST_KEYS", broadcast_keys)
+    table = SILVER_TABLES["order_lines"]
+    load_table(run, table, raw(ORDER_LINES.name, [line(1, "2024-12-01", quantity=9)]))
+    with patch("tillhouse.storage.merge.materialize", wraps=materialize) as copies:
+        load_table(run, table, nightly_lines)
+    assert not any("quantity" in call.args[0].columns for call in copies.call_args_list)
+    stored = run.lake.table("silver", table.name).read()
+    expected = table.build(nightly_lines, run.at)
+    assert values(stored, *expected.columns) == values(expected)
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

@@ -23,7 +23,7 @@ from tillhouse.jobs.masking import (
 )
 from tillhouse.jobs.run import Job, Run
 from tillhouse.jobs.watermarks import Watermarks
-from tillhouse.operators.dedup import latest_at_cutoffs
+from tillhouse.operators.dedup import arrange_latest, latest_at_cutoffs
 from tillhouse.operators.frames import without_flagged
 from tillhouse.operators.keys import KeySet
 from tillhouse.operators.masking import mask_columns, masked_in
@@ -107,10 +107,12 @@ def merge_rows(
     at: datetime,
     step: Step | None = None,
     arranged: bool = False,
+    in_place: bool = False,
 ) -> None:
     """Stamp cleaned rows, one per id, with their lineage and merge them in all or nothing.
 
-    Rows that come ``arranged`` in ranges of their id are not shuffled into such ranges again.
+    Rows that come ``arranged`` in ranges of their id are not shuffled into such ranges again, and
+    those that are still ``in_place`` in their files are not copied before the merge.
     """
     source, target = table.source, run.lake.table(SILVER, table.name)
     if source is CUSTOMERS:
@@ -137,7 +139,7 @@ def merge_rows(
 
     if stored.number:
         job.rows_written = merge_into(
-            target, rows, source.key, combine, row_key, step, arranged, recency
+            target, rows, source.key, combine, row_key, step, arranged, recency, in_place
         )
     else:
         rows = without_flagged(rows, WITHDRAWN)
@@ -209,5 +211,6 @@ def _clean_and_merge(
         # The ids' earlier rows are needed too, since a row that arrives late may be an old one.
         ids = KeySet(arrivals.select(table.source.key))
         job.rows_read, raw = ids.size, ids.rows_in(raw)
-    rows = table.build(raw, run.at, arranged=True)
-    merge_rows(run, job, table, rows, run.at, step, arranged=True)
+    latest, in_place = arrange_latest(raw, table.source.key, table.source.recency)
+    rows = table.from_latest(latest, run.at)
+    merge_rows(run, job, table, rows, run.at, step, arranged=True, in_place=in_place)

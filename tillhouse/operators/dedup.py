@@ -55,11 +55,16 @@ def latest_arranged(rows: DataFrame, key: str, recency: Sequence[str]) -> DataFr
     recencies are shuffled, and the latest rows are picked where they lie. Any other rows are
     shuffled into key ranges. The result may depend on interim tables.
     """
+    return arrange_latest(rows, key, recency)[0]
+
+
+def arrange_latest(rows: DataFrame, key: str, recency: Sequence[str]) -> tuple[DataFrame, bool]:
+    """``latest_arranged``, and whether its rows stayed in place and so are cheap to read again."""
     size = rows.count() if _comes_from_files(rows) else 0
     if MIN_IN_PLACE_ROWS < size <= MAX_IN_PLACE_ROWS and _keeps_neighbours(rows, key, size):
         if (latest := _latest_in_place(rows, key, recency)) is not None:
-            return latest
-    return latest_per_key(versions_in_ranges(rows, key, recency), [key], recency)
+            return latest, True
+    return latest_per_key(versions_in_ranges(rows, key, recency), [key], recency), False
 
 
 def latest_at_cutoffs(

@@ -116,7 +116,10 @@ class SilverTable:
 
     def build(self, raw: DataFrame, as_of: datetime, arranged: bool = False) -> DataFrame:
         """Each id's latest row, cleaned. An older row never stands in for a rejected one."""
-        return self.clean(self.source.latest(raw, arranged).where(self.is_valid()), as_of)
+        return self.from_latest(self.source.latest(raw, arranged), as_of)
+
+    def from_latest(self, latest: DataFrame, as_of: datetime) -> DataFrame:
+        return self.clean(latest.where(self.is_valid()), as_of)
 
 
 SILVER_TABLES = {

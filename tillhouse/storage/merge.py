@@ -29,17 +29,20 @@ def merge_into(
     step: Step | None = None,
     arranged: bool = False,
     recency: Sequence[str] = (),
+    in_place: bool = False,
 ) -> int:
     """Store ``combine(stored, incoming)``, which must pass the rows of other keys unchanged.
 
     ``cluster_by`` names the columns that identify a row, where the key alone does not.
     ``arranged`` tells that the incoming rows come in ranges of the key, and ``recency`` that
-    ``combine`` keeps a stored row unless the incoming one is greater in those columns.
+    ``combine`` keeps a stored row unless the incoming one is greater in those columns. They are
+    read several times, from a copy unless they are still ``in_place`` in their files.
     """
     base = table.version()
     if base.includes(step):
         return 0
-    incoming = materialize(incoming, compression=COMPRESSION)
+    if not in_place:
+        incoming = materialize(incoming, compression=COMPRESSION)
     keys, layout = KeySet(incoming.select(key)), [*base.partition_by, *(cluster_by or [key])]
     offered, additions = keys.size, []
     if keys.has_bitmaps:
