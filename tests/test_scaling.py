@@ -648,6 +648,22 @@ def test_a_large_load_is_merged_without_a_copy_of_its_rows(
     assert values(stored, *expected.columns) == values(expected)
 
 
+@pytest.mark.parametrize("file_bytes", [4000, 1_000_000])
+def test_compaction_shuffles_digests_packed_and_changes_no_text(spark, lake, file_bytes):
+    other = "element_at(array(NULL, '', 'ABCD', 'abc', 'hé'), int(id) + 1)"
+    text = f"IF(id < 5, {other}, sha2(string(id), 256)) AS text"
+    rows = spark.range(120, numPartitions=12).selectExpr("id", text)
+    table = replace(lake.table("gold", "things"), file_bytes=file_bytes)
+    table.append(rows)
+    with patch.object(Table, "commit", autospec=True) as commit:
+        compact(table, ["id"])
+        compact(table, ["id"], ["text"])
+    plain, packed = (bytes_shuffled(call.args[2]) for call in commit.call_args_list)
+    assert packed < 0.7 * plain
+    assert compact(table, ["id"], ["text"]) == 120
+    assert values(table.read()) == values(rows)
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

@@ -14,6 +14,7 @@ from tillhouse.storage.compaction import compact, data_files
 
 # Tables that are mostly read by something other than their id, with the order that suits them.
 READING_ORDER = {FACT: ("order_date_key", "customer_id", "line_id")}
+DIGESTS = ("customer_sk",)
 
 
 def compact_table(run: Run, area: str, name: str, cluster_by: Sequence[str] = ()) -> DataFrame:
@@ -24,8 +25,10 @@ def compact_table(run: Run, area: str, name: str, cluster_by: Sequence[str] = ()
     table = run.lake.table(area, name)
     with run.job(f"{area}_{name}_compaction", area, target=f"{area}/{name}") as job:
         before = table.version()
-        order = cluster_by or READING_ORDER.get(name, table.read(before).columns[:1])
-        job.rows_written = compact(table, order)
+        rows = table.read(before)
+        order = cluster_by or READING_ORDER.get(name, rows.columns[:1])
+        digests = [column for column in DIGESTS if (column, "string") in rows.dtypes]
+        job.rows_written = compact(table, order, digests)
     listings = {"before": data_files(table, before), "after": data_files(table, table.version())}
     counts = (F.count_if(F.col("moment") == moment).alias(f"files_{moment}") for moment in listings)
     return union_labelled(listings, "moment").groupBy(*before.partition_by).agg(*counts)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import packed_digest, unpacked_digest
 from tillhouse.operators.frames import union_all, with_columns_of
 from tillhouse.storage.table import Table, Version, relative_path
 
@@ -22,12 +23,13 @@ def data_files(table: Table, version: Version) -> DataFrame:
     return found.select(*version.partition_by, *FILE_FACTS)
 
 
-def compact(table: Table, cluster_by: Sequence[str]) -> int:
+def compact(table: Table, cluster_by: Sequence[str], digests: Sequence[str] = ()) -> int:
     """Merge each partition's small files into ones of the table's file size; change no row.
 
     The new files are sorted by ``cluster_by``, so Parquet's statistics let filters on those
     columns skip most of the data. Files of at least half the size are left alone, which makes
-    a repeated run cheap. Readers see the old files until all new ones are complete.
+    a repeated run cheap. Readers see the old files until all new ones are complete. Text columns
+    that mostly hold ``digests`` are shuffled and sorted in half their size.
     """
     base = table.version()
     small_files: dict[tuple, dict[str, int]] = defaultdict(dict)
@@ -42,17 +44,20 @@ def compact(table: Table, cluster_by: Sequence[str]) -> int:
             (for_one_file if fits else for_many_files).update(sizes)
 
     layout = [*base.partition_by, *cluster_by]
+    packed = {name: packed_digest(name) for name in digests if name not in layout}
     parts = []
     if for_one_file:
-        rows = table.read(base, list(for_one_file))
+        rows = table.read(base, list(for_one_file)).withColumns(packed)
         parts.append(_one_task_each(rows, base.partition_by, len(small_files)))
     if for_many_files:
         count = math.ceil(sum(for_many_files.values()) / table.file_bytes)
-        parts.append(table.read(base, list(for_many_files)).repartitionByRange(count, *layout))
+        rows = table.read(base, list(for_many_files)).withColumns(packed)
+        parts.append(rows.repartitionByRange(count, *layout))
     if not parts:
         return 0
     keep = table.paths_without(base, [*for_one_file, *for_many_files])
     merged = union_all(parts).sortWithinPartitions(*layout)
+    merged = merged.withColumns({name: unpacked_digest(name) for name in packed})
     return table.built_from(base.inputs).commit(base, merged, keep)
 
 
