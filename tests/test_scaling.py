@@ -27,7 +27,7 @@ from tillhouse.jobs.gold import FACT, KPIS, build_fact, build_table
 from tillhouse.jobs.silver import load_from_bronze, load_table, run_silver
 from tillhouse.operators.dedup import latest_arranged, latest_per_key, versions_in_ranges
 from tillhouse.operators.joins import KeyRanges, lookup
-from tillhouse.operators.keys import KeySet
+from tillhouse.operators.keys import KeySet, count_keys
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.history import customer_history
 from tillhouse.plans.kpis import monthly_kpis
@@ -664,6 +664,22 @@ def test_compaction_shuffles_digests_packed_and_changes_no_text(spark, lake, fil
     assert values(table.read()) == values(rows)
 
 
+@pytest.mark.parametrize("kind", ["smallint", "bigint", "string"])
+def test_distinct_keys_are_counted_exactly(spark, kind):
+    key = F.when(F.col("id") % 11 > 0, F.col("id") % 700 * 3 - 1000).cast(kind)
+    rows = spark.range(3000).select(key.alias("key"), F.expr("nullif(id % 11, 1) AS part"))
+    expected = rows.groupBy("part").agg(F.count_distinct("key"))
+    assert values(count_keys(rows, "key", "keys", ["part"])) == values(expected)
+    assert values(count_keys(rows, "key", "keys")) == [700]
+    assert values(count_keys(rows.limit(0), "key", "keys")) == [0]
+
+
+def test_close_ids_are_counted_without_being_shuffled_one_by_one(spark):
+    rows = materialize(spark.range(100_000, numPartitions=2))
+    plain = rows.agg(F.count_distinct("id"))
+    assert bytes_shuffled(count_keys(rows, "id", "ids")) < bytes_shuffled(plain) / 20
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
