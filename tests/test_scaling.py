@@ -680,6 +680,12 @@ def test_close_ids_are_counted_without_being_shuffled_one_by_one(spark):
     assert bytes_shuffled(count_keys(rows, "id", "ids")) < bytes_shuffled(plain) / 20
 
 
+def test_parsed_messages_wait_in_the_codec_of_the_tables(spark, samples):
+    with patch("tillhouse.streaming.ingest.materialize", wraps=materialize) as copies:
+        all_queries()["stream_change_feed_ingest"](spark, str(samples / "sf0.001"))
+    assert [call.kwargs.get("compression") for call in copies.call_args_list] == ["zstd"] * 3
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

@@ -14,6 +14,7 @@ from tillhouse.session import materialize
 from tillhouse.sources.change_feed import OK, parse_messages
 from tillhouse.sources.tables import SourceTable
 from tillhouse.storage.lake import BRONZE
+from tillhouse.storage.table import COMPRESSION
 from tillhouse.streaming.micro_batch import Batch, start
 
 ORDER_CHANGES, QUARANTINE = "order_changes", "order_changes_quarantine"
@@ -40,7 +41,8 @@ def store_messages(run: Run, batch: Batch) -> DataFrame:
     Parsing costs far more than reading. It is done once, and on more tasks than the messages'
     few compressed files would get.
     """
-    parsed = materialize(parse_messages(batch.rows.repartition("message_id")))
+    messages = batch.rows.repartition("message_id")
+    parsed = materialize(parse_messages(messages), compression=COMPRESSION)
     usable = parsed.where(F.col("verdict") == OK)
     unusable = parsed.where(F.col("verdict") != OK).select(*batch.rows.columns, "verdict")
     job = batch.job
