@@ -686,6 +686,20 @@ def test_parsed_messages_wait_in_the_codec_of_the_tables(spark, samples):
     assert [call.kwargs.get("compression") for call in copies.call_args_list] == ["zstd"] * 3
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_uniqueness_in_a_stored_table_is_counted_alike_with_a_smaller_shuffle(spark, kind):
+    number = F.when(F.col("id") % 100 > 0, F.col("id") % 15_000).cast(kind)
+    rows = materialize(spark.range(20_000, numPartitions=2).withColumn("order_number", number))
+    wanted = "orders_number_unique", "orders_min_rows"
+    rules = [rule for rule in standard_rules() if rule.rule_name in wanted]
+    checks = [bind(rule, rows, day_of(DEFAULT_AS_OF)) for rule in rules]
+    apart, together = count_checks(rows, checks, stored=True), count_checks(rows, checks)
+    assert shuffles_of(apart, "order_number") < shuffles_of(together, "order_number")
+    assert values(apart, "passed_records") == [14_851, 20_000]
+    assert values(apart) == values(together)
+    assert values(count_checks(rows.limit(0), checks, stored=True), "passed_records") == [0, 0]
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

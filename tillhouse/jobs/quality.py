@@ -49,17 +49,24 @@ def rules_of(catalog: Catalog) -> list[Rule]:
 
 def check_layer(run: Run, catalog: Catalog, layer: str, rules: Sequence[Rule]) -> DataFrame:
     """Apply the rules that name a table of ``layer``, as ``check_tables`` does."""
-    return check_tables(run, layer, _targets(catalog, layer, rules), rules)
+    return check_tables(run, layer, _targets(catalog, layer, rules), rules, catalog.is_stored)
 
 
 def check_tables(
-    run: Run, layer: str, tables: Mapping[str, DataFrame], rules: Iterable[Rule]
+    run: Run,
+    layer: str,
+    tables: Mapping[str, DataFrame],
+    rules: Iterable[Rule],
+    stored: bool = False,
 ) -> DataFrame:
     """Append the rules' results to the log under one run id and time, and return them."""
     log = run.lake.table(CONTROL, QUALITY_LOG)
     with run.job(f"quality_{layer}", layer, target=f"control/{QUALITY_LOG}") as job:
         bound = bind_rules(run, job, tables, rules, day_of(run.at))
-        parts = [evaluation.count_checks(tables[name], checks) for name, checks in bound.items()]
+        parts = [
+            evaluation.count_checks(tables[name], checks, stored=stored)
+            for name, checks in bound.items()
+        ]
         results = evaluation.grade(_combined(run.spark, parts, evaluation.COUNT_SCHEMA))
         stamps = {
             "log_id": F.xxhash64(F.lit(job.run_id), "rule_id"),

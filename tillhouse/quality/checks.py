@@ -67,6 +67,11 @@ def bind(rule: Rule, table: DataFrame, today: Column) -> Check:
     return RULE_TYPES[rule.rule_type](_Binding(rule, table, today))
 
 
+def any_null(value: Column) -> Column:
+    """An aggregate that is 1 if some row lacks the value, and otherwise 0."""
+    return (F.count(value) < F.count("*")).cast("bigint")
+
+
 def _present(binding: _Binding) -> Check:
     value = binding.column()
     return Check(binding.rule, F.count("*"), F.count(value), value.isNull())
@@ -75,8 +80,7 @@ def _present(binding: _Binding) -> Check:
 def _unique(binding: _Binding) -> Check:
     """One row per distinct value passes, and null is a value like any other."""
     value = binding.column()
-    any_null = (F.count(value) < F.count("*")).cast("bigint")
-    return Check(binding.rule, F.count("*"), F.count_distinct(value) + any_null)
+    return Check(binding.rule, F.count("*"), F.count_distinct(value) + any_null(value))
 
 
 def _range(binding: _Binding) -> Check:

@@ -12,7 +12,8 @@ from tillhouse.functions.numeric import percentage
 from tillhouse.functions.records import record_array
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.quality.checks import UNIQUE, Check
+from tillhouse.operators.keys import count_keys
+from tillhouse.quality.checks import UNIQUE, Check, any_null
 from tillhouse.quality.rules import RULE_SCHEMA, Rule
 from tillhouse.statuses import CRITICAL, FAIL, PASS, WARNING
 
@@ -30,13 +31,23 @@ SCREEN_SCHEMA = """
 SKETCH_BITS = 16
 
 
-def count_checks(table: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+def count_checks(
+    table: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), stored: bool = False
+) -> DataFrame:
     """One row per check, and per group of ``by``: the rule's columns and its two counts.
 
     All checks are one aggregate, so the table is read once however many rules it has, and only
-    the values under uniqueness rules are shuffled.
+    the values under uniqueness rules are shuffled. If a ``stored`` table is checked as a whole,
+    those columns are read on their own, so no value takes the other rules' counts along.
     """
-    counts = (F.struct(check.total, check.passed) for check in checks)
+
+    def passed(check: Check) -> Column:
+        if stored and not by and check.rule.rule_type == UNIQUE:
+            distinct = count_keys(table, check.rule.target_column, "values")
+            return distinct.scalar() + any_null(_target(check.rule))
+        return check.passed
+
+    counts = (F.struct(check.total, passed(check)) for check in checks)
     typed = F.array(*counts).cast("array<struct<total_records: bigint, passed_records: bigint>>")
     return (
         table.groupBy(*by)
