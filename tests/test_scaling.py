@@ -700,6 +700,21 @@ def test_uniqueness_in_a_stored_table_is_counted_alike_with_a_smaller_shuffle(sp
     assert values(count_checks(rows.limit(0), checks, stored=True), "passed_records") == [0, 0]
 
 
+def test_baskets_are_joined_to_their_orders_only_if_the_facts_lag_behind(run, shop):
+    catalog, orders = LakeCatalog(run.lake), SILVER_TABLES["sales_orders"]
+    run_silver(run, shop)
+    undated, without_lines = order(5, "2025-06-30", order_date=None), order(6, "2025-05-15")
+    load_table(run, orders, raw(orders.name, [undated, without_lines]))
+    build_fact(run, catalog)
+    months = GOLD_TABLES[KPIS](catalog)
+    assert shuffles_of(months, "order_id") == 0
+    assert values(months) == values(monthly_kpis(catalog.silver(orders.name), catalog.gold(FACT)))
+
+    load_table(run, orders, raw(orders.name, [order(0, "2025-06-30")]))
+    sizes = values(GOLD_TABLES[KPIS](catalog), "order_month", "avg_basket_lines")
+    assert sizes == [(None, 2), (1, 2), (2, 2), (3, 2), (5, None), (6, 2)]
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

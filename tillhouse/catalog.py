@@ -82,7 +82,10 @@ class Catalog(ABC):
 
     @abstractmethod
     def basket_lines(self) -> DataFrame:
-        """The cheapest table that has each valid line's ``order_id`` and ``quantity``."""
+        """The cheapest table that has each valid line's ``order_id`` and ``quantity``.
+
+        It has the order's year and month only if those agree with the cleaned orders.
+        """
 
     @abstractmethod
     def sales(
@@ -160,7 +163,10 @@ class LakeCatalog(Catalog):
         return self.lake.control(name)
 
     def basket_lines(self) -> DataFrame:
-        return self.gold("fact_sales")
+        fact, orders = self.lake.table(GOLD, "fact_sales"), self.lake.table(SILVER, "sales_orders")
+        version = fact.version()
+        is_current = version.inputs.get("sales_orders") == orders.version().number
+        return fact.read(version) if is_current else fact.read(version).drop(*facts.MONTH)
 
     def latest_kpis(self) -> DataFrame:
         stored = self.lake.table(GOLD, "agg_monthly_kpis")

@@ -12,6 +12,7 @@ from tillhouse.functions.numeric import (
     money_sum,
     rounded_ratio,
 )
+from tillhouse.operators.keys import count_keys
 from tillhouse.plans.facts import MONTH
 from tillhouse.plans.lifetime import QUANTILE_ACCURACY, repeat_rate, value_by_group
 from tillhouse.plans.orders import buyers, is_booked
@@ -22,7 +23,8 @@ def monthly_kpis(orders: DataFrame, lines: DataFrame, stored: bool = False) -> D
 
     Baskets count orders of any status. The last three figures cover all time and repeat on
     every row; the median comes from a one-pass sketch. Orders that are ``stored`` are read once
-    for each kind of figure, so that no shuffle carries the columns of the others.
+    for each kind of figure, so that no shuffle carries the columns of the others. Nor are they
+    joined to lines that already tell their order's month.
     """
     all_time = F.struct(
         repeat_rate().alias("repeat_purchase_rate"),
@@ -141,9 +143,15 @@ def _months_in_parts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     def by_month(rows: DataFrame, *figures: Column) -> DataFrame:
         return rows.groupBy(*MONTH).agg(*figures).withColumn("month", F.struct(*MONTH)).drop(*MONTH)
 
+    if set(MONTH) <= set(lines.columns):
+        sizes = by_month(lines, F.sum("quantity").alias("units"), F.count("*").alias("lines"))
+        dated = lines.withColumn("month", F.struct(*MONTH))
+        baskets = sizes.join(count_keys(dated, "order_id", "baskets", ["month"]), "month")
+    else:
+        baskets = by_month(_with_baskets(orders, lines), *_basket_sums())
     months = (
         by_month(orders, *_order_sums())
         .join(by_month(orders, _unique_customers()), "month")
-        .join(by_month(_with_baskets(orders, lines), *_basket_sums()), "month")
+        .join(baskets, "month", "left")
     )
     return _booked_months(months.select("month.*", "*").drop("month"))
