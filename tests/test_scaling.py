@@ -25,7 +25,12 @@ from tillhouse.functions.text import packed_digest, unpacked_digest
 from tillhouse.jobs.bronze import append_extract
 from tillhouse.jobs.gold import FACT, KPIS, build_fact, build_table
 from tillhouse.jobs.silver import load_from_bronze, load_table, run_silver
-from tillhouse.operators.dedup import latest_arranged, latest_per_key, versions_in_ranges
+from tillhouse.operators.dedup import (
+    latest_arranged,
+    latest_per_key,
+    repeated_keys,
+    versions_in_ranges,
+)
 from tillhouse.operators.joins import KeyRanges, lookup
 from tillhouse.operators.keys import KeySet, count_keys
 from tillhouse.operators.upsert import upsert
@@ -39,7 +44,7 @@ from tillhouse.queries import all_queries
 from tillhouse.session import materialize, run_concurrently, shared_folder
 from tillhouse.settings import DEFAULT_AS_OF
 from tillhouse.sources.extracts import ExtractFolder
-from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, landed_by
+from tillhouse.sources.tables import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, landed_by
 from tillhouse.storage.compaction import compact
 from tillhouse.storage.merge import merge_into, replace_keys, upsert_into
 from tillhouse.storage.table import OPEN_FILES_SETTING, Table
@@ -715,6 +720,24 @@ def test_baskets_are_joined_to_their_orders_only_if_the_facts_lag_behind(run, sh
     assert sizes == [(None, 2), (1, 2), (2, 2), (3, 2), (5, None), (6, 2)]
 
 
+def test_repeated_ids_are_found_without_a_group_for_each_id(spark):
+    rows = spark.range(40_000, numPartitions=2).union(spark.range(0, 40_000, 1000, 1))
+    found, counted = repeated_keys(rows, "id"), rows.groupBy("id").count().where("count > 1")
+    assert bytes_shuffled(found) < bytes_shuffled(counted) / 8
+    assert values(found) == list(range(0, 40_000, 1000))
+
+
+@pytest.mark.parametrize(("kind", "end"), [("tinyint", 2**7), ("bigint", 2**63), ("string", 99)])
+def test_no_repeated_key_is_missed_however_often_it_comes(kind, end):
+    copies = {None: 2, -end: 2, -1: 7, 0: 1, 1: 3, 16: 8, 47: 300_000, end - 1: 2}
+    keys = frame("key bigint, copies int", copies.items())
+    rows = keys.select(F.col("key").cast(kind), F.explode(F.sequence(F.lit(1), "copies")))
+    frequent = [16, 47] if kind == "string" else range(16, 48)
+    found = repeated_keys(rows, "key")
+    assert found.dtypes == [("key", kind)]
+    assert sorted(map(int, values(found))) == [-end, -1, 1, *frequent, end - 1]
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file

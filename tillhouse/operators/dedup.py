@@ -9,6 +9,7 @@ from itertools import pairwise
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.dates import instant
 from tillhouse.functions.numeric import first_match
@@ -23,6 +24,8 @@ SAMPLED_SHARE = 0.005
 MIN_IN_PLACE_ROWS, MAX_IN_PLACE_ROWS = 2_000_000, 600_000_000
 # Rows stay in place only if a sample finds neighbouring keys spread over this many tasks at most.
 NEIGHBOUR_TASKS, SAMPLED_KEYS = 8, 10_000
+# One number counts the rows of this many neighbouring ids, each in a digit of this many bits.
+TALLIED_IDS, DIGIT_BITS = 16, 3
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
@@ -67,6 +70,27 @@ def arrange_latest(rows: DataFrame, key: str, recency: Sequence[str]) -> tuple[D
     return latest_per_key(versions_in_ranges(rows, key, recency), [key], recency), False
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Every non-null key that several rows have, and the neighbours of an id that many have.
+
+    Neighbouring ids share one tally, so tasks hold and shuffle far fewer groups than there are
+    ids. If a digit overflows, the digits no longer add up to the rows, and all their ids are given.
+    """
+    rows, data_type = rows.where(F.isnotnull(key)), rows.schema[key].dataType
+    if not isinstance(data_type, IntegralType):
+        return rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    shift = (F.col(key).bitwiseAND(TALLIED_IDS - 1) * DIGIT_BITS).cast("int")
+    tallies = rows.groupBy(F.col(key).bitwiseAND(-TALLIED_IDS).alias("first")).agg(
+        F.try_sum(F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)).alias("tally"),
+        F.count("*").alias("rows"),
+    )
+    digits = [F.shiftright("tally", n * DIGIT_BITS) % 2**DIGIT_BITS for n in range(TALLIED_IDS)]
+    tallies = tallies.withColumn("overflow", ~F.col("rows").eqNullSafe(sum(digits)))
+    ids = (F.when(F.col("overflow") | (d > 1), F.col("first") + n) for n, d in enumerate(digits))
+    listed = tallies.select(F.explode(F.array(*ids)).alias(key)).dropna()
+    return listed.select(F.col(key).cast(data_type))
+
+
 def latest_at_cutoffs(
     rows: DataFrame, key: str, recency: Sequence[str], known_at: str, cutoffs: Sequence[datetime]
 ) -> DataFrame:
@@ -111,8 +135,7 @@ def _latest_in_place(rows: DataFrame, key: str, recency: Sequence[str]) -> DataF
     placed = rows.withColumn("_place", F.shiftleft(file, 32).bitwiseXOR(metadata.row_index))
     versions = placed.select(key, *recency, "_place")
 
-    several = versions.groupBy(key).count().where(F.col("count") > 1)
-    repeated = KeySet(materialize(several.select(key), compression=COMPRESSION))
+    repeated = KeySet(materialize(repeated_keys(versions, key), compression=COMPRESSION))
     if not repeated.is_broadcast:
         return None
     rivals = repeated.rows_in(versions).unionByName(versions.where(F.isnull(key)))
