@@ -51,6 +51,7 @@ from tillhouse.storage.table import OPEN_FILES_SETTING, Table
 from tillhouse.streaming.customers import maintain_history
 from tillhouse.streaming.facts import LIVE_FACT, LIVE_FACT_COLUMNS, maintain_fact
 from tillhouse.streaming.ingest import ingest_files
+from tillhouse.streaming.micro_batch import file_stream
 from tillhouse.streaming.replay import Archive, replay
 
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
@@ -117,6 +118,15 @@ def bytes_shuffled(rows: DataFrame) -> int:
     return total(rows._jdf.queryExecution().executedPlan())
 
 
+def memory_of_writes(spark: SparkSession, job_group: str) -> list[int]:
+    """The execution memory, in bytes, of each stage of a group of jobs that wrote rows."""
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = [context.statusStore().lastStageAttempt(key) for job in jobs for key in job.stageIds]
+    return [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()]
+
+
 @contextmanager
 def shuffles_in_writes(column: str) -> Iterator[list[int]]:
     """For each write of ``column`` to a table, how many of its shuffles carry that column."""
@@ -628,6 +638,22 @@ def test_a_backfill_keeps_a_file_open_for_each_portion_instead_of_sorting(run, s
     assert values(run.lake.table("bronze", ORDER_LINES.name).read(), "line_id") == list(range(12))
 
 
+def test_a_batch_enters_bronze_unsorted_in_a_session_with_one_open_file(spark, run, tmp_path):
+    write_file(tmp_path / "lines/night.parquet", ORDER_LINES.schema, map(line, (2, 1, 2)))
+    stream = file_stream(spark, str(tmp_path / "lines"), ORDER_LINES.schema)
+    spark.conf.set(OPEN_FILES_SETTING, 0)
+    try:
+        query = ingest_files(run, ORDER_LINES, stream)
+        query.awaitTermination()
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+    assert memory_of_writes(spark, query.runId) == [0]
+    stored = run.lake.table("bronze", ORDER_LINES.name).read()
+    assert values(stored, "line_id") == [1, 2, 2]
+    (file,) = stored.inputFiles()
+    assert f"/_year={run.at.year}/_month={run.at.month}/" in file
+
+
 def test_growing_ids_and_times_are_stored_far_smaller_than_by_the_codec_alone(spark, lake):
     time = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-01-01') AS time"
     rows = spark.range(100_000, numPartitions=1).selectExpr("id", "id DIV 4 AS order_id", time)

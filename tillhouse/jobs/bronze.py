@@ -107,11 +107,11 @@ def append_rows(
         "_source_system": F.lit(system),
         "_run_id": F.lit(job.run_id),
         CHANGED_ON: F.to_date(table.changed_at),
-        "_year": F.lit(at.year),
-        "_month": F.lit(at.month),
     }
+    month = {"_year": at.year, "_month": at.month}
     folders = EXTRACTION_MONTH if table.partitioned else ()
-    written = run.lake.table(BRONZE, table.name).append(rows.withColumns(audit), folders, step)
+    stored = run.lake.table(BRONZE, table.name)
+    written = stored.append(rows.withColumns(audit), folders, step, constants=month)
     job.rows_read = job.rows_written = written
     run.log_metric(job, "rows_written", written, "rows")
 

@@ -151,14 +151,22 @@ class Table:
         return self.commit(base, rows, keep=(), step=step)
 
     def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), step: Step | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        step: Step | None = None,
+        constants: Mapping[str, object] | None = None,
     ) -> int:
-        """Add ``rows``. Their new columns join the table, and are null in earlier rows."""
+        """Add ``rows``. Their new columns join the table, and are null in earlier rows.
+
+        ``constants`` are further columns with one value for all rows. If they name the partition,
+        no task has to sort its rows, whatever the session's settings.
+        """
 
         def add_to(base: Version) -> int:
             if base.number == 0:
                 base = replace(base, partition_by=partition_by)
-            return self.commit(base, rows, keep=base.paths, step=step)
+            return self.commit(base, rows, keep=base.paths, step=step, constants=constants)
 
         return self._on_newest(add_to)
 
@@ -169,7 +177,12 @@ class Table:
         return self._on_newest(lambda base: self.commit(base, change(self.read(base)), keep=()))
 
     def commit(
-        self, base: Version, rows: DataFrame, keep: Sequence[str], step: Step | None = None
+        self,
+        base: Version,
+        rows: DataFrame,
+        keep: Sequence[str],
+        step: Step | None = None,
+        constants: Mapping[str, object] | None = None,
     ) -> int:
         """Publish the successor of ``base``: the paths to ``keep``, plus ``rows``.
 
@@ -177,9 +190,12 @@ class Table:
         """
         if base.includes(step):
             return 0
-        schema = _widened(base.schema, rows.schema)
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
+        if constants:
+            # Spark does not see through an observation that a column is constant, and sorts by it.
+            counted = counted.withColumns({name: F.lit(value) for name, value in constants.items()})
+        schema = _widened(base.schema, counted.schema)
         folders = self._write(counted, base.partition_by)
         written = observation.get["rows"]
 
