@@ -123,7 +123,10 @@ def memory_of_writes(spark: SparkSession, job_group: str) -> list[int]:
     context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = [context.statusStore().lastStageAttempt(key) for job in jobs for key in job.stageIds]
+    keys = [key for job in jobs for key in job.stageIds]
+    attempts = [context.statusStore().stageData(key, False, None, False, None) for key in keys]
+    # A long session forgets skipped stages first, however recent they are. They wrote nothing.
+    stages = [found.last() for found in attempts if found.nonEmpty()]
     return [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()]
 
 
